@@ -1,0 +1,153 @@
+"""Posting all-or-nothing requests to balances in call order.
+
+Whether a request is accepted depends on the requests before it, since a rejected one uses nothing.
+The result is always that of posting them one by one. How it is reached depends on the size of the
+scope, the set of requests that can affect each other (a game, a country or one balance):
+
+1. A scope that fits one task is replayed there. This takes one shuffle for all such scopes.
+2. A larger scope is solved on all executors at once. Every request is judged against the balances
+   that the previous pass's verdicts imply, until no verdict changes. Each pass is right at least
+   up to its first correction, so the only fixed point is the true result. Loosely linked requests
+   settle in a handful of passes, however many there are and even if one balance is hot.
+3. Requests that are linked too tightly for that have no parallel solution. They are relayed from
+   the first unsettled one: a chunk of bounded size at a time, with the balances kept in a table.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.plans import in_task
+from tallyhouse.plans.balances import balance_from, with_history
+from tallyhouse.plans.ordering import OrderedGroups, numbered
+from tallyhouse.plans.scratch import as_table
+from tallyhouse.plans.skew import GroupSizes, lookup, task_rows
+
+MAX_PASSES = 32
+_USUAL_PASSES = 5
+_ORDER = ["seq", "step"]
+_RESULTS = "before bigint, after bigint, refused boolean, applied boolean"
+
+
+def post_in_order(movements: DataFrame, account: Sequence[str], scopes: GroupSizes) -> DataFrame:
+    """Apply each request's movements if none of them is refused.
+
+    Args:
+        movements: One row per request and step, with the `account` columns and these:
+            seq, step: The request's place in its scope, and the movement's within the request.
+            amount: What to add. The sum is rounded, halves away from zero, and then capped.
+            opening, cap: The account's first balance and its cap; null if it has none.
+            minimum: The least that the account must hold before the request; null for no test.
+            if_absent: What to do if the account has no balance: `refuse` the request, `skip` the
+                movement, or `open` the account, uncapped. For `minimum`, absent counts as 0.
+            vetoed: Whether the request is rejected in any case, and only to be tested.
+            A request may use an account twice only if it sets no minimum on it and treats its
+            absence alike each time.
+        account: The columns that identify a balance. They include the scope's.
+        scopes: The scope columns, with the scopes that are too large for one task.
+
+    Returns:
+        The movements, with the balance `before` and `after` each, whether its test `refused` the
+        request, and whether the request was `applied`.
+    """
+    amount = F.col("amount")
+    working = {
+        "scope": _as_text(scopes.keys),
+        "account": _as_text(account),
+        "rounded": F.floor(amount + F.expr("0.5")).cast("bigint"),
+        "is_half": amount - F.floor(amount) == F.expr("0.5"),
+    }
+    steps = movements.withColumns(working)
+    posted = [_replay(scopes.small(steps))]
+    if not scopes.all_fit:
+        chunks = ceil(scopes.largest / task_rows(movements.sparkSession))
+        posted += _post_large(as_table(scopes.large(steps)), chunks)
+    return reduce(DataFrame.unionByName, posted).drop(*working)
+
+
+def _as_text(columns: Sequence[str]) -> Column:
+    """One never-null value that stands for several columns."""
+    return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
+
+
+def _replay(steps: DataFrame) -> DataFrame:
+    in_order = steps.repartition("scope").sortWithinPartitions("scope", *_ORDER)
+    return in_order.mapInArrow(in_task.replay, f"{steps.schema.toDDL()}, {_RESULTS}")
+
+
+def _post_large(steps: DataFrame, chunks: int) -> list[DataFrame]:
+    """Solve scopes in parallel passes, but in no more of them than a relay would have chunks."""
+    if chunks < _USUAL_PASSES:
+        return _relay(steps)
+    results = [*steps.columns, "before", "after", "refused", "applied"]
+    guess = steps.withColumn("delta", F.lit(None).cast("bigint"))
+    for _ in range(min(chunks, MAX_PASSES)):
+        guess = as_table(_judge_again(guess.select(*steps.columns, "delta")))
+        if guess.where("corrected").isEmpty():
+            return [guess.select(results)]
+
+    doubts = guess.where("corrected").groupBy("scope").agg(F.min("seq").alias("doubt_from"))
+    marked = lookup(guess, doubts, ["scope"])
+    unsettled = F.coalesce(F.col("seq") >= F.col("doubt_from"), F.lit(False))
+    rest = as_table(marked.where(unsettled))
+    reached = rest.groupBy("account").agg(F.min_by("before", F.struct(*_ORDER)).alias("balance"))
+    rest = as_table(_opened_at(rest.select(steps.columns), reached))
+    return [marked.where(~unsettled).select(results), *_relay(rest)]
+
+
+def _judge_again(guess: DataFrame) -> DataFrame:
+    """Take each `delta` (null for no movement) as given, and derive what it should have been."""
+    exists = F.isnotnull("opening") | F.isnotnull("moved")
+    history = with_history(OrderedGroups.of(guess, ["account"], _ORDER), is_capped=exists)
+
+    absent, held = F.isnull("before"), F.coalesce("before", F.lit(0))
+    too_little = F.coalesce(held < F.col("minimum"), F.lit(False))
+    request = Window.partitionBy("scope", "seq")
+    rounds_down = F.col("is_half") & (held + F.col("rounded") <= 0)
+    moves = F.col("applied") & (~absent | (F.col("if_absent") == "open"))
+    delta = F.when(moves, F.col("rounded") - rounds_down.cast("bigint"))
+    after = F.when(moves, F.least(held + delta, F.when(~absent, F.col("cap"))))
+    return (
+        history.withColumn("before", F.when(exists, balance_from(F.coalesce("opening", F.lit(0)))))
+        .drop("moved", "peak")
+        .withColumn("refused", too_little | (absent & (F.col("if_absent") == "refuse")))
+        .withColumn("applied", ~F.bool_or(F.col("refused") | F.col("vetoed")).over(request))
+        .withColumns(
+            {
+                "after": F.coalesce(after, "before"),
+                "corrected": ~delta.eqNullSafe(F.col("delta")),
+                "delta": delta,
+            }
+        )
+    )
+
+
+def _relay(steps: DataFrame) -> list[DataFrame]:
+    """Replay scopes chunk by chunk, each chunk starting from the balances that the last left."""
+    limit = task_rows(steps.sparkSession)
+    request_start = F.min("position").over(Window.partitionBy("scope", "seq"))
+    chunked = as_table(
+        numbered(steps, ["scope"], _ORDER)
+        .withColumn("chunk", F.floor((request_start - 1) / limit))
+        .drop("position"),
+        partition_by="chunk",
+    )
+    posted = []
+    balances = steps.select("account", F.col("opening").alias("balance")).limit(0)
+    for chunk_no in range(chunked.agg(F.max("chunk")).first()[0] + 1):
+        if posted:
+            last = F.max_by("after", F.struct(*_ORDER)).alias("balance")
+            closing = posted[-1].groupBy("account").agg(last)
+            balances = as_table(balances.join(closing, "account", "left_anti").union(closing))
+        chunk = chunked.where(F.col("chunk") == chunk_no).drop("chunk")
+        posted.append(as_table(_replay(_opened_at(chunk, balances))))
+    return posted
+
+
+def _opened_at(steps: DataFrame, balances: DataFrame) -> DataFrame:
+    """`steps` with the opening of each account replaced by its `balance`, if it has one."""
+    joined = lookup(steps, balances, ["account"])
+    return joined.withColumn("opening", F.coalesce("balance", "opening")).drop("balance")
