@@ -4,3 +4,55 @@ A job publishes all its tables together or none, and never changes its input. Ru
 same arguments, it finishes a stopped run or returns the published result. The output folder of a
 job that changes the state is a state folder itself, to be passed to the next job.
 """
+
+from tallyhouse.jobs.chat import (
+    refresh_chat_statistics,
+    refresh_participant_statistics,
+    store_chat_timeline,
+)
+from tallyhouse.jobs.economy import (
+    audit_round,
+    award_achievements,
+    build_infrastructure,
+    expel_defaulters,
+    open_round,
+    process_request_log,
+    publish_state_snapshot,
+    purge_eliminated_countries,
+    purge_finished_games,
+    run_turn_cycle,
+    settle_barters,
+    settle_round,
+    upsert_stock,
+)
+from tallyhouse.jobs.loads import (
+    ingest_chat_export,
+    ingest_message_export,
+    load_economy_dump,
+    load_ledger_export,
+    merge_message_export,
+)
+
+__all__ = [
+    "audit_round",
+    "award_achievements",
+    "build_infrastructure",
+    "expel_defaulters",
+    "ingest_chat_export",
+    "ingest_message_export",
+    "load_economy_dump",
+    "load_ledger_export",
+    "merge_message_export",
+    "open_round",
+    "process_request_log",
+    "publish_state_snapshot",
+    "purge_eliminated_countries",
+    "purge_finished_games",
+    "refresh_chat_statistics",
+    "refresh_participant_statistics",
+    "run_turn_cycle",
+    "settle_barters",
+    "settle_round",
+    "store_chat_timeline",
+    "upsert_stock",
+]

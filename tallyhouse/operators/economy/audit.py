@@ -29,6 +29,11 @@ def held_balances(state: State, closes: DataFrame, rules: Rules = STANDARD) -> D
     return with_listing(stock, state["game_resources"], rules)
 
 
+def _balances_of_countries(state: State, closes: DataFrame, rules: Rules) -> DataFrame:
+    """As `held_balances`, without the stock rows whose country does not exist."""
+    return held_balances(state, closes, rules).join(state["countries"], COUNTRY, "left_semi")
+
+
 def _entries(rows: DataFrame, kind: str, state: State) -> DataFrame:
     entries = rows.withColumn("entry_kind", F.lit(kind))
     return shaped_like(entries, state["ledger"].select(_ENTRY)).fillna(0, _AMOUNTS)
@@ -75,14 +80,14 @@ def posted_by_close(ledger: DataFrame, closes: DataFrame) -> DataFrame:
 def post_building_output(state: State, rules: Rules = STANDARD) -> DataFrame:
     """The building output still to be posted in each open round. The amounts are uncapped."""
     closes = calendar.open_rounds(state["rounds"])
-    entries = output_entries(state, held_balances(state, closes, rules))
+    entries = output_entries(state, _balances_of_countries(state, closes, rules))
     return unposted(entries, posted_by_close(state["ledger"], closes))
 
 
 def grant_pbn(state: State, rules: Rules = STANDARD) -> DataFrame:
     """The PBN grants still to be posted in each open round that is a checkpoint."""
     closes = calendar.open_rounds(state["rounds"])
-    entries = grant_entries(state, held_balances(state, closes, rules), rules)
+    entries = grant_entries(state, _balances_of_countries(state, closes, rules), rules)
     return unposted(entries, posted_by_close(state["ledger"], closes))
 
 
@@ -115,9 +120,7 @@ def audit_round(state: State, as_of: datetime, rules: Rules = STANDARD) -> Chang
     """
     ledger, games = state["ledger"], state["games"]
     closes = materialize(calendar.open_rounds(state["rounds"]))
-    balances = materialize(
-        held_balances(state, closes, rules).join(state["countries"], COUNTRY, "left_semi")
-    )
+    balances = materialize(_balances_of_countries(state, closes, rules))
     posted = materialize(posted_by_close(ledger, closes))
     due = [
         output_entries(state, balances),

@@ -4,3 +4,20 @@ Each `start_` function takes an input and an output folder and returns the runni
 again on the same folders, it resumes where it stopped. Results do not depend on batch boundaries
 or arrival order.
 """
+
+from tallyhouse.streaming.alerts import start_report_alerts
+from tallyhouse.streaming.barters import start_barter_settlement
+from tallyhouse.streaming.counters import start_chat_counters, start_quota_monitor
+from tallyhouse.streaming.ingest import start_message_ingest
+from tallyhouse.streaming.replies import start_proposal_replies
+from tallyhouse.streaming.sessions import start_chat_sessions
+
+__all__ = [
+    "start_barter_settlement",
+    "start_chat_counters",
+    "start_chat_sessions",
+    "start_message_ingest",
+    "start_proposal_replies",
+    "start_quota_monitor",
+    "start_report_alerts",
+]
