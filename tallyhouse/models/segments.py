@@ -37,5 +37,5 @@ def player_segments(messages: DataFrame, segments: int = 5, seed: int = 0) -> Da
     assembler = VectorAssembler(inputCols=["volume", *_SHARES], outputCol="point")
     points = assembler.transform(profiles.withColumn("volume", F.ln("message_count")))
     scaled = StandardScaler(inputCol="point", outputCol="features").fit(points).transform(points)
-    clustered = KMeans(k=segments, seed=seed).fit(scaled).transform(scaled)
+    clustered = KMeans(k=segments, seed=seed, solver="row").fit(scaled).transform(scaled)
     return clustered.select(*profiles.columns, F.col("prediction").cast("bigint").alias("segment"))

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Step = namedtuple("Step", "scope seq account opening cap minimum if_absent rounded is_half vetoed")
+Step = namedtuple("Step", "scope seq account start cap minimum if_absent rounded is_half vetoed")
 
 
 def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,10 +31,10 @@ def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if request_scope != scope:
                 scope, balances = request_scope, {}
             request = list(grouped)
-            refusals = [_refuses(step, balances.get(step.account, step.opening)) for step in request]
+            refusals = [_refuses(step, balances.get(step.account, step.start)) for step in request]
             accepted = not (request[0].vetoed or any(refusals))
             for step in request:
-                balance = balances.get(step.account, step.opening)
+                balance = balances.get(step.account, step.start)
                 before.append(balance)
                 if accepted:
                     balance = balances[step.account] = _moved(step, balance)

@@ -57,6 +57,7 @@ def post_in_order(movements: DataFrame, account: Sequence[str], scopes: GroupSiz
     working = {
         "scope": _as_text(scopes.keys),
         "account": _as_text(account),
+        "start": F.col("opening"),
         "rounded": F.floor(amount + F.expr("0.5")).cast("bigint"),
         "is_half": amount - F.floor(amount) == F.expr("0.5"),
     }
@@ -94,13 +95,13 @@ def _post_large(steps: DataFrame, chunks: int) -> list[DataFrame]:
     unsettled = F.coalesce(F.col("seq") >= F.col("doubt_from"), F.lit(False))
     rest = as_table(marked.where(unsettled))
     reached = rest.groupBy("account").agg(F.min_by("before", F.struct(*_ORDER)).alias("balance"))
-    rest = as_table(_opened_at(rest.select(steps.columns), reached))
+    rest = as_table(_starting_from(rest.select(steps.columns), reached))
     return [marked.where(~unsettled).select(results), *_relay(rest)]
 
 
 def _judge_again(guess: DataFrame) -> DataFrame:
     """Take each `delta` (null for no movement) as given, and derive what it should have been."""
-    exists = F.isnotnull("opening") | F.isnotnull("moved")
+    exists = F.isnotnull("start") | F.isnotnull("moved")
     history = with_history(OrderedGroups.of(guess, ["account"], _ORDER), is_capped=exists)
 
     absent, held = F.isnull("before"), F.coalesce("before", F.lit(0))
@@ -111,7 +112,7 @@ def _judge_again(guess: DataFrame) -> DataFrame:
     delta = F.when(moves, F.col("rounded") - rounds_down.cast("bigint"))
     after = F.when(moves, F.least(held + delta, F.when(~absent, F.col("cap"))))
     return (
-        history.withColumn("before", F.when(exists, balance_from(F.coalesce("opening", F.lit(0)))))
+        history.withColumn("before", F.when(exists, balance_from(F.coalesce("start", F.lit(0)))))
         .drop("moved", "peak")
         .withColumn("refused", too_little | (absent & (F.col("if_absent") == "refuse")))
         .withColumn("applied", ~F.bool_or(F.col("refused") | F.col("vetoed")).over(request))
@@ -136,18 +137,18 @@ def _relay(steps: DataFrame) -> list[DataFrame]:
         partition_by="chunk",
     )
     posted = []
-    balances = steps.select("account", F.col("opening").alias("balance")).limit(0)
+    balances = steps.select("account", F.col("start").alias("balance")).limit(0)
     for chunk_no in range(chunked.agg(F.max("chunk")).first()[0] + 1):
         if posted:
             last = F.max_by("after", F.struct(*_ORDER)).alias("balance")
             closing = posted[-1].groupBy("account").agg(last)
             balances = as_table(balances.join(closing, "account", "left_anti").union(closing))
         chunk = chunked.where(F.col("chunk") == chunk_no).drop("chunk")
-        posted.append(as_table(_replay(_opened_at(chunk, balances))))
+        posted.append(as_table(_replay(_starting_from(chunk, balances))))
     return posted
 
 
-def _opened_at(steps: DataFrame, balances: DataFrame) -> DataFrame:
-    """`steps` with the opening of each account replaced by its `balance`, if it has one."""
+def _starting_from(steps: DataFrame, balances: DataFrame) -> DataFrame:
+    """`steps` with each account starting from its `balance`, if it has one."""
     joined = lookup(steps, balances, ["account"])
-    return joined.withColumn("opening", F.coalesce("balance", "opening")).drop("balance")
+    return joined.withColumn("start", F.coalesce("balance", "start")).drop("balance")
