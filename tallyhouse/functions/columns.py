@@ -1,6 +1,7 @@
 """Small expressions for lists, amounts and verdicts."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def computed_once(value: Column) -> Column:
     """`value` itself, computed once per row however often later steps use it.
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import using
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Group 1 runs up to the next number outside a string; group 2 is that number.
@@ -21,10 +23,7 @@ def object_fields(text: Column) -> Column:
     pair = F.from_json(
         F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string, string>>", _STRICT
     )
-    checked = F.transform(
-        F.array(pair), lambda read: F.when((F.array_size(read) == 2) & read[1].isNull(), read[0])
-    )
-    return checked[0]
+    return using(pair, lambda read: F.when((F.array_size(read) == 2) & read[1].isNull(), read[0]))
 
 
 def quote_numbers(text: Column) -> Column:

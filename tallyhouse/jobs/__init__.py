@@ -31,6 +31,7 @@ from tallyhouse.jobs.loads import (
     load_economy_dump,
     load_ledger_export,
     merge_message_export,
+    restore_archived_games,
 )
 
 __all__ = [
@@ -50,6 +51,7 @@ __all__ = [
     "purge_finished_games",
     "refresh_chat_statistics",
     "refresh_participant_statistics",
+    "restore_archived_games",
     "run_turn_cycle",
     "settle_barters",
     "settle_round",

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyhouse.operators.chat import directory, histories
 from tallyhouse.sources.snapshots import Changes, Snapshot, publish_once
@@ -23,13 +23,13 @@ def store_chat_timeline(spark: SparkSession, state: str, output: str) -> Snapsho
 
     def ordered() -> Changes:
         timeline = histories.chat_timeline(Snapshot.open(spark, state)["messages"])
-        return Changes(replace={"timeline": timeline.orderBy("chat_id", "position")})
+        return Changes(replace={"timeline": timeline})
 
     return publish_once(spark, output, {"job": "store_chat_timeline", "state": state}, ordered)
 
 
 def _refresh(
-    spark: SparkSession, operator: Callable[[DataFrame, DataFrame], Changes], state: str, output: str
+    spark: SparkSession, operator: Callable[..., Changes], state: str, output: str
 ) -> Snapshot:
     tables = Snapshot.open(spark, state)
     run = {"job": operator.__name__, "state": state}

@@ -123,8 +123,8 @@ def run_turn_cycle(
     opened = open_round(spark, after_close, after_open, as_of)
 
     def summarize() -> Changes:
-        summary = turn_summary(applied["outcomes"], closed["posted_entries"], opened["opened_rounds"])
-        return Changes(reports={"turn_summary": summary})
+        reports = applied["outcomes"], closed["posted_entries"], opened["opened_rounds"]
+        return Changes(reports={"turn_summary": turn_summary(*reports)})
 
     return publish_once(spark, output, {"job": "run_turn_cycle"}, summarize, opened)
 

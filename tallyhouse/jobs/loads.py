@@ -6,7 +6,9 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators.chat import ingest
+from tallyhouse.operators.economy.archive import nested_tables
 from tallyhouse.operators.quality import loading
+from tallyhouse.sources.documents import latest_versions
 from tallyhouse.sources.exports import read_export
 from tallyhouse.sources.snapshots import Changes, Snapshot, publish_once
 
@@ -16,6 +18,24 @@ def load_economy_dump(spark: SparkSession, export: str, output: str, as_of: date
     return _load(spark, loading.load_economy_dump, export, output, as_of=as_of)
 
 
+def restore_archived_games(
+    spark: SparkSession, export: str, output: str, as_of: datetime
+) -> Snapshot:
+    """Turn a dump into a state folder that all other jobs can work on.
+
+    The tables, chats and messages are first loaded into subfolders, each with its quarantine.
+    """
+    loaded = load_economy_dump(spark, export, f"{output}/1-tables", as_of)
+    chats = ingest_chat_export(spark, export, f"{output}/2-chats")["chats"]
+    versions = ingest_message_export(spark, export, f"{output}/3-messages")["messages"]
+
+    def nest() -> Changes:
+        messages = latest_versions(versions, "message_id").drop("line_id")
+        return Changes(replace=nested_tables(loaded, chats) | {"messages": messages})
+
+    return publish_once(spark, output, {"job": "restore_archived_games"}, nest)
+
+
 def load_ledger_export(spark: SparkSession, export: str, output: str, as_of: datetime) -> Snapshot:
     """Load the ledger lines of a dump into a typed table; quarantine unreadable ones."""
     return _load(spark, loading.load_ledger_export, export, output, as_of=as_of)

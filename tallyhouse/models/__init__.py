@@ -1 +1 @@
-"""Models learnt from the games' history. `train` saves to a new folder and `score` loads from it."""
+"""Models learnt from history. `train` saves to a new folder and `score` loads from it."""

@@ -21,9 +21,14 @@ def fit_and_save(
         settings: Parameters of the regression.
     """
     prior = blank.withColumn("label", F.explode(F.lit([False, True])))
-    training = cases.select(prior.columns).union(prior)
-    stages = [encoder, LogisticRegression(family="binomial", **settings)]
-    Pipeline(stages=stages).fit(training.withColumn("label", F.expr("double(label)"))).save(folder)
+    training = cases.select(prior.columns).union(prior).withColumn("label", F.expr("double(label)"))
+    pipeline = Pipeline(stages=[encoder, LogisticRegression(family="binomial", **settings)])
+    # Fitting reads its input twice before it caches it in a form of its own.
+    training.persist()
+    try:
+        pipeline.fit(training).save(folder)
+    finally:
+        training.unpersist()
 
 
 def with_risk(cases: DataFrame, folder: str) -> DataFrame:

@@ -15,12 +15,13 @@ from tallyhouse.models.classifier import fit_and_save, with_risk
 from tallyhouse.operators.chat.fields import report_count
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|\p{So}"
+_TAGS = ["sender", "visibility", "content.kind"]
 
 
 def _cases(messages: DataFrame) -> DataFrame:
     """Messages with their tokens. A text that a moderator replaced would give the answer away."""
     words = F.regexp_extract_all(F.lower("content.text"), F.lit(_TOKEN), 0)
-    tags = [F.concat_ws("=", F.lit(name), name) for name in ("sender", "visibility", "content.kind")]
+    tags = [F.concat_ws("=", F.lit(name), name) for name in _TAGS]
     return messages.where("content.text IS NOT NULL AND content.original_hash IS NULL").select(
         "message_id",
         F.concat(words, F.array(*tags)).alias("tokens"),
@@ -35,9 +36,8 @@ def train(messages: DataFrame, cutoff: datetime, folder: str, hash_bits: int = 1
         messages.sparkSession.sql("SELECT CAST(array() AS array<string>) AS tokens"),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**hash_bits, binary=True),
         folder,
-        regParam=0.001,
-        standardization=False,
-        maxIter=20,
+        regParam=0.1,
+        maxIter=8,
     )
 
 

@@ -25,8 +25,9 @@ def top_sender(messages: DataFrame, chat_id: str | None = None, k: int = 1) -> D
     by_count = Window.partitionBy("chat_id").orderBy(
         F.desc("message_count"), F.asc_nulls_last("sender")
     )
+    counts = messages_per_sender(messages, chat_id)
     # Spark keeps only k rows per chat in each task before it shuffles for this window.
-    ranked = messages_per_sender(messages, chat_id).withColumn("rank", F.row_number().over(by_count))
+    ranked = counts.withColumn("rank", F.row_number().over(by_count))
     return ranked.where(F.col("rank") <= k).selectExpr(
         "chat_id", "sender AS alias", "message_count AS messages_sent"
     )

@@ -36,7 +36,9 @@ def chats_by_last_message(chats: DataFrame) -> DataFrame:
 def chat_directory(chats: DataFrame) -> DataFrame:
     """All chats, ranked both by age and by recent activity."""
     ranked = chats_by_creation(chats).join(chats_by_last_message(chats), "chat_id")
-    return ranked.select("chat_id", "created_at", "last_message_at", "creation_rank", "activity_rank")
+    return ranked.select(
+        "chat_id", "created_at", "last_message_at", "creation_rank", "activity_rank"
+    )
 
 
 def active_participants(chats: DataFrame, alias: str | None = None) -> DataFrame:

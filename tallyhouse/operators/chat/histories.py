@@ -43,13 +43,17 @@ def private_history(
 
 
 def chat_timeline(messages: DataFrame, chat_id: str | None = None) -> DataFrame:
-    """Every message of each chat, of any visibility and status."""
+    """Every message of each chat, of any visibility and status, sorted by chat and time."""
     details = ["ts", "visibility", "sender", "recipient", "status"]
     posted = only(messages, chat_id=chat_id).selectExpr(
         "message_id", "chat_id", *details, "content.kind AS content_kind", "content.text"
     )
-    return numbered(posted, ["chat_id"], _OLDEST_FIRST).select(
-        "message_id", "chat_id", "position", *details, "content_kind", "text"
+    ordered = OrderedGroups.of(posted, ["chat_id"], _OLDEST_FIRST).in_key_order()
+    return (
+        ordered.with_position("position")
+        .rows()
+        .select("message_id", "chat_id", "position", *details, "content_kind", "text")
+        .sortWithinPartitions("chat_id", "position")
     )
 
 
@@ -61,8 +65,8 @@ def private_threads(
 ) -> DataFrame:
     """The private messages from one user to another in a chat. Replies form another thread."""
     thread = ["chat_id", "sender", "recipient"]
-    private = only(messages.where(is_private()), chat_id=chat_id, sender=sender, recipient=recipient)
-    private = private.select("message_id", *thread, "ts", "content.text")
+    wanted = only(messages, chat_id=chat_id, sender=sender, recipient=recipient)
+    private = wanted.where(is_private()).select("message_id", *thread, "ts", "content.text")
     return (
         OrderedGroups.of(private, thread, _OLDEST_FIRST)
         .with_position("position", size="thread_size")

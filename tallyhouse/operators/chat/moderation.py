@@ -9,7 +9,7 @@ from tallyhouse.functions.columns import all_codes, length_of
 from tallyhouse.functions.times import MICROS_PER_MINUTE
 from tallyhouse.operators.chat.directory import participants_of
 from tallyhouse.operators.chat.fields import first_report_at, is_private, only, report_count
-from tallyhouse.plans.ordering import OrderedGroups, totals_as_of
+from tallyhouse.plans.ordering import OrderedGroups, numbered, totals_as_of
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 
@@ -35,6 +35,22 @@ def messages_by_status(
     )
 
 
+def moderation_queue(messages: DataFrame) -> DataFrame:
+    """The reported messages that no moderator has dealt with, by `priority` within their chat.
+
+    Those with the most distinct reporters come first, then those that have waited longest.
+    """
+    reporters = F.array_distinct(F.array_compact("interactions.reports.reporter"))
+    waiting = (
+        only(messages, chat_id=None, status="activo")
+        .where(F.isnull("moderation") & (report_count() > 0))
+        .withColumn("reporter_count", length_of(reporters))
+        .select("message_id", *_SPEAKER, "content.text", "reporter_count", first_report_at())
+    )
+    order = [-F.col("reporter_count"), "first_report_at", "message_id"]
+    return numbered(waiting, ["chat_id"], order, "priority")
+
+
 def chat_rule_violations(messages: DataFrame, chats: DataFrame) -> DataFrame:
     """One row per message and `rule` of its chat that it breaks. A missing setting allows all."""
     facts = messages.select(

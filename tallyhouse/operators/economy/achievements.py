@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_code, length_of
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.economy.intake import distinct_requests
-from tallyhouse.operators.economy.stock import movement, permit
+from tallyhouse.operators.economy.stock import claim
+from tallyhouse.plans.posting import step
 from tallyhouse.sources.schemas import COUNTRY, RESOURCE, State
 
 # A reward is a comma-separated list of items, each of the form resource:quantity.
@@ -77,21 +78,19 @@ def parse_rewards(requests: DataFrame) -> DataFrame:
 def plan_awards(requests: DataFrame, state: State) -> DataFrame:
     """Each award with the `steps` that post it and any `fault` known beforehand.
 
-    The steps claim the country's one permit for the achievement, then credit the reward's items.
+    The steps claim the achievement for the country, then credit the reward's items.
     An unlisted resource can only be credited to a balance that exists.
     """
     awards = distinct_requests(requests, "award")
     listed = state["game_resources"].select(*RESOURCE, F.lit(True).alias("listed"))
-    if_absent = F.expr("if(listed, 'open', 'refuse')")
-    credit = movement(
-        F.col("item_no"), "resource_no", F.col("qty"), if_absent, code="UNKNOWN_RESOURCE"
-    )
+    credit = step("resource_no", "qty", "if(listed, 'open', 'refuse')", code="UNKNOWN_RESOURCE")
+    item = F.expr(f"if(valid, struct(item_no, {credit} AS credit), NULL)")
     rewards = (
         _reward_items(awards)
         .join(listed, RESOURCE, "left")
         .groupBy("seq")
         .agg(
-            F.collect_list(F.when(F.col("valid"), credit)).alias("credits"),
+            F.sort_array(F.collect_list(item)).alias("items"),
             F.min(F.when(~F.col("valid"), F.col("item_no"))).alias("bad_item"),
         )
     )
@@ -108,14 +107,14 @@ def plan_awards(requests: DataFrame, state: State) -> DataFrame:
     )
     fault = F.coalesce(header_fault, first_code(BAD_REWARD_ITEM=F.isnotnull("bad_item")))
     # A step that refuses outranks the fault, so only the steps that come before it are tested.
-    credits = F.filter(
-        F.coalesce("credits", F.array()),
-        lambda step: header_fault.isNull()
-        & (F.isnull("bad_item") | (step["step"] < F.col("bad_item"))),
+    tested = F.filter(
+        "items",
+        lambda item: header_fault.isNull()
+        & (F.isnull("bad_item") | (item["item_no"] < F.col("bad_item"))),
     )
-    is_held = F.array_contains("held", F.col("achievement_no"))
-    claim = permit(0, "achievement", "achievement_no", is_held, "ALREADY_AWARDED")
-    steps = F.concat(F.array(claim), credits)
+    is_held = "array_contains(held, achievement_no)"
+    medal = F.expr(claim("achievement", "achievement_no", is_held, "ALREADY_AWARDED"))
+    steps = F.concat(F.array(medal), F.coalesce(tested["credit"], F.array()))
     return (
         awards.join(rewards, "seq", "left")
         .join(countries, COUNTRY, "left")

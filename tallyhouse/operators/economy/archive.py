@@ -1,15 +1,16 @@
-"""Taking data out of the live tables: flat exports, and purges with all dependent rows."""
+"""Moving games into and out of the live tables: flat exports, restores and purges."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import first_code, length_of
 from tallyhouse.operators.economy import calendar
-from tallyhouse.plans.scratch import materialize
-from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, RESOURCE, ROUND, State
+from tallyhouse.plans.scratch import as_table
+from tallyhouse.sources.schemas import CHAT, COUNTRY, GAME, KEYS, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
 # The lists of each table, with the parent columns that their elements carry when flattened.
@@ -21,12 +22,12 @@ _LISTS = {
 
 # A row is deleted along with the row that it points to. Parents come before their children.
 _CASCADES = {
-    "countries": {"games": GAME},
-    "game_resources": {"games": GAME},
-    "rounds": {"games": GAME},
-    "stock": {"countries": COUNTRY, "game_resources": RESOURCE},
-    "buildings": {"countries": COUNTRY},
-    "ledger": {"stock": BALANCE, "rounds": ROUND},
+    "countries": ["games"],
+    "game_resources": ["games"],
+    "rounds": ["games"],
+    "stock": ["countries", "game_resources"],
+    "buildings": ["countries"],
+    "ledger": ["stock", "rounds"],
 }
 
 
@@ -42,6 +43,59 @@ def flat_tables(state: State) -> dict[str, DataFrame]:
     return flat
 
 
+def nested_tables(loaded: State, chats: DataFrame) -> dict[str, DataFrame]:
+    """The live tables, rebuilt from the 19 tables of a loaded dump and its chat documents.
+
+    A building's lines are paid by and credited to its owner, whatever country they name.
+    """
+
+    def with_lists(table: str, key: list[str], **lists: tuple[str, list[str]]) -> DataFrame:
+        """Each list becomes one value of its parent's row, sorted by its fields."""
+        rows = loaded[table]
+        for name, (child, fields) in lists.items():
+            elements = F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
+            rows = rows.join(children[child].groupBy(*key).agg(elements), key, "left")
+            rows = rows.withColumn(name, F.coalesce(name, F.array()))
+        return rows
+
+    side = """CASE country_id WHEN origin_id THEN 'origin' WHEN destination_id THEN 'destination'
+        ELSE 'other' END AS side"""
+    legs = loaded["trade_legs"].join(loaded["trades"], "trade_id").selectExpr("*", side)
+    children = {**loaded, "trade_legs": legs}
+    medal = ["achievement_no", "name", "description", "reward", "completed_at"]
+    line = ["resource_no", "qty"]
+    chat = F.struct(*StructType.fromDDL(CHAT).names).alias("chat")
+    transports = loaded["transports"].selectExpr(
+        "transport_id AS type_id", "'transport' AS family", "kind AS category", "capacity"
+    )
+    plans = loaded["building_types"].selectExpr("*", "'building' AS family", "0 AS capacity")
+    nested = {
+        "games": loaded["games"].join(
+            chats.select(F.col("chat_id").alias("game_id"), chat), GAME, "left"
+        ),
+        "countries": with_lists(
+            "countries",
+            COUNTRY,
+            members=("memberships", ["alias", "turn_order", "joined_at"]),
+            achievements=("achievements", medal),
+        ),
+        "buildings": with_lists(
+            "buildings",
+            ["building_id"],
+            initial_costs=("initial_costs", line),
+            upkeep_costs=("upkeep_costs", line),
+            outputs=("building_outputs", line),
+        ),
+        "trades": with_lists(
+            "trades", ["trade_id"], legs=("trade_legs", ["side", *line, "direction"])
+        ),
+        "asset_types": plans.unionByName(transports, allowMissingColumns=True),
+        "game_resources": loaded["catalog"],
+        **{name: loaded[name] for name in ("stock", "rounds", "ledger")},
+    }
+    return {name: as_stored(rows, name) for name, rows in nested.items()}
+
+
 def control_totals(flat: State) -> DataFrame:
     """Per flat table and game, the row count and, where the table has amounts, their sum."""
 
@@ -74,13 +128,16 @@ def cascade_delete(state: State, table: str, keys: DataFrame) -> dict[str, DataF
         Every affected table, with a column that tells which of its rows are `deleted`.
     """
     marked = {table: _mark(state[table], [keys])}
+
+    # As stored tables, the keys have a known size: if they are few, no child has to be shuffled.
+    @cache
+    def deleted_keys(parent: str) -> DataFrame:
+        if parent == table:
+            return keys
+        return as_table(marked[parent].where("deleted").select(KEYS[parent]))
+
     for child, parents in _CASCADES.items():
-        gone = [
-            marked[parent].where("deleted").select(key)
-            for parent, key in parents.items()
-            if parent in marked
-        ]
-        if gone:
+        if gone := [deleted_keys(parent) for parent in parents if parent in marked]:
             marked[child] = _mark(state[child], gone)
     return marked
 
@@ -156,7 +213,7 @@ def _purge(
     verdicts: DataFrame,
     counts: dict[str, dict[str, Column]],
 ) -> Changes:
-    report = verdicts = materialize(verdicts)
+    report = verdicts = as_table(verdicts)
     marked = cascade_delete(state, table, verdicts.where(F.isnull("blocked_by")).select(*key))
     for name, totals in counts.items():
         lost = marked[name].where("deleted").groupBy(*key)

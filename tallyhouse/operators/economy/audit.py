@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.economy import calendar, construction, debt, quotas
-from tallyhouse.operators.economy.ledger import POSTING, new_entries, unposted
+from tallyhouse.operators.economy.ledger import AMOUNTS, CLOSE_KINDS, POSTING, new_entries, unposted
 from tallyhouse.operators.economy.stock import apply_building_lines, with_balances, with_listing
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, ROUND, State, shaped_like
+from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, ROUND, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
-_AMOUNTS = ["consumed", "produced", "debt"]
-_ENTRY = [*POSTING, *_AMOUNTS, "suspended"]
+_ENTRY = [*POSTING, *AMOUNTS, "suspended"]
 
 
 def held_balances(state: State, closes: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -34,15 +33,15 @@ def _balances_of_countries(state: State, closes: DataFrame, rules: Rules) -> Dat
     return held_balances(state, closes, rules).join(state["countries"], COUNTRY, "left_semi")
 
 
-def _entries(rows: DataFrame, kind: str, state: State) -> DataFrame:
+def _entries(rows: DataFrame, kind: str) -> DataFrame:
     entries = rows.withColumn("entry_kind", F.lit(kind))
-    return shaped_like(entries, state["ledger"].select(_ENTRY)).fillna(0, _AMOUNTS)
+    return as_stored(entries, "ledger").select(_ENTRY).fillna(0, AMOUNTS)
 
 
-def _production_entries(rows: DataFrame, kind: str, state: State) -> DataFrame:
+def _production_entries(rows: DataFrame, kind: str) -> DataFrame:
     produced = F.col("amount")
     suspended = F.when(produced > 0, produced > F.col("production_limit"))
-    return _entries(rows.withColumns({"produced": produced, "suspended": suspended}), kind, state)
+    return _entries(rows.withColumns({"produced": produced, "suspended": suspended}), kind)
 
 
 def output_entries(state: State, balances: DataFrame) -> DataFrame:
@@ -50,13 +49,13 @@ def output_entries(state: State, balances: DataFrame) -> DataFrame:
     producers = state["asset_types"].where("family = 'building' AND category = 'produccion'")
     buildings = state["buildings"].join(producers, "type_id", "left_semi")
     lines = construction.building_lines(buildings, "outputs").join(balances, BALANCE)
-    return _production_entries(lines, "output", state)
+    return _production_entries(lines, "output")
 
 
-def grant_entries(state: State, balances: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def grant_entries(balances: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """At checkpoints, an entry that grants each PBN balance its allowance."""
     due = balances.where(rules.at_checkpoint() & (F.col("kind") == "pbn"))
-    return _production_entries(due.withColumn("amount", F.lit(rules.pbn_grant)), "grant", state)
+    return _production_entries(due.withColumn("amount", F.lit(rules.pbn_grant)), "grant")
 
 
 def _audit_entries(state: State, closes: DataFrame, rules: Rules) -> DataFrame:
@@ -68,12 +67,12 @@ def _audit_entries(state: State, closes: DataFrame, rules: Rules) -> DataFrame:
     marked = missed.withColumns(
         {"quota_resource_no": resource, "resource_no": F.when(F.col("held"), resource)}
     )
-    return _entries(marked, "audit", state)
+    return _entries(marked, "audit")
 
 
 def posted_by_close(ledger: DataFrame, closes: DataFrame) -> DataFrame:
     """The entries that an earlier, stopped close has left in the closing rounds."""
-    by_close = F.col("entry_kind").isin("output", "grant", "audit", "expulsion")
+    by_close = F.col("entry_kind").isin(CLOSE_KINDS)
     return ledger.where(by_close).join(closes, ROUND, "left_semi").select(POSTING)
 
 
@@ -87,7 +86,7 @@ def post_building_output(state: State, rules: Rules = STANDARD) -> DataFrame:
 def grant_pbn(state: State, rules: Rules = STANDARD) -> DataFrame:
     """The PBN grants still to be posted in each open round that is a checkpoint."""
     closes = calendar.open_rounds(state["rounds"])
-    entries = grant_entries(state, _balances_of_countries(state, closes, rules), rules)
+    entries = grant_entries(_balances_of_countries(state, closes, rules), rules)
     return unposted(entries, posted_by_close(state["ledger"], closes))
 
 
@@ -101,7 +100,7 @@ def post_round_balances(state: State, rules: Rules = STANDARD) -> DataFrame:
     """The stock after closing the open rounds, with what was `credited` and the `upkeep` paid."""
     closes = materialize(calendar.open_rounds(state["rounds"]))
     balances = materialize(held_balances(state, closes, rules))
-    due = output_entries(state, balances).union(grant_entries(state, balances, rules))
+    due = output_entries(state, balances).union(grant_entries(balances, rules))
     posted = posted_by_close(state["ledger"], closes).withColumn(
         "building_id", F.when(F.col("entry_kind") == "output", F.col("building_id"))
     )
@@ -124,7 +123,7 @@ def audit_round(state: State, as_of: datetime, rules: Rules = STANDARD) -> Chang
     posted = materialize(posted_by_close(ledger, closes))
     due = [
         output_entries(state, balances),
-        grant_entries(state, balances, rules),
+        grant_entries(balances, rules),
         _audit_entries(state, closes, rules),
     ]
     entries = materialize(unposted(reduce(DataFrame.union, due), posted))
@@ -133,7 +132,7 @@ def audit_round(state: State, as_of: datetime, rules: Rules = STANDARD) -> Chang
     checkpoints = calendar.checkpoints(state["rounds"], rules).join(audited_games, GAME)
     with_new = ledger.select(_ENTRY).union(entries)
     expelled = materialize(debt.defaulters(state, with_new, checkpoints, rules))
-    entries = entries.union(materialize(unposted(_entries(expelled, "expulsion", state), posted)))
+    entries = entries.union(materialize(unposted(_entries(expelled, "expulsion"), posted)))
 
     closing = construction.pay_upkeep(materialize(_credited(balances, entries)), state["buildings"])
     next_turn = F.nvl2("round_no", F.coalesce("current_turn", F.lit(0)) + 1, "current_turn")

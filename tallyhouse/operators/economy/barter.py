@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_code
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.economy.intake import distinct_requests
-from tallyhouse.operators.economy.stock import movement
+from tallyhouse.plans.posting import step
 from tallyhouse.sources.schemas import BALANCE, State
 
 # The four legs of a barter: whose leg it is, which of the two goods moves, and in what direction.
@@ -68,14 +68,14 @@ def validate_barters(requests: DataFrame, state: State) -> DataFrame:
 def plan_barters(requests: DataFrame, state: State) -> DataFrame:
     """Each barter with the `steps` that post it, one per leg, and any `fault` known beforehand."""
 
-    def step(leg_no: int, side: str, good: str, direction: str) -> Column:
-        resource, qty, country = f"{good}_resource_no", F.col(f"{good}_qty"), _COUNTRY_OF[side]
+    def leg_step(side: str, good: str, direction: str) -> str:
+        resource, qty, owner = f"{good}_resource_no", f"{good}_qty", _COUNTRY_OF[side]
         if direction == "RECEPCION":
-            return movement(leg_no, resource, qty, "open", country=country)
-        cover = {"minimum": F.ceil(qty), "code": _SHORT_CODE[side]}
-        return movement(leg_no, resource, -qty, "refuse", country=country, **cover)
+            return step(resource, qty, "'open'", country=owner)
+        code = _SHORT_CODE[side]
+        return step(resource, f"-{qty}", "'refuse'", country=owner, minimum=qty, code=code)
 
-    steps = F.array(*(step(leg_no, *leg) for leg_no, leg in enumerate(_LEGS, 1)))
+    steps = F.array(*(F.expr(leg_step(*leg)) for leg in _LEGS))
     return _screen(requests, state).select(
         *requests.columns,
         F.coalesce("early_fault", "late_fault").alias("fault"),

@@ -13,7 +13,7 @@ from tallyhouse.functions.times import instant
 from tallyhouse.plans.ordering import assign_ids
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import BALANCE, GAME, ROUND, State, shaped_like
+from tallyhouse.sources.schemas import BALANCE, GAME, ROUND, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
 
@@ -92,6 +92,6 @@ def open_round(state: State, as_of: datetime) -> Changes:
         )
     )
     return Changes(
-        append={"rounds": shaped_like(opened, rounds)},
+        append={"rounds": as_stored(opened, "rounds")},
         reports={"opened_rounds": opened, "suspension_warnings": warnings},
     )

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_code, length_of
+from tallyhouse.functions.columns import first_code
 from tallyhouse.operators.economy.intake import distinct_requests
 from tallyhouse.operators.economy.stock import (
     apply_building_lines,
-    movement,
-    permit,
+    claim,
     post_requests,
     with_listing,
 )
+from tallyhouse.plans.posting import step
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, RESOURCE, State
@@ -85,7 +85,7 @@ def admit_unique_buildings(requests: DataFrame, buildings: DataFrame) -> DataFra
 def plan_builds(requests: DataFrame, state: State) -> DataFrame:
     """Each construction order with the `steps` that post it and any `fault` known beforehand.
 
-    The steps debit the price, then claim the country's one permit for the type.
+    The steps debit the price, then claim the type for the country.
     """
     prices = (
         building_cost_template(state["buildings"], state["game_resources"])
@@ -96,18 +96,12 @@ def plan_builds(requests: DataFrame, state: State) -> DataFrame:
     orders = lookup(distinct_requests(requests, "build"), prices, _TYPE)
     orders = lookup(orders, _owned_types(state["buildings"]), _SITE).join(known, COUNTRY, "left")
 
-    debits = F.transform(
-        "price",
-        lambda line, i: movement(
-            i, line.resource_no, -line.required, "skip", minimum=line.required, code="CANNOT_AFFORD"
-        ),
-    )
-    owned = F.isnotnull("existing_building_id")
-    claim = permit(length_of("price"), "building", "type_id", owned, "DUPLICATE_BUILDING")
+    cost = "line.required"
+    debit = step("line.resource_no", f"-{cost}", "'skip'", minimum=cost, code="CANNOT_AFFORD")
+    site = claim("building", "type_id", "existing_building_id IS NOT NULL", "DUPLICATE_BUILDING")
+    steps = F.expr(f"array_append(transform(price, line -> {debit}), {site})")
     fault = first_code(NO_COSTS=F.isnull("price"), UNKNOWN_COUNTRY=F.isnull("known"))
-    return orders.select(
-        *requests.columns, fault.alias("fault"), F.concat(debits, F.array(claim)).alias("steps")
-    )
+    return orders.select(*requests.columns, fault.alias("fault"), steps.alias("steps"))
 
 
 def charge_initial_costs(state: State, rules: Rules = STANDARD) -> DataFrame:
@@ -115,22 +109,20 @@ def charge_initial_costs(state: State, rules: Rules = STANDARD) -> DataFrame:
 
     A refused line uses nothing: from 100, costs of 60, 60 and 30 give accept, reject, accept.
     """
-    cost = F.col("amount")
-    debit = movement(0, "resource_no", -cost, "refuse", minimum=cost)
-    lines = building_lines(state["buildings"], "initial_costs").withColumns(
-        {"seq": F.col("building_id"), "fault": F.lit(None), "steps": F.array(debit)}
+    debit = step("resource_no", "-amount", "'refuse'", minimum="amount", code="INSUFFICIENT_STOCK")
+    lines = building_lines(state["buildings"], "initial_costs").selectExpr(
+        "*", "building_id AS seq", "string(NULL) AS fault", f"array({debit}) AS steps"
     )
-    code = first_code(NO_STOCK_ROW=F.isnull("before"), INSUFFICIENT_STOCK=F.col("refused"))
-    return post_requests(lines, state, BALANCE, rules).select(
-        F.col("seq").alias("building_id"),
+    return post_requests(lines, state, BALANCE, rules).selectExpr(
+        "building_id",
         "resource_no",
-        (-F.col("amount")).cast("bigint").alias("cost"),
-        code.alias("reject_code"),
-        F.col("after").alias("balance"),
+        "amount AS cost",
+        "nvl2(after[0], reject_code, 'NO_STOCK_ROW') AS reject_code",
+        "after[0] AS balance",
     )
 
 
-def _listed_lines(buildings: DataFrame, lines: str, balances: DataFrame) -> DataFrame:
+def listed_lines(buildings: DataFrame, lines: str, balances: DataFrame) -> DataFrame:
     """The lines whose resource is held and listed, each with the balance's `qty`."""
     listed = balances.where(F.isnotnull("cap")).select(*BALANCE, "qty")
     return building_lines(buildings, lines).join(listed, BALANCE)
@@ -141,7 +133,7 @@ def upkeep_lines(buildings: DataFrame, balances: DataFrame) -> DataFrame:
 
     Every line is tested against the same opening balance, so together they may overdraw it.
     """
-    lines = _listed_lines(buildings, "upkeep_costs", balances)
+    lines = listed_lines(buildings, "upkeep_costs", balances)
     return lines.withColumn("paid", F.col("qty") >= F.col("amount")).drop("qty")
 
 
@@ -168,7 +160,7 @@ def upkeep_by_building(buildings: DataFrame, balances: DataFrame) -> DataFrame:
 def charge_upkeep(buildings: DataFrame, stock: DataFrame, resources: DataFrame) -> DataFrame:
     """For every building: one round's upkeep, whether it stays active and what it then yields."""
     balances = with_listing(stock, resources)
-    outputs = _listed_lines(buildings, "outputs", balances)
+    outputs = listed_lines(buildings, "outputs", balances)
     potential = outputs.groupBy("building_id").agg(F.sum("amount").alias("yielded"))
     return (
         buildings.select("building_id")

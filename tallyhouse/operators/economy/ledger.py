@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.ordering import assign_ids
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import BALANCE, RESOURCE, ROUND, shaped_like
+from tallyhouse.sources.schemas import BALANCE, RESOURCE, ROUND, as_stored
 
+AMOUNTS = ["consumed", "produced", "debt"]
+CLOSE_KINDS = ["output", "grant", "audit", "charge", "expulsion"]
 POSTING = [*ROUND, "country_id", "entry_kind", "resource_no", "building_id", "quota_resource_no"]
 """The columns by which a round close recognises an entry that it has posted before."""
 
@@ -29,10 +31,28 @@ def unposted(entries: DataFrame, ledger: DataFrame, same: Sequence[str] = POSTIN
 
 def new_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     """`entries` as ledger rows under new ids. Amounts that they leave out are 0."""
-    complete = shaped_like(entries, ledger).fillna(0, ["consumed", "produced", "debt"])
+    complete = as_stored(entries, "ledger").fillna(0, AMOUNTS)
     return assign_ids(complete, ledger, "entry_id", [*POSTING, "debt"])
 
 
+def double_postings(ledger: DataFrame) -> DataFrame:
+    """What round closes posted more than once, with the amounts that the repeats add in excess."""
+
+    def excess(name: str) -> Column:
+        return (F.sum(name) - F.min_by(name, "entry_id")).alias(f"excess_{name}")
+
+    return (
+        ledger.where(F.col("entry_kind").isin(CLOSE_KINDS))
+        .groupBy(*POSTING)
+        .agg(
+            F.min("entry_id").alias("first_entry_id"),
+            F.count("*").alias("entry_count"),
+            *map(excess, AMOUNTS),
+        )
+        .where("entry_count > 1")
+    )
+
+
 def flag_overproduction(ledger: DataFrame, stock: DataFrame, resources: DataFrame) -> DataFrame:
     """Suspend and annotate entries that produce more than the limit, without cutting the amount.
 

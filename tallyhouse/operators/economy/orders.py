@@ -10,14 +10,15 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.economy import achievements, barter, construction, stock
 from tallyhouse.plans.ordering import assign_ids
+from tallyhouse.plans.posting import STOCK
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import COUNTRY, GAME, State, shaped_like
+from tallyhouse.sources.schemas import COUNTRY, GAME, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
 _PLANNERS = {
@@ -35,13 +36,12 @@ def build_infrastructure(state: State, requests: DataFrame, rules: Rules = STAND
     """
     judged, changes = _post(state, requests, ["build"], rules)
     orders, buildings = _record_builds(state, judged)
-    spent, remaining = -F.col("amount"), F.expr("aggregate(balances, 0L, (a, b) -> a + b)")
     outcomes = orders.select(
         "seq",
         "reject_code",
         "building_id",
-        spent.cast("bigint").alias("spent"),
-        remaining.alias("remaining"),
+        _stock_total("-step.steps.rounded").alias("spent"),
+        _stock_total("nvl(step.after, 0)").alias("remaining"),
     )
     return changes | buildings | Changes(reports={"outcomes": outcomes})
 
@@ -55,7 +55,7 @@ def settle_barters(
     """
     judged, changes = _post(state, requests, ["barter"], rules)
     barters, trades = _record_barters(state, judged, as_of)
-    balances = barter.balances_by_party(F.col("balances"))
+    balances = barter.balances_by_party(F.when(F.isnull("reject_code"), F.col("after")))
     outcomes = barters.select("seq", "reject_code", "trade_id", *balances)
     return changes | trades | Changes(reports={"outcomes": outcomes})
 
@@ -73,7 +73,7 @@ def award_achievements(
         "seq",
         "reject_code",
         F.when(F.isnull("reject_code"), F.col("alias")).alias("alias"),
-        F.col("change").alias("credited"),
+        _stock_change().alias("credited"),
     )
     return changes | _record_awards(state, judged, as_of) | Changes(reports={"outcomes": outcomes})
 
@@ -94,7 +94,7 @@ def process_request_log(
         judged.where("kind = 'award'")
         .unionByName(orders, allowMissingColumns=True)
         .unionByName(barters, allowMissingColumns=True)
-        .select(*_LOGGED, "building_id", "trade_id", F.col("change").alias("stock_change"))
+        .select(*_LOGGED, "building_id", "trade_id", _stock_change().alias("stock_change"))
     )
     return changes | buildings | trades | medals | Changes(reports={"outcomes": outcomes})
 
@@ -102,46 +102,30 @@ def process_request_log(
 def _post(
     state: State, requests: DataFrame, kinds: Sequence[str], rules: Rules
 ) -> tuple[DataFrame, Changes]:
-    """Judge the new requests of the given kinds, and update the stock and the log.
-
-    Each judged request has its `reject_code`. An accepted one also has, over its steps on stock,
-    the `amount` asked for, the `change` that came of it and the list of `balances` left.
-    """
+    """Judge the new requests of the given kinds, and update the stock and the log."""
     if "request_log" in state:
         requests = requests.join(state["request_log"], "seq", "left_anti")
-    plans = [_PLANNERS[kind](requests, state) for kind in kinds]
-    planned = materialize(reduce(DataFrame.unionByName, plans))
+    planned = reduce(DataFrame.unionByName, (_PLANNERS[kind](requests, state) for kind in kinds))
     # Only barters link one country's balances to another's.
     scope = GAME if "barter" in kinds else COUNTRY
-    posted = materialize(stock.post_requests(planned, state, scope, rules))
-
-    judged = materialize(
-        planned.drop("steps")
-        .join(_effects(posted), "seq", "left")
-        .withColumn("reject_code", F.coalesce("refusal", "fault"))
-    )
+    judged = materialize(stock.post_requests(planned, state, scope, rules))
     rejected = judged.where(F.isnotnull("reject_code")).select(*requests.columns, "reject_code")
     return judged, Changes(
-        replace={"stock": stock.with_balances(state["stock"], stock.closing_balances(posted))},
+        replace={"stock": stock.with_balances(state["stock"], stock.closing_balances(judged))},
         append={"request_log": judged.select(_LOGGED)},
         reports={"rejected_requests": rejected},
     )
 
 
-def _effects(posted: DataFrame) -> DataFrame:
-    """Sum up the posted steps of each request."""
-    applied, on_stock = F.col("applied"), F.col("book") == stock.STOCK
-    before, after = F.coalesce("before", F.lit(0)), F.coalesce("after", F.lit(0))
-    left = F.collect_list(F.when(on_stock, F.struct("step", after.alias("after"))))
-    totals = {
-        "amount": F.sum(F.when(on_stock, F.col("amount")).otherwise(0)),
-        "change": F.sum(F.when(on_stock, after - before).otherwise(0)),
-        "balances": F.sort_array(left)["after"],
-    }
-    return posted.groupBy("seq").agg(
-        stock.first_refusal(),
-        *(F.when(F.bool_and(applied), total).alias(name) for name, total in totals.items()),
-    )
+def _stock_total(value: str) -> Column:
+    """The sum of SQL `value` over each `step` on stock of an accepted request, else null."""
+    on_stock = f"filter(arrays_zip(steps, before, after), step -> step.steps.book = '{STOCK}')"
+    total = F.expr(f"aggregate({on_stock}, 0L, (total, step) -> total + ({value}))")
+    return F.when(F.isnull("reject_code"), total)
+
+
+def _stock_change() -> Column:
+    return _stock_total("nvl(step.after, 0) - nvl(step.before, 0)")
 
 
 def _with_ids(judged: DataFrame, kind: str, table: DataFrame, id_column: str) -> DataFrame:
@@ -156,7 +140,7 @@ def _record_builds(state: State, judged: DataFrame) -> tuple[DataFrame, Changes]
     orders = _with_ids(judged, "build", state["buildings"], "building_id")
     no_lines = dict.fromkeys(["initial_costs", "upkeep_costs", "outputs"], F.array())
     built = orders.where(F.isnotnull("building_id")).withColumns(no_lines)
-    return orders, Changes(append={"buildings": shaped_like(built, state["buildings"])})
+    return orders, Changes(append={"buildings": as_stored(built, "buildings")})
 
 
 def _record_barters(state: State, judged: DataFrame, as_of: datetime) -> tuple[DataFrame, Changes]:

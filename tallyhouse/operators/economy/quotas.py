@@ -10,6 +10,9 @@ from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, RESOURCE, ROUND, State
 
+_CASE = ["game_id", "round_no", "country_id"]
+_FINDING = ["resource_no", "held", "consumed", "debt"]
+
 
 def classify_basic_resources(resources: DataFrame) -> DataFrame:
     """Each game's `food` and `energy`: its lowest-numbered consumer good with a fitting name."""
@@ -74,7 +77,7 @@ def audit_pbn_quota(state: State, rules: Rules = STANDARD) -> DataFrame:
     return (
         missed.join(audits, [*BALANCE, "round_id"], "left")
         .fillna(False, ["posted"])
-        .select(*GAME, "round_no", "country_id", "resource_no", "held", "consumed", "debt", "posted")
+        .select(*_CASE, *_FINDING, "posted")
     )
 
 
@@ -82,6 +85,4 @@ def audit_basic_quota(state: State, rules: Rules = STANDARD) -> DataFrame:
     """The food and energy quotas missed at any checkpoint."""
     checkpoints = calendar.checkpoints(state["rounds"], rules)
     missed = missed_quotas(state, checkpoints, basic_quotas(state["game_resources"], rules), rules)
-    return missed.select(
-        *GAME, "round_no", "country_id", "quota", "resource_no", "held", "consumed", "debt"
-    )
+    return missed.select(*_CASE, "quota", *_FINDING)

@@ -28,10 +28,11 @@ def closing_countries(countries: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def opening_sheet(state: State, closing: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The stock rows of the closing countries, with nothing charged to them yet."""
+    """The stock rows of the closing countries, each with an empty list of `charges`."""
     owners = closing.select(*COUNTRY, "city_blocks", "round_id", "round_no")
     sheet = with_listing(state["stock"].join(owners, COUNTRY), state["game_resources"], rules)
-    return sheet.withColumns(dict.fromkeys(["consumed", "shortfall"], F.lit(None).cast("bigint")))
+    no_charges = F.array().cast("array<struct<consumed bigint, shortfall bigint>>")
+    return sheet.withColumn("charges", no_charges)
 
 
 def base_production(sheet: DataFrame) -> DataFrame:
@@ -43,29 +44,32 @@ def base_production(sheet: DataFrame) -> DataFrame:
 def active_building_output(sheet: DataFrame, buildings: DataFrame) -> DataFrame:
     """Charge upkeep, then add the output of the buildings that have upkeep and paid it all."""
     active = construction.upkeep_by_building(buildings, sheet).where("active")
-    outputs = construction.building_lines(buildings, "outputs")
+    outputs = construction.listed_lines(buildings, "outputs", sheet)
     credits = outputs.join(active, "building_id", "left_semi").withColumnRenamed("amount", "delta")
-    return apply_building_lines(construction.pay_upkeep(sheet, buildings), credits, outputs)
+    paid = construction.pay_upkeep(sheet, buildings)
+    return apply_building_lines(paid, credits, construction.building_lines(buildings, "outputs"))
 
 
 def consume_with_shortfall(sheet: DataFrame, owed: Column, grant: int = 0) -> DataFrame:
     """Take what is `owed`, as far as the balance goes, and add `grant` in the same update.
 
-    Sets `consumed` and `shortfall`. Rows that owe null stay as they are.
+    Adds what was `consumed` and the `shortfall` to `charges`. Rows that owe null stay as they are.
     """
     consumed = F.least(owed, "qty")
+    charge = F.struct(consumed.alias("consumed"), (owed - consumed).alias("shortfall"))
     updates = {
         "qty": F.least(F.col("qty") - consumed + grant, "cap"),
-        "consumed": consumed,
-        "shortfall": owed - consumed,
+        "charges": F.concat("charges", F.array(charge)),
     }
     return sheet.withColumns({name: F.nvl2(owed, value, name) for name, value in updates.items()})
 
 
 def city_consumption(sheet: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """At checkpoints, charge every consumer good one unit per city block."""
-    is_due = rules.at_checkpoint() & (F.col("kind") == "consumo")
-    return consume_with_shortfall(sheet, F.when(is_due, F.col("city_blocks")))
+    owed = F.when(rules.at_checkpoint() & (F.col("kind") == "consumo"), F.col("city_blocks"))
+    for _ in range(rules.city_charges):
+        sheet = consume_with_shortfall(sheet, owed)
+    return sheet
 
 
 def pbn_cycle(sheet: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -74,10 +78,10 @@ def pbn_cycle(sheet: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return consume_with_shortfall(sheet, F.when(is_due, rules.pbn_quota), rules.pbn_grant)
 
 
-def with_debt(
+def charge_entries(
     sheet: DataFrame, state: State, closes: DataFrame, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Add `debt`: the shortfall plus the last checkpoint's debt, surcharged; else 0."""
+    """A ledger entry per charge. A shortfall is owed along with the last debt, surcharged."""
     one_period_back = closes.where(rules.at_checkpoint()).select(
         *GAME, (F.col("round_no") - rules.period).alias("round_no")
     )
@@ -87,15 +91,35 @@ def with_debt(
     shortfall = F.col("shortfall")
     carried = whole(shortfall + F.coalesce("old_debt", F.lit(0)) * rules.surcharge)
     debt = F.when(shortfall > 0, carried).otherwise(shortfall)
-    return sheet.join(old, BALANCE, "left").withColumn("debt", debt).drop("old_debt")
+    return (
+        sheet.select(*BALANCE, "round_id", F.inline("charges"))
+        .join(old, BALANCE, "left")
+        .withColumns({"entry_kind": F.lit("charge"), "debt": debt})
+        .drop("shortfall", "old_debt")
+    )
 
 
-def debt_counter(closing: DataFrame, sheet: DataFrame) -> DataFrame:
-    """Add 1 to the counter of a country that fell short, and reset it if it paid all it owed."""
-    verdicts = sheet.groupBy(*COUNTRY).agg(F.bool_or(F.col("shortfall") > 0).alias("short"))
-    counter = F.expr("CASE WHEN short THEN debt_counter + 1 WHEN NOT short THEN 0 END")
-    counted = closing.join(verdicts, COUNTRY, "left")
-    return counted.withColumn("debt_counter", F.coalesce(counter, "debt_counter")).drop("short")
+def debt_counter(closing: DataFrame, sheet: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Add 1 to the counter of a country that fell short, and reset it if it paid all it owed.
+
+    Under `count_each_charge` this happens after every charge: consumer goods first, then PBN.
+    """
+    charges = sheet.select(*BALANCE, "kind", F.posexplode("charges")).selectExpr(
+        *COUNTRY, "struct(kind, pos, resource_no) AS place", "col.shortfall > 0 AS short"
+    )
+    if not rules.count_each_charge:
+        charges = charges.groupBy(*COUNTRY).agg(F.bool_or("short").alias("short"))
+        runs = charges.selectExpr(*COUNTRY, "NOT short AS was_reset", "bigint(short) AS run")
+    else:
+        last_paid = F.max(F.when(~F.col("short"), F.col("place"))).alias("last_paid")
+        runs = (
+            lookup(charges, charges.groupBy(*COUNTRY).agg(last_paid), COUNTRY)
+            .groupBy(*COUNTRY, F.isnotnull("last_paid").alias("was_reset"))
+            .agg(F.expr("count_if(last_paid IS NULL OR place > last_paid) AS run"))
+        )
+    counter = F.expr("if(was_reset, 0, debt_counter) + nvl(run, 0)")
+    counted = closing.join(runs, COUNTRY, "left").withColumn("debt_counter", counter)
+    return counted.drop("was_reset", "run")
 
 
 def eliminate_by_counter(closing: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -104,6 +128,12 @@ def eliminate_by_counter(closing: DataFrame, rules: Rules = STANDARD) -> DataFra
     return closing.withColumn("status", F.when(is_out, "ELIMINADO").otherwise(F.col("status")))
 
 
+def after_production(state: State, closing: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The sheet after the steps that every round has: base production, upkeep and output."""
+    sheet = materialize(base_production(opening_sheet(state, closing, rules)))
+    return active_building_output(sheet, state["buildings"])
+
+
 def settle_round(state: State, as_of: datetime, rules: Rules = STANDARD) -> Changes:
     """Close every game's open round for its active countries.
 
@@ -114,19 +144,18 @@ def settle_round(state: State, as_of: datetime, rules: Rules = STANDARD) -> Chan
     """
     closes = materialize(calendar.open_rounds(state["rounds"]))
     closing = closing_countries(state["countries"], closes)
-    sheet = materialize(base_production(opening_sheet(state, closing, rules)))
-    sheet = active_building_output(sheet, state["buildings"])
-    sheet = pbn_cycle(city_consumption(sheet, rules), rules)
-    sheet = materialize(with_debt(sheet, state, closes, rules))
-    standing = eliminate_by_counter(debt_counter(closing, sheet), rules)
+    sheet = after_production(state, closing, rules)
+    sheet = materialize(pbn_cycle(city_consumption(sheet, rules), rules))
+    charges = materialize(charge_entries(sheet, state, closes, rules))
+    standing = eliminate_by_counter(debt_counter(closing, sheet, rules), rules)
     standing = standing.select(*COUNTRY, "debt_counter", "status")
 
-    charges = sheet.where(F.isnotnull("consumed")).selectExpr(
-        *BALANCE, "round_id", "'charge' AS entry_kind", "consumed", "debt"
-    )
     turns = closes.select(*GAME, F.col("round_no").alias("current_turn"))
-    settled = sheet.join(standing, COUNTRY).select(
-        *BALANCE, "qty", "consumed", "debt", "debt_counter", "status"
+    charged = charges.groupBy(*BALANCE).agg(*(F.sum(c).alias(c) for c in ("consumed", "debt")))
+    settled = (
+        sheet.join(charged, BALANCE, "left")
+        .join(standing, COUNTRY)
+        .select(*BALANCE, "qty", "consumed", "debt", "debt_counter", "status")
     )
     return Changes(
         replace={

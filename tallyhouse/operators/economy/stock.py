@@ -10,16 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.economy.ledger import is_consumption
+from tallyhouse.plans import posting
 from tallyhouse.plans.balances import balance_from, whole_history, with_history
 from tallyhouse.plans.ordering import OrderedGroups
-from tallyhouse.plans.posting import post_in_order
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.plans.skew import GroupSizes
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import BALANCE, COUNTRY, RESOURCE, State
-
-STOCK = "stock"
-"""The `book` of movements on stock. Other books hold permits: one per country and item."""
+from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, RESOURCE, State
 
 
 def storage_caps(resources: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -80,85 +76,36 @@ def cap_storage(
     )
 
 
-def movement(
-    step: Column | int,
-    item: Column | str,
-    amount: Column | int,
-    if_absent: Column | str,
-    *,
-    country: str = "country_id",
-    minimum: Column | int | None = None,
-    code: str | None = None,
-    book: str = STOCK,
-    opening: Column | None = None,
-) -> Column:
-    """One step of a request as a struct; `plans.posting.post_in_order` explains the terms.
+def claim(book: str, item: str, is_taken: str, code: str) -> str:
+    """SQL for a step that only one accepted request per country and item can pass.
 
-    Args:
-        step: Its place in the request. The first step to refuse gives the request its code.
-        item: The resource or, outside the stock book, what the permit is for.
-        amount: What to add.
-        if_absent: `refuse`, `skip` or `open`.
-        country: The column that names the balance's owner.
-        minimum: The least balance that passes.
-        code: The reject code if the step refuses.
-        book: Which kind of balance it is.
-        opening: The first balance of a permit. That of a resource comes from stock.
+    It needs an account of at least 0 and leaves it at -1. If the item `is_taken`, none can pass.
     """
-    return F.struct(
-        F.lit(step).cast("int").alias("step"),
-        F.col(country).alias("country_id"),
-        F.lit(book).alias("book"),
-        (F.col(item) if isinstance(item, str) else item).alias("resource_no"),
-        F.lit(amount).cast("decimal(21,2)").alias("amount"),
-        F.lit(if_absent).alias("if_absent"),
-        F.lit(minimum).cast("bigint").alias("minimum"),
-        F.lit(code).cast("string").alias("code"),
-        F.lit(opening).cast("bigint").alias("opening"),
-    )
-
-
-def permit(step: Column | int, book: str, item: str, used: Column, code: str) -> Column:
-    """A step that only one accepted request per country and item can take; none if `used`."""
-    left = F.when(used, 0).otherwise(1)
-    return movement(step, item, -1, "refuse", minimum=1, code=code, book=book, opening=left)
+    minimum = f"if({is_taken}, 1, 0)"
+    return posting.step(item, "-1", "'open'", book=book, minimum=minimum, code=code)
 
 
 def post_requests(
     requests: DataFrame, state: State, scope: Sequence[str], rules: Rules = STANDARD
 ) -> DataFrame:
-    """Post requests to the state's stock in `seq` order, and return the outcome of every step.
-
-    Args:
-        requests: Rows of `game_id`, `seq`, the list of `steps` and the `fault`, if any, that
-            rejects the request even if no step refuses it.
-        state: The tables `stock` and `game_resources`.
-        scope: The columns that all steps of a request share.
-        rules: The game's constants.
-    """
-    in_stock = F.col("book") == STOCK
-    movements = materialize(
-        requests.select("game_id", "seq", F.isnotnull("fault").alias("vetoed"), F.inline("steps"))
+    """Post requests to the state's stock under the storage cap; see `posting.post_in_order`."""
+    requests = materialize(requests)
+    accounts = (
+        requests.select(*GAME, F.inline("steps"))
+        .where(F.col("book") == posting.STOCK)
+        .select(*BALANCE)
+        .distinct()
         .join(state["stock"], BALANCE, "left")
         .join(storage_caps(state["game_resources"], rules), RESOURCE, "left")
-        .withColumn("opening", F.when(in_stock, F.col("qty")).otherwise(F.col("opening")))
-        .withColumn("cap", F.when(in_stock, F.col("cap")))
-        .drop("qty")
+        .select(*BALANCE, F.lit(posting.STOCK).alias("book"), F.col("qty").alias("balance"), "cap")
     )
-    return post_in_order(movements, [*BALANCE, "book"], GroupSizes.measure(movements, scope))
-
-
-def first_refusal() -> Column:
-    """Over the posted steps of one request: the code of the first that refused, as `refusal`."""
-    return F.min_by("code", F.when(F.col("refused"), F.col("step"))).alias("refusal")
+    return posting.post_in_order(requests, accounts, scope)
 
 
 def closing_balances(posted: DataFrame) -> DataFrame:
     """The final `qty` of each stock balance that was moved, and its number of `movements`."""
-    moved = posted.where(F.col("applied") & (F.col("book") == STOCK) & F.isnotnull("after"))
-    return moved.groupBy(*BALANCE).agg(
-        F.max_by("after", F.struct("seq", "step")).alias("qty"), F.count("*").alias("movements")
-    )
+    moved = posting.movements(posted).where(F.col("book") == posting.STOCK).groupBy(*BALANCE)
+    return moved.agg(F.max_by("after", "place").alias("qty"), F.count("*").alias("movements"))
 
 
 def with_balances(stock: DataFrame, balances: DataFrame) -> DataFrame:
@@ -173,18 +120,23 @@ def upsert_stock(state: State, rules: Rules = STANDARD) -> DataFrame:
     A missing balance is created only if the country exists and the resource is listed. Each final
     stock row says whether it was inserted, updated or kept, and by how many legs.
     """
-    sign = F.expr("CASE direction WHEN 'RECEPCION' THEN 1 WHEN 'ENVIO' THEN -1 END")
     known = state["countries"].select(*COUNTRY, F.lit(True).alias("known"))
     listed = state["game_resources"].select(*RESOURCE, F.lit(True).alias("listed"))
-    if_absent = F.expr("if(known AND listed, 'open', 'skip')")
-    step = movement(F.col("leg_no"), "resource_no", sign * F.col("qty"), if_absent)
+    step = posting.step(
+        "resource_no", "if(direction = 'ENVIO', -qty, qty)", "if(known AND listed, 'open', 'skip')"
+    )
     requests = (
         trade_legs(state["trades"])
-        .where(sign.isNotNull())
+        .where(F.col("direction").isin("ENVIO", "RECEPCION"))
         .dropna(subset=COUNTRY)
         .join(known, COUNTRY, "left")
         .join(listed, RESOURCE, "left")
-        .withColumns({"seq": F.col("trade_id"), "fault": F.lit(None), "steps": F.array(step)})
+        .selectExpr(
+            *BALANCE,
+            "struct(trade_id, leg_no) AS seq",
+            "string(NULL) AS fault",
+            f"array({step}) AS steps",
+        )
     )
     moved = closing_balances(post_requests(requests, state, BALANCE, rules))
     outcome = F.when(F.isnull("qty"), "kept").when(F.isnull("old_qty"), "inserted")

@@ -32,14 +32,13 @@ def round_activity(state: State) -> DataFrame:
     An event belongs to the round that started last before it, unless that round had ended.
     """
     rounds = state["rounds"]
-    messages = state["messages"].selectExpr(
-        "chat_id AS game_id", "ts", "xxhash64(message_id) AS event_id", "sender", "false AS is_trade"
-    )
+    messages = state["messages"].selectExpr("chat_id", "ts", "hash(message_id)", "sender", "false")
     trades = state["trades"].selectExpr("game_id", "traded_at", "trade_id", "NULL", "true")
     starts = rounds.where(F.isnotnull("started_at")).selectExpr(
         "game_id", "started_at AS ts", "struct(started_at, round_id, ended_at) AS started"
     )
-    events = messages.union(trades).dropna(subset=["game_id", "ts"])
+    events = messages.union(trades).toDF("game_id", "ts", "event_id", "sender", "is_trade")
+    events = events.dropna(subset=["game_id", "ts"])
     placed = (
         totals_as_of(events, starts, GAME, "ts", "event_id", latest=(F.max, "started"))
         .where("latest IS NOT NULL AND (latest.ended_at IS NULL OR ts < latest.ended_at)")
@@ -50,11 +49,11 @@ def round_activity(state: State) -> DataFrame:
             F.count_if("is_trade").alias("trade_count"),
         )
     )
-    posted = state["ledger"].groupBy(*ROUND)
+    posted = state["ledger"].groupBy(*ROUND).agg(*(F.sum(c).alias(c) for c in ("produced", "debt")))
     return (
         rounds.select(*ROUND, "round_no")
         .join(placed, ROUND, "left")
-        .join(posted.agg(*(F.sum(name).alias(name) for name in ("produced", "debt"))), ROUND, "left")
+        .join(posted, ROUND, "left")
         .fillna(0, ["message_count", "sender_count", "trade_count", "produced", "debt"])
     )
 

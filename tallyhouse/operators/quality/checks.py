@@ -15,6 +15,8 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.sources.dump import declared_fields, default_of
 
+_TARGET = ["parent_source", "key"]
+
 
 def _per_column(lines: DataFrame, fields: Column, **details: Column) -> DataFrame:
     """One row per line and element of `fields`, which `details` see as the column `field`."""
@@ -99,9 +101,11 @@ def unmatched_foreign_keys(children: DataFrame, parents: DataFrame) -> DataFrame
     offered = (
         parents.select(F.col("source").alias("parent_source"), F.inline("own_keys"))
         .where("key_kind = 'primary'")
-        .select("parent_source", "key")
+        .select(*_TARGET)
         .distinct()
     )
     wanted = children.select("line_id", "source", F.inline("foreign_keys"))
-    unmatched = lookup(wanted, offered, ["parent_source", "key"], "left_anti")
+    # Many lines share a key, so each key is looked for once and only the missing ones go back.
+    missing = wanted.select(*_TARGET).distinct().join(offered, _TARGET, "left_anti")
+    unmatched = lookup(wanted, missing, _TARGET, "left_semi")
     return unmatched.select("line_id", "column_name", "source", "parent_source")

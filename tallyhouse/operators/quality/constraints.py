@@ -7,6 +7,9 @@ from tallyhouse.functions.columns import constant, first_code
 from tallyhouse.sources.dump import declared_fields
 from tallyhouse.sources.dump_schema import TABLES
 
+WITH_VALUE_LISTS = [name for name, table in TABLES.items() if any(f.allowed for f in table.fields)]
+WITH_ROW_RULES = ["rounds", "trades", "building_types"]
+
 
 def value_of(column: Column | str) -> Column:
     """The line's value in the named column, as canonical text."""

@@ -1,7 +1,6 @@
 """Loading a raw dump into typed tables, with the refused lines set aside."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from tallyhouse.functions.columns import first_code
 from tallyhouse.operators.quality import constraints
 from tallyhouse.operators.quality.checks import unmatched_foreign_keys, with_keys
 from tallyhouse.plans.scratch import as_table, materialize
+from tallyhouse.plans.skew import lookup
 from tallyhouse.sources.documents import DOCUMENT_SOURCES
 from tallyhouse.sources.dump import parse_lines, typed_columns
 from tallyhouse.sources.dump_schema import TABLES
@@ -41,15 +41,17 @@ def load_economy_dump(lines: DataFrame, as_of: datetime) -> Changes:
         partition_by="table",
     )
     breaches = _key_breaches(parsed.where(F.isnotnull("table")))
-    judged = parsed.join(breaches, "line_id", "left").withColumn(
+    judged = parsed.join(breaches.drop("source"), "line_id", "left").withColumn(
         "outcome", F.coalesce("fault", "breach", F.lit("LOADED"))
     )
-    loaded = parsed.join(breaches, "line_id", "left_anti")
+
+    def loaded(name: str) -> DataFrame:
+        refused = breaches.where(F.col("source") == name)
+        rows = parsed.where(F.col("table") == name).join(refused, "line_id", "left_anti")
+        return rows.select(typed_columns(name))
+
     return Changes(
-        replace={
-            name: loaded.where(F.col("table") == name).select(typed_columns(name))
-            for name in TABLES
-        },
+        replace={name: loaded(name) for name in TABLES},
         reports={
             "outcomes": judged.select("line_id", "source", "outcome"),
             "quarantine": judged.where("outcome != 'LOADED'").select(_QUARANTINE),
@@ -59,32 +61,25 @@ def load_economy_dump(lines: DataFrame, as_of: datetime) -> Changes:
 
 def _key_breaches(lines: DataFrame) -> DataFrame:
     """The lines that repeat an earlier key or lack a loaded parent, each with its `breach`."""
-    keyed = lines.select("line_id", "source", "own_keys", "foreign_keys")
-    keys_won = (
-        keyed.select("line_id", "source", F.inline("own_keys"))
-        .groupBy("source", "key_kind", "key")
-        .agg(F.min("line_id").alias("line_id"))
-        .groupBy("line_id")
-        .count()
-    )
-    is_repeat = F.coalesce("count", F.lit(0)) < F.array_size("own_keys")
-    keyed = keyed.join(keys_won, "line_id", "left")
-    keyed = materialize(keyed.withColumn("breach", first_code(DUPLICATE_KEY=is_repeat)))
+    key = ["source", "key_kind", "key"]
+    keys = lines.select("line_id", "source", F.inline("own_keys"))
+    repeated = keys.groupBy(*key).agg(F.min("line_id").alias("first"), F.count("*").alias("lines"))
+    repeats = lookup(keys, repeated.where("lines > 1"), key, "inner").where("line_id > first")
+    breaches = _breaches(repeats, "DUPLICATE_KEY")
 
     # Tables are settled from the top down, all those of one depth in the same join.
-    settled, breach = None, F.coalesce("breach", first_code(ORPHAN=F.col("orphan")))
-    for depth in sorted({table.depth for table in TABLES.values()}):
-        sources = [name for name, table in TABLES.items() if table.depth == depth]
-        level = keyed.where(F.col("source").isin(sources))
-        if settled is None:
-            settled = [level]
-            continue
-        parents = reduce(DataFrame.union, settled).where(F.isnull("breach"))
-        orphans = unmatched_foreign_keys(level, parents).selectExpr("line_id", "true AS orphan")
-        level = level.join(orphans.distinct(), "line_id", "left").withColumn("breach", breach)
-        settled.append(materialize(level.drop("orphan")))
-    verdicts = reduce(DataFrame.union, settled)
-    return as_table(verdicts.where(F.isnotnull("breach")).select("line_id", "breach"))
+    for depth in sorted({table.depth for table in TABLES.values()} - {0}):
+        level = {name: table for name, table in TABLES.items() if table.depth == depth}
+        above = {parent for table in level.values() for parent in table.parents.values()}
+        children = lines.where(F.col("table").isin(*level))
+        parents = lines.where(F.col("table").isin(*above)).join(breaches, "line_id", "left_anti")
+        orphans = unmatched_foreign_keys(children, parents).join(breaches, "line_id", "left_anti")
+        breaches = breaches.union(_breaches(orphans, "ORPHAN"))
+    return breaches
+
+
+def _breaches(lines: DataFrame, breach: str) -> DataFrame:
+    return as_table(lines.select("line_id", "source", F.lit(breach).alias("breach")).distinct())
 
 
 def load_ledger_export(lines: DataFrame, as_of: datetime) -> Changes:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import in_task
-from tallyhouse.plans.scratch import as_table
-from tallyhouse.plans.skew import GroupSizes, lookup
+from tallyhouse.plans.scratch import as_table, materialize
+from tallyhouse.plans.skew import GroupSizes, lookup, task_rows
 
 _NODE = ["graph", "node"]
 _LABELLED_NODE = ["graph", "label", "node"]
@@ -114,27 +114,45 @@ def _breadth_first(links: DataFrame, sources: DataFrame) -> list[DataFrame]:
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
     """The `score` of each `node` after a fixed number of steps from equal scores.
 
+    The edges are shuffled once and stay in place; each step moves only scores.
+
     Args:
         nodes: The distinct values of `node`.
         edges: Distinct pairs of `node` and `target`, each with a positive `weight`. A node
             without edges passes its score to all nodes equally.
     """
-    totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, totals, ["node"]).selectExpr("node", "target", "weight / total AS share")
-    # A loop that carries nothing keeps a node in the table even if no edge points to it.
-    shares = as_table(shares.union(nodes.select("node", "node", F.lit(0.0))))
-    received = shares.where("share = 0").select("node", F.col("share").alias("received"))
-    node_count = received.count() or 1
-
-    # Scores sum to 1, so whatever does not arrive along edges is shared by all nodes alike.
-    score = F.lit(1 / node_count)
-    for _ in range(steps):
-        arrived = Observation()
-        received = as_table(
-            shares.join(received, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg((damping * F.sum(score * F.col("share"))).alias("received"))
-            .observe(arrived, F.sum("received").alias("total"))
-        )
-        score = F.col("received") + (1 - (arrived.get["total"] or 0)) / node_count
+    shares = _shares(nodes, edges).repartition("node", "salt").persist()
+    try:
+        received = shares.where("share = 0").selectExpr("node", "salts", "0D AS received")
+        node_count = received.count() or 1
+        score = F.lit(1 / node_count)
+        for _ in range(steps):
+            salt = F.expr("explode(sequence(0, salts - 1)) AS salt")
+            scores, arrived = received.select("node", salt, score.alias("score")), Observation()
+            received = materialize(
+                shares.join(scores.hint("shuffle_hash"), ["node", "salt"])
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.max("salts").alias("salts"), F.expr("sum(score * share) AS received"))
+                .observe(arrived, F.sum("received").alias("total"))
+            )
+            # Scores sum to 1, so whatever does not arrive along edges is shared by all alike.
+            shared = 1 - damping * (arrived.get["total"] or 0)
+            score = damping * F.col("received") + shared / node_count
+    finally:
+        shares.unpersist()
     return received.select("node", score.alias("score"))
+
+
+def _shares(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each edge with its `share` of its node's score, salted so that no task gets too many.
+
+    Every node also gets a loop with a share of 0. It keeps the node among the scores even if no
+    edge points to it, and tells it over how many `salts` its own edges are spread.
+    """
+    salts = F.ceil(F.count("*") / task_rows(edges.sparkSession))
+    totals = edges.groupBy("node").agg(F.sum("weight").alias("total"), salts.alias("salts"))
+    passed = lookup(edges, totals, ["node"]).selectExpr(
+        "node", "pmod(hash(target), salts)", "target", "weight / total", "0"
+    )
+    loops = nodes.join(totals, "node", "left").selectExpr("node", "0", "node", "0", "nvl(salts, 1)")
+    return materialize(passed.union(loops).toDF("node", "salt", "target", "share", "salts"))

@@ -5,82 +5,87 @@ need no copy of the package.
 """
 
 import sys
-from collections import defaultdict, namedtuple
-from collections.abc import Iterator
-from itertools import groupby
-from operator import attrgetter
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Step = namedtuple("Step", "scope seq account start cap minimum if_absent rounded is_half vetoed")
+_ACCOUNT = ("country_id", "book", "resource_no")
+_TERMS = ("rounded", "is_half", "if_absent", "minimum", "code")
 
 
-def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Post movements that arrive sorted by scope, seq and step; see `posting.post_in_order`.
+def replay(batches: Iterator[pa.RecordBatch], scope: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Post requests that arrive by scope, in order and after their accounts' openings.
 
     Only one batch and the balances of the current scope are held at a time.
     """
-    scope, balances = None, {}
-    for batch in _whole_requests(batches):
-        before, after, refused, applied = [], [], [], []
-        steps = map(Step, *(_values(batch[name]) for name in Step._fields))
-        for (request_scope, _), grouped in groupby(steps, attrgetter("scope", "seq")):
-            if request_scope != scope:
-                scope, balances = request_scope, {}
-            request = list(grouped)
-            refusals = [_refuses(step, balances.get(step.account, step.start)) for step in request]
-            accepted = not (request[0].vetoed or any(refusals))
-            for step in request:
-                balance = balances.get(step.account, step.start)
-                before.append(balance)
-                if accepted:
-                    balance = balances[step.account] = _moved(step, balance)
-                after.append(balance)
-            refused += refusals
-            applied += [accepted] * len(request)
-        yield (
-            batch.append_column("before", pa.array(before, pa.int64()))
-            .append_column("after", pa.array(after, pa.int64()))
-            .append_column("refused", pa.array(refused, pa.bool_()))
-            .append_column("applied", pa.array(applied, pa.bool_()))
-        )
-
-
-def _refuses(step: Step, balance: int | None) -> bool:
-    if balance is None and step.if_absent == "refuse":
-        return True
-    return step.minimum is not None and (balance or 0) < step.minimum
-
-
-def _moved(step: Step, balance: int | None) -> int | None:
-    if balance is None and step.if_absent != "open":
-        return None
-    total = (balance or 0) + step.rounded
-    if step.is_half and total <= 0:
-        total -= 1
-    return total if balance is None or step.cap is None else min(total, step.cap)
-
-
-def _whole_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, batched so that no request is cut in two."""
-    held = None
-    for batch in filter(len, batches):
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        scope, seq, start = rows["scope"], rows["seq"], len(rows) - 1
-        while start and seq[start - 1] == seq[start] and scope[start - 1] == scope[start]:
-            start -= 1
-        held = rows[start:]
-        yield rows[:start]
-    if held is not None:
-        yield held
+    current, balances, caps = None, {}, {}
+    for batch in batches:
+        is_request = batch["opening"].is_null()
+        requests = batch.filter(is_request).drop_columns("opening")
+        openings = _by_account(batch["opening"].drop_null(), ("balance", "cap"))
+        steps = _by_account(requests["steps"].flatten(), _TERMS)
+        headers = zip(_values(requests["fault"]), _values(requests["steps"].value_lengths()))
+        verdicts = []
+        for key, posts in zip(zip(*(_values(batch[name]) for name in scope)), _values(is_request)):
+            if key != current:
+                current, balances, caps = key, {}, {}
+            if posts:
+                fault, step_count = next(headers)
+                verdicts.append(_post(list(islice(steps, step_count or 0)), fault, balances, caps))
+            else:
+                account, balance, cap = next(openings)
+                balances[account], caps[account] = balance, cap
+        if verdicts:
+            codes, before, after = zip(*verdicts)
+            yield (
+                requests.append_column("reject_code", pa.array(codes, pa.string()))
+                .append_column("before", pa.array(before, pa.list_(pa.int64())))
+                .append_column("after", pa.array(after, pa.list_(pa.int64())))
+            )
+
+
+def _post(steps: list[tuple], fault: str | None, balances: dict, caps: dict) -> tuple:
+    """Post one request: its reject code, and the balances before and after each step."""
+    code = _first_refusal(steps, balances) or fault
+    before, after = [], []
+    for account, rounded, is_half, if_absent, _, _ in steps:
+        balance = balances.get(account)
+        before.append(balance)
+        if code is None and (balance is not None or if_absent == "open"):
+            total = (balance or 0) + rounded
+            if is_half and total <= 0:
+                total -= 1
+            cap = None if balance is None else caps.get(account)
+            balance = balances[account] = total if cap is None else min(total, cap)
+        after.append(balance)
+    return code, before, after
+
+
+def _first_refusal(steps: list[tuple], balances: dict) -> str | None:
+    for account, _, _, if_absent, minimum, code in steps:
+        balance = balances.get(account)
+        if balance is None and if_absent == "refuse":
+            return code
+        if minimum is not None and (balance or 0) < minimum:
+            return code
+    return None
+
+
+def _by_account(structs: pa.StructArray, fields: Sequence[str]) -> Iterator[tuple]:
+    accounts = zip(*(_values(structs.field(name)) for name in _ACCOUNT))
+    return zip(accounts, *(_values(structs.field(name)) for name in fields))
 
 
 def _values(column: pa.Array) -> list:
     """As `to_pylist`, but several times faster."""
-    return column.to_pandas(integer_object_nulls=True).tolist()
+    if pa.types.is_integer(column.type) and column.null_count:
+        return column.to_pandas(integer_object_nulls=True).tolist()
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def label_components(edges: pa.Table) -> pa.Table:
@@ -101,7 +106,7 @@ def label_components(edges: pa.Table) -> pa.Table:
 def find_nearest(edges: pa.Table, sources: pa.Table) -> pa.Table:
     """For each label of one graph, give every node that can reach a source its nearest one."""
     neighbours, starts = _neighbours(edges), defaultdict(list)
-    for label, node in zip(sources["label"].to_pylist(), sources["node"].to_pylist()):
+    for label, node in zip(_values(sources["label"]), _values(sources["node"])):
         starts[label].append(node)
     found = [(label, *hit) for label in starts for hit in _spread(neighbours, starts[label])]
     columns = {
@@ -114,7 +119,7 @@ def find_nearest(edges: pa.Table, sources: pa.Table) -> pa.Table:
 
 def _neighbours(edges: pa.Table) -> dict[int, list[int]]:
     neighbours = defaultdict(list)
-    for low, high in zip(edges["low"].to_pylist(), edges["high"].to_pylist()):
+    for low, high in zip(_values(edges["low"]), _values(edges["high"])):
         neighbours[low].append(high)
         neighbours[high].append(low)
     return neighbours

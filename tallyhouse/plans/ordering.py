@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyhouse.functions.columns import using
+
 Order = Sequence[Column | str]
 Aggregate = Callable[[Column | str], Column]
 Total = tuple[Aggregate, Column | str]
 
+MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.minSliceRows"
+DEFAULT_MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
@@ -40,6 +44,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Order
     is_cut: Column | None
+    by_range: bool = False
     shuffled: bool = False
 
     @classmethod
@@ -56,13 +61,22 @@ class OrderedGroups:
         """
         group = F.xxhash64(*keys) if keys else F.lit(0)
         point = _sort_key(group, order)
-        cuts, cut_count, cut_groups = _sample_cuts(rows if like is None else like, point)
-        if keys and not cut_count:
+        setting = rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))
+        # A table that is all one group is cut even if small, or it would run on a single core.
+        min_rows = int(setting) if keys else _SAMPLES_PER_SLICE // 2
+        cuts = _sample_cuts(rows if like is None else like, point, min_rows)
+        if cuts is None:
             return cls(rows, keys, order, None)
-        is_cut = group.isin(cut_groups)
-        slice_no = F.when(is_cut, _cuts_up_to(point, cuts, cut_count)).otherwise(0)
+        is_cut = group.isin(cuts.groups)
+        slice_no = F.when(is_cut, cuts.count_up_to(point)).otherwise(0)
         return cls(rows.withColumn(_SLICE, slice_no), keys, order, is_cut)
 
+    def in_key_order(self) -> "OrderedGroups":
+        """Shuffle by range, so that sorting each partition afterwards sorts the whole table."""
+        if self.is_cut is None:
+            return replace(self, frame=self.frame.repartitionByRange(*self.keys))
+        return replace(self, by_range=True)
+
     def rows(self) -> DataFrame:
         """The table with the columns added so far."""
         return self.frame.drop(_SLICE)
@@ -123,7 +137,8 @@ class OrderedGroups:
             F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carry"),
         )
         # Left to itself, Spark would accept an earlier shuffle by the keys alone.
-        sliced = self.frame if self.shuffled else self.frame.repartition(*self.keys, _SLICE)
+        shuffle = self.frame.repartitionByRange if self.by_range else self.frame.repartition
+        sliced = self.frame if self.shuffled else shuffle(*self.keys, _SLICE)
         # Every cut adds at most two slices, so `carry` has about 2 * MAX_SLICES rows at most.
         joined = sliced.withColumns(added).join(
             F.broadcast(carry), slice_key == F.col("_slice_key"), "left"
@@ -140,35 +155,47 @@ def _sort_key(group: Column, order: Order) -> Column:
     return F.struct(group.alias("group"), *(part.alias(f"by_{i}") for i, part in enumerate(parts)))
 
 
-def _sample_cuts(rows: DataFrame, point: Column) -> tuple[Column, int, list[int]]:
+@dataclass(frozen=True)
+class _Cuts:
     """Sorted cut points as an array literal, their number, and the groups that they fall in."""
+
+    points: Column
+    count: int
+    groups: list[int]
+
+    def count_up_to(self, point: Column) -> Column:
+        """How many cuts lie at or before `point`, by binary search."""
+        strides = F.lit([2**power for power in reversed(range(self.count.bit_length()))])
+
+        def search(target: Column) -> Column:
+            def advance(found: Column, stride: Column) -> Column:
+                is_passed = F.get(self.points, found + stride - 1) <= target
+                return F.when(is_passed, found + stride).otherwise(found)
+
+            return F.aggregate(strides, F.lit(0), advance)
+
+        return using(point, search)
+
+
+def _sample_cuts(rows: DataFrame, point: Column, min_rows: int) -> _Cuts | None:
+    """Evenly spaced cuts through the groups that are larger than a slice, if there are any."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    step = _SAMPLES_PER_SLICE
-    sample_size = step * min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
     points = rows.select(point.alias("point"))
-    sample = points.sample(sample_size / max(points.count(), sample_size), seed=0)
-    cuts = F.filter(
-        "sorted",
-        lambda cut, i: (i % step == 0) & (F.get("sorted", i - step)["group"] == cut["group"]),
-    )
+    total = points.count()
+    slices = min(_SLICES_PER_PARTITION * partitions, MAX_SLICES, total // min_rows)
+    if slices < 2:
+        return None
+    step = _SAMPLES_PER_SLICE
+    ends_slice = f"i % {step} = 0 AND get(sorted, i - {step}).group = point.group"
     text, count, groups = (
-        sample.agg(F.sort_array(F.collect_list("point")).alias("sorted"))
-        .select(cuts.alias("cuts"))
+        points.sample(min(step * slices / total, 1.0), seed=0)
+        .agg(F.sort_array(F.collect_list("point")).alias("sorted"))
+        .selectExpr(f"filter(sorted, (point, i) -> {ends_slice}) AS cuts")
         .select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts"), F.array_distinct("cuts.group"))
         .first()
     )
-    cut_type = ArrayType(points.schema["point"].dataType)
-    return F.from_json(F.lit(text), cut_type, _EXACT_TIMES), count, groups
-
-
-def _cuts_up_to(point: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted `cuts` lie at or before `point`, by binary search."""
-    strides = [2**power for power in range(cut_count.bit_length(), -1, -1)]
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, found + stride - 1) <= point, found + stride).otherwise(found)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    literal = F.from_json(F.lit(text), ArrayType(points.schema["point"].dataType), _EXACT_TIMES)
+    return _Cuts(literal, count, groups) if count else None
 
 
 def numbered(

@@ -14,10 +14,10 @@ scope, the set of requests that can affect each other (a game, a country or one
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import in_task
@@ -26,96 +26,175 @@ from tallyhouse.plans.ordering import OrderedGroups, numbered
 from tallyhouse.plans.scratch import as_table
 from tallyhouse.plans.skew import GroupSizes, lookup, task_rows
 
+ACCOUNT = ["game_id", "country_id", "book", "resource_no"]
+STOCK = "stock"
 MAX_PASSES = 32
 _USUAL_PASSES = 5
-_ORDER = ["seq", "step"]
-_RESULTS = "before bigint, after bigint, refused boolean, applied boolean"
+_RESULTS = "reject_code string, before array<bigint>, after array<bigint>"
 
 
-def post_in_order(movements: DataFrame, account: Sequence[str], scopes: GroupSizes) -> DataFrame:
-    """Apply each request's movements if none of them is refused.
+def step(
+    item: str,
+    amount: str,
+    if_absent: str,
+    *,
+    country: str = "country_id",
+    book: str = STOCK,
+    minimum: str = "NULL",
+    code: str = "REFUSED",
+) -> str:
+    """SQL for one step of a request, from SQL for its parts; `book` and `code` are plain text.
+
+    A request may use an account twice only if it sets no minimum on it and treats its absence
+    alike each time.
+
+    Args:
+        item: The resource or, in another book, whatever that book counts.
+        amount: What to add. The sum is rounded, halves away from zero, and then capped.
+        if_absent: What to do if the account has no balance: 'refuse' the request, 'skip' the
+            step, or 'open' the account, uncapped.
+        country: The account's owner.
+        book: The kind of account.
+        minimum: The least that the account must hold before the request. Absent counts as 0.
+        code: The request's reject code if this is its first step to refuse.
+    """
+    return f"""named_struct(
+        'country_id', bigint({country}), 'book', '{book}', 'resource_no', bigint({item}),
+        'rounded', bigint(floor(({amount}) + 0.5)), 'is_half', pmod({amount}, 1) = 0.5,
+        'if_absent', {if_absent}, 'minimum', bigint(ceil({minimum})), 'code', '{code}')"""
+
+
+def accounts_used(requests: DataFrame) -> DataFrame:
+    """The distinct accounts that the steps of `requests` name."""
+    return requests.select("game_id", F.inline("steps")).select(*ACCOUNT).distinct()
+
+
+def post_in_order(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Apply the steps of each request that has no fault and no step that refuses.
 
     Args:
-        movements: One row per request and step, with the `account` columns and these:
-            seq, step: The request's place in its scope, and the movement's within the request.
-            amount: What to add. The sum is rounded, halves away from zero, and then capped.
-            opening, cap: The account's first balance and its cap; null if it has none.
-            minimum: The least that the account must hold before the request; null for no test.
-            if_absent: What to do if the account has no balance: `refuse` the request, `skip` the
-                movement, or `open` the account, uncapped. For `minimum`, absent counts as 0.
-            vetoed: Whether the request is rejected in any case, and only to be tested.
-            A request may use an account twice only if it sets no minimum on it and treats its
-            absence alike each time.
-        account: The columns that identify a balance. They include the scope's.
-        scopes: The scope columns, with the scopes that are too large for one task.
+        requests: Rows with `game_id`, the scope, a `seq` that is distinct within the scope, a
+            list of `steps`, and the `fault`, if any, that rejects the request when no step does.
+            They are read more than once, and so should be cheap to compute.
+        accounts: The opening `balance` and the `cap` of accounts. Null or no row means none.
+        scope: The account columns that all steps of a request share, `game_id` among them.
 
     Returns:
-        The movements, with the balance `before` and `after` each, whether its test `refused` the
-        request, and whether the request was `applied`.
+        The requests with their `reject_code`, and the balance `before` and `after` each step.
     """
-    amount = F.col("amount")
-    working = {
-        "scope": _as_text(scopes.keys),
-        "account": _as_text(account),
-        "start": F.col("opening"),
-        "rounded": F.floor(amount + F.expr("0.5")).cast("bigint"),
-        "is_half": amount - F.floor(amount) == F.expr("0.5"),
-    }
-    steps = movements.withColumns(working)
-    posted = [_replay(scopes.small(steps))]
-    if not scopes.all_fit:
-        chunks = ceil(scopes.largest / task_rows(movements.sparkSession))
-        posted += _post_large(as_table(scopes.large(steps)), chunks)
-    return reduce(DataFrame.unionByName, posted).drop(*working)
-
-
-def _as_text(columns: Sequence[str]) -> Column:
-    """One never-null value that stands for several columns."""
-    return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
-
-
-def _replay(steps: DataFrame) -> DataFrame:
-    in_order = steps.repartition("scope").sortWithinPartitions("scope", *_ORDER)
-    return in_order.mapInArrow(in_task.replay, f"{steps.schema.toDDL()}, {_RESULTS}")
-
-
-def _post_large(steps: DataFrame, chunks: int) -> list[DataFrame]:
-    """Solve scopes in parallel passes, but in no more of them than a relay would have chunks."""
-    if chunks < _USUAL_PASSES:
-        return _relay(steps)
-    results = [*steps.columns, "before", "after", "refused", "applied"]
-    guess = steps.withColumn("delta", F.lit(None).cast("bigint"))
-    for _ in range(min(chunks, MAX_PASSES)):
-        guess = as_table(_judge_again(guess.select(*steps.columns, "delta")))
+    sizes = GroupSizes.measure(requests, scope)
+    posted = [_replay(sizes.small(requests), sizes.small(accounts), scope)]
+    if not sizes.all_fit:
+        requests, accounts = as_table(sizes.large(requests)), as_table(sizes.large(accounts))
+        chunks = ceil(sizes.largest / task_rows(requests.sparkSession))
+        # Passes are a bet, and never get more turns than the relay that they would save.
+        if chunks >= _USUAL_PASSES:
+            settled, requests = _in_passes(requests, accounts, scope, min(chunks, MAX_PASSES))
+            posted.append(settled)
+            accounts = _carried(accounts, settled)
+        if not requests.isEmpty():
+            posted += _relay(requests, accounts, scope)
+    return reduce(DataFrame.unionByName, posted)
+
+
+def movements(posted: DataFrame) -> DataFrame:
+    """One row per step that moved a balance: its account, `place`, `before` and `after`."""
+    steps = F.posexplode(F.arrays_zip("steps", "before", "after"))
+    return (
+        posted.where(F.isnull("reject_code"))
+        .select("game_id", "seq", steps)
+        .selectExpr("game_id", "struct(seq, pos) AS place", "col.*", "col.steps.*")
+        .where(F.isnotnull("after"))
+        .select(*ACCOUNT, "place", "before", "after")
+    )
+
+
+def _replay(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Send each scope to a task: first its accounts, which have no `seq`, then its requests."""
+    openings = accounts.select(*scope, F.struct(*ACCOUNT[1:], "balance", "cap").alias("opening"))
+    return (
+        requests.unionByName(openings, allowMissingColumns=True)
+        .repartition(*scope)
+        .sortWithinPartitions(*scope, "seq")
+        .mapInArrow(partial(in_task.replay, scope=scope), f"{requests.schema.toDDL()}, {_RESULTS}")
+    )
+
+
+def _relay(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]) -> list[DataFrame]:
+    """Replay scopes chunk by chunk, each chunk starting from the balances that the last left."""
+    chunk_no = F.expr(f"(chunk_no - 1) div {task_rows(requests.sparkSession)}")
+    in_order = numbered(requests, scope, ["seq"], "chunk_no")
+    chunked = as_table(in_order.withColumn("chunk_no", chunk_no), partition_by="chunk_no")
+    posted = []
+    for number in range(chunked.agg(F.max("chunk_no")).first()[0] + 1):
+        if posted:
+            accounts = as_table(_carried(accounts, posted[-1]))
+        chunk = chunked.where(F.col("chunk_no") == number).drop("chunk_no")
+        posted.append(as_table(_replay(chunk, accounts.join(accounts_used(chunk), ACCOUNT), scope)))
+    return posted
+
+
+def _carried(accounts: DataFrame, posted: DataFrame) -> DataFrame:
+    """The accounts as the posted requests leave them."""
+    closing = movements(posted).groupBy(*ACCOUNT).agg(F.max_by("after", "place").alias("closing"))
+    balance = F.coalesce("closing", "balance").alias("balance")
+    return accounts.join(closing, ACCOUNT, "full").select(*ACCOUNT, balance, "cap")
+
+
+def _in_passes(
+    requests: DataFrame, accounts: DataFrame, scope: Sequence[str], passes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The requests that settle within `passes`, posted, and those that remain."""
+    keyed = requests.withColumn("scope", F.struct(*scope))
+    guess = as_table(
+        keyed.select("game_id", "scope", "seq", "fault", F.posexplode("steps"))
+        .select("game_id", "scope", "seq", "fault", "pos", "col.*")
+        .join(accounts, ACCOUNT, "left")
+        .withColumn("delta", F.lit(None).cast("bigint"))
+    )
+    given = guess.columns
+    for _ in range(passes):
+        guess = as_table(_judge_again(guess.select(given)))
         if guess.where("corrected").isEmpty():
-            return [guess.select(results)]
+            break
 
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "before", "after")))
+    verdicts = guess.groupBy("scope", "seq").agg(
+        F.min_by("code", F.when(F.col("refused"), F.col("pos"))).alias("refusal"),
+        in_order.alias("done"),
+    )
     doubts = guess.where("corrected").groupBy("scope").agg(F.min("seq").alias("doubt_from"))
-    marked = lookup(guess, doubts, ["scope"])
-    unsettled = F.coalesce(F.col("seq") >= F.col("doubt_from"), F.lit(False))
-    rest = as_table(marked.where(unsettled))
-    reached = rest.groupBy("account").agg(F.min_by("before", F.struct(*_ORDER)).alias("balance"))
-    rest = as_table(_starting_from(rest.select(steps.columns), reached))
-    return [marked.where(~unsettled).select(results), *_relay(rest)]
+    marked = lookup(keyed, doubts, ["scope"])
+    settled = (
+        marked.where("doubt_from IS NULL OR seq < doubt_from")
+        .join(verdicts, ["scope", "seq"], "left")
+        .select(
+            *requests.columns,
+            F.coalesce("refusal", "fault").alias("reject_code"),
+            *(F.coalesce(f"done.{name}", F.array()).alias(name) for name in ("before", "after")),
+        )
+    )
+    return as_table(settled), as_table(marked.where("seq >= doubt_from").select(requests.columns))
 
 
 def _judge_again(guess: DataFrame) -> DataFrame:
-    """Take each `delta` (null for no movement) as given, and derive what it should have been."""
-    exists = F.isnotnull("start") | F.isnotnull("moved")
-    history = with_history(OrderedGroups.of(guess, ["account"], _ORDER), is_capped=exists)
+    """Take each step's `delta` (null for none) as given, and derive what it should have been."""
+    exists = F.isnotnull("balance") | F.isnotnull("moved")
+    history = with_history(OrderedGroups.of(guess, ACCOUNT, ["seq", "pos"]), is_capped=exists)
+    before = F.when(exists, balance_from(F.coalesce("balance", F.lit(0))))
 
     absent, held = F.isnull("before"), F.coalesce("before", F.lit(0))
     too_little = F.coalesce(held < F.col("minimum"), F.lit(False))
-    request = Window.partitionBy("scope", "seq")
+    any_refused = F.bool_or("refused").over(Window.partitionBy("seq", "scope"))
+    moves = F.col("accepted") & (~absent | (F.col("if_absent") == "open"))
     rounds_down = F.col("is_half") & (held + F.col("rounded") <= 0)
-    moves = F.col("applied") & (~absent | (F.col("if_absent") == "open"))
     delta = F.when(moves, F.col("rounded") - rounds_down.cast("bigint"))
     after = F.when(moves, F.least(held + delta, F.when(~absent, F.col("cap"))))
     return (
-        history.withColumn("before", F.when(exists, balance_from(F.coalesce("start", F.lit(0)))))
+        history.withColumn("before", before)
         .drop("moved", "peak")
         .withColumn("refused", too_little | (absent & (F.col("if_absent") == "refuse")))
-        .withColumn("applied", ~F.bool_or(F.col("refused") | F.col("vetoed")).over(request))
+        .withColumn("accepted", F.isnull("fault") & ~any_refused)
         .withColumns(
             {
                 "after": F.coalesce(after, "before"),
@@ -124,31 +203,3 @@ def _judge_again(guess: DataFrame) -> DataFrame:
             }
         )
     )
-
-
-def _relay(steps: DataFrame) -> list[DataFrame]:
-    """Replay scopes chunk by chunk, each chunk starting from the balances that the last left."""
-    limit = task_rows(steps.sparkSession)
-    request_start = F.min("position").over(Window.partitionBy("scope", "seq"))
-    chunked = as_table(
-        numbered(steps, ["scope"], _ORDER)
-        .withColumn("chunk", F.floor((request_start - 1) / limit))
-        .drop("position"),
-        partition_by="chunk",
-    )
-    posted = []
-    balances = steps.select("account", F.col("start").alias("balance")).limit(0)
-    for chunk_no in range(chunked.agg(F.max("chunk")).first()[0] + 1):
-        if posted:
-            last = F.max_by("after", F.struct(*_ORDER)).alias("balance")
-            closing = posted[-1].groupBy("account").agg(last)
-            balances = as_table(balances.join(closing, "account", "left_anti").union(closing))
-        chunk = chunked.where(F.col("chunk") == chunk_no).drop("chunk")
-        posted.append(as_table(_replay(_starting_from(chunk, balances))))
-    return posted
-
-
-def _starting_from(steps: DataFrame, balances: DataFrame) -> DataFrame:
-    """`steps` with each account starting from its `balance`, if it has one."""
-    joined = lookup(steps, balances, ["account"])
-    return joined.withColumn("start", F.coalesce("balance", "start")).drop("balance")

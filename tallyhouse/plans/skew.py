@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.scratch import as_table
 
 TASK_ROWS_SETTING = "spark.tallyhouse.taskRows"
-DEFAULT_TASK_ROWS = 500_000
+DEFAULT_TASK_ROWS = 250_000
 
 
 def task_rows(spark: SparkSession) -> int:

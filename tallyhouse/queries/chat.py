@@ -120,6 +120,11 @@ def messages_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return moderation.messages_by_status(Snapshot.open(spark, folder)["messages"])
 
 
+def moderation_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each chat's reported messages that still await a moderator, most urgent first."""
+    return moderation.moderation_queue(Snapshot.open(spark, folder)["messages"])
+
+
 def chat_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule of its chat that a message breaks."""
     tables = Snapshot.open(spark, folder)

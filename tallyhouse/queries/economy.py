@@ -13,10 +13,12 @@ from tallyhouse.operators.economy import (
     debt,
     ledger,
     quotas,
+    settlement,
     stock,
 )
 from tallyhouse.plans.scratch import new_folder
 from tallyhouse.queries import AS_OF
+from tallyhouse.sources.schemas import BALANCE, COUNTRY
 from tallyhouse.sources.snapshots import Snapshot
 
 
@@ -182,6 +184,11 @@ def cap_storage(spark: SparkSession, folder: str) -> DataFrame:
     return stock.cap_storage(tables["ledger"], tables["stock"], tables["game_resources"])
 
 
+def double_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger entries that a round close posted more than once."""
+    return ledger.double_postings(Snapshot.open(spark, folder)["ledger"])
+
+
 def window_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """What each balance consumed in each period of ten rounds."""
     tables = Snapshot.open(spark, folder)
@@ -194,6 +201,48 @@ def ledger_statement(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.ledger_statement(tables["ledger"], tables["rounds"])
 
 
+def _closing_countries(tables: Snapshot) -> DataFrame:
+    return settlement.closing_countries(tables["countries"], calendar.open_rounds(tables["rounds"]))
+
+
+def base_production(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of the close from stock: each balance after base production."""
+    tables = Snapshot.open(spark, folder)
+    sheet = settlement.opening_sheet(tables, _closing_countries(tables))
+    return settlement.base_production(sheet).select(*BALANCE, "qty")
+
+
+def active_building_output(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of the close from stock: each balance after upkeep and building `output`."""
+    tables = Snapshot.open(spark, folder)
+    sheet = settlement.after_production(tables, _closing_countries(tables))
+    return sheet.selectExpr(*BALANCE, "moved AS output", "qty")
+
+
+def city_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of the close from stock: what the cities will consume, and lack."""
+    tables = Snapshot.open(spark, folder)
+    sheet = settlement.after_production(tables, _closing_countries(tables))
+    return settlement.city_consumption(sheet).selectExpr(*BALANCE, "inline(charges)", "qty")
+
+
+def pbn_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of the close from stock: each PBN balance's charge, and what it then holds."""
+    tables = Snapshot.open(spark, folder)
+    sheet = settlement.after_production(tables, _closing_countries(tables))
+    return settlement.pbn_cycle(sheet).selectExpr(*BALANCE, "inline(charges)", "qty")
+
+
+def eliminate_by_counter(spark: SparkSession, folder: str) -> DataFrame:
+    """A preview of the close from stock: each closing country's debt counter and status."""
+    tables = Snapshot.open(spark, folder)
+    closing = _closing_countries(tables)
+    sheet = settlement.after_production(tables, closing)
+    charged = settlement.pbn_cycle(settlement.city_consumption(sheet))
+    standing = settlement.eliminate_by_counter(settlement.debt_counter(closing, charged))
+    return standing.select(*COUNTRY, "debt_counter", "status")
+
+
 def post_building_output(spark: SparkSession, folder: str) -> DataFrame:
     """The building output that is still to be posted in each open round."""
     return audit.post_building_output(Snapshot.open(spark, folder))

@@ -1,14 +1,16 @@
-"""Loading exports, and checking dumps against the declared schema."""
+"""Loading exports, and checking dumps and stored tables against their constraints."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import loads as jobs
 from tallyhouse.operators.chat.ingest import summarize_chats
-from tallyhouse.operators.quality import checks
+from tallyhouse.operators.economy import archive
+from tallyhouse.operators.quality import checks, constraints, stored
 from tallyhouse.plans.scratch import new_folder
 from tallyhouse.queries import AS_OF
 from tallyhouse.sources.dump import readable_lines
 from tallyhouse.sources.exports import read_export
+from tallyhouse.sources.snapshots import Snapshot
 
 
 def load_economy_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +19,13 @@ def load_economy_dump(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_economy_dump(spark, folder, output, AS_OF)["outcomes"]
 
 
+def restore_archived_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals per table and game of the live tables rebuilt from the dump."""
+    output = new_folder(spark, "restore_archived_games")
+    restored = jobs.restore_archived_games(spark, folder, output, AS_OF)
+    return archive.control_totals(archive.flat_tables(restored))
+
+
 def load_ledger_export(spark: SparkSession, folder: str) -> DataFrame:
     """The exported ledger as a typed table."""
     output = new_folder(spark, "load_ledger_export")
@@ -41,9 +50,9 @@ def merge_message_export(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.merge_message_export(spark, folder, folder, output)["outcomes"]
 
 
-def _dump(spark: SparkSession, folder: str) -> DataFrame:
-    """The readable lines of the folder's dump."""
-    return readable_lines(read_export(spark, folder), AS_OF)
+def _dump(spark: SparkSession, folder: str, sources: list[str] | None = None) -> DataFrame:
+    """The readable lines of the folder's dump. Lines of other sources are not even parsed."""
+    return readable_lines(read_export(spark, folder), AS_OF, sources)
 
 
 def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,9 +82,14 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_enums(spark: SparkSession, folder: str) -> DataFrame:
     """Every dumped value outside its list of allowed values."""
-    return checks.check_enums(_dump(spark, folder))
+    return checks.check_enums(_dump(spark, folder, constraints.WITH_VALUE_LISTS))
 
 
 def check_row_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every dump line that breaks a rule between its columns."""
-    return checks.check_row_rules(_dump(spark, folder))
+    return checks.check_row_rules(_dump(spark, folder, constraints.WITH_ROW_RULES))
+
+
+def check_stored_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value in the live tables that points to a row which does not exist."""
+    return stored.check_stored_keys(Snapshot.open(spark, folder))

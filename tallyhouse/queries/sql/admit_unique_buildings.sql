@@ -8,6 +8,7 @@ judged AS (
     FROM orders o
 )
 SELECT seq,
-    if(ordered_before OR existing_building_id IS NOT NULL, 'DUPLICATE_BUILDING', NULL) AS reject_code,
+    if(ordered_before OR existing_building_id IS NOT NULL, 'DUPLICATE_BUILDING', NULL)
+        AS reject_code,
     existing_building_id
 FROM judged

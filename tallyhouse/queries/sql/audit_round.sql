@@ -1,5 +1,6 @@
 WITH closing AS (
-    SELECT game_id, round_id, round_no, country_id FROM ({{open_rounds}}) JOIN countries USING (game_id)
+    SELECT game_id, round_id, round_no, country_id FROM ({{open_rounds}})
+    JOIN countries USING (game_id)
 ),
 held AS (FROM closing JOIN ({{capped_stock}}) USING (game_id, country_id)),
 due AS (

@@ -4,7 +4,8 @@ WITH lines AS (
 )
 SELECT building_id, count(*) FILTER (list_name = 'upkeep_costs') AS line_count,
     count(*) FILTER (list_name = 'upkeep_costs' AND qty >= amount) AS paid_count,
-    coalesce(sum(amount) FILTER (list_name = 'upkeep_costs' AND qty >= amount), 0)::BIGINT AS debited,
+    coalesce(sum(amount) FILTER (list_name = 'upkeep_costs' AND qty >= amount), 0)::BIGINT
+        AS debited,
     line_count > 0 AND line_count = paid_count AS active,
     if(active, coalesce(sum(amount) FILTER (list_name = 'outputs'), 0), 0)::BIGINT AS yielded
 FROM buildings LEFT JOIN lines USING (building_id) GROUP BY building_id

@@ -1,7 +1,8 @@
 WITH verdicts AS (
     SELECT game_id, country_id, resource_no, round_no,
         EXISTS (FROM ledger l WHERE l.game_id = s.game_id AND l.round_id = r.round_id
-            AND l.country_id = s.country_id AND l.resource_no = s.resource_no AND debt > 0) AS in_debt
+            AND l.country_id = s.country_id AND l.resource_no = s.resource_no AND debt > 0)
+                AS in_debt
     FROM stock s LEFT JOIN (
         FROM rounds JOIN games USING (game_id) WHERE round_no % 10 = 0 AND round_no <= current_turn
     ) r USING (game_id)

@@ -1,5 +1,6 @@
 WITH parties AS (
-    SELECT message_id, sender AS alias FROM messages UNION SELECT message_id, recipient FROM messages
+    SELECT message_id, sender AS alias FROM messages
+    UNION SELECT message_id, recipient FROM messages
 )
 SELECT alias, message_id, chat_id,
     row_number() OVER (PARTITION BY chat_id, alias ORDER BY ts NULLS FIRST, message_id) AS position,

@@ -16,7 +16,8 @@ lost(game_id, part, amount) AS (
     UNION ALL SELECT game_id, 'resource', 1 FROM game_resources
     UNION ALL SELECT game_id, 'round', 1 FROM rounds
     UNION ALL SELECT game_id, 'stock', 1 FROM lost_stock
-    UNION ALL SELECT game_id, 'building', 1 FROM buildings JOIN countries USING (game_id, country_id)
+    UNION ALL SELECT game_id, 'building', 1 FROM buildings
+    JOIN countries USING (game_id, country_id)
     UNION ALL SELECT game_id, 'ledger', 1 FROM (
         FROM ledger SEMI JOIN rounds USING (game_id, round_id)
         UNION FROM ledger SEMI JOIN lost_stock USING (game_id, country_id, resource_no))

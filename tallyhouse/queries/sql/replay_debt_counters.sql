@@ -9,6 +9,7 @@ walk AS (
     SELECT *, in_debt::BIGINT AS debt_counter FROM verdicts WHERE n = 1
     UNION ALL
     SELECT v.*, if(v.in_debt, debt_counter + 1, 0)
-    FROM walk JOIN verdicts v USING (game_id, country_id) WHERE v.n = walk.n + 1 AND debt_counter < 3
+    FROM walk JOIN verdicts v USING (game_id, country_id)
+    WHERE v.n = walk.n + 1 AND debt_counter < 3
 )
 SELECT * EXCLUDE (n), debt_counter = 3 AS eliminated FROM walk

@@ -14,7 +14,8 @@ judged AS (
 ),
 moves AS (
     SELECT game_id, country_id, resource_no,
-        list(if(list_name = 'outputs', amount, -amount) ORDER BY list_name DESC, building_id) AS deltas
+        list(if(list_name = 'outputs', amount, -amount) ORDER BY list_name DESC, building_id)
+            AS deltas
     FROM judged WHERE list_name = 'upkeep_costs' AND covered OR list_name = 'outputs' AND active
     GROUP BY ALL
 ),
@@ -22,7 +23,8 @@ worked AS (
     SELECT *,
         list_reduce(list_prepend(after_base, deltas), lambda b, d: least(b + d, cap))
             AS after_buildings,
-        if(round_no % 10 = 0, CASE kind WHEN 'consumo' THEN city_blocks WHEN 'pbn' THEN 2000 END, NULL)
+        if(round_no % 10 = 0, CASE kind WHEN 'consumo' THEN city_blocks WHEN 'pbn' THEN 2000 END,
+            NULL)
             AS owed
     FROM produced LEFT JOIN moves USING (game_id, country_id, resource_no)
 ),

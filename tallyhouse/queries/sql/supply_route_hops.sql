@@ -8,7 +8,8 @@ reach AS (
     FROM reach JOIN links USING (game_id, country_id) JOIN sizes USING (game_id)
     WHERE hops < country_count GROUP BY ALL
 )
-SELECT game_id, country_id, resource_no, min(hops) AS hops, arg_min(supplier_id, hops) AS supplier_id
+SELECT game_id, country_id, resource_no, min(hops) AS hops, arg_min(supplier_id, hops)
+    AS supplier_id
 FROM countries JOIN game_resources USING (game_id)
 LEFT JOIN reach USING (game_id, country_id, resource_no)
 GROUP BY ALL

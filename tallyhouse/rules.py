@@ -20,6 +20,9 @@ class Rules:
         food_quota: Units of food due per period.
         energy_quota: Units of energy due per period.
         strikes: Checkpoints in debt in a row that put a country out of the game.
+        city_charges: How many times a checkpoint charges a city for each consumer good.
+        count_each_charge: Whether the debt counter moves with every single charge, rather than
+            once per checkpoint.
     """
 
     storage_factor: int = 3
@@ -30,6 +33,8 @@ class Rules:
     food_quota: int = 5000
     energy_quota: int = 3000
     strikes: int = 3
+    city_charges: int = 1
+    count_each_charge: bool = False
 
     def at_checkpoint(self) -> Column:
         """Whether the row's `round_no` is a checkpoint."""

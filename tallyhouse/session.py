@@ -14,6 +14,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Lets Spark drop the checkpoints that no DataFrame uses any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has more stages than the default of 100 generated classes covers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply each recommended setting that the session has not set for itself."""
@@ -25,6 +36,5 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a UTC session. The master comes from `settings` or from spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("tallyhouse").config(map=defaults | (settings or {}))
-    return prepare(builder.getOrCreate())
+    builder = SparkSession.builder.appName("tallyhouse")
+    return prepare(builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate())

@@ -11,11 +11,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import computed_once, constant
+from tallyhouse.functions.columns import computed_once, constant, using
 from tallyhouse.functions.json_text import object_fields, quote_numbers
 from tallyhouse.functions.times import in_utc
 from tallyhouse.sources.dump_schema import NOW, TABLES, Field
 
+_CANONICAL_INTEGER = r"^(?:0|-?[1-9]\d{0,17})\z"
 _PLAIN_NUMBER = r"^-?(?=(\.?\d){1,18}\z)\d+(\.\d+)?\z"
 _PLAIN_TIME = r"^\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
 
@@ -61,36 +62,35 @@ def parse_lines(lines: DataFrame, as_of: datetime) -> DataFrame:
     """
     given, row, fields = F.col("given"), F.col("row"), declared_fields()
 
-    def written(field: Column) -> Column:
-        return F.when(given[field["name"]] != "", given[field["name"]])
+    def value(field: Column) -> Column:
+        def read(text: Column) -> Column:
+            is_omitted = ~F.array_contains(F.map_keys(given), field["name"])
+            canonical = F.when(text != "", _canonical(field["kind"], text))
+            return canonical.when(is_omitted, default_of(field, as_of))
 
-    def entry(field: Column) -> Column:
-        is_given = F.array_contains(F.map_keys(given), field["name"])
-        text = F.when(is_given, written(field)).otherwise(default_of(field, as_of))
-        return F.struct(field["name"].alias("name"), field["kind"].alias("kind"), text.alias("text"))
+        return using(given[field["name"]], read)
 
-    values = F.transform(
-        F.transform(fields, entry), lambda cell: F.struct(cell["name"], _canonical(cell))
-    )
     all_read = F.forall(
-        fields, lambda field: row[field["name"]].isNotNull() | written(field).isNull()
+        F.map_keys(F.map_filter(row, lambda _, canonical: canonical.isNull())),
+        lambda name: F.coalesce(given[name], F.lit("")) == "",
     )
+    values = F.map_from_arrays(fields["name"], F.transform(fields, value))
     return (
         lines.withColumn("given", computed_once(object_fields(quote_numbers(F.col("body")))))
-        .withColumn("row", computed_once(F.map_from_entries(values)))
+        .withColumn("row", computed_once(values))
         .withColumn("readable", given.isNotNull() & row.isNotNull() & all_read)
     )
 
 
-def _canonical(cell: Column) -> Column:
-    """One spelling for each value of the cell's kind; null if the text is no such value."""
-    kind, text = cell["kind"], cell["text"]
+def _canonical(kind: Column, text: Column) -> Column:
+    """One spelling for each value of the kind; null if the text is no such value."""
 
     def respelled(pattern: str, data_type: str) -> Column:
         return F.when(text.rlike(pattern), text.try_cast(data_type).cast("string"))
 
+    integer = F.when(text.rlike(_CANONICAL_INTEGER), text)
     return (
-        F.when(kind == "integer", respelled(_PLAIN_NUMBER, "decimal(19,0)"))
+        F.when(kind == "integer", integer.otherwise(respelled(_PLAIN_NUMBER, "decimal(19,0)")))
         .when(kind == "decimal", respelled(_PLAIN_NUMBER, "decimal(20,2)"))
         .when(kind == "time", respelled(_PLAIN_TIME, "timestamp_ntz"))
         .otherwise(text)

@@ -1,8 +1,9 @@
 """Finding the lines of an export, in whichever form it was delivered."""
 
+from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.ordering import numbered
@@ -10,41 +11,59 @@ from tallyhouse.plans.scratch import as_table
 from tallyhouse.sources import files
 from tallyhouse.sources.snapshots import Snapshot
 
-_LINE_SUFFIXES = (".jsonl", ".jsonl.gz")
-_ARRAY_SUFFIXES = (".json", ".json.gz")
-
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The export in `folder`, as rows of `line_id`, `source` and `body`.
 
     The folder holds either a `dump_lines` table or text files whose names start with their
-    source, such as `ledger.jsonl` or `messages.0001.json`. A `.jsonl` file has one JSON text per
-    line and can be split among tasks. A `.json` file is one array and is read by one task, so it
-    suits small deliveries. Text lines are numbered by file name, then by their place in the file.
+    source, such as `ledger.jsonl`, `stock.csv` or `messages.0001.json`, each possibly gzipped:
+
+    - `.jsonl` has one JSON text per line. Only this form can be split among tasks.
+    - `.csv` has a header, the same for all files of a source. Columns that it lacks are omitted.
+    - `.json` is one array, which must fit one task's memory.
+
+    Their lines are numbered by file name, then by their place in the file.
     """
     names = [name for name in files.names_in(spark, folder) if not name.startswith(("_", "."))]
+    readers = {"jsonl": _json_lines, "json": _json_arrays, "csv": _csv_rows}
+    groups = defaultdict(list)
+    for name in names:
+        source, form = name.partition(".")[0], name.removesuffix(".gz").rpartition(".")[2]
+        if form in readers:
+            groups[source, form].append(f"{folder}/{name}")
+    if "dump_lines.parquet" in names or not groups:
+        return _on_all_cores(Snapshot.open(spark, folder)["dump_lines"])
     parts = [
-        read(spark, paths)
-        for read, suffixes in ((_json_lines, _LINE_SUFFIXES), (_json_arrays, _ARRAY_SUFFIXES))
-        if (paths := [f"{folder}/{name}" for name in names if name.endswith(suffixes)])
+        readers[form](spark, paths).withColumn("source", F.lit(source))
+        for (source, form), paths in groups.items()
     ]
-    if "dump_lines.parquet" in names or not parts:
-        return _on_all_cores(Snapshot.open(spark, folder)["dump_lines"])
     texts = as_table(reduce(DataFrame.unionByName, parts))
-    return numbered(texts, [], ["file", "block", "place"], "line_id").select(
-        "line_id", F.substring_index("file", ".", 1).alias("source"), "body"
-    )
+    lines = numbered(texts, [], ["file", "block", "place"], "line_id")
+    return lines.select("line_id", "source", "body")
 
 
-def _json_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.text(paths).select(
+def _placed(rows: DataFrame, body: Column) -> DataFrame:
+    return rows.select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("body"),
+        body.alias("body"),
     )
 
 
+def _json_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return _placed(spark.read.text(paths), F.col("value"))
+
+
+def _csv_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each row as a JSON object. One with the wrong number of fields stays as it was written."""
+    dialect = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+    header = spark.read.csv(paths[0], **dialect).schema
+    as_object = F.to_json(F.struct(*header.names), {"ignoreNullFields": "false"})
+    rows = spark.read.csv(paths, header.add("_corrupt_record", "string"), **dialect)
+    return _placed(rows, F.coalesce("_corrupt_record", as_object))
+
+
 def _json_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
     # A file that is no array stays one line, which is then loaded or quarantined like any other.
     elements = F.coalesce(F.from_json("value", "array<string>"), F.array("value"))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 State = Mapping[str, DataFrame]
 """Tables by name: a `Snapshot`, or a plain dict of DataFrames."""
@@ -14,6 +14,13 @@ COUNTRY = ["game_id", "country_id"]
 RESOURCE = ["game_id", "resource_no"]
 ROUND = ["game_id", "round_id"]
 BALANCE = ["game_id", "country_id", "resource_no"]
+KEYS = {
+    "games": GAME,
+    "countries": COUNTRY,
+    "game_resources": RESOURCE,
+    "rounds": ROUND,
+    "stock": BALANCE,
+}
 
 _LINES = "array<struct<resource_no bigint, qty bigint>>"
 _ITEMS = """array<struct<
@@ -89,14 +96,13 @@ SCHEMAS = {
 }
 
 
-def shaped_like(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """`rows` with exactly the columns and types of `table`; the columns it lacks are null."""
+def as_stored(rows: DataFrame, table: str) -> DataFrame:
+    """`rows` with exactly the columns and types of a stored table; those it lacks are null."""
     present = set(rows.columns)
-    return rows.select(
+    return rows.selectExpr(
         *(
-            (F.col(column.name) if column.name in present else F.lit(None))
-            .cast(column.dataType.simpleString())
-            .alias(column.name)
-            for column in table.schema
+            f"CAST({c.name if c.name in present else 'NULL'} AS {c.dataType.simpleString()})"
+            f" AS {c.name}"
+            for c in StructType.fromDDL(SCHEMAS[table])
         )
     )

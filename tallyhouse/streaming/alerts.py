@@ -23,7 +23,7 @@ def start_report_alerts(
 ) -> StreamingQuery:
     """Keep one alert per chat, sender and UTC day on which enough users reported that sender.
 
-    `alerted_at` is when the last of the first `reporters` users spoke up. A late report may move it.
+    `alerted_at` is when the count of users reached `reporters`. A late report may move it.
     """
     reports = (
         read_stream(spark, source, "messages", pace)
@@ -34,7 +34,7 @@ def start_report_alerts(
     return start(reports, output, partial(_update_alerts, reporters=reporters), pace)
 
 
-def _update_alerts(reports: DataFrame, tables: Snapshot, reporters: int) -> Changes:
+def _update_alerts(tables: Snapshot, reports: DataFrame, reporters: int) -> Changes:
     known = arrived = _per_reporter(reports.withColumn("reports", F.lit(1)))
     if _REPORTERS.name in tables:
         touched = arrived.select(*_CASE).distinct()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.economy.barter import plan_barters
-from tallyhouse.operators.economy.stock import closing_balances, first_refusal, post_requests
+from tallyhouse.operators.economy.stock import closing_balances, post_requests
+from tallyhouse.plans.posting import movements
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
@@ -40,12 +41,12 @@ def start_barter_settlement(
     return start(requests, output, step, pace)
 
 
-def _settle(requests: DataFrame, tables: Snapshot, opening: State, rules: Rules) -> Changes:
+def _settle(tables: Snapshot, requests: DataFrame, opening: State, rules: Rules) -> Changes:
     if JOURNAL.name in tables:
         unseen = requests.join(tables[JOURNAL.name].select("seq"), "seq", "left_anti")
         planned, stock = _rewind(materialize(plan_barters(unseen, opening)), tables)
     else:
-        planned = materialize(plan_barters(requests, opening))
+        planned = plan_barters(requests, opening)
         stock = opening["stock"].selectExpr("*", "0L AS barter_count", "true AS changed")
 
     state = {"stock": stock.select(*BALANCE, "qty"), "game_resources": opening["game_resources"]}
@@ -61,18 +62,10 @@ def _settle(requests: DataFrame, tables: Snapshot, opening: State, rules: Rules)
             (F.col("barter_count") + F.col("movements")).alias("barter_count"),
         )
     )
-
-    found = F.when(F.col("applied"), F.struct("country_id", "resource_no", "before"))
-    verdicts = posted.groupBy("seq").agg(first_refusal(), F.collect_list(found).alias("found"))
-    journal = (
-        planned.join(verdicts, "seq", "left")
-        .withColumn("reject_code", F.coalesce("refusal", "fault"))
-        .drop("refusal")
-    )
-    rejected = journal.select(*requests.columns, "reject_code")
+    rejected = posted.select(*requests.columns, "reject_code")
     return (
         STOCK.upsert(tables, balances, removed=F.isnull("qty"))
-        | JOURNAL.upsert(tables, journal)
+        | JOURNAL.upsert(tables, posted)
         | REJECTED.upsert(tables, rejected, removed=F.isnull("reject_code"))
     )
 
@@ -86,9 +79,9 @@ def _rewind(arrived: DataFrame, tables: Snapshot) -> tuple[DataFrame, DataFrame]
     journal = lookup(JOURNAL.read(tables, earliest.select(*GAME)), earliest, GAME, "inner")
     later = materialize(journal.where("seq > since"))
     undone = (
-        later.select(*GAME, "seq", F.inline("found"))
+        movements(later)
         .groupBy(*BALANCE)
-        .agg(F.min_by("before", "seq").alias("before"), F.count("*").alias("undone"))
+        .agg(F.min_by("before", "place").alias("before"), F.count("*").alias("undone"))
     )
     stock = STOCK.read(tables, earliest.select(*GAME)).join(undone, BALANCE, "left").selectExpr(
         *BALANCE,

@@ -1,6 +1,8 @@
-"""Running totals, kept as streaming aggregates whose updates are upserted into a table."""
+"""Running totals that are upserted into a table as their rows arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,9 +10,10 @@ from tallyhouse.functions.times import utc_day
 from tallyhouse.operators.chat.directory import message_counters
 from tallyhouse.operators.chat.fields import only
 from tallyhouse.operators.economy.ledger import is_consumption
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import BALANCE, RESOURCE, ROUND
-from tallyhouse.sources.snapshots import Snapshot
+from tallyhouse.sources.schemas import BALANCE, RESOURCE, ROUND, State
+from tallyhouse.sources.snapshots import Changes, Snapshot
 from tallyhouse.streaming.live_tables import KeyedTable
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
@@ -35,7 +38,7 @@ def start_chat_counters(
         messages = messages.withWatermark("ts", max_lateness)
     counted = messages.groupBy("chat_id", F.window("ts", "1 day")).agg(*message_counters())
     daily = counted.withColumn("window", utc_day("window.start")).withColumnRenamed("window", "day")
-    return _keep_current(daily, CHAT_COUNTERS, output, pace)
+    return start(daily, output, CHAT_COUNTERS.upsert, pace, mode="update")
 
 
 def start_quota_monitor(
@@ -48,27 +51,33 @@ def start_quota_monitor(
 ) -> StreamingQuery:
     """Follow the ledger: per balance and period, the PBN quota left and the overproduction.
 
-    Rounds and resources come from the folder `state`. Entries may arrive for any past round.
+    Rounds and resources come from the folder `state`. Entries may arrive for any past round. The
+    totals live in the table and not in stream state, as Spark splits no skewed join in a stream
+    that has state.
     """
-    tables = Snapshot.open(spark, state)
-    periods = tables["rounds"].select(*ROUND, rules.checkpoint_no().alias("checkpoint_no")).dropna()
-    consumed = F.sum("consumed")
-    quota_left = F.greatest(rules.pbn_quota - consumed, F.lit(0))
+    entries = read_stream(spark, source, "ledger", pace)
+    counted = entries.where(is_consumption() & F.isnotnull("country_id"))
+    step = partial(_update_monitor, state=Snapshot.open(spark, state), rules=rules)
+    return start(counted.select(*BALANCE, "round_id", "consumed", "produced"), output, step, pace)
+
+
+def _update_monitor(tables: Snapshot, entries: DataFrame, state: State, rules: Rules) -> Changes:
+    periods = state["rounds"].select(*ROUND, rules.checkpoint_no().alias("checkpoint_no")).dropna()
     is_over = F.col("produced") > F.greatest("production_limit", F.lit(0))
-    monitor = (
-        read_stream(spark, source, "ledger", pace)
-        .where(is_consumption() & F.isnotnull("country_id"))
-        .join(periods, ROUND)
-        .join(tables["game_resources"], RESOURCE)
-        .groupBy(*QUOTA_MONITOR.key)
-        .agg(
-            consumed.alias("consumed"),
-            F.when(F.bool_or(F.col("kind") == "pbn"), quota_left).alias("quota_left"),
-            F.count_if(is_over).alias("overproduction_count"),
-        )
-    )
-    return _keep_current(monitor, QUOTA_MONITOR, output, pace)
+    key = QUOTA_MONITOR.key
 
+    def totals(rows: DataFrame, has_quota: Column, overproduction: Column) -> DataFrame:
+        quota_left = F.greatest(rules.pbn_quota - F.sum("consumed"), F.lit(0))
+        return rows.groupBy(*key).agg(
+            F.sum("consumed").alias("consumed"),
+            F.when(F.bool_or(has_quota), quota_left).alias("quota_left"),
+            overproduction.alias("overproduction_count"),
+        )
 
-def _keep_current(totals: DataFrame, table: KeyedTable, output: str, pace: Pace) -> StreamingQuery:
-    return start(totals, output, lambda batch, tables: table.upsert(tables, batch), pace, "update")
+    placed = entries.join(periods, ROUND).join(state["game_resources"], RESOURCE)
+    touched = totals(placed, F.col("kind") == "pbn", F.count_if(is_over))
+    if QUOTA_MONITOR.name in tables:
+        touched = materialize(touched)
+        both = touched.unionByName(QUOTA_MONITOR.read(tables, touched.select(*key)))
+        touched = totals(both, F.isnotnull("quota_left"), F.sum("overproduction_count"))
+    return QUOTA_MONITOR.upsert(tables, touched)

@@ -21,7 +21,7 @@ def start_message_ingest(
     return start(read_stream(spark, source, "dump_lines", pace), output, _ingest, pace)
 
 
-def _ingest(lines: DataFrame, tables: Snapshot) -> Changes:
+def _ingest(tables: Snapshot, lines: DataFrame) -> Changes:
     read = materialize(documents.read_messages(lines))
     versions = documents.accepted(read).withColumn("deliveries", F.lit(1))
     if MESSAGES.name in tables:

@@ -56,4 +56,4 @@ def start_proposal_replies(
         .where(f"replied_at <= proposed_at + INTERVAL {within_minutes:d} MINUTES")
         .select("proposal_id", "reply_id", "chat_id", "proposed_at", "replied_at")
     )
-    return start(pairs, output, lambda batch, tables: REPLIES.append(tables, batch), pace)
+    return start(pairs, output, REPLIES.append, pace)

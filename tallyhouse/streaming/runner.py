@@ -11,8 +11,8 @@ from tallyhouse.sources import files
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.snapshots import Changes, Snapshot, is_published, publish_once
 
-Step = Callable[[DataFrame, Snapshot], Changes]
-"""From a micro-batch and the tables published so far to the changes that the batch makes."""
+Step = Callable[[Snapshot, DataFrame], Changes]
+"""From the tables published so far and a micro-batch to the changes that the batch makes."""
 
 
 @dataclass(frozen=True)
@@ -56,11 +56,10 @@ def start(
             # Stateful operators advance only if their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         tables = Snapshot(batch.sparkSession, {})
         if batch_id:
             tables = Snapshot.open(batch.sparkSession, _batch_folder(output, batch_id - 1))
-        publish_once(spark, folder, {"batch": batch_id}, lambda: step(batch, tables), tables)
+        publish_once(spark, folder, {"batch": batch_id}, lambda: step(tables, batch), tables)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (

@@ -33,7 +33,7 @@ def start_chat_sessions(
     return start(messages.select("chat_id", "ts", "sender"), output, step, pace)
 
 
-def _update_sessions(messages: DataFrame, tables: Snapshot, gap_minutes: int) -> Changes:
+def _update_sessions(tables: Snapshot, messages: DataFrame, gap_minutes: int) -> Changes:
     arrived = materialize(
         messages.groupBy("chat_id", slot_of("ts", gap_minutes).alias("slot"), "sender").agg(
             F.min("ts").alias("started_at"),

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import build_session
+from tallyhouse.plans.ordering import MIN_SLICE_ROWS_SETTING
 from tests.rough_data import rough_tables
 from tests.support import write_tables
 
@@ -41,6 +42,12 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def fine_slices(settings):
+    """Makes small tables take the plans that large ones get for their hot groups."""
+    settings(MIN_SLICE_ROWS_SETTING, 1)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

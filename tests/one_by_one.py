@@ -22,7 +22,8 @@ class World:
             for row in tables["asset_types"]
             if row["family"] == "transport"
         }
-        self.sites = {k for k in by("buildings", "game_id", "country_id", "type_id") if None not in k}
+        sites = by("buildings", "game_id", "country_id", "type_id")
+        self.sites = {site for site in sites if None not in site}
         self.prices = {}
         for row in sorted(tables["buildings"], key=lambda row: row["building_id"]):
             if row["type_id"] is not None:

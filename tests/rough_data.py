@@ -53,7 +53,7 @@ def rough_tables(seed):
         "games": [_game(dice, game) for game in GAMES],
         "countries": [_country(dice, *key) for key in product(GAMES, COUNTRIES)],
         "game_resources": [
-            _resource(dice, *key) for key in product(GAMES, RESOURCES) if dice.random() < 0.85
+            _resource(dice, game, number) for game in GAMES for number in dice.sample(RESOURCES, 4)
         ],
         "stock": [
             dict(game_id=g, country_id=c, resource_no=r, qty=dice.randint(-10, 70))
@@ -69,7 +69,7 @@ def rough_tables(seed):
             dict(type_id=101, family="transport", capacity=30),
             dict(type_id=102, family="transport", capacity=500),
         ],
-        "buildings": [_building(dice, i) for i in dice.sample(range(500), 60)],
+        "buildings": [_building(dice, i) for i in dice.sample(range(500), 120)],
         "trades": [_trade(dice, i) for i in dice.sample(range(900), 250)],
         "requests": [
             copy
@@ -244,7 +244,9 @@ def _message(dice, message_id):
         valid_turns=dice.pick(0, 1, 3),
     )
     content = dict(
-        kind=dice.pick("texto", "accion_juego", "estrategia_compartida", *["propuesta_comercio"] * 3),
+        kind=dice.pick(
+            "texto", "accion_juego", "estrategia_compartida", *["propuesta_comercio"] * 3
+        ),
         text=dice.pick("", "hola", "👋👋👋", "un texto bastante largo"),
         emojis=dice.several(lambda: "👋", 1),
         proposal=dice.maybe(proposal),
@@ -255,7 +257,9 @@ def _message(dice, message_id):
         likes=dice.several(alias, 3),
         reports=dice.several(lambda: dict(reporter=alias(), ts=dice.time()), 2),
     )
-    moderation = dict(ts=dice.time(), sanction=dice.maybe(dict(mute_duration=dice.pick(0, 30, 900))))
+    moderation = dict(
+        ts=dice.time(), sanction=dice.maybe(dict(mute_duration=dice.pick(0, 30, 900)))
+    )
     return dict(
         message_id=message_id,
         chat_id=dice.game(),

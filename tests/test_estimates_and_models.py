@@ -70,7 +70,8 @@ def test_quantiles_have_a_small_rank_error(spark, large):
         assert (row["value_count"], row["max_value"]) == (len(amounts), amounts.max())
         for quantile, answer in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
             assert answer in amounts
-            assert (amounts < answer).mean() - 0.005 <= quantile <= (amounts <= answer).mean() + 0.005
+            assert (amounts < answer).mean() <= quantile + 0.005
+            assert (amounts <= answer).mean() >= quantile - 0.005
 
 
 @pytest.mark.parametrize("tables", ["sample", "large"])
@@ -80,7 +81,6 @@ def test_quantiles_have_a_small_rank_error(spark, large):
 )
 def test_risk_models_rank_unseen_cases(spark, request, tables, query, outcome, least_area):
     scored = query(spark, request.getfixturevalue(tables)).toArrow().to_pandas()
-    print(area_under_roc(scored[outcome], scored["risk"]), scored["risk"].mean(), scored[outcome].mean())
     assert scored["risk"].between(0, 1).all()
     assert area_under_roc(scored[outcome], scored["risk"]) >= least_area
     assert scored["risk"].mean() == pytest.approx(scored[outcome].mean(), rel=0.3)
@@ -117,7 +117,6 @@ def test_proposal_values_are_close_to_unseen_estimates(spark, request, tables):
     scored = scored.toArrow().to_pandas()
     assert np.isfinite(scored["predicted_value"]).all() and (scored["predicted_value"] >= 0).all()
     known = scored[scored["estimated_value"] > 0]
-    print((known["predicted_value"] / known["estimated_value"] - 1).abs().median())
     assert (known["predicted_value"] / known["estimated_value"] - 1).abs().median() <= 0.25
 
 
@@ -141,7 +140,6 @@ def test_segments_explain_much_of_the_variance(spark, request, tables):
     points = players.filter(like="share").assign(volume=np.log(players["message_count"]))
     points = (points - points.mean()) / points.std()
     within = points - points.groupby(players["segment"]).transform("mean")
-    print((within**2).sum().sum() / (points**2).sum().sum())
     assert set(players["segment"]) == set(range(5))
     assert (within**2).sum().sum() <= 0.6 * (points**2).sum().sum()
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.ordering import OrderedGroups, assign_ids, numbered, totals_as_of
 from tests.support import assert_same_rows, values
 
+pytestmark = pytest.mark.usefixtures("fine_slices")
+
 ORDER = ["at", "id"]
 
 

@@ -1,66 +1,85 @@
 """All three ways of posting requests give the result of posting them one by one."""
 
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import groupby
 from random import Random
 
 import pytest
 
 from tallyhouse.plans import posting
-from tallyhouse.plans.skew import TASK_ROWS_SETTING, GroupSizes
+from tallyhouse.plans.skew import TASK_ROWS_SETTING
 from tests.support import assert_same_rows
 
-SCHEMA = """game string, item int, seq bigint, step int, amount decimal(21,2), opening bigint,
-    cap bigint, minimum bigint, if_absent string, vetoed boolean"""
+pytestmark = pytest.mark.usefixtures("fine_slices")
 
+GAMES = ["large", "a", "b"]
+REQUESTS = """game_id string, seq bigint, fault string,
+    wishes array<struct<item int, amount decimal(9,2), minimum decimal(9,2), if_absent string>>"""
+ACCOUNTS = """game_id string, country_id bigint, book string, resource_no bigint,
+    balance bigint, cap bigint"""
 
-def random_movements(seed, requests, items):
-    """Requests of three games, of which the null one is by far the largest."""
+
+def random_case(seed, request_count, items, tight=False):
+    """Requests and accounts of three games. If `tight`, all steps hover around their minimum."""
     dice = Random(seed)
-    terms = {
-        item: dict(opening=dice.choice([None, -3, 5, 20, 60]), cap=dice.choice([None, 0, 30, 30]))
-        for item in range(items)
-    }
-    movements = []
-    for seq in range(requests):
-        header = dict(game=dice.choice([None] * 18 + ["a", "b"]), vetoed=dice.random() < 0.1)
-        for step, item in enumerate(dice.sample(range(items), dice.randint(1, 3))):
-            amount = Decimal(dice.randint(-40, 40)) / 4
-            test = dict(
-                minimum=dice.choice([None, int(-amount)]),
-                if_absent=dice.choice(["open", "open", "skip", "refuse"]),
-            )
-            movements.append(
-                dict(seq=seq, step=step, item=item, amount=amount) | header | terms[item] | test
-            )
-    return movements
-
-
-def post_one_by_one(movements):
-    balances = {(row["game"], row["item"]): row["opening"] for row in movements}
-
-    def refuses(row):
-        held = balances[row["game"], row["item"]]
-        too_little = row["minimum"] is not None and (held or 0) < row["minimum"]
-        return too_little or (held is None and row["if_absent"] == "refuse")
-
-    for _, request in groupby(movements, lambda row: row["seq"]):
-        tested = [row | {"refused": refuses(row)} for row in request]
-        applied = not any(row["refused"] or row["vetoed"] for row in tested)
-        for row in tested:
-            before = after = balances[row["game"], row["item"]]
-            if applied and (before is not None or row["if_absent"] == "open"):
-                after = int(((before or 0) + row["amount"]).quantize(1, ROUND_HALF_UP))
-                if before is not None and row["cap"] is not None:
-                    after = min(after, row["cap"])
-            balances[row["game"], row["item"]] = after
-            yield row | dict(before=before, after=after, applied=applied)
-
-
-def check_posting(spark, movements):
-    rows = spark.createDataFrame(movements, SCHEMA)
-    posted = posting.post_in_order(rows, ["game", "item"], GroupSizes.measure(rows, ["game"]))
-    assert_same_rows(posted, list(post_one_by_one(movements)))
+
+    def wish(item):
+        amount = Decimal(dice.randint(-48, 32)) / 4
+        return dict(
+            item=item,
+            amount=amount,
+            minimum=-amount if tight else dice.choice([None, -amount]),
+            if_absent=dice.choice(["open", "open", "skip", "refuse"]),
+        )
+
+    def terms():
+        loose = dice.choice([None, -3, 5, 20, 60]), dice.choice([None, 0, 30, 30])
+        return (5, None) if tight else loose
+
+    requests = [
+        dict(
+            game_id=dice.choices(GAMES, [18, 1, 1])[0],
+            seq=seq,
+            fault="FAULT" if dice.random() < 0.1 else None,
+            wishes=[wish(item) for item in dice.sample(range(items), dice.randint(0, 3))],
+        )
+        for seq in range(request_count)
+    ]
+    return requests, {(game, item): terms() for game in GAMES for item in range(items)}
+
+
+def post_one_by_one(requests, accounts):
+    balances = {key: balance for key, (balance, _) in accounts.items()}
+
+    def refuses(held, minimum, if_absent, **_):
+        too_little = minimum is not None and (held or 0) < minimum
+        return too_little or (held is None and if_absent == "refuse")
+
+    for request in requests:
+        wishes = {(request["game_id"], wish["item"]): wish for wish in request["wishes"]}
+        before = [balances[key] for key in wishes]
+        refused = any(refuses(balances[key], **wish) for key, wish in wishes.items())
+        code = "REFUSED" if refused else request["fault"]
+        for key, wish in wishes.items():
+            held, cap = balances[key], accounts[key][1]
+            if code is None and (held is not None or wish["if_absent"] == "open"):
+                total = int(((held or 0) + wish["amount"]).quantize(1, ROUND_HALF_UP))
+                balances[key] = total if held is None or cap is None else min(total, cap)
+        after = [balances[key] for key in wishes]
+        yield dict(seq=request["seq"], reject_code=code, before=before, after=after)
+
+
+def check_posting(spark, requests, accounts):
+    step = posting.step("w.item", "w.amount", "w.if_absent", country="1", minimum="w.minimum")
+    openings = [(game, 1, posting.STOCK, item, *terms) for (game, item), terms in accounts.items()]
+    posted = posting.post_in_order(
+        spark.createDataFrame(requests, REQUESTS).selectExpr(
+            "*", f"transform(wishes, w -> {step}) AS steps"
+        ),
+        spark.createDataFrame(openings, ACCOUNTS),
+        ["game_id"],
+    )
+    expected = list(post_one_by_one(requests, accounts))
+    assert_same_rows(posted.select(*expected[0]), expected)
 
 
 @pytest.fixture
@@ -80,26 +99,23 @@ def route(monkeypatch):
 @pytest.mark.parametrize("batch_rows", [1, 2, 7, 10000])
 def test_small_scopes_are_replayed_whatever_the_batch_size(spark, settings, route, batch_rows):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
-    check_posting(spark, random_movements(batch_rows, requests=300, items=6))
+    check_posting(spark, *random_case(batch_rows, request_count=300, items=6))
     assert route == []
 
 
 def test_a_loosely_linked_large_scope_settles_in_parallel_passes(spark, settings, route):
-    settings(TASK_ROWS_SETTING, 100)
-    check_posting(spark, random_movements(1, requests=900, items=400))
+    settings(TASK_ROWS_SETTING, 50)
+    check_posting(spark, *random_case(1, request_count=900, items=400))
     assert set(route) == {"pass"}
 
 
 def test_a_tightly_linked_large_scope_is_finished_by_a_relay(spark, settings, route):
-    settings(TASK_ROWS_SETTING, 400)
-    movements = random_movements(2, requests=1000, items=3)
-    for row in movements:
-        row.update(opening=5, cap=None, minimum=int(-row["amount"]), amount=row["amount"] - 2)
-    check_posting(spark, movements)
+    settings(TASK_ROWS_SETTING, 200)
+    check_posting(spark, *random_case(2, request_count=1000, items=3, tight=True))
     assert route[0] == "pass" and route[-1] == "relay"
 
 
 def test_a_slightly_large_scope_is_relayed_at_once(spark, settings, route):
-    settings(TASK_ROWS_SETTING, 200)
-    check_posting(spark, random_movements(3, requests=300, items=40))
+    settings(TASK_ROWS_SETTING, 100)
+    check_posting(spark, *random_case(3, request_count=300, items=40))
     assert route == ["relay"]

@@ -8,7 +8,7 @@ from tallyhouse.cli import ready_made_queries
 from tests.support import assert_same_rows, expected_by_sql, write_tables
 
 QUERIES = ready_made_queries()
-STATED = [name for name in QUERIES if files("tallyhouse.queries").joinpath(f"sql/{name}.sql").is_file()]
+STATED = [name for name in QUERIES if (files("tallyhouse.queries") / f"sql/{name}.sql").is_file()]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -19,6 +19,7 @@ def test_on_sample_tables(spark, sample, name):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.usefixtures("fine_slices")
 @pytest.mark.parametrize("name", STATED)
 def test_on_rough_tables_in_another_time_zone(spark, settings, rough, name):
     settings("spark.sql.session.timeZone", "Asia/Kathmandu")

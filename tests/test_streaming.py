@@ -6,7 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators.chat.fields import like_count, report_count
-from tallyhouse.streaming import alerts, barters, counters, ingest, live_tables, replies, runner, sessions
+from tallyhouse.streaming import (
+    alerts,
+    barters,
+    counters,
+    ingest,
+    live_tables,
+    replies,
+    runner,
+    sessions,
+)
 from tallyhouse.streaming.runner import Pace, latest_snapshot
 from tests.one_by_one import World
 from tests.support import add_file, assert_same_rows, expected_by_sql, minute, read_tables, values
