@@ -8,6 +8,7 @@ from tallyhouse.operators.chat.fields import is_private, is_public, like_count,
 from tallyhouse.plans.ordering import numbered
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
+from tallyhouse.sources.schemas import as_stored
 from tallyhouse.sources.snapshots import Changes
 
 
@@ -85,7 +86,7 @@ def refresh_chat_statistics(games: DataFrame, messages: DataFrame) -> Changes:
         F.col("game_id").alias("chat_id"), *counters, was_stale.alias("was_stale")
     )
     return Changes(
-        replace={"games": refreshed.select(games.columns)}, reports={"chat_statistics": report}
+        replace={"games": as_stored(refreshed, "games")}, reports={"chat_statistics": report}
     )
 
 

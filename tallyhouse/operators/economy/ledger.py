@@ -32,7 +32,7 @@ def unposted(entries: DataFrame, ledger: DataFrame, same: Sequence[str] = POSTIN
 def new_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     """`entries` as ledger rows under new ids. Amounts that they leave out are 0."""
     complete = as_stored(entries, "ledger").fillna(0, AMOUNTS)
-    return assign_ids(complete, ledger, "entry_id", [*POSTING, "debt"])
+    return assign_ids(complete, ledger, "entry_id", [*POSTING, *AMOUNTS])
 
 
 def double_postings(ledger: DataFrame) -> DataFrame:

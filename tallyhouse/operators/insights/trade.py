@@ -83,7 +83,7 @@ def proposal_fulfilment(state: State) -> DataFrame:
     The barter must go from the sender's country to the recipient's, and swap an offered resource
     for a requested one. Waiting only gets longer, so the first such barter is the one to test.
     """
-    proposals = state["messages"].where(is_private() & is_proposal())
+    proposals = materialize(_private_proposals(state["messages"]))
     earliest = totals_as_of(
         _proposed_terms(proposals),
         materialize(_traded_terms(state["trades"], state["countries"])),
@@ -104,17 +104,25 @@ def proposal_fulfilment(state: State) -> DataFrame:
     return proposals.select("message_id").join(in_time.drop("valid_turns"), "message_id", "left")
 
 
-def _proposed_terms(proposals: DataFrame) -> DataFrame:
-    """One row per proposal and swap of one resource for another that would fulfil it."""
+def _private_proposals(messages: DataFrame) -> DataFrame:
+    return messages.where(is_private() & is_proposal()).selectExpr(
+        "message_id",
+        "chat_id AS game_id",
+        "sender",
+        "recipient",
+        "ts",
+        "content.proposal.valid_turns",
+        "array_distinct(content.proposal.offered.resource_no) AS offered",
+        "array_distinct(content.proposal.requested.resource_no) AS requested",
+    )
 
-    def resources(side: str) -> Column:
-        return F.explode(F.array_distinct(f"content.proposal.{side}.resource_no"))
 
+def _proposed_terms(proposals: DataFrame) -> DataFrame:
+    """One row per proposal and swap of one resource for another that would fulfil it."""
     return (
-        proposals.withColumn("offered_no", resources("offered"))
-        .withColumn("requested_no", resources("requested"))
-        .withColumnRenamed("chat_id", "game_id")
-        .select("message_id", *_TERMS, "ts", "content.proposal.valid_turns")
+        proposals.withColumn("offered_no", F.explode("offered"))
+        .withColumn("requested_no", F.explode("requested"))
+        .select("message_id", *_TERMS, "ts", "valid_turns")
         .dropna(subset=[*_TERMS, "ts"])
     )
 

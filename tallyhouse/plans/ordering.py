@@ -91,7 +91,7 @@ class OrderedGroups:
         count = F.col("count")
         carried = {name: F.sum(count).over(self._earlier_slices())}
         if size:
-            carried[size] = F.sum(count).over(Window.partitionBy(*self.keys)) - count
+            carried[size] = F.sum(count).over(self._all_slices()) - count
         per_slice = self._cut_slices().count()
         return self._carry(added, per_slice, carried, dict.fromkeys(added, F.sum))
 
@@ -116,9 +116,13 @@ class OrderedGroups:
             return Window.partitionBy(*self.keys)
         return Window.partitionBy(*self.keys, _SLICE)
 
+    def _all_slices(self) -> WindowSpec:
+        # The last key is always true. It spares a table without keys Spark's warning of a window
+        # over all its rows, as this one has only a row per slice.
+        return Window.partitionBy(*self.keys, F.col(_SLICE) >= 0)
+
     def _earlier_slices(self) -> WindowSpec:
-        by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        return by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        return self._all_slices().orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
     def _cut_slices(self) -> GroupedData:
         return self.frame.where(self.is_cut).groupBy(*self.keys, _SLICE)
