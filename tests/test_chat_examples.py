@@ -21,8 +21,8 @@ def message(number, sender, recipient=None, kind="texto", likes=0, reports=0, ch
 
 @pytest.fixture(scope="module")
 def state(spark):
-    listed = [dict(alias=alias, active=alias != "dan", messages_sent=99) for alias in ("dan", "ana")]
-    chat = dict(participants=[*listed, None, listed[0]], stats=dict(messages=38), schema_version="1")
+    dan, ana = (dict(alias=a, active=a == "ana", messages_sent=99) for a in ("dan", "ana"))
+    chat = dict(participants=[dan, ana, None, dan], stats=dict(messages=38), schema_version="1")
     return state_of(
         spark,
         games=[dict(game_id="G", chat=chat), dict(game_id="H")],

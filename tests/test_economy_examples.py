@@ -17,7 +17,7 @@ from tallyhouse.operators.economy import (
 )
 from tallyhouse.plans.scratch import as_table
 from tallyhouse.queries import AS_OF
-from tests.support import dicts, minute, state_of, values
+from tests.support import dicts, state_of, values
 
 # Resource number: name, kind, base output and production limit.
 RESOURCES = {
@@ -37,7 +37,14 @@ STOCK = {
     ("U", 5): {4: 0, 5: 0, 7: 2000, 8: 500, 9: 700, 14: 2000, 15: 1800},
     ("R", 6): {4: 1200, 5: 400, 6: 300},
 }
-PLAYERS = {("M", 1): "", ("M", 2): "a", ("M", 3): "bcd", ("U", 4): "e", ("U", 5): "f", ("R", 6): "a"}
+PLAYERS = {
+    ("M", 1): "",
+    ("M", 2): "a",
+    ("M", 3): "bcd",
+    ("U", 4): "e",
+    ("U", 5): "f",
+    ("R", 6): "a",
+}
 
 
 def lines(amounts):
@@ -127,8 +134,8 @@ def test_initial_costs_are_paid_while_stock_lasts(spark):
 
 
 def test_a_reward_pays_for_a_later_building(spark):
-    requests = [build(5, 1), build(4, 1), build(4, 3), build(5, 2), award(5, 2, "6:500"), build(5, 2)]
-    state = world(spark, requests=requests)
+    refused = [build(5, 1), build(4, 1), build(4, 3), build(5, 2)]
+    state = world(spark, requests=[*refused, award(5, 2, "6:500"), build(5, 2)])
     changes = orders.process_request_log(state, state["requests"], AS_OF)
     refusals = ["CANNOT_AFFORD", "DUPLICATE_BUILDING", "NO_COSTS", "CANNOT_AFFORD"]
     assert codes(changes) == [*refusals, None, None]
@@ -170,8 +177,8 @@ def test_barters_move_goods_or_name_their_first_failure(spark):
 
 def test_rewards_are_capped_unless_they_create_the_balance(spark):
     reward = "6:500, 13:5000, 8:9000"
-    requests = [award(5, 2, reward), award(4, 1, reward), *(award(c, 1, reward, "M") for c in (1, 3))]
-    state = world(spark, requests=requests)
+    without_one_player = [award(1, 1, reward, "M"), award(3, 1, reward, "M")]
+    state = world(spark, requests=[award(5, 2, reward), award(4, 1, reward), *without_one_player])
     changes = orders.award_achievements(state, state["requests"], AS_OF)
     assert codes(changes) == [None, "ALREADY_AWARDED", "NO_PLAYER", "SEVERAL_PLAYERS"]
     assert held_by(changes, 5) == STOCK["U", 5] | {6: 500, 13: 5000, 8: 9000}
@@ -231,7 +238,12 @@ def test_an_ordinary_round_only_produces(spark):
     "rules, eaten, entry_count, standings",
     [
         (Rules(), 10, 9, [(4, 1, "ACTIVO"), (5, 1, "ACTIVO")]),
-        (Rules(city_charges=2, count_each_charge=True), 20, 13, [(4, 3, "ELIMINADO"), (5, 0, "ACTIVO")]),
+        (
+            Rules(city_charges=2, count_each_charge=True),
+            20,
+            13,
+            [(4, 3, "ELIMINADO"), (5, 0, "ACTIVO")],
+        ),
     ],
 )
 def test_a_checkpoint_charges_cities_and_pbn(spark, rules, eaten, entry_count, standings):

@@ -5,7 +5,6 @@ import json
 from datetime import UTC, datetime
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -37,7 +36,8 @@ def test_only_one_complete_object_is_read_and_numbers_keep_their_digits(spark):
     broken = ['{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1},{}', "{'a':1}", "{1:2}", '{"a":01}']
     cases |= dict.fromkeys([*broken, '{"a":NaN}', '{"a":1,}', '{"a":1}]', "[{}]", "null", "7", ""])
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
-    assert dict(texts.select("text", object_fields(quote_numbers(F.col("text")))).collect()) == cases
+    fields = object_fields(quote_numbers(F.col("text")))
+    assert dict(texts.select("text", fields).collect()) == cases
 
 
 def test_values_are_typed_rounded_and_defaulted(spark):
@@ -110,7 +110,7 @@ def write_documents(folder, source, rows, schema):
 
 def test_documents_survive_a_round_trip_through_both_file_forms(spark, rough, tmp_path):
     tables = read_tables(rough)
-    chats = [dict(chat_id=game["game_id"], **game["chat"]) for game in tables["games"] if game["chat"]]
+    chats = [dict(chat_id=g["game_id"], **g["chat"]) for g in tables["games"] if g["chat"]]
     write_documents(tmp_path, "messages", tables["messages"], EXPORTED_MESSAGE)
     write_documents(tmp_path, "chats", chats, EXPORTED_CHAT)
     (tmp_path / "chats.3.json").write_text('[{"_id": "cut')

@@ -104,9 +104,8 @@ def test_the_stored_timeline_is_in_order_across_files(spark, settings, sample, t
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     jobs.store_chat_timeline(spark, sample, str(tmp_path))
     parts = sorted(Path(tmp_path).glob("data-*/timeline.parquet/part-*"))
-    places = [
-        (row["chat_id"], row["position"]) for part in parts for row in pq.read_table(part).to_pylist()
-    ]
+    rows = [row for part in parts for row in pq.read_table(part).to_pylist()]
+    places = [(row["chat_id"], row["position"]) for row in rows]
     assert len(parts) > 1 and places == sorted(places)
 
 
