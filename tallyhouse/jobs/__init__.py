@@ -14,6 +14,7 @@ from tallyhouse.jobs.economy import (
     audit_round,
     award_achievements,
     build_infrastructure,
+    compact_state,
     expel_defaulters,
     open_round,
     process_request_log,
@@ -38,6 +39,7 @@ __all__ = [
     "audit_round",
     "award_achievements",
     "build_infrastructure",
+    "compact_state",
     "expel_defaulters",
     "ingest_chat_export",
     "ingest_message_export",

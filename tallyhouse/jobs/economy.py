@@ -147,6 +147,20 @@ def publish_state_snapshot(spark: SparkSession, state: str, output: str) -> Snap
     )
 
 
+def compact_state(spark: SparkSession, state: str, output: str) -> Snapshot:
+    """Rewrite a state so that it needs no earlier folder, with each table sorted by game.
+
+    Reading one game or chat then opens only a few files.
+    """
+
+    def rewrite() -> Changes:
+        tables = Snapshot.open(spark, state)
+        kept = [name for name, table in tables.tables.items() if not table.is_report]
+        return Changes(replace={name: archive.clustered(tables[name]) for name in kept})
+
+    return publish_once(spark, output, {"job": "compact_state", "state": state}, rewrite)
+
+
 def _advance(
     spark: SparkSession,
     operator: Callable[..., Changes],

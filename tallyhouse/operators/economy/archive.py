@@ -20,6 +20,8 @@ _LISTS = {
     "trades": (["trade_id", "game_id"], ["legs"]),
 }
 
+_CLUSTERING = ["game_id", "chat_id", "round_id", "country_id", "resource_no", "ts"]
+
 # A row is deleted along with the row that it points to. Parents come before their children.
 _CASCADES = {
     "countries": ["games"],
@@ -96,6 +98,12 @@ def nested_tables(loaded: State, chats: DataFrame) -> dict[str, DataFrame]:
     return {name: as_stored(rows, name) for name, rows in nested.items()}
 
 
+def clustered(table: DataFrame) -> DataFrame:
+    """The table sorted for reading by game or chat. Finer keys let a large game span files."""
+    present = [name for name in _CLUSTERING if name in table.columns]
+    return table.orderBy(*dict.fromkeys([*present, table.columns[0]]))
+
+
 def control_totals(flat: State) -> DataFrame:
     """Per flat table and game, the row count and, where the table has amounts, their sum."""
 

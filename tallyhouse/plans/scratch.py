@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_local
+from tallyhouse.sources.files import qualified
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,15 +17,14 @@ def scratch_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(
-            spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master)
-        )
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current is None or (shared and not current.startswith(qualified(spark, shared))):
+        context.setCheckpointDir(shared or _local_folder(spark))
     return context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
-    if master.partition("[")[0] != "local":
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     return tempfile.mkdtemp(prefix="tallyhouse-")
 

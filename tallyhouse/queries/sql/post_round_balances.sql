@@ -17,7 +17,7 @@ credits AS (
 ),
 upkeep AS (
     SELECT game_id, country_id, resource_no, list(amount ORDER BY building_id) AS costs
-    FROM lines WHERE list_name = 'upkeep_costs' GROUP BY ALL
+    FROM lines WHERE list_name = 'upkeep_costs' AND cap IS NOT NULL GROUP BY ALL
 ),
 credited AS (
     SELECT *, list_reduce(list_prepend(qty, amounts), lambda b, a: least(b + a, cap)) AS balance

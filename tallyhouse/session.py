@@ -7,11 +7,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no min/max statistics, so time filters would skip no files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams accept rows however late they are, so their state has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+}
+
+# Streams accept rows however late they are, so their state has to live off the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_SETTINGS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _STARTUP_SETTINGS = {
@@ -21,14 +25,24 @@ _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has more stages than the default of 100 generated classes covers.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # Recording a Python call site for every expression slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply each recommended setting that the session has not set for itself."""
-    for name, value in RECOMMENDED_SETTINGS.items():
+    settings = dict(RECOMMENDED_SETTINGS)
+    if spark.conf.get(_STATE_STORE, None) is None:
+        settings |= ROCKSDB_SETTINGS
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

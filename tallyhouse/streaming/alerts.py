@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import utc_day
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.plans.skew import lookup
 from tallyhouse.sources.snapshots import Changes, Snapshot
 from tallyhouse.streaming.live_tables import KeyedTable, LogTable
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
@@ -37,8 +36,7 @@ def start_report_alerts(
 def _update_alerts(tables: Snapshot, reports: DataFrame, reporters: int) -> Changes:
     known = arrived = _per_reporter(reports.withColumn("reports", F.lit(1)))
     if _REPORTERS.name in tables:
-        touched = arrived.select(*_CASE).distinct()
-        earlier = lookup(_REPORTERS.read(tables), touched, _CASE, "left_semi")
+        earlier = _REPORTERS.read(tables, arrived.select(*_CASE))
         known = _per_reporter(earlier.unionByName(arrived))
 
     totals = known.groupBy(*_CASE).agg(

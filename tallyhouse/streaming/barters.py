@@ -43,7 +43,7 @@ def start_barter_settlement(
 
 def _settle(tables: Snapshot, requests: DataFrame, opening: State, rules: Rules) -> Changes:
     if JOURNAL.name in tables:
-        unseen = requests.join(tables[JOURNAL.name].select("seq"), "seq", "left_anti")
+        unseen = lookup(requests, JOURNAL.read(tables, requests.select("seq")), ["seq"], "anti")
         planned, stock = _rewind(materialize(plan_barters(unseen, opening)), tables)
     else:
         planned = plan_barters(requests, opening)
@@ -76,8 +76,9 @@ def _rewind(arrived: DataFrame, tables: Snapshot) -> tuple[DataFrame, DataFrame]
     A balance that an undone barter had created has a null `qty`.
     """
     earliest = arrived.where(F.isnotnull("steps")).groupBy(*GAME).agg(F.min("seq").alias("since"))
-    journal = lookup(JOURNAL.read(tables, earliest.select(*GAME)), earliest, GAME, "inner")
-    later = materialize(journal.where("seq > since"))
+    journal = JOURNAL.read(tables, earliest.select(*GAME))
+    recent = journal.where(F.col("seq") > earliest.agg(F.min("since")).scalar())
+    later = materialize(lookup(recent, earliest, GAME, "inner").where("seq > since"))
     undone = (
         movements(later)
         .groupBy(*BALANCE)

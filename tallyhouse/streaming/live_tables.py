@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.skew import lookup
+from tallyhouse.plans.scratch import as_table
 from tallyhouse.sources.snapshots import Changes, Snapshot
 
 COMPACT_AFTER = 64
@@ -19,19 +19,15 @@ class LogTable:
 
     name: str
 
-    def read(self, tables: Snapshot) -> DataFrame:
-        """All rows so far."""
-        return tables[self.name]
-
-    def including(self, tables: Snapshot, rows: DataFrame) -> DataFrame:
-        """The table as it will be with `rows` added."""
-        return tables[self.name].unionByName(rows) if self.name in tables else rows
+    def read(self, tables: Snapshot, matching: DataFrame | None = None) -> DataFrame:
+        """All rows so far, or only those that match `matching` on its columns."""
+        return _narrowed(tables[self.name], matching)
 
     def append(self, tables: Snapshot, rows: DataFrame) -> Changes:
         """Add `rows`."""
         if _pieces(tables, self.name) < COMPACT_AFTER:
             return Changes(append={self.name: rows})
-        return Changes(replace={self.name: self.including(tables, rows)})
+        return Changes(replace={self.name: tables[self.name].unionByName(rows)})
 
 
 @dataclass(frozen=True)
@@ -43,9 +39,7 @@ class KeyedTable:
 
     def read(self, tables: Snapshot, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match `matching` on its columns of the key."""
-        versions = tables[self.name]
-        if matching is not None:
-            versions = lookup(versions, matching.distinct(), matching.columns, "left_semi")
+        versions = _narrowed(tables[self.name], matching)
         if _pieces(tables, self.name) > 1:
             versions = self._newest(versions)
         return versions.where("NOT _removed").drop("_version", "_removed")
@@ -64,5 +58,19 @@ class KeyedTable:
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
+def _narrowed(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    """The rows that match, found without shuffling or even opening most of a long history.
+
+    As a stored table the keys have a known size, so Spark broadcasts them if they are few. Their
+    lowest values let it skip the files that hold only older days, slots or ids.
+    """
+    if matching is None:
+        return rows
+    keys = as_table(matching.distinct())
+    for name in keys.columns:
+        rows = rows.where(F.col(name) >= keys.agg(F.min(name)).scalar())
+    return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def _pieces(tables: Snapshot, name: str) -> int:
     return len(tables.tables[name].paths) if name in tables else 0

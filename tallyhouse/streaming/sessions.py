@@ -21,6 +21,7 @@ from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
 SESSIONS = KeyedTable("sessions", ["chat_id", "started_at"])
 _PRESENCE = LogTable("presence")
+_SLOT = ["chat_id", "slot"]
 _SPAN = ["chat_id", "started_at", "ended_at"]
 
 
@@ -41,14 +42,16 @@ def _update_sessions(tables: Snapshot, messages: DataFrame, gap_minutes: int) ->
             F.count("*").alias("messages"),
         )
     )
-    spans = _extent(arrived, "chat_id", "slot").select(_SPAN)
+    spans = _extent(arrived, *_SLOT).select(_SPAN)
     reopened = _sessions_near(spans, tables, gap_minutes)
     merged = _merge_spans(spans.union(reopened), gap_minutes)
 
     slots = F.sequence(slot_of("started_at", gap_minutes), slot_of("ended_at", gap_minutes))
+    covered, presence = merged.withColumn("slot", F.explode(slots)), arrived
+    if _PRESENCE.name in tables:
+        presence = presence.unionByName(_PRESENCE.read(tables, covered.select(_SLOT)))
     sessions = (
-        merged.withColumn("slot", F.explode(slots))
-        .join(_PRESENCE.including(tables, arrived).drop(*_SPAN[1:]), ["chat_id", "slot"])
+        covered.join(presence.select(*_SLOT, "sender", "messages"), _SLOT)
         .groupBy(*_SPAN)
         .agg(
             F.sum("messages").alias("message_count"),

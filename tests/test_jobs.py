@@ -1,6 +1,7 @@
 """What jobs publish, and what happens when they are stopped, repeated and chained."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,9 +37,23 @@ def test_a_folder_is_not_taken_over_by_another_run(spark, rough, tmp_path):
         jobs.open_round(spark, rough, str(tmp_path), AS_OF.replace(year=2026))
 
 
+def test_a_compacted_state_has_the_same_rows_in_its_own_folder(spark, rough, tmp_path):
+    opened = jobs.open_round(spark, rough, str(tmp_path / "opened"), AS_OF)
+    compact = jobs.compact_state(spark, str(tmp_path / "opened"), str(tmp_path / "compact"))
+    assert set(compact) == set(Snapshot.open(spark, rough))
+    for name, table in compact.tables.items():
+        assert len(table.paths) == 1 and str(tmp_path / "compact") in table.paths[0]
+        assert_same_rows(compact[name], opened[name])
+
+
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
+    assert spark.conf.get(scratch.CHECKPOINT_SETTING) in scratch.new_folder(spark, "test")
+
+
 def test_a_cluster_must_name_a_shared_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch._local_folder("yarn")
+        scratch.new_folder(cluster, "test")
 
 
 @pytest.mark.parametrize(
