@@ -15,7 +15,7 @@ from tallyhouse.plans.balances import balance_from, whole_history, with_history
 from tallyhouse.plans.ordering import OrderedGroups
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, RESOURCE, State
+from tallyhouse.sources.schemas import BALANCE, COUNTRY, RESOURCE, State
 
 
 def storage_caps(resources: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -91,13 +91,11 @@ def post_requests(
     """Post requests to the state's stock under the storage cap; see `posting.post_in_order`."""
     requests = materialize(requests)
     accounts = (
-        requests.select(*GAME, F.inline("steps"))
+        posting.accounts_used(requests)
         .where(F.col("book") == posting.STOCK)
-        .select(*BALANCE)
-        .distinct()
         .join(state["stock"], BALANCE, "left")
         .join(storage_caps(state["game_resources"], rules), RESOURCE, "left")
-        .select(*BALANCE, F.lit(posting.STOCK).alias("book"), F.col("qty").alias("balance"), "cap")
+        .withColumnRenamed("qty", "balance")
     )
     return posting.post_in_order(requests, accounts, scope)
 

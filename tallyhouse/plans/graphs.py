@@ -5,13 +5,11 @@ edges (`graph`, `low`, `high`) with low < high. Graphs that fit one task are sol
 Only the larger ones go through repeated joins, in which no task holds a whole neighbourhood.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import in_task
-from tallyhouse.plans.scratch import as_table, materialize
+from tallyhouse.plans.scratch import as_one_table, as_table, materialize
 from tallyhouse.plans.skew import GroupSizes, lookup, task_rows
 
 _NODE = ["graph", "node"]
@@ -92,7 +90,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     if sizes.all_fit:
         return small
     levels = _breadth_first(as_table(_both_ways(sizes.large(edges))), sizes.large(sources))
-    return reduce(DataFrame.unionByName, levels, small)
+    return small.unionByName(as_one_table(levels))
 
 
 def _breadth_first(links: DataFrame, sources: DataFrame) -> list[DataFrame]:
@@ -106,7 +104,7 @@ def _breadth_first(links: DataFrame, sources: DataFrame) -> list[DataFrame]:
             .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
         )
         # Links go both ways, so a neighbour that was seen before is in one of the last two levels.
-        seen = reduce(DataFrame.unionByName, levels[-2:]).select(*_LABELLED_NODE)
+        seen = as_one_table(levels[-2:]).select(*_LABELLED_NODE)
         levels.append(as_table(reached.join(seen, _LABELLED_NODE, "left_anti")))
     return levels
 

@@ -50,3 +50,9 @@ def as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = new_folder(spark, "table")
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def as_one_table(tables: list[DataFrame]) -> DataFrame:
+    """Several results of `as_table` as a single scan, which keeps the plan small."""
+    files = [path for table in tables for path in table.inputFiles()]
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*files)

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from tallyhouse.plans import posting
+from tallyhouse.plans.posting import passes
 from tallyhouse.plans.skew import TASK_ROWS_SETTING
 from tests.support import assert_same_rows
 
@@ -18,33 +19,42 @@ ACCOUNTS = """game_id string, country_id bigint, book string, resource_no bigint
     balance bigint, cap bigint"""
 
 
-def random_case(seed, request_count, items, tight=False):
-    """Requests and accounts of three games. If `tight`, all steps hover around their minimum."""
+def random_case(seed, request_count, items, tight_share=0):
+    """Requests and accounts of three games.
+
+    The given share of requests goes to three further accounts that hover around the minimum.
+    """
     dice = Random(seed)
+    loose, tight = range(items), range(items, items + 3)
 
     def wish(item):
         amount = Decimal(dice.randint(-48, 32)) / 4
         return dict(
             item=item,
             amount=amount,
-            minimum=-amount if tight else dice.choice([None, -amount]),
+            minimum=-amount if item in tight else dice.choice([None, -amount]),
             if_absent=dice.choice(["open", "open", "skip", "refuse"]),
         )
 
-    def terms():
-        loose = dice.choice([None, -3, 5, 20, 60]), dice.choice([None, 0, 30, 30])
-        return (5, None) if tight else loose
+    def chosen_items():
+        if dice.random() >= tight_share:
+            return dice.sample(loose, dice.randint(0, 3))
+        return dice.sample(tight, 2) + dice.sample(loose, int(dice.random() < 0.1))
+
+    def terms(item):
+        usual = dice.choice([None, -3, 5, 20, 60]), dice.choice([None, 0, 30, 30])
+        return (5, None) if item in tight else usual
 
     requests = [
         dict(
             game_id=dice.choices(GAMES, [18, 1, 1])[0],
             seq=seq,
             fault="FAULT" if dice.random() < 0.1 else None,
-            wishes=[wish(item) for item in dice.sample(range(items), dice.randint(0, 3))],
+            wishes=[wish(item) for item in chosen_items()],
         )
         for seq in range(request_count)
     ]
-    return requests, {(game, item): terms() for game in GAMES for item in range(items)}
+    return requests, {(game, item): terms(item) for game in GAMES for item in [*loose, *tight]}
 
 
 def post_one_by_one(requests, accounts):
@@ -84,15 +94,16 @@ def check_posting(spark, requests, accounts):
 
 @pytest.fixture
 def route(monkeypatch):
-    """Records each parallel pass and each relay that posting goes through."""
+    """Records each parallel pass, and the number of requests in each relay."""
     taken = []
 
-    def record(name, label):
-        step = getattr(posting, name)
-        monkeypatch.setattr(posting, name, lambda *args: taken.append(label) or step(*args))
+    def record(module, name, label):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args: taken.append(label(args[0])) or step(*args))
 
-    record("_judge_again", "pass")
-    record("_relay", "relay")
+    record(passes, "_judge_again", lambda _: "pass")
+    record(passes, "relay", lambda requests: requests.count())
+    record(posting, "relay", lambda requests: requests.count())
     return taken
 
 
@@ -109,13 +120,26 @@ def test_a_loosely_linked_large_scope_settles_in_parallel_passes(spark, settings
     assert set(route) == {"pass"}
 
 
-def test_a_tightly_linked_large_scope_is_finished_by_a_relay(spark, settings, route):
+def test_only_a_knot_in_a_large_scope_is_replayed(spark, settings, route):
+    settings(TASK_ROWS_SETTING, 400)
+    check_posting(spark, *random_case(4, request_count=2400, items=1000, tight_share=0.1))
+    relayed = [size for size in route if size != "pass"]
+    assert relayed and max(relayed) < 2400 / 4 and route[-1] == "pass"
+
+
+def large_game_size(requests):
+    return sum(request["game_id"] == "large" for request in requests)
+
+
+def test_a_large_scope_that_is_all_knot_is_relayed(spark, settings, route):
     settings(TASK_ROWS_SETTING, 200)
-    check_posting(spark, *random_case(2, request_count=1000, items=3, tight=True))
-    assert route[0] == "pass" and route[-1] == "relay"
+    requests, accounts = random_case(2, request_count=1000, items=3, tight_share=1)
+    check_posting(spark, requests, accounts)
+    assert route[0] == "pass" and route[-1] == large_game_size(requests)
 
 
 def test_a_slightly_large_scope_is_relayed_at_once(spark, settings, route):
     settings(TASK_ROWS_SETTING, 100)
-    check_posting(spark, *random_case(3, request_count=300, items=40))
-    assert route == ["relay"]
+    requests, accounts = random_case(3, request_count=300, items=40)
+    check_posting(spark, requests, accounts)
+    assert route == [large_game_size(requests)]
