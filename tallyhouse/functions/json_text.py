@@ -7,28 +7,38 @@ from tallyhouse.functions.columns import using
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Group 1 runs up to the next number outside a string; group 2 is that number.
-_BARE_NUMBER = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+# Group 1 runs up to the next number outside a string that is no plain integer: one with a point
+# or an exponent, or minus zero. Group 2 is that number.
+_BARE_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
 )
 
 
 def object_fields(text: Column) -> Column:
-    """The fields of `text` as a map of texts, or null unless it is one complete JSON object.
+    """The fields of `text` as a map of texts, or null unless it is one complete JSON object."""
+    return _whole_value(text, "map<string, string>")
 
-    `from_json` ignores whatever follows the first value. The text is therefore read as the first
-    of two list elements: the second is only reached if nothing stands between them.
+
+def array_elements(text: Column) -> Column:
+    """The elements of `text` as texts, or null unless it is one complete JSON array."""
+    return _whole_value(quote_fractions(text), "array<string>")
+
+
+def _whole_value(text: Column, data_type: str) -> Column:
+    """`from_json`, which ignores whatever follows the first value, made to refuse that.
+
+    The text is read as the first of two list elements. The second is only reached if nothing
+    stands between them.
     """
-    pair = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string, string>>", _STRICT
-    )
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
     return using(pair, lambda read: F.when((F.array_size(read) == 2) & read[1].isNull(), read[0]))
 
 
-def quote_numbers(text: Column) -> Column:
-    """JSON text with every number in quotes, so that its digits are read as they are written.
+def quote_fractions(text: Column) -> Column:
+    """JSON text with its fractions in quotes, so that their digits are read as they are written.
 
     Spark passes a bare fraction through a double, which turns 12345678.5 into 1.23456785E7.
     """
-    return F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace(text, _BARE_FRACTION, '$1"$2"')
+    return F.when(text.rlike(r"\d[.eE]|-0\D"), quoted).otherwise(text)

@@ -104,7 +104,8 @@ def _post(
 ) -> tuple[DataFrame, Changes]:
     """Judge the new requests of the given kinds, and update the stock and the log."""
     if "request_log" in state:
-        requests = requests.join(state["request_log"], "seq", "left_anti")
+        recent = state["request_log"].where(F.col("seq") >= requests.agg(F.min("seq")).scalar())
+        requests = requests.join(recent, "seq", "left_anti")
     planned = reduce(DataFrame.unionByName, (_PLANNERS[kind](requests, state) for kind in kinds))
     # Only barters link one country's balances to another's.
     scope = GAME if "barter" in kinds else COUNTRY

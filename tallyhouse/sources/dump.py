@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import computed_once, constant, using
-from tallyhouse.functions.json_text import object_fields, quote_numbers
+from tallyhouse.functions.json_text import object_fields, quote_fractions
 from tallyhouse.functions.times import in_utc
 from tallyhouse.sources.dump_schema import NOW, TABLES, Field
 
@@ -76,7 +76,7 @@ def parse_lines(lines: DataFrame, as_of: datetime) -> DataFrame:
     )
     values = F.map_from_arrays(fields["name"], F.transform(fields, value))
     return (
-        lines.withColumn("given", computed_once(object_fields(quote_numbers(F.col("body")))))
+        lines.withColumn("given", computed_once(object_fields(quote_fractions(F.col("body")))))
         .withColumn("row", computed_once(values))
         .withColumn("readable", given.isNotNull() & row.isNotNull() & all_read)
     )

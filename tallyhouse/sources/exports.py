@@ -6,26 +6,34 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json_text import array_elements, object_fields
 from tallyhouse.plans.ordering import numbered
 from tallyhouse.plans.scratch import as_table
 from tallyhouse.sources import files
 from tallyhouse.sources.snapshots import Snapshot
 
+_AS_DUMPED = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
+
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The export in `folder`, as rows of `line_id`, `source` and `body`.
 
-    The folder holds either a `dump_lines` table or text files whose names start with their
-    source, such as `ledger.jsonl`, `stock.csv` or `messages.0001.json`, each possibly gzipped:
+    The folder holds either a `dump_lines` table or files whose names start with their source,
+    such as `ledger.jsonl`, `stock.csv.gz` or `messages.0001.json`:
 
-    - `.jsonl` has one JSON text per line. Only this form can be split among tasks.
-    - `.csv` has a header, the same for all files of a source. Columns that it lacks are omitted.
+    - `.jsonl` has one JSON text per line. Uncompressed, it is split among tasks.
     - `.json` is one array, which must fit one task's memory.
+    - `.csv`, with a header, and `.parquet` hold table rows. Columns that they lack are omitted.
 
     Their lines are numbered by file name, then by their place in the file.
     """
     names = [name for name in files.names_in(spark, folder) if not name.startswith(("_", "."))]
-    readers = {"jsonl": _json_lines, "json": _json_arrays, "csv": _csv_rows}
+    readers = {"jsonl": _json_lines, "json": _json_arrays, "csv": _csv, "parquet": _parquet}
     groups = defaultdict(list)
     for name in names:
         source, form = name.partition(".")[0], name.removesuffix(".gz").rpartition(".")[2]
@@ -44,7 +52,7 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def _placed(rows: DataFrame, body: Column) -> DataFrame:
     return rows.select(
-        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         body.alias("body"),
@@ -55,20 +63,30 @@ def _json_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return _placed(spark.read.text(paths), F.col("value"))
 
 
-def _csv_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each row as a JSON object. One with the wrong number of fields stays as it was written."""
     dialect = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
     header = spark.read.csv(paths[0], **dialect).schema
-    as_object = F.to_json(F.struct(*header.names), {"ignoreNullFields": "false"})
+    as_object = F.to_json(F.struct(*header.names), _AS_DUMPED)
     rows = spark.read.csv(paths, header.add("_corrupt_record", "string"), **dialect)
     return _placed(rows, F.coalesce("_corrupt_record", as_object))
 
 
+def _parquet(spark: SparkSession, paths: list[str]) -> DataFrame:
+    rows = spark.read.parquet(*paths)
+    return _placed(rows, F.to_json(F.struct(*rows.columns), _AS_DUMPED))
+
+
 def _json_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # A file that is no array stays one line, which is then loaded or quarantined like any other.
-    elements = F.coalesce(F.from_json("value", "array<string>"), F.array("value"))
+    """Each array's elements. Any other file is taken as one object, or else line by line."""
+    text = F.col("value")
+    elements = F.coalesce(
+        array_elements(text),
+        F.when(object_fields(text).isNotNull(), F.array(text)),
+        F.array_remove(F.split(text, r"\r?\n"), ""),
+    )
     return spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_path").alias("file"),
         F.lit(0).alias("block"),
         F.posexplode(elements).alias("place", "body"),
     )
@@ -77,4 +95,6 @@ def _json_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
 def _on_all_cores(lines: DataFrame) -> DataFrame:
     """Spread an export that is too small to split, as parsing costs far more than moving it."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() <= cores else lines
+    if 2 * lines.rdd.getNumPartitions() > cores:
+        return lines
+    return lines.repartitionByRange(cores, "source", "line_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse import jobs
-from tallyhouse.functions.json_text import object_fields, quote_numbers
+from tallyhouse.functions.json_text import object_fields, quote_fractions
 from tallyhouse.operators.economy.archive import flat_tables
 from tallyhouse.queries import AS_OF
 from tallyhouse.sources.documents import EXPORTED_CHAT, EXPORTED_MESSAGE
@@ -36,7 +36,7 @@ def test_only_one_complete_object_is_read_and_numbers_keep_their_digits(spark):
     broken = ['{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1},{}', "{'a':1}", "{1:2}", '{"a":01}']
     cases |= dict.fromkeys([*broken, '{"a":NaN}', '{"a":1,}', '{"a":1}]', "[{}]", "null", "7", ""])
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
-    fields = object_fields(quote_numbers(F.col("text")))
+    fields = object_fields(quote_fractions(F.col("text")))
     assert dict(texts.select("text", fields).collect()) == cases
 
 
@@ -84,6 +84,18 @@ def test_a_dump_of_text_files_is_loaded_and_orphans_cascade(spark, settings, tmp
     assert set(TABLES) <= set(loaded) and loaded["ledger"].isEmpty()
 
 
+def test_all_file_forms_give_the_same_typed_rows(spark, tmp_path):
+    leg = dict(trade_id=1, resource_no=None, qty=12345678.25)
+    (tmp_path / "trade_legs.1.json").write_text(json.dumps([leg]))
+    (tmp_path / "trade_legs.2.json").write_text(json.dumps(leg, indent=1))
+    (tmp_path / "trade_legs.3.json").write_text(f"{json.dumps(leg)}\n" * 2)
+    (tmp_path / "trade_legs.csv").write_text("trade_id,resource_no,qty\n1,,12345678.25\n")
+    stored = spark.sql("SELECT 1 AS trade_id, int(NULL) AS resource_no, 12345678.25 AS qty")
+    stored.write.parquet(str(tmp_path / "trade_legs.parquet"))
+    legs = load_table(read_export(spark, str(tmp_path)), "trade_legs", AS_OF)
+    assert values(legs, *leg) == [tuple(leg.values())] * 6
+
+
 def test_lines_keep_their_order_when_a_file_is_split(spark, settings, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", 500)
     (tmp_path / "stock.jsonl").write_text("".join(f"{n}\n" for n in range(1, 1001)))
