@@ -130,23 +130,27 @@ def cascade_delete(state: State, table: str, keys: DataFrame) -> dict[str, DataF
     Args:
         state: The tables.
         table: The table to delete from.
-        keys: The distinct keys of the rows to delete there.
+        keys: The distinct keys of existing rows to delete there.
 
     Returns:
         Every affected table, with a column that tells which of its rows are `deleted`.
     """
     marked = {table: _mark(state[table], [keys])}
 
-    # As stored tables, the keys have a known size: if they are few, no child has to be shuffled.
+    # As stored tables, the keys have a known size, and are broadcast if they are few.
     @cache
     def deleted_keys(parent: str) -> DataFrame:
-        if parent == table:
-            return keys
         return as_table(marked[parent].where("deleted").select(KEYS[parent]))
 
     for child, parents in _CASCADES.items():
-        if gone := [deleted_keys(parent) for parent in parents if parent in marked]:
-            marked[child] = _mark(state[child], gone)
+        if table in parents:
+            marked[child] = _mark(state[child], [keys])
+        elif gone := [deleted_keys(parent) for parent in parents if parent in marked]:
+            # A key holds those of its ancestors, so only rows under `keys` need a closer look.
+            under_keys = state[child].join(keys, keys.columns, "left_semi")
+            others = state[child].join(keys, keys.columns, "left_anti")
+            both = _mark(under_keys, gone).union(_mark(others, []))
+            marked[child] = both.select(*state[child].columns, "deleted")
     return marked
 
 

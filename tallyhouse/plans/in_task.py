@@ -36,7 +36,7 @@ def replay(batches: Iterator[pa.RecordBatch], scope: Sequence[str]) -> Iterator[
                 current, balances, caps = key, {}, {}
             if posts:
                 fault, step_count = next(headers)
-                verdicts.append(_post(list(islice(steps, step_count or 0)), fault, balances, caps))
+                verdicts.append(_post(list(islice(steps, step_count)), fault, balances, caps))
             else:
                 account, balance, cap = next(openings)
                 balances[account], caps[account] = balance, cap

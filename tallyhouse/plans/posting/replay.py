@@ -20,6 +20,8 @@ def replay(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]) -> Da
     openings = accounts.select(*scope, F.struct(*ACCOUNT[1:], "balance", "cap").alias("opening"))
     return (
         requests.unionByName(openings, allowMissingColumns=True)
+        # Arrow takes quadratic time to write a long run of null lists.
+        .withColumn("steps", F.coalesce("steps", F.array()))
         .repartition(*scope)
         .sortWithinPartitions(*scope, "seq")
         .mapInArrow(partial(in_task.replay, scope=scope), f"{requests.schema.toDDL()}, {_RESULTS}")
