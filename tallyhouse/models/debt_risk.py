@@ -7,59 +7,54 @@ ledger of earlier rounds: how often it was in debt, and how much of its quotas i
 from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
 from tallyhouse.models.classifier import fit_and_save, with_risk
+from tallyhouse.operators.economy.calendar import Timeline
 from tallyhouse.operators.economy.debt import checkpoint_verdicts
 from tallyhouse.operators.economy.ledger import is_consumption
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.sources.schemas import COUNTRY, RESOURCE, ROUND, State
 
-_INPUTS = ["debt_last_time", "debt_share", "pbn_consumed", "goods_consumed", "moves"]
+_INPUTS = ["last_debt", "debt_share", "pbn_consumed", "goods_consumed", "moves"]
 
 
 def build_cases(state: State, rules: Rules = STANDARD) -> DataFrame:
     """All cases, with their inputs, their `label` and the time their checkpoint ended."""
 
-    def consumed(kind: str) -> Column:
-        return F.sum(F.when(is_consumption() & (F.col("kind") == kind), F.col("consumed")))
+    def within_period(kind: str, quota: int) -> Column:
+        counts = is_consumption() & ~rules.at_checkpoint() & (F.col("kind") == kind)
+        return F.log1p(F.greatest(F.sum(F.when(counts, F.col("consumed"))), F.lit(0)) / quota)
 
-    by_round = (
+    # Each round informs the next checkpoint after it, never its own.
+    round_no = F.col("round_no")
+    informs = round_no - F.pmod(round_no, F.lit(rules.period)) + rules.period
+    periods = (
         state["ledger"]
-        .join(state["rounds"].select(*ROUND, "round_no").dropna(), ROUND)
+        .join(state["rounds"].select(*ROUND, "round_no", informs.alias("informs")).dropna(), ROUND)
         .join(state["game_resources"].select(*RESOURCE, "kind"), RESOURCE, "left")
-        .groupBy(*COUNTRY, "round_no")
+        .groupBy(*COUNTRY, "informs")
         .agg(
-            consumed("pbn").alias("pbn"),
-            consumed("consumo").alias("goods"),
-            F.count("*").alias("entries"),
-            F.bool_or(rules.at_checkpoint() & (F.col("debt") > 0)).cast("int").alias("debts"),
+            F.bool_or(rules.at_checkpoint() & (F.col("debt") > 0)).cast("int").alias("last_debt"),
+            within_period("pbn", rules.pbn_quota).alias("pbn_consumed"),
+            within_period("consumo", rules.food_quota).alias("goods_consumed"),
+            F.log1p(F.count_if(~rules.at_checkpoint())).alias("moves"),
         )
+        .withColumnRenamed("informs", "round_no")
     )
-    # One row per country and round, so these windows are no longer than the game.
-    history = Window.partitionBy(*COUNTRY).orderBy("round_no")
-    all_before = history.rangeBetween(Window.unboundedPreceding, -1)
-
-    def total(name: str, rounds: int) -> Column:
-        return F.greatest(F.sum(name).over(history.rangeBetween(-rounds, -1)), F.lit(0))
-
-    earlier_checkpoints = F.greatest(F.col("round_no") / rules.period - 1, F.lit(1))
-    inputs = {
-        "debt_last_time": total("debts", rules.period),
-        "debt_share": F.coalesce(F.sum("debts").over(all_before), F.lit(0)) / earlier_checkpoints,
-        "pbn_consumed": F.log1p(total("pbn", rules.period - 1) / rules.pbn_quota),
-        "goods_consumed": F.log1p(total("goods", rules.period - 1) / rules.food_quota),
-        "moves": F.log1p(total("entries", rules.period - 1)),
-    }
+    history = checkpoint_verdicts(state, rules).join(periods, [*COUNTRY, "round_no"], "full")
     return materialize(
-        checkpoint_verdicts(state, rules)
-        .join(by_round, [*COUNTRY, "round_no"], "full")
-        .withColumns(inputs)
+        Timeline(state["rounds"])
+        .forwards(history, COUNTRY)
+        .with_running(debts=(F.sum, "last_debt"))
+        .rows()
         .where(F.isnotnull("in_debt") & (F.col("round_no") >= 2 * rules.period))
+        .withColumn("debt_share", F.col("debts") / (F.col("round_no") / rules.period - 1))
         .select(*COUNTRY, "round_no", "ended_at", F.col("in_debt").alias("label"), *_INPUTS)
+        .fillna(0, _INPUTS)
     )
 
 

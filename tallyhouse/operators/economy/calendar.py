@@ -1,17 +1,15 @@
-"""Rounds: which is open, which are checkpoints, and ending and opening them.
-
-A game's rounds are bounded by how long it is played, not by how much happens in it. Windows over
-one row per round or checkpoint therefore need no slicing, once the ledger is summed to that level.
-"""
+"""Rounds: which is open, which are checkpoints, and ending and opening them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import instant
-from tallyhouse.plans.ordering import assign_ids
+from tallyhouse.plans.ordering import OrderedGroups, assign_ids
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.skew import GroupSizes
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.sources.schemas import BALANCE, GAME, ROUND, State, as_stored
 from tallyhouse.sources.snapshots import Changes
@@ -47,10 +45,28 @@ def played_checkpoints(state: State, rules: Rules = STANDARD) -> DataFrame:
     return reached.where("round_no <= current_turn").drop("current_turn")
 
 
-def with_recency(rounds: DataFrame) -> DataFrame:
-    """Add `recency`, which counts a game's rounds back from 1 at the highest number."""
-    backwards = Window.partitionBy(*GAME).orderBy(F.desc("round_no"))
-    return rounds.withColumn("recency", F.row_number().over(backwards))
+class Timeline:
+    """Puts rows in round order, where each group has at most one row per round of its game.
+
+    Such a group is no larger than its game is long, however many entries it sums up. One look at
+    the rounds table thus tells whether any group needs slicing, without a pass over the rows.
+    """
+
+    def __init__(self, rounds: DataFrame):
+        self._all_fit = GroupSizes.measure(rounds, GAME).all_fit
+
+    def forwards(self, rows: DataFrame, keys: Sequence[str]) -> OrderedGroups:
+        """The groups of `rows` by rising `round_no`."""
+        return self._ordered(rows, keys, F.col("round_no"))
+
+    def backwards(self, rows: DataFrame, keys: Sequence[str]) -> OrderedGroups:
+        """The groups of `rows` by falling `round_no`."""
+        return self._ordered(rows, keys, -F.col("round_no"))
+
+    def _ordered(self, rows: DataFrame, keys: Sequence[str], order: Column) -> OrderedGroups:
+        if self._all_fit:
+            return OrderedGroups.uncut(rows, keys, [order])
+        return OrderedGroups.of(materialize(rows), keys, [order])
 
 
 def end_rounds(rounds: DataFrame, closes: DataFrame, as_of: datetime) -> DataFrame:

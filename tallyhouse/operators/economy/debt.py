@@ -1,8 +1,4 @@
-"""Debt over time: how it compounds, how long it has lasted, and whom it puts out of the game.
-
-The ledger is always reduced to one row per checkpoint first, so the windows here hold at most as
-many rows as a game has checkpoints.
-"""
+"""Debt over time: how it compounds, how long it has lasted, and whom it puts out of the game."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,10 +20,8 @@ def carry_debt(state: State, rules: Rules = STANDARD) -> DataFrame:
     A shortfall is added to the previous checkpoint's debt, surcharged and rounded. A checkpoint
     without one lets the debt lapse: shortfalls of 3, 3, 3, 0, 3 give debts of 3, 8, 15, 0, 3.
     """
-    owed = (
-        F.when(F.col("kind") == "pbn", rules.pbn_quota)
-        .when(F.col("kind") == "consumo", F.col("city_blocks"))
-    )
+    kind = F.col("kind")
+    owed = F.when(kind == "pbn", rules.pbn_quota).when(kind == "consumo", F.col("city_blocks"))
     shortfall = F.greatest(owed - F.col("consumed"), F.lit(0))
     charges = (
         state["ledger"]
@@ -41,17 +35,22 @@ def carry_debt(state: State, rules: Rules = STANDARD) -> DataFrame:
         .select(*BALANCE, "round_no", shortfall.alias("shortfall"))
     )
 
-    # A spell is a run of shortfalls at consecutive checkpoints. Rounding at every step has no
-    # closed form, so each debt is folded from the start of its spell.
-    history = Window.partitionBy(*BALANCE).orderBy("round_no")
     continues = (
         (F.col("shortfall") > 0)
-        & (F.lag("shortfall").over(history) > 0)
-        & (F.lag("round_no").over(history) == F.col("round_no") - rules.period)
+        & (F.col("previous.shortfall") > 0)
+        & (F.col("previous.round_no") == F.col("round_no") - rules.period)
     )
-    spells = charges.withColumn("starts", ~continues.eqNullSafe(True)).withColumn(
-        "spell", F.count_if("starts").over(history)
+    spells = (
+        calendar.Timeline(state["rounds"])
+        .forwards(charges, BALANCE)
+        .with_preceding(previous=(F.max, F.struct("round_no", "shortfall")))
+        .with_running(spell=(F.max, F.when(~continues.eqNullSafe(True), F.col("round_no"))))
+        .rows()
     )
+
+    # A spell is a run of shortfalls at consecutive checkpoints. Rounding at every step has no
+    # closed form, so each debt is folded from the start of its spell. Spells are short: growing
+    # by half each time, a debt leaves the range of bigint after about a hundred steps.
     spell_so_far = Window.partitionBy(*BALANCE, "spell").orderBy("round_no")
     debt = F.aggregate(
         "shortfalls", F.lit(0).cast("bigint"), lambda old, new: whole(new + old * rules.surcharge)
@@ -76,32 +75,34 @@ def checkpoint_verdicts(state: State, rules: Rules = STANDARD) -> DataFrame:
 
 def replay_debt_counters(state: State, rules: Rules = STANDARD) -> DataFrame:
     """Rebuild each country's debt counter over past checkpoints, up to its elimination."""
-    history = Window.partitionBy(*COUNTRY).orderBy("round_no")
-    last_clean = F.max(F.when(~F.col("in_debt"), F.col("place")).otherwise(0)).over(history)
-    due_at = F.min(F.when(F.col("eliminated"), F.col("round_no"))).over(history)
+    counter = F.col("place") - F.col("last_clean")
+    eliminated = counter >= rules.strikes
     return (
-        checkpoint_verdicts(state, rules)
-        .withColumn("place", F.row_number().over(history).cast("bigint"))
-        .withColumn("debt_counter", F.col("place") - last_clean)
-        .withColumn("eliminated", F.col("debt_counter") >= rules.strikes)
-        .withColumn("due_at", due_at)
-        .where("due_at IS NULL OR due_at = round_no")
+        calendar.Timeline(state["rounds"])
+        .forwards(checkpoint_verdicts(state, rules), COUNTRY)
+        .with_position("place")
+        .with_running(last_clean=(F.max, F.expr("if(in_debt, 0, place)")))
+        .with_preceding(is_out=(F.max, eliminated))
+        .rows()
+        .where("is_out IS NOT TRUE")
+        .withColumns({"debt_counter": counter, "eliminated": eliminated})
         .select(*COUNTRY, "round_no", "in_debt", "debt_counter", "eliminated")
     )
 
 
 def current_streaks(ledger: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The `streak` of each balance that is in debt at the latest of its game's checkpoints."""
+    timeline = calendar.Timeline(checkpoints)
     in_debt = (
         ledger.where("debt > 0")
         .dropna(subset=BALANCE)
         .select(*BALANCE, "round_id")
         .distinct()
-        .join(calendar.with_recency(checkpoints), ROUND)
+        .join(timeline.backwards(checkpoints, GAME).with_position("recency").rows(), ROUND)
     )
     # The streak lasts as long as the n-th latest debt lies at the n-th latest checkpoint.
-    nth_debt = F.row_number().over(Window.partitionBy(*BALANCE).orderBy("recency"))
-    unbroken = in_debt.withColumn("nth_debt", nth_debt).where("nth_debt = recency")
+    debts = timeline.backwards(in_debt, BALANCE).with_position("nth_debt").rows()
+    unbroken = debts.where("nth_debt = recency")
     return unbroken.groupBy(*BALANCE).agg(
         F.count("*").alias("streak"),
         F.max("round_no").alias("round_no"),

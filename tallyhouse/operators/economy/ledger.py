@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.economy.calendar import Timeline
 from tallyhouse.plans.ordering import assign_ids
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.sources.schemas import BALANCE, RESOURCE, ROUND, as_stored
@@ -109,18 +110,11 @@ def ledger_statement(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
         )
         .join(_round_numbers(rounds), ROUND)
     )
-    # However busy a balance is, it has by now at most one row per round of its game.
-    so_far = (
-        Window.partitionBy(*BALANCE)
-        .orderBy("round_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return by_round.select(
-        *BALANCE,
-        "round_no",
-        "consumed",
-        "produced",
-        "debt",
-        F.sum(F.col("produced") - F.col("consumed")).over(so_far).alias("running_net"),
-        F.sum("debt").over(so_far).alias("running_debt"),
+    return (
+        Timeline(rounds)
+        .forwards(by_round.select(*BALANCE, "round_no", *AMOUNTS), BALANCE)
+        .with_running(
+            running_net=(F.sum, F.col("produced") - F.col("consumed")), running_debt=(F.sum, "debt")
+        )
+        .rows()
     )

@@ -66,11 +66,16 @@ class OrderedGroups:
         min_rows = int(setting) if keys else _SAMPLES_PER_SLICE // 2
         cuts = _sample_cuts(rows if like is None else like, point, min_rows)
         if cuts is None:
-            return cls(rows, keys, order, None)
+            return cls.uncut(rows, keys, order)
         is_cut = group.isin(cuts.groups)
         slice_no = F.when(is_cut, cuts.count_up_to(point)).otherwise(0)
         return cls(rows.withColumn(_SLICE, slice_no), keys, order, is_cut)
 
+    @classmethod
+    def uncut(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "OrderedGroups":
+        """Arrange `rows` whose groups are known to fit one task. They are read only once."""
+        return cls(rows, keys, order, None)
+
     def in_key_order(self) -> "OrderedGroups":
         """Shuffle by range, so that sorting each partition afterwards sorts the whole table."""
         if self.is_cut is None:
@@ -111,6 +116,15 @@ class OrderedGroups:
         carried = {name: total(name).over(self._earlier_slices()) for name, total in kinds.items()}
         return self._carry(added, per_slice, carried, kinds)
 
+    def with_running(self, **totals: Total) -> "OrderedGroups":
+        """As `with_preceding`, but with each row itself included."""
+        earlier = self.with_preceding(**totals)
+        running = {
+            name: _COMBINE[total](F.col(name), _column(value))
+            for name, (total, value) in totals.items()
+        }
+        return replace(earlier, frame=earlier.frame.withColumns(running))
+
     def _window(self) -> WindowSpec:
         if self.is_cut is None:
             return Window.partitionBy(*self.keys)
@@ -154,9 +168,13 @@ class OrderedGroups:
         return replace(self, frame=frame, shuffled=True)
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def _sort_key(group: Column, order: Order) -> Column:
-    parts = [F.col(part) if isinstance(part, str) else part for part in order]
-    return F.struct(group.alias("group"), *(part.alias(f"by_{i}") for i, part in enumerate(parts)))
+    parts = [_column(part).alias(f"by_{i}") for i, part in enumerate(order)]
+    return F.struct(group.alias("group"), *parts)
 
 
 @dataclass(frozen=True)

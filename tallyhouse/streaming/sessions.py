@@ -8,12 +8,13 @@ busiest chat has only 48 a day. A late message simply reopens, and may join, the
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import slot_of
 from tallyhouse.operators.chat.fields import only
+from tallyhouse.plans.ordering import OrderedGroups
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.snapshots import Changes, Snapshot
 from tallyhouse.streaming.live_tables import KeyedTable, LogTable
@@ -42,9 +43,9 @@ def _update_sessions(tables: Snapshot, messages: DataFrame, gap_minutes: int) ->
             F.count("*").alias("messages"),
         )
     )
-    spans = _extent(arrived, *_SLOT).select(_SPAN)
-    reopened = _sessions_near(spans, tables, gap_minutes)
-    merged = _merge_spans(spans.union(reopened), gap_minutes)
+    spans = _extent(arrived, *_SLOT)
+    reopened = _sessions_near(spans.select(_SPAN), tables, gap_minutes)
+    merged = _merge_spans(spans.unionByName(reopened, allowMissingColumns=True), gap_minutes)
 
     slots = F.sequence(slot_of("started_at", gap_minutes), slot_of("ended_at", gap_minutes))
     covered, presence = merged.withColumn("slot", F.explode(slots)), arrived
@@ -88,9 +89,10 @@ def _sessions_near(spans: DataFrame, tables: Snapshot, gap_minutes: int) -> Data
 
 def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
     """Join the spans of each chat that overlap or lie at most a gap apart."""
-    in_order = Window.partitionBy("chat_id").orderBy("started_at")
-    end_so_far = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = spans.withColumn(
-        "after_silence", F.col("started_at") > end_so_far + _gap(gap_minutes)
-    ).withColumn("session_no", F.count_if("after_silence").over(in_order))
-    return _extent(numbered, "chat_id", "session_no").select(_SPAN)
+    after_silence = F.col("started_at") > F.col("end_so_far") + _gap(gap_minutes)
+    numbered = (
+        OrderedGroups.of(spans, ["chat_id"], ["started_at", "slot"])
+        .with_preceding(end_so_far=(F.max, "ended_at"))
+        .with_running(session_no=(F.sum, F.when(after_silence, 1).otherwise(0)))
+    )
+    return _extent(numbered.rows(), "chat_id", "session_no").select(_SPAN)

@@ -5,7 +5,8 @@ from importlib.resources import files
 import pytest
 
 from tallyhouse.cli import ready_made_queries
-from tests.support import assert_same_rows, expected_by_sql, write_tables
+from tallyhouse.plans.skew import TASK_ROWS_SETTING
+from tests.support import START, assert_same_rows, expected_by_sql, write_tables
 
 QUERIES = ready_made_queries()
 STATED = [name for name in QUERIES if (files("tallyhouse.queries") / f"sql/{name}.sql").is_file()]
@@ -26,6 +27,52 @@ def test_on_rough_tables_in_another_time_zone(spark, settings, rough, name):
     assert_same_rows(QUERIES[name](spark, rough), expected_by_sql(rough, name))
 
 
+@pytest.mark.usefixtures("fine_slices")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "carry_debt",
+        "debt_streak",
+        "ledger_statement",
+        "replay_debt_counters",
+        "supply_route_hops",
+        "trade_blocs",
+        "upsert_stock",
+    ],
+)
+def test_when_games_exceed_one_task(spark, settings, rough, name):
+    settings(TASK_ROWS_SETTING, 3)
+    assert_same_rows(QUERIES[name](spark, rough), expected_by_sql(rough, name))
+
+
+@pytest.fixture(scope="module")
+def endless_game(spark, tmp_path_factory):
+    """One balance that is charged at 300 checkpoints, and is in debt at most of them."""
+    balance = dict(game_id="G", country_id=1, resource_no=1)
+    charges = [
+        dict(entry_id=n, round_id=n, consumed=1995 + n % 7, debt=int(n % 3 > 0 or n > 150))
+        for n in range(1, 301)
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("endless"),
+        games=[balance | dict(current_turn=3000)],
+        countries=[balance],
+        stock=[balance],
+        game_resources=[balance | dict(kind="pbn")],
+        rounds=[balance | dict(round_id=n, round_no=10 * n, ended_at=START) for n in range(301)],
+        ledger=[balance | dict(entry_kind="charge", produced=7) | charge for charge in charges],
+    )
+
+
+@pytest.mark.usefixtures("fine_slices")
+@pytest.mark.parametrize(
+    "name", ["carry_debt", "debt_streak", "ledger_statement", "replay_debt_counters"]
+)
+def test_when_one_history_exceeds_one_task(spark, settings, endless_game, name):
+    settings(TASK_ROWS_SETTING, 50)
+    assert_same_rows(QUERIES[name](spark, endless_game), expected_by_sql(endless_game, name))
+
+
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

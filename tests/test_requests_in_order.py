@@ -6,7 +6,7 @@ from tallyhouse import jobs
 from tallyhouse.plans.skew import TASK_ROWS_SETTING
 from tallyhouse.queries import AS_OF
 from tests.one_by_one import World
-from tests.support import assert_same_rows, read_tables
+from tests.support import assert_same_rows, read_tables, write_tables
 
 JOBS = {
     "build": (jobs.build_infrastructure, ["build"], {}),
@@ -46,3 +46,14 @@ def test_on_rough_tables(spark, rough, tmp_path, job_name):
 def test_when_a_scope_exceeds_one_task(spark, settings, rough, tmp_path, job_name, task_rows):
     settings(TASK_ROWS_SETTING, task_rows)
     check_job(spark, rough, tmp_path, job_name)
+
+
+def test_two_overlapping_deliveries_equal_one_whole(spark, rough, tmp_path):
+    requests = read_tables(rough)["requests"]
+    early = write_tables(tmp_path / "early", requests=[r for r in requests if r["seq"] < 1200])
+    late = write_tables(tmp_path / "late", requests=[r for r in requests if r["seq"] > 800])
+    whole = jobs.process_request_log(spark, rough, rough, f"{tmp_path}/whole", AS_OF)
+    jobs.process_request_log(spark, rough, early, f"{tmp_path}/first", AS_OF)
+    both = jobs.process_request_log(spark, f"{tmp_path}/first", late, f"{tmp_path}/both", AS_OF)
+    for name in ("stock", "buildings", "trades", "countries", "request_log"):
+        assert_same_rows(both[name], whole[name])
