@@ -27,6 +27,18 @@ _READERS = {
     Pace: lambda text: Pace(**json.loads(text)),
 }
 
+_HELP = {
+    "state": "a folder of tables, or the output of an earlier job",
+    "tables": "a folder of tables, or the output of an earlier job",
+    "requests": "a folder that holds the requests table",
+    "export": "a folder that holds the dump_lines table, or files named after their source",
+    "source": "a folder in whose tables the new files arrive",
+    "output": "the folder to write to",
+    "as_of": "the time to take as now, in ISO-8601; UTC unless it has an offset",
+    "rules": 'the rules that differ from the standard ones, such as {"pbn_quota": 2500}',
+    "pace": 'such as {"interval": "1 minute"}; by default the stream stops when it has caught up',
+}
+
 
 def _functions_of(*modules: ModuleType) -> dict[str, Callable]:
     return {
@@ -69,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
                 type=_READERS.get(parameter.annotation, str),
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
+                help=_HELP.get(parameter.name),
             )
     return parser
 

@@ -72,9 +72,8 @@ class Snapshot(Mapping[str, DataFrame]):
             return cls(spark, {name: StoredTable(**table) for name, table in listed.items()})
         root = files.qualified(spark, folder)
         tables = {
-            name: StoredTable([f"{root}/{name}.parquet"], schema)
-            for name, schema in SCHEMAS.items()
-            if f"{name}.parquet" in names
+            name: StoredTable([f"{root}/{name}.parquet"], SCHEMAS[name])
+            for name in _plain_tables(names)
         }
         if not tables:
             raise FileNotFoundError(f"No tables have been published in {folder}")
@@ -118,7 +117,7 @@ def publish_once(
         base: The tables to carry over, if any.
 
     Raises:
-        FileExistsError: The folder holds the result of a different run.
+        FileExistsError: The folder holds plain tables or the result of a different run.
     """
     run = {name: str(value) for name, value in run.items()}
     if is_published(prepare(spark), folder):
@@ -126,6 +125,8 @@ def publish_once(
         if earlier != run:
             raise FileExistsError(f"{folder} holds the result of another run: {earlier}")
         return Snapshot.open(spark, folder)
+    if files.exists(spark, folder) and _plain_tables(files.names_in(spark, folder)):
+        raise FileExistsError(f"{folder} holds input tables, which a manifest would hide")
 
     changes = compute()
     attempt = f"{files.qualified(spark, folder)}/data-{uuid4().hex}"
@@ -144,6 +145,10 @@ def publish_once(
     return Snapshot(spark, tables)
 
 
+def _plain_tables(names: list[str]) -> list[str]:
+    return [table for table in SCHEMAS if f"{table}.parquet" in names]
+
+
 def _read_manifest(spark: SparkSession, folder: str) -> dict:
     return json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))
 

@@ -84,7 +84,8 @@ def _rewind(arrived: DataFrame, tables: Snapshot) -> tuple[DataFrame, DataFrame]
         .groupBy(*BALANCE)
         .agg(F.min_by("before", "place").alias("before"), F.count("*").alias("undone"))
     )
-    stock = STOCK.read(tables, earliest.select(*GAME)).join(undone, BALANCE, "left").selectExpr(
+    current = STOCK.read(tables, earliest.select(*GAME))
+    stock = current.join(undone, BALANCE, "left").selectExpr(
         *BALANCE,
         "nvl2(undone, before, qty) AS qty",
         "barter_count - coalesce(undone, 0) AS barter_count",

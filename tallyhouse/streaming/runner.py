@@ -2,13 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import prepare
 from tallyhouse.sources import files
-from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.snapshots import Changes, Snapshot, is_published, publish_once
 
 Step = Callable[[Snapshot, DataFrame], Changes]
@@ -33,11 +32,13 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
-    """The files of `<folder>/<table>.parquet` as a stream with the table's declared schema."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[table])
-    # As a pattern, the path may name a single file as well as a folder.
-    path = f"{folder}/{{{table}.parquet}}"
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    """The files of one of the folder's tables, as a stream with the table's declared schema."""
+    stored = Snapshot.open(spark, folder).tables[table]
+    # A stream takes just one path, but as a pattern it can cover single files and several folders.
+    root = commonprefix(stored.paths).rpartition("/")[0] + "/"
+    pattern = root + "{" + ",".join(path.removeprefix(root) for path in stored.paths) + "}"
+    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.schema(stored.schema).parquet(pattern)
 
 
 def start(

@@ -32,10 +32,12 @@ def state_of(spark, **rows):
 
 
 def add_file(folder, name, rows):
-    """Deliver one more file of a table."""
+    """Deliver one more file of a table, so that a running stream never sees half of it."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    draft, place = table / "_draft", table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), draft)
+    draft.rename(place)
 
 
 def write_tables(folder, **rows):

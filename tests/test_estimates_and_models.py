@@ -122,6 +122,7 @@ def test_proposal_values_are_close_to_unseen_estimates(spark, request, tables):
 
 def test_unseen_goods_take_the_price_of_all_goods(spark, tmp_path):
     def offer(at, *items):
+        """A trade proposal, made up for the test."""
         content = dict(kind="propuesta_comercio", proposal=dict(offered=items))
         return dict(message_id=str(at), ts=minute(at), content=content)
 

@@ -37,6 +37,11 @@ def test_a_folder_is_not_taken_over_by_another_run(spark, rough, tmp_path):
         jobs.open_round(spark, rough, str(tmp_path), AS_OF.replace(year=2026))
 
 
+def test_a_job_does_not_publish_into_its_input(spark, rough):
+    with pytest.raises(FileExistsError):
+        jobs.open_round(spark, rough, rough, AS_OF)
+
+
 def test_a_compacted_state_has_the_same_rows_in_its_own_folder(spark, rough, tmp_path):
     opened = jobs.open_round(spark, rough, str(tmp_path / "opened"), AS_OF)
     compact = jobs.compact_state(spark, str(tmp_path / "opened"), str(tmp_path / "compact"))

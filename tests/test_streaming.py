@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators.chat.fields import like_count, report_count
+from tallyhouse.queries.streams import stream_chat_counters
+from tallyhouse.sources.snapshots import Changes, Snapshot, publish_once
 from tallyhouse.streaming import (
     alerts,
     barters,
@@ -18,7 +20,15 @@ from tallyhouse.streaming import (
 )
 from tallyhouse.streaming.runner import Pace, latest_snapshot
 from tests.one_by_one import World
-from tests.support import add_file, assert_same_rows, expected_by_sql, minute, read_tables, values
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    expected_by_sql,
+    minute,
+    read_tables,
+    state_of,
+    values,
+)
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 STREAMS = {
@@ -37,7 +47,6 @@ def deliver(spark, tmp_path, monkeypatch):
     """
     source, output = str(tmp_path / "source"), str(tmp_path / "output")
     monkeypatch.setattr(live_tables, "COMPACT_AFTER", 2)
-    publish_once = runner.publish_once
 
     def crash_before(*arguments):
         raise OSError("lost")
@@ -137,6 +146,28 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
     ]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    source, output = str(tmp_path), f"{tmp_path}/output"
+    add_file(source, "messages", [said(0)])
+    query = counters.start_chat_counters(spark, source, output, Pace(interval="1 second"))
+    try:
+        query.processAllAvailable()
+        add_file(source, "messages", [said(1)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counted = counters.CHAT_COUNTERS.read(latest_snapshot(spark, output))
+    assert values(counted, "total_messages") == [(2,)]
+
+
+def test_a_stream_reads_a_published_table_of_several_pieces(spark, tmp_path):
+    add_file(tmp_path / "plain", "messages", [said(0)])
+    later = Changes(append={"messages": state_of(spark, messages=[said(1)])["messages"]})
+    base, state = Snapshot.open(spark, f"{tmp_path}/plain"), f"{tmp_path}/state"
+    publish_once(spark, state, {}, lambda: later, base)
+    assert values(stream_chat_counters(spark, state), "total_messages") == [(2,)]
+
+
 def test_counters_ignore_messages_beyond_a_chosen_lateness(spark, tmp_path):
     batches = [said(0)], [said(14400)], [said(14401)], [said(1)]
     tables = run_batches(
