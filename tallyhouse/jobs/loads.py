@@ -25,9 +25,14 @@ def restore_archived_games(
 
     The tables, chats and messages are first loaded into subfolders, each with its quarantine.
     """
-    loaded = load_economy_dump(spark, export, f"{output}/1-tables", as_of)
-    chats = ingest_chat_export(spark, export, f"{output}/2-chats")["chats"]
-    versions = ingest_message_export(spark, export, f"{output}/3-messages")["messages"]
+    loaded, chats, versions = side_by_side(
+        spark,
+        [
+            lambda: load_economy_dump(spark, export, f"{output}/1-tables", as_of),
+            lambda: ingest_chat_export(spark, export, f"{output}/2-chats")["chats"],
+            lambda: ingest_message_export(spark, export, f"{output}/3-messages")["messages"],
+        ],
+    )
 
     def nest() -> Changes:
         messages = latest_versions(versions, "message_id").drop("line_id")

@@ -1,5 +1,9 @@
-"""Session settings that the jobs count on."""
+"""The Spark session, and the settings that the jobs count on."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -52,3 +56,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a UTC session. The master comes from `settings` or from spark-submit."""
     builder = SparkSession.builder.appName("tallyhouse")
     return prepare(builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate())
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable], at_once: int = 8) -> list:
+    """Run independent Spark actions together, so that the small ones fill idle executors."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

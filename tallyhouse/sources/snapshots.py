@@ -11,14 +11,13 @@ folders that it builds on to stay.
 
 import json
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import prepare
+from tallyhouse.session import prepare, side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.schemas import SCHEMAS
 
@@ -131,15 +130,15 @@ def publish_once(
     changes = compute()
     attempt = f"{files.qualified(spark, folder)}/data-{uuid4().hex}"
     written = changes.replace | changes.append | changes.reports
-    _write_all(spark, {f"{attempt}/{name}.parquet": rows for name, rows in written.items()})
+    paths = {name: f"{attempt}/{name}.parquet" for name in written}
+    side_by_side(spark, [partial(written[name].write.parquet, paths[name]) for name in written])
 
     inherited = {} if base is None else base.tables
     tables = {name: table for name, table in inherited.items() if not table.is_report}
     for name, rows in written.items():
+        schema = rows.schema.toDDL()
         kept = tables[name].paths if name in changes.append and name in tables else []
-        tables[name] = StoredTable(
-            [*kept, f"{attempt}/{name}.parquet"], rows.schema.toDDL(), name in changes.reports
-        )
+        tables[name] = StoredTable([*kept, paths[name]], schema, name in changes.reports)
     manifest = {"run": run, "tables": {name: vars(table) for name, table in tables.items()}}
     files.create_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, indent=1))
     return Snapshot(spark, tables)
@@ -151,14 +150,3 @@ def _plain_tables(names: list[str]) -> list[str]:
 
 def _read_manifest(spark: SparkSession, folder: str) -> dict:
     return json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))
-
-
-def _write_all(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Write several tables side by side, so that the small ones fill idle executors."""
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(rows.write.parquet), path)
-            for path, rows in tables.items()
-        ]
-        for write in writes:
-            write.result()
