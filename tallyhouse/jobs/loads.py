@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.operators.chat import ingest
 from tallyhouse.operators.economy.archive import nested_tables
 from tallyhouse.operators.quality import loading
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.documents import latest_versions
 from tallyhouse.sources.exports import read_export
 from tallyhouse.sources.snapshots import Changes, Snapshot, publish_once

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.columns import first_code, length_of
 from tallyhouse.operators.economy import calendar
 from tallyhouse.plans.scratch import as_table
-from tallyhouse.sources.schemas import CHAT, COUNTRY, GAME, KEYS, State, as_stored
+from tallyhouse.sources.schemas import BALANCE, CHAT, COUNTRY, GAME, KEYS, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
 # The lists of each table, with the parent columns that their elements carry when flattened.
@@ -122,8 +122,8 @@ def control_totals(flat: State) -> DataFrame:
     )
 
 
-def cascade_delete(state: State, table: str, keys: DataFrame) -> dict[str, DataFrame]:
-    """Follow a deletion down to all dependent rows.
+class CascadeDelete:
+    """A deletion, followed down to all dependent rows.
 
     A row that holds a null in a key, or whose parent never existed, is not deleted through it.
 
@@ -131,35 +131,47 @@ def cascade_delete(state: State, table: str, keys: DataFrame) -> dict[str, DataF
         state: The tables.
         table: The table to delete from.
         keys: The distinct keys of existing rows to delete there.
-
-    Returns:
-        Every affected table, with a column that tells which of its rows are `deleted`.
     """
-    marked = {table: _mark(state[table], [keys])}
 
-    # As stored tables, the keys have a known size, and are broadcast if they are few.
-    @cache
-    def deleted_keys(parent: str) -> DataFrame:
-        return as_table(marked[parent].where("deleted").select(KEYS[parent]))
+    def __init__(self, state: State, table: str, keys: DataFrame):
+        self._state, self._keys = state, keys
+        # Per affected table, the deleted parents beyond `keys` that its rows may point to.
+        self._parents: dict[str, list[DataFrame]] = {table: []}
+
+        # As stored tables, the keys have a known size, and are broadcast if they are few.
+        @cache
+        def deleted_keys(parent: str) -> DataFrame:
+            return as_table(self.deleted(parent, state[parent]).select(KEYS[parent]))
+
+        for child, parents in _CASCADES.items():
+            if table in parents:
+                self._parents[child] = []
+            elif affected := [parent for parent in parents if parent in self._parents]:
+                self._parents[child] = list(map(deleted_keys, affected))
 
-    for child, parents in _CASCADES.items():
-        if table in parents:
-            marked[child] = _mark(state[child], [keys])
-        elif gone := [deleted_keys(parent) for parent in parents if parent in marked]:
-            # A key holds those of its ancestors, so only rows under `keys` need a closer look.
-            under_keys = state[child].join(keys, keys.columns, "left_semi")
-            others = state[child].join(keys, keys.columns, "left_anti")
-            both = _mark(under_keys, gone).union(_mark(others, []))
-            marked[child] = both.select(*state[child].columns, "deleted")
-    return marked
+    def deleted(self, table: str, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that go. They are rows of the table, or totals by its foreign keys."""
+        return self._under_keys(table, rows).where("_deleted").select(rows.columns)
 
+    def survivors(self) -> dict[str, DataFrame]:
+        """What is left of every affected table."""
 
-def _mark(table: DataFrame, gone: list[DataFrame]) -> DataFrame:
-    marked = table.withColumn("deleted", F.lit(False))
-    for keys in gone:
-        hits = marked.join(keys.withColumn("hit", F.lit(True)), keys.columns, "left")
-        marked = hits.withColumn("deleted", F.col("deleted") | F.isnotnull("hit")).drop("hit")
-    return marked.select(*table.columns, "deleted")
+        def left_of(table: str, rows: DataFrame) -> DataFrame:
+            elsewhere = rows.join(self._keys, self._keys.columns, "left_anti")
+            spared = self._under_keys(table, rows).where("NOT _deleted").drop("_deleted")
+            return elsewhere.unionByName(spared).select(rows.columns)
+
+        return {table: left_of(table, self._state[table]) for table in self._parents}
+
+    def _under_keys(self, table: str, rows: DataFrame) -> DataFrame:
+        """A key holds those of its ancestors, so only rows under `keys` need a closer look."""
+        parents = self._parents[table]
+        marked = rows.join(self._keys, self._keys.columns, "left_semi")
+        marked = marked.withColumn("_deleted", F.lit(not parents))
+        for keys in parents:
+            hits = marked.join(keys.withColumn("_hit", F.lit(True)), keys.columns, "left")
+            marked = hits.withColumn("_deleted", F.expr("_deleted OR _hit IS TRUE")).drop("_hit")
+        return marked
 
 
 def purge_finished_games(state: State) -> Changes:
@@ -180,7 +192,7 @@ def purge_finished_games(state: State) -> Changes:
         "rounds": {"round_count": F.count("*")},
         "stock": {"stock_count": F.count("*")},
         "buildings": {"building_count": F.count("*")},
-        "ledger": {"ledger_count": F.count("*")},
+        "ledger": {"ledger_count": F.sum("count")},
     }
     return _purge(state, "games", GAME, verdicts, counts)
 
@@ -200,7 +212,7 @@ def purge_eliminated_countries(state: State) -> Changes:
         "countries": {"achievement_count": F.sum(length_of("achievements"))},
         "buildings": {"building_count": F.count("*")},
         "stock": {"stock_count": F.count("*")},
-        "ledger": {"ledger_count": F.count("*")},
+        "ledger": {"ledger_count": F.sum("count")},
     }
     return _purge(state, "countries", COUNTRY, verdicts, counts)
 
@@ -226,11 +238,10 @@ def _purge(
     counts: dict[str, dict[str, Column]],
 ) -> Changes:
     report = verdicts = as_table(verdicts)
-    marked = cascade_delete(state, table, verdicts.where(F.isnull("blocked_by")).select(*key))
+    cascade = CascadeDelete(state, table, verdicts.where(F.isnull("blocked_by")).select(*key))
+    # Counted before it is joined, so that a busy balance weighs no more than a quiet one.
+    entries = state["ledger"].groupBy(*BALANCE, "round_id").count()
     for name, totals in counts.items():
-        lost = marked[name].where("deleted").groupBy(*key)
+        lost = cascade.deleted(name, entries if name == "ledger" else state[name]).groupBy(*key)
         report = report.join(lost.agg(*(v.alias(k) for k, v in totals.items())), key, "left")
-    return Changes(
-        replace={name: rows.where("NOT deleted").drop("deleted") for name, rows in marked.items()},
-        reports={"purged": report.fillna(0)},
-    )
+    return Changes(replace=cascade.survivors(), reports={"purged": report.fillna(0)})
