@@ -32,7 +32,9 @@ def test_on_rough_tables_in_another_time_zone(spark, settings, rough, name):
     "name",
     [
         "carry_debt",
+        "charge_initial_costs",
         "debt_streak",
+        "expel_defaulters",
         "ledger_statement",
         "replay_debt_counters",
         "supply_route_hops",

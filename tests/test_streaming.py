@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.operators.chat.fields import like_count, report_count
+from tallyhouse.plans.skew import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 from tallyhouse.queries.streams import stream_chat_counters
 from tallyhouse.sources.snapshots import Changes, Snapshot, publish_once
 from tallyhouse.streaming import (
@@ -101,7 +102,9 @@ def test_message_ingest_keeps_or_quarantines_every_line(deliver, rough):
     assert ingest.QUARANTINE.read(tables).count() == exported - kept
 
 
-def test_barters_are_settled_in_call_order_however_they_arrive(deliver, rough):
+@pytest.mark.parametrize("task_rows", [DEFAULT_TASK_ROWS, 80])
+def test_barters_are_settled_in_call_order_however_they_arrive(deliver, settings, rough, task_rows):
+    settings(TASK_ROWS_SETTING, task_rows)
     opening = read_tables(rough)
     tables = deliver(barters.start_barter_settlement, "requests", opening["requests"], state=rough)
     world = World(opening)
