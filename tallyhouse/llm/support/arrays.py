@@ -16,9 +16,11 @@ _WINDOW_BYTES = 1 << 18
 
 
 def plain(texts: pa.Array | pa.ChunkedArray) -> pa.LargeStringArray:
-    """The texts as one array, with null read as empty."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    return texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+    """The texts as one array, with null read as empty.
+
+    Its first text starts at byte 0, as some Arrow kernels misread a cast slice that does not.
+    """
+    return cut_bytes(*raw_bytes(pc.fill_null(texts, ""))).view(pa.large_string())
 
 
 def raw_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
