@@ -98,7 +98,7 @@ class _Corpus:
 
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity) -> "_Corpus":
-        rows = docs.select("doc_id", _fingerprint(), "text")
+        rows = docs.select("doc_id", _fingerprint(), F.coalesce("text", F.lit("")).alias("text"))
         members = stored(rows.selectExpr("doc_id", "fingerprint", "octet_length(text) AS bytes"))
         text_bytes = members.agg(F.sum("bytes")).first()[0] or 0
         texts = members.groupBy("fingerprint").agg(
