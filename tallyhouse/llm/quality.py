@@ -5,12 +5,14 @@ whole raw corpus, as in Xie et al., "Data Selection via Importance Resampling" (
 score is the mean of log(trusted probability / raw probability) over its n-grams. Junk is made of
 n-grams that the corpus has and the trusted documents lack, so it scores well below zero.
 
-Each word gives three n-grams: itself, the pair that it ends, and its last two characters. Case and
+Each word gives three n-grams: itself, the pair that it starts, and its last two bytes. Case and
 punctuation are kept, as they are what much junk differs by.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ MAX_BUCKETS = 1 << 20
 
 
 def fit_likelihood_ratios(
-    docs: DataFrame, trusted: DataFrame, *, buckets: int = 1 << 16, smoothing: float = 2.0
+    docs: DataFrame, trusted: DataFrame, *, buckets: int = 1 << 14, smoothing: float = 2.0
 ) -> list[float]:
     """The log likelihood ratio of each hash bucket, from one pass over all documents.
 
@@ -42,12 +44,15 @@ def fit_likelihood_ratios(
     if not 0 < buckets <= MAX_BUCKETS or smoothing <= 0:
         raise ValueError(f"buckets must be from 1 to {MAX_BUCKETS}, and smoothing positive.")
     ids = stored(trusted.select("doc_id", F.lit(1).alias("trusted")).distinct())
+    word = F.col("word")
     counts = (
         docs.select("doc_id", "text")
         .join(broadcast_if_small(ids), "doc_id", "left")
-        .select("trusted", F.explode_outer(using(_words(), _grams)).alias("gram"))
-        .where("gram IS NOT NULL")
-        .groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
+        .select("trusted", _words().alias("word"))
+        .select("trusted", F.inline_outer(F.arrays_zip(word, _from(word, 1).alias("following"))))
+        .where(word.isNotNull())
+        .select("trusted", F.stack(F.lit(_GRAMS_PER_WORD), *_grams(word, F.col("following"))))
+        .groupBy(F.pmod("col0", F.lit(buckets)).alias("bucket"))
         .agg(F.count("trusted").alias("trusted"), F.count("*").alias("raw"))
         .collect()
     )
@@ -87,8 +92,9 @@ def judge_quality(
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
 
-    def add_weight(total: Column, gram: Column) -> Column:
-        return total + weights[F.pmod(gram, F.lit(len(ratios)))]
+    def weight(word: Column, following: Column) -> Column:
+        buckets = (F.pmod(gram, F.lit(len(ratios))) for gram in _grams(word, following))
+        return reduce(add, (weights[bucket] for bucket in buckets))
 
     def measure(words: Column) -> Column:
         counts = {
@@ -98,7 +104,8 @@ def judge_quality(
             "n_dup_lines": using(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
             "n_repeat_words": _repeated_words(words),
         }
-        total = F.aggregate(_grams(words), F.lit(0.0), add_weight)
+        by_word = F.zip_with(words, _from(words, 1), weight)
+        total = F.aggregate(by_word, F.lit(0.0), lambda so_far, more: so_far + more)
         return F.struct(
             *(count.cast("bigint").alias(name) for name, count in counts.items()),
             (total / F.greatest(F.size(words), F.lit(1)) / _GRAMS_PER_WORD).alias("log_ratio"),
@@ -112,39 +119,62 @@ def judge_quality(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"{_WORD_CHARACTER}+"), 0)
+    """Plain replacements and a split at one character take a third of the time of a pattern."""
+    text = F.coalesce("text", F.lit(""))
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
-def _grams(words: Column) -> Column:
-    """The hashes of all n-grams; the leading constant keeps the three kinds apart."""
-    return F.concat(
-        F.transform(words, lambda word: F.xxhash64(F.lit(0), word)),
-        F.transform(words, lambda word, i: F.xxhash64(F.lit(1), F.get(words, i - 1), word)),
-        F.transform(words, lambda word: F.xxhash64(F.lit(2), F.substring(word, -2, 2))),
-    )
+def _from(items: Column, skipped: int) -> Column:
+    return F.slice(items, skipped + 1, F.size(items))
+
+
+def _grams(word: Column, following: Column) -> list[Column]:
+    """The hashes of a word's n-grams. The last word of a text has no following one."""
+    return [
+        F.xxhash64(word),
+        F.xxhash64(F.lit(1), word, following),
+        F.xxhash64(F.lit(2), F.substring(word.cast("binary"), -2, 2)),
+    ]
 
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs more than once.
 
-    Windows are sorted by a 64-bit hash, which brings equal ones together in n log n steps, however
-    repetitive the text.
+    Sorting brings equal windows together in n log n steps, however repetitive the text. It is done
+    first on integers, a window's hash above its start, and then on the words of only those windows
+    whose hashes meet.
     """
+    pairs = F.zip_with(words, _from(words, 1), lambda first, second: F.hash(first, second))
+    windows = F.slice(
+        F.zip_with(pairs, _from(words, 2), lambda pair, third: F.xxhash64(pair, third)),
+        1,
+        F.greatest(F.size(words) - 2, F.lit(0)),
+    )
+    packed = F.transform(windows, lambda digest, start: F.shiftleft(digest, 32).bitwiseOR(start))
 
-    def window(word: Column, i: Column) -> Column:
-        digest = F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))
-        return F.struct(digest.alias("digest"), i.alias("start"))
+    def spelled_out(window: Column) -> Column:
+        start = window.bitwiseAND(0xFFFFFFFF).cast("int")
+        spelling = F.array_join(F.slice(words, start + 1, 3), " ")
+        return F.struct(spelling.alias("words"), start.alias("start"))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (before.digest == own.digest) | (after.digest == own.digest)
+    def covered(starts: Column) -> Column:
+        gaps = F.zip_with(starts, _from(starts, 1), lambda own, later: later - own)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(3)))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    suspects = _with_twins(packed, lambda window: F.shiftright(window, 32))
+    repeated = _with_twins(F.transform(F.array_distinct(suspects), spelled_out), lambda w: w.words)
+    return using(F.sort_array(repeated.start), covered)
 
-    def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda own, i: F.least(own - F.get(starts, i - 1), F.lit(3)))
-        return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window)
-    return using(using(F.sort_array(windows), repeated_starts), covered)
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key, which they must sort by, with another; some come twice."""
+
+    def twins(ordered: Column) -> Column:
+        def both_if_equal(own: Column, later: Column) -> Column:
+            return F.when(key(own) == key(later), F.array(own, later))
+
+        return F.flatten(F.array_compact(F.zip_with(ordered, _from(ordered, 1), both_if_equal)))
+
+    return using(F.sort_array(items), twins)
