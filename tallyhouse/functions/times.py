@@ -5,10 +5,20 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import using
+
 MICROS_PER_MINUTE = 60_000_000
 MINUTES_PER_DAY = 24 * 60
+END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_USUAL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# Any ISO-8601 instant: a calendar, week or ordinal date, a time of any precision, and a zone.
+_ANY_INSTANT = (
+    r"^(\d{4})-?(?:(\d\d)-?(\d\d)|W(\d\d)-?([1-7])|(\d{3}))"
+    r"T(\d\d)(?::?([0-5]\d)(?::?([0-5]\d))?)?(?:[.,](\d{1,12})\d*)?"
+    r"(?:Z|([+-])([01]\d)(?::?([0-5]\d))?)\z"
+)
+_INSTANT_PARTS = 13
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -23,7 +33,37 @@ def instant(moment: datetime) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """The ISO-8601 instant in `text`, or null if it holds no real one."""
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    groups = " ".join(f"${number + 1}" for number in range(_INSTANT_PARTS))
+    parts = F.split(F.regexp_replace(text, _ANY_INSTANT, groups), " ")
+    return F.coalesce(
+        F.when(text.rlike(_USUAL_INSTANT), text.try_cast("timestamp")),
+        F.when(text.rlike(_ANY_INSTANT), using(parts, _instant_from)),
+    )
+
+
+def _instant_from(parts: Column) -> Column:
+    """The instant that the groups of `_ANY_INSTANT` spell, if there is such a day and time."""
+    year, month, day, week, weekday, ordinal, hour, minute, second, _, _, zone_hour, zone_minute = (
+        parts[number].try_cast("int") for number in range(_INSTANT_PARTS)
+    )
+    new_year = F.make_date(year, F.lit(1), F.lit(1))
+    # The first week of a year is the one with 4 January.
+    by_week = F.date_add(F.trunc(F.date_add(new_year, 3), "week"), 7 * week + weekday - 8)
+    by_ordinal = F.date_add(new_year, ordinal - 1)
+    by_month = F.date_add(F.add_months(new_year, month - 1), day - 1)
+    date = (
+        F.when(F.month(by_month) == month, by_month)
+        .when(F.weekofyear(by_week) == week, by_week)
+        .when(F.year(by_ordinal) == year, by_ordinal)
+    )
+    unit = F.when(second.isNotNull(), 1).when(minute.isNotNull(), 60).otherwise(3600)
+    fraction = F.concat(F.lit("0."), parts[9], F.lit("0")).cast("decimal(13,13)")
+    seconds = 3600 * hour + 60 * F.zeroifnull(minute) + F.zeroifnull(second) + fraction * unit
+    ahead = 3600 * F.zeroifnull(zone_hour) + 60 * F.zeroifnull(zone_minute)
+    in_day = F.floor((seconds - F.when(parts[10] == "-", -ahead).otherwise(ahead)) * 1_000_000)
+    midnight = F.unix_date(date) * F.lit(MINUTES_PER_DAY * MICROS_PER_MINUTE)
+    moment = F.timestamp_micros(midnight + in_day.cast("bigint"))
+    return F.when(seconds <= 60 * MINUTES_PER_DAY, moment)
 
 
 def slot_of(ts: Column | str, minutes: int) -> Column:

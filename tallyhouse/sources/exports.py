@@ -1,16 +1,21 @@
 """Finding the lines of an export, in whichever form it was delivered."""
 
+import re
 from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.json_text import array_elements, object_fields
-from tallyhouse.plans.ordering import numbered
+from tallyhouse.plans.ordering import assign_ids
 from tallyhouse.plans.scratch import as_table
 from tallyhouse.sources import files
-from tallyhouse.sources.snapshots import Snapshot
+from tallyhouse.sources.documents import DOCUMENT_SOURCES
+from tallyhouse.sources.dump_schema import TABLES
+from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.snapshots import Snapshot, is_published
 
 _AS_DUMPED = {
     "ignoreNullFields": "false",
@@ -18,58 +23,106 @@ _AS_DUMPED = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+_ENDING = re.compile(r"\.(?i:(jsonl|ndjson|json|csv|parquet))(?:\.(?:gz|bz2|deflate|lz4|snappy))?$")
+_FILE = "_metadata.file_path"
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The export in `folder`, as rows of `line_id`, `source` and `body`.
 
-    The folder holds either a `dump_lines` table or files whose names start with their source,
-    such as `ledger.jsonl`, `stock.csv.gz` or `messages.0001.json`:
+    The name of each file or subfolder starts with its source, as in `ledger.jsonl`, `stock.csv.gz`
+    or `messages/part-0.json`. The ending of a file, before that of its compression, tells its form:
 
-    - `.jsonl` has one JSON text per line. Uncompressed, it is split among tasks.
-    - `.json` is one array, which must fit one task's memory.
+    - `.jsonl` and `.ndjson` have one JSON text per line.
+    - `.json` has the same, or else one array or object, which must then fit a task's memory.
     - `.csv`, with a header, and `.parquet` hold table rows. Columns that they lack are omitted.
 
-    Their lines are numbered by file name, then by their place in the file.
+    A file with one record per line is split among tasks, if its compression allows. Lines are
+    numbered by file name, then by their place in the file.
+
+    A state folder is an export if it has a `dump_lines` table. Files beside its tables that are
+    named after a known source add their lines after those of `dump_lines`.
+
+    Raises:
+        ValueError: A file has none of these forms.
     """
-    names = [name for name in files.names_in(spark, folder) if not name.startswith(("_", "."))]
-    readers = {"jsonl": _json_lines, "json": _json_arrays, "csv": _csv, "parquet": _parquet}
-    groups = defaultdict(list)
-    for name in names:
-        source, form = name.partition(".")[0], name.removesuffix(".gz").rpartition(".")[2]
-        if form in readers:
-            groups[source, form].append(f"{folder}/{name}")
-    if "dump_lines.parquet" in names or not groups:
-        return _on_all_cores(Snapshot.open(spark, folder)["dump_lines"])
+    entries = [name for name in files.names_in(spark, folder) if _is_visible(name)]
+    dumped = spark.createDataFrame([], SCHEMAS["dump_lines"]).limit(0)
+    if "dump_lines.parquet" in entries or not entries or is_published(spark, folder):
+        dumped = Snapshot.open(spark, folder)["dump_lines"]
+        entries = [name for name in entries if _is_export_beside_tables(name)]
+    if not entries:
+        return _on_all_cores(dumped)
+    readers = {"jsonl": _lines, "ndjson": _lines, "json": _json, "csv": _csv, "parquet": _parquet}
     parts = [
         readers[form](spark, paths).withColumn("source", F.lit(source))
-        for (source, form), paths in groups.items()
+        for (source, form), paths in _by_source_and_form(spark, folder, entries).items()
     ]
     texts = as_table(reduce(DataFrame.unionByName, parts))
-    lines = numbered(texts, [], ["file", "block", "place"], "line_id")
-    return lines.select("line_id", "source", "body")
+    lines = assign_ids(texts, dumped, "line_id", ["file", "block", "place"])
+    return dumped.unionByName(lines.select(dumped.columns))
+
+
+def _is_visible(path: str) -> bool:
+    return not any(part.startswith(("_", ".")) for part in path.split("/"))
+
+
+def _source_of(entry: str) -> str:
+    return entry.partition(".")[0].lower()
+
+
+def _is_export_beside_tables(entry: str) -> bool:
+    is_table = entry in {f"{table}.parquet" for table in SCHEMAS}
+    return not is_table and _source_of(entry) in {*TABLES, *DOCUMENT_SOURCES}
+
+
+def _by_source_and_form(
+    spark: SparkSession, folder: str, entries: list[str]
+) -> dict[tuple[str, str], list[str]]:
+    groups, unknown = defaultdict(list), []
+    for entry in entries:
+        # A Parquet table is read from its root, where Spark finds its partition columns.
+        paths = [entry] if entry.endswith(".parquet") else files.files_under(spark, folder, entry)
+        for path in filter(_is_visible, paths):
+            if ending := _ENDING.search(path):
+                groups[_source_of(entry), ending[1].lower()].append(f"{folder}/{path}")
+            else:
+                unknown.append(path)
+    if unknown:
+        raise ValueError(f"{folder} holds files of no known form: {', '.join(unknown)}")
+    return groups
 
 
 def _placed(rows: DataFrame, body: Column) -> DataFrame:
     return rows.select(
-        F.col("_metadata.file_path").alias("file"),
+        F.col(_FILE).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         body.alias("body"),
     )
 
 
-def _json_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return _placed(spark.read.text(paths), F.col("value"))
 
 
+def _in_files_where(lines: DataFrame, condition: Column) -> Column:
+    """A filter that skips all files but those whose lines, taken together, meet `condition`."""
+    chosen = lines.groupBy("file").agg(condition.alias("chosen")).where("chosen")
+    return F.col(_FILE).isin([row.file for row in chosen.collect()])
+
+
 def _csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each row as a JSON object. One with the wrong number of fields stays as it was written."""
-    dialect = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+    dialect = {"header": True, "escape": '"', "enforceSchema": False}
     header = spark.read.csv(paths[0], **dialect).schema
-    as_object = F.to_json(F.struct(*header.names), _AS_DUMPED)
-    rows = spark.read.csv(paths, header.add("_corrupt_record", "string"), **dialect)
-    return _placed(rows, F.coalesce("_corrupt_record", as_object))
+    schema = StructType(list(header)).add("_corrupt_record", "string")
+    body = F.coalesce("_corrupt_record", F.to_json(F.struct(*header.names), _AS_DUMPED))
+    has_open_quote = F.regexp_count("body", F.lit('"')) % 2 == 1
+    spans_lines = _in_files_where(_lines(spark, paths), F.bool_or(has_open_quote))
+    split = spark.read.csv(paths, schema, **dialect).where(~spans_lines)
+    whole = spark.read.csv(paths, schema, multiLine=True, **dialect).where(spans_lines)
+    return _placed(split, body).union(_placed(whole, body))
 
 
 def _parquet(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -77,19 +130,22 @@ def _parquet(spark: SparkSession, paths: list[str]) -> DataFrame:
     return _placed(rows, F.to_json(F.struct(*rows.columns), _AS_DUMPED))
 
 
-def _json_arrays(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each array's elements. Any other file is taken as one object, or else line by line."""
+def _json(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line of a file of objects. Any other file is read whole, as an array or one object."""
+    opening = F.min_by(F.left(F.ltrim("body"), F.lit(1)), F.struct("block", "place"))
+    has_object_line = F.bool_or(F.col("body").rlike(r"(?s)^\{.*\}\s*$"))
+    is_one_value = _in_files_where(
+        _lines(spark, paths).where("trim(body) != ''"), (opening == "[") | ~has_object_line
+    )
     text = F.col("value")
     elements = F.coalesce(
         array_elements(text),
         F.when(object_fields(text).isNotNull(), F.array(text)),
         F.array_remove(F.split(text, r"\r?\n"), ""),
     )
-    return spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.lit(0).alias("block"),
-        F.posexplode(elements).alias("place", "body"),
-    )
+    whole = spark.read.text(paths, wholetext=True).where(is_one_value)
+    split = spark.read.text(paths).where(~is_one_value & (text != ""))
+    return _placed(split, text).union(whole.select(_FILE, F.lit(0), F.posexplode(elements)))
 
 
 def _on_all_cores(lines: DataFrame) -> DataFrame:

@@ -1,22 +1,25 @@
 """Reading exports. All lines here are made up for the tests, and many are broken on purpose."""
 
+import bz2
 import gzip
 import json
 from datetime import UTC, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse import jobs
 from tallyhouse.functions.json_text import object_fields, quote_fractions
 from tallyhouse.operators.economy.archive import flat_tables
-from tallyhouse.queries import AS_OF
+from tallyhouse.queries import AS_OF, loads, streams
+from tallyhouse.sources import exports
 from tallyhouse.sources.documents import EXPORTED_CHAT, EXPORTED_MESSAGE
 from tallyhouse.sources.dump import load_table
 from tallyhouse.sources.dump_schema import TABLES
 from tallyhouse.sources.exports import read_export
-from tests.support import assert_same_rows, read_tables, state_of, values
+from tests.support import add_file, assert_same_rows, read_tables, state_of, values
 
 
 def test_the_schema_declares_all_tables_and_keys():
@@ -103,6 +106,86 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, settings, tmp_path):
     assert lines == [(n, str(n)) for n in range(1, 1001)]
 
 
+def message(name, at=None):
+    return json.dumps({"_id": {"$oid": name}, "timestamp": at and {"$date": at}})
+
+
+def test_every_file_of_an_export_is_read(spark, tmp_path):
+    (tmp_path / "messages").mkdir()
+    names = ["messages.1.jsonl", "messages.3.ndjson", "messages.4.JSONL", "messages/part-0.jsonl"]
+    for name in [*names, "messages/_SUCCESS"]:
+        (tmp_path / name).write_text(message(name))
+    (tmp_path / "messages.2.jsonl.bz2").write_bytes(bz2.compress(message("packed").encode()))
+    stored = jobs.ingest_message_export(spark, str(tmp_path), str(tmp_path / "_output"))
+    assert values(stored["messages"], "message_id") == [(name,) for name in [*names, "packed"]]
+
+
+def test_a_file_of_no_known_form_is_an_error_that_names_it(spark, tmp_path):
+    for name in ("messages.jsonl", "messages.xml", "ledger.csv.zip"):
+        (tmp_path / name).write_text("{}")
+    with pytest.raises(ValueError, match="ledger.csv.zip, messages.xml"):
+        read_export(spark, str(tmp_path))
+
+
+def test_files_beside_the_dump_table_follow_its_lines(spark, tmp_path):
+    add_file(tmp_path, "dump_lines", [dict(line_id=70, source="games", body="dumped")])
+    add_file(tmp_path, "stock", [dict(game_id="a stored table, not an export")])
+    (tmp_path / "stock.jsonl").write_text("beside")
+    lines = read_export(spark, str(tmp_path))
+    assert values(lines, *lines.columns) == [(70, "games", "dumped"), (71, "stock", "beside")]
+
+
+@pytest.mark.parametrize(
+    "name, header, line", [("stock.json", "", '{"qty":"%d"}\n'), ("stock.csv", "qty\n", '"%d"\n')]
+)
+def test_one_record_per_line_is_read_by_several_tasks(
+    spark, settings, monkeypatch, tmp_path, name, header, line
+):
+    settings("spark.sql.files.maxPartitionBytes", 1000)
+    (tmp_path / name).write_text(header + "".join(line % n for n in range(1, 1001)))
+    read, store = [], exports.as_table
+    monkeypatch.setattr(exports, "as_table", lambda texts: read.append(texts) or store(texts))
+    lines = values(read_export(spark, str(tmp_path)), "line_id", "body")
+    assert lines == [(n, '{"qty":"%d"}' % n) for n in range(1, 1001)]
+    assert read[0].select("block").distinct().count() > 4
+
+
+def test_every_iso_instant_is_read_in_batch_and_stream(spark, settings, tmp_path):
+    settings("spark.sql.session.timeZone", "Asia/Kathmandu")
+    real = {
+        "2025-03-01T10:15Z": (3, 1, 10, 15),
+        "2025-03-01T10:15+02:00": (3, 1, 8, 15),
+        "2025-03-01T10:15:00,5Z": (3, 1, 10, 15, 0, 500_000),
+        "20250301T101500Z": (3, 1, 10, 15),
+        "2025-W09-6T10-0330": (3, 1, 13, 30),
+        "2025-060T10.25Z": (3, 1, 10, 15),
+        "2025-02-28T24:00:00Z": (3, 1),
+    }
+    unreal = ["ayer", "2025-02-30T10:15Z", "2025-02-30T10:15:00Z", "2025-03-01T10:15", "2025-03-01"]
+    unreal += ["2025-W53-1T10Z", "2025-366T10Z", "2025-03-01T24:01Z", "2025-13-01T10Z"]
+    lines = [
+        dict(line_id=number, source="messages", body=message(text, text))
+        for number, text in enumerate([*real, *unreal])
+    ]
+    add_file(tmp_path, "dump_lines", lines)
+    for query in (loads.ingest_message_export, streams.stream_message_ingest):
+        stored = query(spark, str(tmp_path)).where("message_id IS NOT NULL")
+        assert dict(values(stored, "message_id", "ts")) == {
+            text: datetime(2025, *parts, tzinfo=UTC) for text, parts in real.items()
+        }
+
+
+def test_unreadable_ledger_lines_are_quarantined_with_their_body(spark, tmp_path):
+    bodies = ['{"entry_id":1,"suspended":"S"}', '{"entry_id":', '{"debt":"much"}', '{"reduced":"?"}']
+    (tmp_path / "ledger.jsonl").write_text("\n".join(bodies))
+    loaded = jobs.load_ledger_export(spark, str(tmp_path), str(tmp_path / "_output"), AS_OF)
+    assert values(loaded["quarantine"], "line_id", "body") == [(2, bodies[1]), (3, bodies[2])]
+    assert values(loaded["ledger"], "line_id", "suspended", "bad_flag") == [
+        (1, True, False),
+        (4, None, True),
+    ]
+
+
 def exported(value, data_type):
     """A stored value as the export writes it."""
     if value is None or not isinstance(data_type, (ArrayType, StructType)):
