@@ -20,13 +20,11 @@ def with_history(movements: OrderedGroups, is_capped: Column | None = None) -> D
 
     Args:
         movements: The movements of each balance in order. A null `delta` is no movement.
-        is_capped: Which movements the cap follows, by default all. It may use `moved`.
+        is_capped: Whether the cap follows a balance's first movement, as it does all later ones.
+            By default it does. It may use `moved`.
     """
-    reached = F.coalesce("moved", F.lit(0)) + F.col("delta")
-    if is_capped is not None:
-        reached = F.when(is_capped, reached)
-    summed = movements.with_preceding(moved=(F.sum, "delta"))
-    return summed.with_preceding(peak=(F.max, reached)).rows()
+    counts = F.lit(True) if is_capped is None else is_capped
+    return movements.with_sum_and_peak("delta", "moved", "peak", counts)
 
 
 def whole_history(movements: OrderedGroups) -> DataFrame:

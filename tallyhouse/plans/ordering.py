@@ -125,6 +125,53 @@ class OrderedGroups:
         }
         return replace(earlier, frame=earlier.frame.withColumns(running))
 
+    def with_sum_and_peak(self, value: str, total: str, peak: str, counts: Column) -> DataFrame:
+        """Add the `total` of `value` before each row, and the `peak` that this total has reached.
+
+        Both are carried across slices by one summary per slice, taken from the same shuffle.
+
+        Args:
+            value: The column to add up.
+            total: The name for the sum, which is null before the first value.
+            peak: The name for the greatest sum that an earlier row left.
+            counts: Whether the sum that a row leaves can be a peak. It may use `total`, and must be
+                true wherever that is not null.
+        """
+        ordered = self._window().orderBy(*self.order)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        reached = F.coalesce(total, F.lit(0)) + F.col(value)
+        sliced = self.frame if self.is_cut is None else self.frame.repartition(*self.keys, _SLICE)
+        own = sliced.withColumn(total, F.sum(value).over(earlier))
+        peaks = {peak: F.max(F.when(counts, reached)).over(earlier)}
+        if self.is_cut is None:
+            return own.withColumns(peaks)
+        ends_slice = F.lead(F.lit(False), default=True).over(ordered)
+        own = own.withColumns(peaks | {"_high": F.max(reached).over(earlier), "_ends": ends_slice})
+
+        # A slice that follows earlier values counts all its sums, on top of theirs.
+        highest = F.nvl2("_before", F.col("_before") + F.col("_high"), peak)
+        carry = (
+            # As one comparison the filter stays behind the shuffle, which Spark can then reuse.
+            own.where(F.least("_ends", self.is_cut))
+            .select(
+                *self.keys,
+                _SLICE,
+                F.coalesce(reached, total).alias(total),
+                F.greatest(peak, F.when(counts, reached)).alias(peak),
+                F.greatest("_high", reached).alias("_high"),
+            )
+            .withColumn("_before", F.sum(total).over(self._earlier_slices()))
+            .withColumn("_record", F.max(highest).over(self._earlier_slices()))
+            .select(F.struct(*self.keys, _SLICE).alias("_slice_key"), "_before", "_record")
+        )
+        is_own_slice = F.struct(*self.keys, _SLICE) == F.col("_slice_key")
+        combined = {
+            total: _COMBINE[F.sum](F.col(total), F.col("_before")),
+            peak: F.greatest("_record", highest),
+        }
+        joined = own.join(F.broadcast(carry), is_own_slice, "left").withColumns(combined)
+        return joined.select(*self.rows().columns, total, peak)
+
     def _window(self) -> WindowSpec:
         if self.is_cut is None:
             return Window.partitionBy(*self.keys)
