@@ -10,7 +10,9 @@ from tallyhouse.functions.times import instant
 from tallyhouse.operators.economy.intake import distinct_requests
 from tallyhouse.operators.economy.stock import claim
 from tallyhouse.plans.posting import step
-from tallyhouse.sources.schemas import COUNTRY, RESOURCE, State
+from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.skew import lookup
+from tallyhouse.sources.schemas import BALANCE, COUNTRY, RESOURCE, State
 
 # A reward is a comma-separated list of items, each of the form resource:quantity.
 _REWARD_ITEM = r"^\d{1,9}:-?\d{1,9}(\.\d\d?)?\z"
@@ -35,12 +37,17 @@ def resolve_country_player(countries: DataFrame) -> DataFrame:
     )
 
 
-def player_medals(countries: DataFrame) -> DataFrame:
-    """Each player's medals over all games. Players who share a country all get its medals."""
+def player_medals(countries: DataFrame, players: DataFrame | None = None) -> DataFrame:
+    """Each player's medals over all games. Players who share a country all get its medals.
+
+    Any `alias` of `players` that is in no country is listed too, with none.
+    """
     credits = countries.select(
         F.explode(F.array_distinct("members.alias")).alias("alias"),
         length_of("achievements.achievement_no").alias("medals"),
     )
+    if players is not None:
+        credits = credits.union(players.selectExpr("alias", "0L"))
     return credits.groupBy("alias").agg(F.sum("medals").alias("medals"))
 
 
@@ -78,7 +85,39 @@ def parse_rewards(requests: DataFrame) -> DataFrame:
 def plan_awards(requests: DataFrame, state: State) -> DataFrame:
     """Each award with the `steps` that post it and any `fault` known beforehand.
 
-    The steps claim the achievement for the country, then credit the reward's items.
+    The steps claim the achievement for the country, then credit the reward's items. This is for
+    posting awards among barters, which can create the balance that an unlisted reward needs.
+    """
+    medal = F.expr(claim("achievement", "achievement_no", "is_held", "ALREADY_AWARDED"))
+    steps = F.concat(F.array(medal), "credits").alias("steps")
+    return _screen_awards(requests, state).select(*requests.columns, "fault", steps)
+
+
+def judge_awards(requests: DataFrame, state: State) -> DataFrame:
+    """Each award with its `reject_code`, and the steps that are its `credits` if it has none.
+
+    Among awards alone no verdict depends on an amount. The first sound award of an achievement to
+    a country is accepted, and all later ones find it awarded.
+    """
+    screened = materialize(_screen_awards(requests, state))
+    lacking = (
+        screened.select("seq", "game_id", F.inline("credits"))
+        .where("if_absent = 'refuse'")
+        .join(state["stock"], BALANCE, "left_anti")
+        .select("seq", "code")
+        .distinct()
+    )
+    faulted = screened.join(lacking, "seq", "left").withColumn("fault", F.coalesce("code", "fault"))
+    medal = [*COUNTRY, "achievement_no"]
+    first = faulted.where(F.isnull("fault")).groupBy(*medal).agg(F.min("seq").alias("first_seq"))
+    code = F.coalesce(first_code(ALREADY_AWARDED=F.expr("is_held OR first_seq < seq")), "fault")
+    judged = lookup(faulted, first, medal)
+    return judged.select(*requests.columns, code.alias("reject_code"), "credits")
+
+
+def _screen_awards(requests: DataFrame, state: State) -> DataFrame:
+    """Each award with its `fault`, its `credits` and whether its achievement `is_held` already.
+
     An unlisted resource can only be credited to a balance that exists.
     """
     awards = distinct_requests(requests, "award")
@@ -112,13 +151,15 @@ def plan_awards(requests: DataFrame, state: State) -> DataFrame:
         lambda item: header_fault.isNull()
         & (F.isnull("bad_item") | (item["item_no"] < F.col("bad_item"))),
     )
-    is_held = "array_contains(held, achievement_no)"
-    medal = F.expr(claim("achievement", "achievement_no", is_held, "ALREADY_AWARDED"))
-    steps = F.concat(F.array(medal), F.coalesce(tested["credit"], F.array()))
     return (
         awards.join(rewards, "seq", "left")
         .join(countries, COUNTRY, "left")
-        .select(*requests.columns, fault.alias("fault"), steps.alias("steps"))
+        .select(
+            *requests.columns,
+            fault.alias("fault"),
+            F.coalesce(tested["credit"], F.array()).alias("credits"),
+            F.expr("array_contains(held, achievement_no) AS is_held"),
+        )
     )
 
 

@@ -12,6 +12,7 @@ from tallyhouse.operators.economy.stock import (
     with_listing,
 )
 from tallyhouse.plans.posting import step
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, RESOURCE, State
@@ -113,7 +114,7 @@ def charge_initial_costs(state: State, rules: Rules = STANDARD) -> DataFrame:
     lines = building_lines(state["buildings"], "initial_costs").selectExpr(
         "*", "building_id AS seq", "string(NULL) AS fault", f"array({debit}) AS steps"
     )
-    return post_requests(lines, state, BALANCE, rules).selectExpr(
+    return post_requests(materialize(lines), state, BALANCE, rules).selectExpr(
         "building_id",
         "resource_no",
         "amount AS cost",

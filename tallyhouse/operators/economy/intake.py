@@ -3,6 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.schemas import State
+
+
+def not_logged(rows: DataFrame, state: State, log: str, id_column: str) -> DataFrame:
+    """The rows whose rising id is not yet in the state's table `log`, if it has one."""
+    if log not in state:
+        return rows
+    recent = state[log].where(F.col(id_column) >= rows.agg(F.min(id_column)).scalar())
+    return rows.join(recent, id_column, "left_anti")
+
 
 def distinct_requests(requests: DataFrame, kind: str) -> DataFrame:
     """One row per request of the kind. Rows with equal `seq` are copies of each other."""

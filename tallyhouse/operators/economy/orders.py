@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.economy import achievements, barter, construction, stock
+from tallyhouse.operators.economy.intake import not_logged
 from tallyhouse.plans.ordering import assign_ids
 from tallyhouse.plans.posting import STOCK
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import COUNTRY, GAME, State, as_stored
+from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
 _PLANNERS = {
@@ -67,15 +68,31 @@ def award_achievements(
 
     The report `outcomes` has each award's verdict, its player and the net amount credited.
     """
-    judged, changes = _post(state, requests, ["award"], rules)
+    unseen = not_logged(requests, state, "request_log", "seq")
+    judged = materialize(achievements.judge_awards(unseen, state))
+    items = judged.where(F.isnull("reject_code")).select(*COUNTRY, "seq", F.posexplode("credits"))
+    credits = items.selectExpr(
+        *COUNTRY,
+        "col.resource_no",
+        "struct(seq, pos) AS seq",
+        "string(NULL) AS fault",
+        "array(col) AS steps",
+    )
+    posted = materialize(stock.post_requests(credits, state, BALANCE, rules))
+    credited = posted.groupBy("seq.seq").agg(F.sum(_stock_change()).alias("credited"))
     players = achievements.resolve_country_player(state["countries"]).select(*COUNTRY, "alias")
-    outcomes = judged.join(players, COUNTRY, "left").select(
-        "seq",
-        "reject_code",
-        F.when(F.isnull("reject_code"), F.col("alias")).alias("alias"),
-        _stock_change().alias("credited"),
+    outcomes = (
+        judged.join(players, COUNTRY, "left")
+        .join(credited, "seq", "left")
+        .selectExpr(
+            "seq",
+            "reject_code",
+            "if(reject_code IS NULL, alias, NULL) AS alias",
+            "if(reject_code IS NULL, nvl(credited, 0), NULL) AS credited",
+        )
     )
-    return changes | _record_awards(state, judged, as_of) | Changes(reports={"outcomes": outcomes})
+    changes = _stock_and_log(state, requests, judged, posted) | _record_awards(state, judged, as_of)
+    return changes | Changes(reports={"outcomes": outcomes})
 
 
 def process_request_log(
@@ -103,16 +120,20 @@ def _post(
     state: State, requests: DataFrame, kinds: Sequence[str], rules: Rules
 ) -> tuple[DataFrame, Changes]:
     """Judge the new requests of the given kinds, and update the stock and the log."""
-    if "request_log" in state:
-        recent = state["request_log"].where(F.col("seq") >= requests.agg(F.min("seq")).scalar())
-        requests = requests.join(recent, "seq", "left_anti")
-    planned = reduce(DataFrame.unionByName, (_PLANNERS[kind](requests, state) for kind in kinds))
+    unseen = not_logged(requests, state, "request_log", "seq")
+    planned = reduce(DataFrame.unionByName, (_PLANNERS[kind](unseen, state) for kind in kinds))
     # Only barters link one country's balances to another's.
     scope = GAME if "barter" in kinds else COUNTRY
-    judged = materialize(stock.post_requests(planned, state, scope, rules))
+    judged = materialize(stock.post_requests(materialize(planned), state, scope, rules))
+    return judged, _stock_and_log(state, requests, judged, judged)
+
+
+def _stock_and_log(
+    state: State, requests: DataFrame, judged: DataFrame, posted: DataFrame
+) -> Changes:
     rejected = judged.where(F.isnotnull("reject_code")).select(*requests.columns, "reject_code")
-    return judged, Changes(
-        replace={"stock": stock.with_balances(state["stock"], stock.closing_balances(judged))},
+    return Changes(
+        replace={"stock": stock.with_balances(state["stock"], stock.closing_balances(posted))},
         append={"request_log": judged.select(_LOGGED)},
         reports={"rejected_requests": rejected},
     )

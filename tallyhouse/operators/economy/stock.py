@@ -61,7 +61,7 @@ def cap_storage(
     """
     movements = (
         ledger.where(is_consumption() & (F.col("produced") != F.col("consumed")))
-        .dropna(subset=BALANCE)
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in BALANCE))
         .select("entry_id", *BALANCE, (F.col("produced") - F.col("consumed")).alias("delta"))
     )
     history = with_history(OrderedGroups.of(movements, BALANCE, ["entry_id"]))
@@ -89,7 +89,6 @@ def post_requests(
     requests: DataFrame, state: State, scope: Sequence[str], rules: Rules = STANDARD
 ) -> DataFrame:
     """Post requests to the state's stock under the storage cap; see `posting.post_in_order`."""
-    requests = materialize(requests)
     accounts = (
         posting.accounts_used(requests)
         .where(F.col("book") == posting.STOCK)
@@ -136,7 +135,7 @@ def upsert_stock(state: State, rules: Rules = STANDARD) -> DataFrame:
             f"array({step}) AS steps",
         )
     )
-    moved = closing_balances(post_requests(requests, state, BALANCE, rules))
+    moved = closing_balances(post_requests(materialize(requests), state, BALANCE, rules))
     outcome = F.when(F.isnull("qty"), "kept").when(F.isnull("old_qty"), "inserted")
     return (
         state["stock"]

@@ -3,8 +3,9 @@
 Whether a request is accepted depends on the requests before it, since a rejected one uses nothing.
 The result is always that of posting them one by one. How it is reached depends on the size of the
 scope, the set of requests that can affect each other (a game, a country or one balance). Scopes
-that fit a task are replayed there, all in one shuffle (`replay`). Larger ones are split among all
-executors and settled in parallel passes (`passes`).
+that fit a task are replayed there, all in one shuffle (`replay`), and single balances without
+leaving Spark SQL (`folding`). Larger ones are split among all executors and settled in parallel
+passes (`passes`).
 """
 
 from collections.abc import Sequence
@@ -12,16 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.posting.passes import settle_in_passes
-from tallyhouse.plans.posting.replay import relay, replay
+from tallyhouse.plans.posting.replay import replay
 from tallyhouse.plans.posting.steps import STOCK, accounts_used, movements, step
 from tallyhouse.plans.scratch import as_table
-from tallyhouse.plans.skew import GroupSizes, task_rows
+from tallyhouse.plans.skew import GroupSizes
 
 __all__ = ["STOCK", "accounts_used", "movements", "post_in_order", "step"]
 
-# Passes are seldom fewer than five, so up to this many chunks are sooner replayed in turn.
-_FEW_CHUNKS = 4
-
 
 def post_in_order(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Apply the steps of each request that has no fault and no step that refuses.
@@ -40,7 +38,5 @@ def post_in_order(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]
     small = replay(sizes.small(requests), sizes.small(accounts), scope)
     if sizes.all_fit:
         return small
-    is_short = sizes.largest <= _FEW_CHUNKS * task_rows(requests.sparkSession)
-    settle = relay if is_short else settle_in_passes
-    large = settle(as_table(sizes.large(requests)), as_table(sizes.large(accounts)), scope)
-    return small.unionByName(large)
+    large = as_table(sizes.large(requests)), as_table(sizes.large(accounts))
+    return small.unionByName(settle_in_passes(*large, scope))

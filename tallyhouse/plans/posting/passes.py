@@ -6,8 +6,8 @@ guess that a pass leaves unchanged is the true result. Loosely linked requests s
 of passes, however many there are and even if one account is hot.
 
 Passes make no headway on a knot: accounts on which nearly every verdict depends on the one before.
-That has no parallel solution, so the steps on those accounts alone are replayed in order, and the
-passes go on from there.
+That has no parallel solution, so the steps on those accounts alone are replayed in order, each
+knot in a task of its own, and the passes go on from there.
 """
 
 from collections.abc import Sequence
@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.balances import balance_from, with_history
+from tallyhouse.plans.graphs import connected_components
 from tallyhouse.plans.ordering import OrderedGroups
+from tallyhouse.plans.posting.folding import is_one_balance
 from tallyhouse.plans.posting.replay import relay
 from tallyhouse.plans.posting.steps import ACCOUNT
 from tallyhouse.plans.scratch import as_table
+from tallyhouse.plans.skew import lookup
 
 _REQUEST = ["seq", "scope"]
 
@@ -43,9 +46,8 @@ def settle_in_passes(requests: DataFrame, accounts: DataFrame, scope: Sequence[s
         knot = as_table(knot.union(guess.where("corrected").select(*ACCOUNT)).distinct())
         marked = guess.join(knot.withColumn("in_knot", F.lit(True)), ACCOUNT, "left")
         tangled = as_table(_requests_on_knot(marked, step_fields))
-        if 2 * tangled.count() > requests.count():
-            return relay(requests, accounts, scope)
-        guess = as_table(_as_replayed(marked, relay(tangled, accounts.join(knot, ACCOUNT), scope)))
+        replayed = _relay_knots(tangled, accounts.join(knot, ACCOUNT), scope)
+        guess = as_table(_as_replayed(marked, replayed))
     return _with_verdicts(keyed, guess).select(*requests.columns, "reject_code", "before", "after")
 
 
@@ -104,6 +106,19 @@ def _requests_on_knot(marked: DataFrame, step_fields: list[str]) -> DataFrame:
     )
 
 
+def _relay_knots(tangled: DataFrame, accounts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Replay each group of accounts that the tangled requests link as a scope of its own."""
+    if is_one_balance(scope):
+        return relay(tangled, accounts, scope)
+    nodes = F.transform("steps", lambda step: F.xxhash64(*(step[name] for name in ACCOUNT[1:])))
+    placed = tangled.withColumns({"graph": F.to_json("scope"), "node": F.array_min(nodes)})
+    edges = placed.select("graph", F.col("node").alias("low"), F.explode(nodes).alias("high"))
+    groups = connected_components(as_table(edges.where("low < high").distinct()))
+    knot_no = F.coalesce("component", "node").alias("knot_no")
+    apart = lookup(placed, groups, ["graph", "node"]).select(*tangled.columns, knot_no)
+    return relay(as_table(apart), accounts, [*scope, "knot_no"])
+
+
 def _as_replayed(marked: DataFrame, replayed: DataFrame) -> DataFrame:
     """The guess, with the deltas in the knot taken from its replay."""
     exact = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import in_task
 from tallyhouse.plans.ordering import numbered
+from tallyhouse.plans.posting.folding import fold, is_one_balance
 from tallyhouse.plans.posting.steps import ACCOUNT, accounts_used, movements
 from tallyhouse.plans.scratch import as_one_table, as_table
 from tallyhouse.plans.skew import task_rows
@@ -17,6 +18,8 @@ _RESULTS = "reject_code string, before array<bigint>, after array<bigint>"
 
 def replay(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Send each scope to a task: first its accounts, which have no `seq`, then its requests."""
+    if is_one_balance(scope):
+        return fold(requests, accounts, scope)
     openings = accounts.select(*scope, F.struct(*ACCOUNT[1:], "balance", "cap").alias("opening"))
     return (
         requests.unionByName(openings, allowMissingColumns=True)
@@ -29,7 +32,7 @@ def replay(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]) -> Da
 
 
 def relay(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Replay scopes chunk by chunk, each chunk starting from the balances that the last left."""
+    """Replay all scopes side by side, in chunks that start from the balances that the last left."""
     chunk_no = F.expr(f"(chunk_no - 1) div {task_rows(requests.sparkSession)}")
     in_order = numbered(requests, scope, ["seq"], "chunk_no")
     chunked = as_table(in_order.withColumn("chunk_no", chunk_no), partition_by="chunk_no")
@@ -38,7 +41,8 @@ def relay(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]) -> Dat
         if posted:
             accounts = as_table(_carried(accounts, posted[-1]))
         chunk = chunked.where(F.col("chunk_no") == number).drop("chunk_no")
-        posted.append(as_table(replay(chunk, accounts.join(accounts_used(chunk), ACCOUNT), scope)))
+        used = accounts.join(accounts_used(chunk, scope), ACCOUNT)
+        posted.append(as_table(replay(chunk, used, scope)))
     return as_one_table(posted)
 
 

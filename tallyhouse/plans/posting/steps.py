@@ -1,5 +1,7 @@
 """The steps of a request: each tests and moves the balance of one account."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +42,11 @@ def step(
         'if_absent', {if_absent}, 'minimum', bigint(ceil({minimum})), 'code', '{code}')"""
 
 
-def accounts_used(requests: DataFrame) -> DataFrame:
-    """The distinct accounts that the steps of `requests` name."""
-    return requests.select("game_id", F.inline("steps")).select(*ACCOUNT).distinct()
+def accounts_used(requests: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The distinct accounts that the steps of `requests` name, with the columns of `scope`."""
+    further = [name for name in scope if name not in ACCOUNT]
+    steps = requests.select("game_id", *further, F.inline("steps"))
+    return steps.select(*ACCOUNT, *further).distinct()
 
 
 def movements(posted: DataFrame) -> DataFrame:

@@ -32,12 +32,10 @@ class GroupSizes:
 
     Attributes:
         keys: The grouping columns. Null is a value like any other.
-        largest: The row count of the largest group.
         oversized: The groups that exceed `task_rows`, or None if there are none.
     """
 
     keys: Sequence[str]
-    largest: int
     oversized: DataFrame | None
 
     @classmethod
@@ -45,11 +43,10 @@ class GroupSizes:
         """Count the groups of `rows`. Only the key columns are read, and only counts shuffle."""
         limit = task_rows(rows.sparkSession)
         sizes = rows.groupBy(*keys).count()
-        largest = sizes.agg(F.max("count")).first()[0] or 0
-        if largest <= limit:
-            return cls(keys, largest, None)
+        if (sizes.agg(F.max("count")).first()[0] or 0) <= limit:
+            return cls(keys, None)
         oversized = sizes.where(F.col("count") > limit).select(F.struct(*keys).alias("_group"))
-        return cls(keys, largest, as_table(oversized))
+        return cls(keys, as_table(oversized))
 
     @property
     def all_fit(self) -> bool:

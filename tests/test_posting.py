@@ -1,17 +1,21 @@
-"""All three ways of posting requests give the result of posting them one by one."""
+"""All ways of posting requests give the result of posting them one by one."""
 
 from decimal import ROUND_HALF_UP, Decimal
+from importlib import import_module
 from random import Random
 
 import pytest
 
-from tallyhouse.plans import posting
+from tallyhouse.plans import in_task, posting
 from tallyhouse.plans.posting import passes
 from tallyhouse.plans.skew import TASK_ROWS_SETTING
+from tallyhouse.sources.schemas import BALANCE
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("fine_slices")
 
+relaying = import_module("tallyhouse.plans.posting.replay")
+
 GAMES = ["large", "a", "b"]
 REQUESTS = """game_id string, seq bigint, fault string,
     wishes array<struct<item int, amount decimal(9,2), minimum decimal(9,2), if_absent string>>"""
@@ -78,15 +82,18 @@ def post_one_by_one(requests, accounts):
         yield dict(seq=request["seq"], reject_code=code, before=before, after=after)
 
 
-def check_posting(spark, requests, accounts):
+def check_posting(spark, requests, accounts, scope=("game_id",)):
     step = posting.step("w.item", "w.amount", "w.if_absent", country="1", minimum="w.minimum")
     openings = [(game, 1, posting.STOCK, item, *terms) for (game, item), terms in accounts.items()]
     posted = posting.post_in_order(
         spark.createDataFrame(requests, REQUESTS).selectExpr(
-            "*", f"transform(wishes, w -> {step}) AS steps"
+            "*",
+            "1L AS country_id",
+            "bigint(get(wishes, 0).item) AS resource_no",
+            f"transform(wishes, w -> {step}) AS steps",
         ),
         spark.createDataFrame(openings, ACCOUNTS),
-        ["game_id"],
+        scope,
     )
     expected = list(post_one_by_one(requests, accounts))
     assert_same_rows(posted.select(*expected[0]), expected)
@@ -103,7 +110,6 @@ def route(monkeypatch):
 
     record(passes, "_judge_again", lambda _: "pass")
     record(passes, "relay", lambda requests: requests.count())
-    record(posting, "relay", lambda requests: requests.count())
     return taken
 
 
@@ -127,19 +133,41 @@ def test_only_a_knot_in_a_large_scope_is_replayed(spark, settings, route):
     assert relayed and max(relayed) < 2400 / 4 and route[-1] == "pass"
 
 
-def large_game_size(requests):
-    return sum(request["game_id"] == "large" for request in requests)
+def test_a_large_scope_that_is_all_knot_is_relayed_between_passes(spark, settings, route):
+    settings(TASK_ROWS_SETTING, 200)
+    check_posting(spark, *random_case(2, request_count=1000, items=3, tight_share=1))
+    assert route[0] == route[-1] == "pass" and set(route) != {"pass"}
 
 
-def test_a_large_scope_that_is_all_knot_is_relayed(spark, settings, route):
-    settings(TASK_ROWS_SETTING, 200)
-    requests, accounts = random_case(2, request_count=1000, items=3, tight_share=1)
+def test_a_loosely_linked_scope_just_over_the_limit_is_never_relayed(spark, settings, route):
+    requests, accounts = random_case(3, request_count=300, items=150)
+    settings(TASK_ROWS_SETTING, sum(request["game_id"] == "large" for request in requests) - 1)
     check_posting(spark, requests, accounts)
-    assert route[0] == "pass" and route[-1] == large_game_size(requests)
+    assert set(route) == {"pass"}
 
 
-def test_a_slightly_large_scope_is_relayed_at_once(spark, settings, route):
-    settings(TASK_ROWS_SETTING, 100)
-    requests, accounts = random_case(3, request_count=300, items=40)
+def test_separate_knots_are_replayed_side_by_side(spark, settings, monkeypatch):
+    requests, accounts = random_case(5, request_count=900, items=3, tight_share=1)
+    for request in requests:
+        knot = 10 * (request["seq"] % 3)
+        request["wishes"] = [wish | {"item": wish["item"] + knot} for wish in request["wishes"][:2]]
+    accounts = {(game, item + knot): (5, None) for game, item in accounts for knot in (0, 10, 20)}
+    largest, replay_chunk = [], relaying.replay
+
+    def measured(chunk, used, scope):
+        largest.append(max(size for *_, size in chunk.groupBy(*scope).count().collect()))
+        return replay_chunk(chunk, used, scope)
+
+    monkeypatch.setattr(relaying, "replay", measured)
+    settings(TASK_ROWS_SETTING, 700)
     check_posting(spark, requests, accounts)
-    assert route == [large_game_size(requests)]
+    assert largest and max(largest) <= 300
+
+
+@pytest.mark.parametrize("task_rows", [10_000, 200])
+def test_single_balances_need_no_python_even_if_hot(spark, settings, monkeypatch, task_rows):
+    settings(TASK_ROWS_SETTING, task_rows)
+    monkeypatch.delattr(in_task, "replay")
+    requests, accounts = random_case(6, request_count=1500, items=3, tight_share=0.2)
+    single = [row | {"wishes": row["wishes"][:1]} for row in requests if row["wishes"]]
+    check_posting(spark, single, accounts, BALANCE)
