@@ -8,11 +8,13 @@ from tallyhouse.operators.chat.fields import is_private, is_proposal
 from tallyhouse.operators.economy.stock import trade_legs
 from tallyhouse.plans.ordering import OrderedGroups, totals_as_of
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.skew import lookup
 from tallyhouse.sources.schemas import BALANCE, GAME, State
 
 _VOLUME = "decimal(28,2)"
 _PAIR = ["game_id", "resource_a", "resource_b"]
-_TERMS = ["game_id", "sender", "recipient", "offered_no", "requested_no"]
+_PARTIES = ["game_id", "origin_id", "destination_id"]
+_TERMS = [*_PARTIES, "offered_no", "requested_no"]
 
 
 def trade_balance(trades: DataFrame) -> DataFrame:
@@ -84,9 +86,11 @@ def proposal_fulfilment(state: State) -> DataFrame:
     for a requested one. Waiting only gets longer, so the first such barter is the one to test.
     """
     proposals = materialize(_private_proposals(state["messages"]))
+    barters = state["trades"].where("kind = 'TRUEQUE' AND traded_at IS NOT NULL")
+    traded = materialize(_traded_terms(barters))
     earliest = totals_as_of(
-        _proposed_terms(proposals),
-        materialize(_traded_terms(state["trades"], state["countries"])),
+        materialize(_proposed_terms(proposals, state["countries"], traded)),
+        traded,
         _TERMS,
         -F.unix_micros("ts"),
         "message_id",
@@ -117,30 +121,32 @@ def _private_proposals(messages: DataFrame) -> DataFrame:
     )
 
 
-def _proposed_terms(proposals: DataFrame) -> DataFrame:
-    """One row per proposal and swap of one resource for another that would fulfil it."""
+def _proposed_terms(proposals: DataFrame, countries: DataFrame, traded: DataFrame) -> DataFrame:
+    """One row per proposal and swap that would fulfil it and that its two countries have made."""
+    members = countries.select(*GAME, "country_id", F.explode(F.array_distinct("members.alias")))
+    offers = (
+        proposals.where(F.isnotnull("ts"))
+        .join(members.toDF("game_id", "origin_id", "sender"), ["game_id", "sender"])
+        .join(members.toDF("game_id", "destination_id", "recipient"), ["game_id", "recipient"])
+        .withColumn("offered_no", F.explode("offered"))
+    )
     return (
-        proposals.withColumn("offered_no", F.explode("offered"))
-        .withColumn("requested_no", F.explode("requested"))
+        lookup(offers, traded.select(*_TERMS).distinct(), [*_PARTIES, "offered_no"], "inner")
+        .where("array_contains(requested, requested_no)")
         .select("message_id", *_TERMS, "ts", "valid_turns")
-        .dropna(subset=[*_TERMS, "ts"])
     )
 
 
-def _traded_terms(trades: DataFrame, countries: DataFrame) -> DataFrame:
-    """One row per barter and proposal, by players and resources, that it would fulfil."""
+def _traded_terms(barters: DataFrame) -> DataFrame:
+    """One row per barter and swap of one resource for another, which is usually just one."""
 
     def sent_by(side: str) -> Column:
         sent = F.filter("legs", lambda leg: (leg["side"] == side) & (leg["direction"] == "ENVIO"))
         return F.explode(F.array_distinct(sent["resource_no"]))
 
-    members = countries.select(*GAME, "country_id", F.explode(F.array_distinct("members.alias")))
     return (
-        trades.where("kind = 'TRUEQUE' AND traded_at IS NOT NULL")
-        .withColumn("offered_no", sent_by("origin"))
+        barters.withColumn("offered_no", sent_by("origin"))
         .withColumn("requested_no", sent_by("destination"))
-        .join(members.toDF("game_id", "origin_id", "sender"), ["game_id", "origin_id"])
-        .join(members.toDF("game_id", "destination_id", "recipient"), ["game_id", "destination_id"])
         .selectExpr(*_TERMS, "traded_at AS ts", "struct(traded_at, trade_id) AS trade")
     )
 

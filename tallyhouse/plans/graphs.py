@@ -5,7 +5,7 @@ edges (`graph`, `low`, `high`) with low < high. Graphs that fit one task are sol
 Only the larger ones go through repeated joins, in which no task holds a whole neighbourhood.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import in_task
@@ -77,11 +77,21 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         edges: The graphs.
         sources: Distinct rows of `graph`, `label` and `node`. The lowest node wins a tie.
     """
-    sizes = GroupSizes.measure(edges.select("graph").union(sources.select("graph")), ["graph"])
+    members = edges.select("graph").union(sources.select("graph"))
+    sizes = GroupSizes.measure(members, ["graph"])
+    # Each label can reach every node, so a task gets only as many labels as its graph has room for.
+    label_no = F.dense_rank().over(Window.partitionBy("graph").orderBy("label")) - 1
+    room = F.floor(task_rows(edges.sparkSession) / F.col("count"))
+    batched = (
+        sizes.small(sources)
+        .join(members.groupBy("graph").count(), "graph")
+        .select(*_LABELLED_NODE, F.floor(label_no / room).alias("batch"))
+    )
+    batches = batched.select("graph", "batch").distinct().toDF("graph", "edge_batch")
     small = (
-        sizes.small(edges)
-        .groupBy("graph")
-        .cogroup(sizes.small(sources).groupBy("graph"))
+        edges.join(batches, "graph")
+        .groupBy("graph", "edge_batch")
+        .cogroup(batched.groupBy("graph", "batch"))
         .applyInArrow(
             in_task.find_nearest,
             "graph string, label bigint, node bigint, hops bigint, source bigint",
