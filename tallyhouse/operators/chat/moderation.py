@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_codes, length_of
-from tallyhouse.functions.times import MICROS_PER_MINUTE
+from tallyhouse.functions.times import END_OF_TIME, MICROS_PER_MINUTE, instant
 from tallyhouse.operators.chat.directory import participants_of
 from tallyhouse.operators.chat.fields import first_report_at, is_private, only, report_count
 from tallyhouse.plans.ordering import OrderedGroups, numbered, totals_as_of
@@ -39,15 +39,17 @@ def moderation_queue(messages: DataFrame) -> DataFrame:
     """The reported messages that no moderator has dealt with, by `priority` within their chat.
 
     Those with the most distinct reporters come first, then those that have waited longest.
+    One whose reports have no time is not known to have waited, and comes last among its equals.
     """
     reporters = F.array_distinct(F.array_compact("interactions.reports.reporter"))
     waiting = (
-        only(messages, chat_id=None, status="activo")
+        only(messages, chat_id=None)
+        .where(~F.col("status").isin("moderado", "eliminado").eqNullSafe(True))
         .where(F.isnull("moderation") & (report_count() > 0))
         .withColumn("reporter_count", length_of(reporters))
         .select("message_id", *_SPEAKER, "content.text", "reporter_count", first_report_at())
     )
-    order = [-F.col("reporter_count"), "first_report_at", "message_id"]
+    order = [-F.col("reporter_count"), F.isnull("first_report_at"), "first_report_at", "message_id"]
     return numbered(waiting, ["chat_id"], order, "priority")
 
 
@@ -77,11 +79,13 @@ def messages_while_muted(messages: DataFrame) -> DataFrame:
     """The messages sent while a sanction for another message muted their sender in that chat.
 
     Starts and ends of mutes are swept in time order along with the messages, so a sender with
-    many mutes and many messages costs their sum and not their product.
+    many mutes and many messages costs their sum and not their product. A mute that would outlast
+    the calendar lasts until `END_OF_TIME`.
     """
     minutes = F.col("moderation.sanction.mute_duration")
     start = F.when(minutes > 0, F.col("moderation.ts"))
-    end = F.timestamp_micros(F.unix_micros(start) + minutes * MICROS_PER_MINUTE)
+    micros = F.try_add(F.unix_micros(start), F.try_multiply(minutes, F.lit(MICROS_PER_MINUTE)))
+    end = F.when(start.isNotNull(), F.least(F.timestamp_micros(micros), instant(END_OF_TIME)))
     spoken = only(messages, chat_id=None, sender=None).select(
         "message_id", *_SPEAKER, "ts", start.alias("own_start"), end.alias("own_end")
     )

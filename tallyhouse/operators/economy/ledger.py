@@ -37,13 +37,17 @@ def new_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def double_postings(ledger: DataFrame) -> DataFrame:
-    """What round closes posted more than once, with the amounts that the repeats add in excess."""
+    """What round closes posted more than once, with the amounts that the repeats add in excess.
+
+    Entries that lack their game, round or country cannot be told to be repeats, and are left out.
+    """
 
     def excess(name: str) -> Column:
         return (F.sum(name) - F.min_by(name, "entry_id")).alias(f"excess_{name}")
 
     return (
         ledger.where(F.col("entry_kind").isin(CLOSE_KINDS))
+        .dropna(subset=[*ROUND, "country_id"])
         .groupBy(*POSTING)
         .agg(
             F.min("entry_id").alias("first_entry_id"),

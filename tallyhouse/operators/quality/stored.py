@@ -7,27 +7,46 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import KEYS, State
 
-# For each table, the table that each of its columns points to within the row's game.
+_IN_GAME = {"game_id": "games"}
+_OWNED = _IN_GAME | {"country_id": "countries"}
+_BALANCE = _OWNED | {"resource_no": "game_resources"}
+_SHIPPED = {"destination_id": "countries", "carrier_id": "countries"}
+
+
+def _resources(*columns: str) -> dict[str, str]:
+    return dict.fromkeys(columns, "game_resources")
+
+
+# For each table, the table that each of its columns points to within the row's game. A name with a
+# dot is a field of the elements of a list.
 _LINKS = {
-    "countries": {"game_id": "games"},
-    "game_resources": {"game_id": "games"},
-    "rounds": {"game_id": "games"},
-    "stock": {"country_id": "countries", "resource_no": "game_resources"},
-    "ledger": {"country_id": "countries", "resource_no": "game_resources", "round_id": "rounds"},
-    "buildings": {"country_id": "countries"},
-    "trades": dict.fromkeys(["origin_id", "destination_id", "carrier_id"], "countries"),
+    "countries": _IN_GAME,
+    "game_resources": _IN_GAME,
+    "rounds": _IN_GAME,
+    "stock": _BALANCE,
+    "ledger": _BALANCE | {"round_id": "rounds"} | _resources("quota_resource_no"),
+    "buildings": _OWNED
+    | _resources("initial_costs.resource_no", "upkeep_costs.resource_no", "outputs.resource_no"),
+    "trades": _IN_GAME | {"origin_id": "countries"} | _SHIPPED | _resources("legs.resource_no"),
+    "requests": _OWNED | _SHIPPED | _resources("give_resource_no", "take_resource_no"),
+    "messages": {"chat_id": "games"}
+    | _resources("content.proposal.offered.resource_no", "content.proposal.requested.resource_no"),
 }
 _TARGET = ["parent_table", "game_id", "value"]
 
 
 def check_stored_keys(state: State) -> DataFrame:
-    """Every value that points to no row of its parent table, and how many rows hold it."""
+    """Every value that points to no row of its parent table, and how many rows hold it.
+
+    A row counts once, however often one of its lists repeats the value.
+    """
 
     def links_of(table: str) -> DataFrame:
-        links = _LINKS[table]
-        rows = ", ".join(f"'{name}', '{parent}', string({name})" for name, parent in links.items())
-        stacked = f"stack({len(links)}, {rows}) AS (column_name, parent_table, value)"
-        return state[table].selectExpr(f"'{table}' AS table_name", "game_id", stacked)
+        links = [f"'{name}', '{to}', {_as_texts(name)}" for name, to in _LINKS[table].items()]
+        game = "chat_id" if table == "messages" else "game_id"
+        stacked = f"stack({len(links)}, {', '.join(links)}) AS (column_name, parent_table, held)"
+        rows = state[table].selectExpr(f"'{table}' AS table_name", f"{game} AS game_id", stacked)
+        return rows.withColumn("value", F.explode(F.array_distinct("held"))).drop("held")
 
     def keys_of(parent: str) -> DataFrame:
         return state[parent].selectExpr(f"'{parent}'", "game_id", f"string({KEYS[parent][-1]})")
@@ -35,10 +54,15 @@ def check_stored_keys(state: State) -> DataFrame:
     parents = sorted({parent for links in _LINKS.values() for parent in links.values()})
     existing = reduce(DataFrame.union, map(keys_of, parents)).toDF(*_TARGET)
     return (
-        reduce(DataFrame.union, map(links_of, _LINKS))
+        reduce(DataFrame.union, (links_of(table) for table in _LINKS if table in state))
         .dropna()
         .groupBy("table_name", "column_name", *_TARGET)
         .agg(F.count("*").alias("row_count"))
         .join(existing, _TARGET, "left_anti")
         .select("table_name", "column_name", *_TARGET, "row_count")
     )
+
+
+def _as_texts(column: str) -> str:
+    values = column if "." in column else f"array({column})"
+    return f"CAST({values} AS array<string>)"
