@@ -31,6 +31,10 @@ _HELP = {
     "state": "a folder of tables, or the output of an earlier job",
     "tables": "a folder of tables, or the output of an earlier job",
     "requests": "a folder that holds the requests table",
+    "moves": "a folder that holds the moves table",
+    "games": "a Parquet table with the game_id of the games to advance; by default all",
+    "table": "the table to delete from",
+    "keys": "a Parquet table with the primary keys of the rows to delete",
     "export": "a folder that holds the dump_lines table, or files named after their source",
     "source": "a folder in whose tables the new files arrive",
     "output": "the folder to write to",

@@ -17,6 +17,7 @@ from tallyhouse.jobs.economy import (
     compact_state,
     expel_defaulters,
     open_round,
+    post_player_moves,
     process_request_log,
     publish_state_snapshot,
     purge_eliminated_countries,
@@ -27,6 +28,7 @@ from tallyhouse.jobs.economy import (
     upsert_stock,
 )
 from tallyhouse.jobs.loads import (
+    cascade_delete,
     ingest_chat_export,
     ingest_message_export,
     load_economy_dump,
@@ -39,6 +41,7 @@ __all__ = [
     "audit_round",
     "award_achievements",
     "build_infrastructure",
+    "cascade_delete",
     "compact_state",
     "expel_defaulters",
     "ingest_chat_export",
@@ -47,6 +50,7 @@ __all__ = [
     "load_ledger_export",
     "merge_message_export",
     "open_round",
+    "post_player_moves",
     "process_request_log",
     "publish_state_snapshot",
     "purge_eliminated_countries",

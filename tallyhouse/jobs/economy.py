@@ -1,6 +1,7 @@
 """Jobs that move the economy of all games from one state to the next.
 
-`state` is a folder of tables, and `requests` a folder that holds the table of that name.
+`state` is a folder of tables, and `requests` or `moves` a folder that holds the table of that name.
+`games` is a Parquet table with the `game_id` of the games to advance; by default all do.
 """
 
 from collections.abc import Callable
@@ -9,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators.economy import archive, audit, calendar, debt, orders, settlement, stock
+from tallyhouse.operators.economy import moves as player_moves
 from tallyhouse.operators.insights.overview import turn_summary
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
@@ -72,23 +74,41 @@ def upsert_stock(spark: SparkSession, state: str, output: str, rules: Rules = ST
     return _advance(spark, merge_trade_legs, state, output, rules=rules)
 
 
+def post_player_moves(spark: SparkSession, state: str, moves: str, output: str) -> Snapshot:
+    """Append what players consumed and produced to the ledger, once, flagging overproduction."""
+    return _advance(spark, player_moves.post_player_moves, state, output, moves=moves)
+
+
 def settle_round(
-    spark: SparkSession, state: str, output: str, as_of: datetime, rules: Rules = STANDARD
+    spark: SparkSession,
+    state: str,
+    output: str,
+    as_of: datetime,
+    rules: Rules = STANDARD,
+    games: str | None = None,
 ) -> Snapshot:
-    """Close every open round from stock: production, upkeep, consumption, debt and elimination."""
-    return _advance(spark, settlement.settle_round, state, output, as_of=as_of, rules=rules)
+    """Close open rounds from stock: production, upkeep, consumption, debt and elimination."""
+    operator = settlement.settle_round
+    return _advance(spark, operator, state, output, as_of=as_of, rules=rules, games=games)
 
 
 def audit_round(
-    spark: SparkSession, state: str, output: str, as_of: datetime, rules: Rules = STANDARD
+    spark: SparkSession,
+    state: str,
+    output: str,
+    as_of: datetime,
+    rules: Rules = STANDARD,
+    games: str | None = None,
 ) -> Snapshot:
-    """Close every open round from the ledger: output, grants, quota debts and expulsions."""
-    return _advance(spark, audit.audit_round, state, output, as_of=as_of, rules=rules)
+    """Close open rounds from the ledger: output, grants, quota debts and expulsions."""
+    return _advance(spark, audit.audit_round, state, output, as_of=as_of, rules=rules, games=games)
 
 
-def open_round(spark: SparkSession, state: str, output: str, as_of: datetime) -> Snapshot:
-    """Open the next round of every game, with warnings of suspended production."""
-    return _advance(spark, calendar.open_round, state, output, as_of=as_of)
+def open_round(
+    spark: SparkSession, state: str, output: str, as_of: datetime, games: str | None = None
+) -> Snapshot:
+    """Open the next round of each game, with warnings of suspended production."""
+    return _advance(spark, calendar.open_round, state, output, as_of=as_of, games=games)
 
 
 def expel_defaulters(
@@ -106,11 +126,13 @@ def run_turn_cycle(
     as_of: datetime,
     close_from: str = "ledger",
     rules: Rules = STANDARD,
+    games: str | None = None,
 ) -> Snapshot:
     """Run a whole turn: apply requests, close from `ledger` or `stock`, and open the next round.
 
     Each stage is published in a subfolder, so a restart resumes at the stage that stopped. The
-    output folder itself is published last, with the report `turn_summary`.
+    output folder itself is published last, with the report `turn_summary`. Requests do not wait
+    for a close, so those of all games are applied, whichever games are chosen.
     """
     closes = {"ledger": audit_round, "stock": settle_round}
     if close_from not in closes:
@@ -119,8 +141,8 @@ def run_turn_cycle(
         f"{output}/{stage}" for stage in ("1-requests", "2-close", "3-open")
     )
     applied = process_request_log(spark, state, requests, after_requests, as_of, rules)
-    closed = closes[close_from](spark, after_requests, after_close, as_of, rules)
-    opened = open_round(spark, after_close, after_open, as_of)
+    closed = closes[close_from](spark, after_requests, after_close, as_of, rules, games)
+    opened = open_round(spark, after_close, after_open, as_of, games)
 
     def summarize() -> Changes:
         reports = applied["outcomes"], closed["posted_entries"], opened["opened_rounds"]
@@ -167,12 +189,16 @@ def _advance(
     state: str,
     output: str,
     requests: str | None = None,
+    moves: str | None = None,
+    games: str | None = None,
     **arguments,
 ) -> Snapshot:
     """Publish the state as the operator changes it."""
     tables = Snapshot.open(spark, state)
     run = {"job": operator.__name__, "state": state, **arguments}
-    if requests is not None:
-        run["requests"] = requests
-        arguments["requests"] = Snapshot.open(spark, requests)["requests"]
+    for name, folder in (("requests", requests), ("moves", moves)):
+        if folder is not None:
+            run[name], arguments[name] = folder, Snapshot.open(spark, folder)[name]
+    if games is not None:
+        run["games"], arguments["games"] = games, spark.read.parquet(games)
     return publish_once(spark, output, run, lambda: operator(tables, **arguments), tables)

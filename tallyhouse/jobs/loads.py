@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators.chat import ingest
 from tallyhouse.operators.economy.archive import nested_tables
-from tallyhouse.operators.quality import loading
+from tallyhouse.operators.quality import deletion, loading
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.documents import latest_versions
 from tallyhouse.sources.exports import read_export
@@ -19,6 +19,19 @@ def load_economy_dump(spark: SparkSession, export: str, output: str, as_of: date
     return _load(spark, loading.load_economy_dump, export, output, as_of=as_of)
 
 
+def cascade_delete(
+    spark: SparkSession, tables: str, table: str, keys: str, output: str
+) -> Snapshot:
+    """Delete rows from a loaded dump with all their dependants, unless other rows need them."""
+    loaded = Snapshot.open(spark, tables)
+    run = {"job": "cascade_delete", "tables": tables, "table": table, "keys": keys}
+
+    def delete() -> Changes:
+        return deletion.cascade_delete(loaded, table, spark.read.parquet(keys))
+
+    return publish_once(spark, output, run, delete, loaded)
+
+
 def restore_archived_games(
     spark: SparkSession, export: str, output: str, as_of: datetime
 ) -> Snapshot:
@@ -37,7 +50,7 @@ def restore_archived_games(
 
     def nest() -> Changes:
         messages = latest_versions(versions, "message_id").drop("line_id")
-        return Changes(replace=nested_tables(loaded, chats) | {"messages": messages})
+        return nested_tables(loaded, chats) | Changes(replace={"messages": messages})
 
     return publish_once(spark, output, {"job": "restore_archived_games"}, nest)
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import first_code, length_of
 from tallyhouse.operators.economy import calendar
+from tallyhouse.operators.economy.barter import leg_place
 from tallyhouse.plans.scratch import as_table
 from tallyhouse.sources.schemas import BALANCE, CHAT, COUNTRY, GAME, KEYS, State, as_stored
 from tallyhouse.sources.snapshots import Changes
@@ -45,57 +46,73 @@ def flat_tables(state: State) -> dict[str, DataFrame]:
     return flat
 
 
-def nested_tables(loaded: State, chats: DataFrame) -> dict[str, DataFrame]:
+def nested_tables(loaded: State, chats: DataFrame) -> Changes:
     """The live tables, rebuilt from the 19 tables of a loaded dump and its chat documents.
 
-    A building's lines are paid by and credited to its owner, whatever country they name.
+    A building's lines are paid by and credited to its owner, whatever country they name, and are
+    summed by resource. A trade's legs take the order in which a barter posts them. Transports get
+    ids after those of the building types, as the two share one table. The report `quarantine` has
+    the legs whose amount is too large for the live table.
     """
 
-    def with_lists(table: str, key: list[str], **lists: tuple[str, list[str]]) -> DataFrame:
-        """Each list becomes one value of its parent's row, sorted by its fields."""
-        rows = loaded[table]
+    def with_lists(parent: DataFrame, key: list[str], **lists: tuple) -> DataFrame:
+        """Each list, given as its rows and fields, becomes one value of its parent's row."""
         for name, (child, fields) in lists.items():
-            elements = F.sort_array(F.collect_list(F.struct(*fields))).alias(name)
-            rows = rows.join(children[child].groupBy(*key).agg(elements), key, "left")
-            rows = rows.withColumn(name, F.coalesce(name, F.array()))
-        return rows
+            order = ["place"] if "place" in child.columns else []
+            element = F.struct(*order, F.struct(*fields).alias("value"))
+            elements = F.sort_array(F.collect_list(element))["value"].alias(name)
+            parent = parent.join(child.groupBy(*key).agg(elements), key, "left")
+            parent = parent.withColumn(name, F.coalesce(name, F.array()))
+        return parent
+
+    def lines(table: str) -> tuple[DataFrame, list[str]]:
+        summed = loaded[table].groupBy("building_id", "resource_no").agg(F.sum("qty").alias("qty"))
+        return summed, ["resource_no", "qty"]
 
     side = """CASE country_id WHEN origin_id THEN 'origin' WHEN destination_id THEN 'destination'
         ELSE 'other' END AS side"""
-    legs = loaded["trade_legs"].join(loaded["trades"], "trade_id").selectExpr("*", side)
-    children = {**loaded, "trade_legs": legs}
+    fits = F.col("qty").try_cast("decimal(18,2)").isNotNull()
+    legs = loaded["trade_legs"].where(fits).join(loaded["trades"], "trade_id").selectExpr("*", side)
+    legs = legs.withColumn("place", leg_place())
     medal = ["achievement_no", "name", "description", "reward", "completed_at"]
-    line = ["resource_no", "qty"]
     chat = F.struct(*StructType.fromDDL(CHAT).names).alias("chat")
-    transports = loaded["transports"].selectExpr(
-        "transport_id AS type_id", "'transport' AS family", "kind AS category", "capacity"
-    )
     plans = loaded["building_types"].selectExpr("*", "'building' AS family", "0 AS capacity")
+    last_plan = plans.agg(F.coalesce(F.max("type_id"), F.lit(0))).scalar()
+    first_transport = loaded["transports"].agg(F.min("transport_id")).scalar()
+    transport_id = F.col("transport_id") - first_transport + last_plan + 1
+    transports = loaded["transports"].withColumns(
+        {"type_id": transport_id, "family": F.lit("transport"), "category": F.col("kind")}
+    )
     nested = {
         "games": loaded["games"].join(
             chats.select(F.col("chat_id").alias("game_id"), chat), GAME, "left"
         ),
         "countries": with_lists(
-            "countries",
+            loaded["countries"],
             COUNTRY,
-            members=("memberships", ["alias", "turn_order", "joined_at"]),
-            achievements=("achievements", medal),
+            members=(loaded["memberships"], ["alias", "turn_order", "joined_at"]),
+            achievements=(loaded["achievements"], medal),
         ),
         "buildings": with_lists(
-            "buildings",
+            loaded["buildings"],
             ["building_id"],
-            initial_costs=("initial_costs", line),
-            upkeep_costs=("upkeep_costs", line),
-            outputs=("building_outputs", line),
+            initial_costs=lines("initial_costs"),
+            upkeep_costs=lines("upkeep_costs"),
+            outputs=lines("building_outputs"),
         ),
         "trades": with_lists(
-            "trades", ["trade_id"], legs=("trade_legs", ["side", *line, "direction"])
+            loaded["trades"].withColumn("transport_id", transport_id),
+            ["trade_id"],
+            legs=(legs, ["side", "resource_no", "qty", "direction"]),
         ),
         "asset_types": plans.unionByName(transports, allowMissingColumns=True),
         "game_resources": loaded["catalog"],
         **{name: loaded[name] for name in ("stock", "rounds", "ledger")},
     }
-    return {name: as_stored(rows, name) for name, rows in nested.items()}
+    return Changes(
+        replace={name: as_stored(rows, name) for name, rows in nested.items()},
+        reports={"quarantine": loaded["trade_legs"].where(~fits)},
+    )
 
 
 def clustered(table: DataFrame) -> DataFrame:
@@ -174,14 +191,18 @@ class CascadeDelete:
         return marked
 
 
+def finished_games(state: State) -> DataFrame:
+    """The `game_id` of each game whose last round has ended."""
+    ended = calendar.latest_rounds(state["rounds"]).where(F.isnotnull("ended_at"))
+    return state["games"].join(ended, GAME, "left_semi").select(*GAME)
+
+
 def purge_finished_games(state: State) -> Changes:
     """Delete the games whose last round has ended, unless trades or building lines need them.
 
     The report `purged` has each finished game, what blocks it or else how many rows it lost.
     """
-    ended = calendar.latest_rounds(state["rounds"]).where(F.isnotnull("ended_at"))
-    finished = state["games"].join(ended, GAME, "left_semi").select(*GAME)
-    verdicts = _blockers(finished, GAME, state["trades"], state["buildings"])
+    verdicts = _blockers(finished_games(state), GAME, state["trades"], state["buildings"])
     counts = {
         "countries": {
             "country_count": F.count("*"),

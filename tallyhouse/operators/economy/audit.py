@@ -4,10 +4,11 @@ This is one of two ways to close a round; `settlement` is the other. Use only on
 round. Entries that a stopped close has left in the round are recognised and not posted again.
 """
 
+from collections import ChainMap
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.economy import calendar, construction, debt, quotas
@@ -16,6 +17,7 @@ from tallyhouse.operators.economy.stock import apply_building_lines, with_balanc
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, ROUND, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
@@ -111,39 +113,77 @@ def post_round_balances(state: State, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
-def audit_round(state: State, as_of: datetime, rules: Rules = STANDARD) -> Changes:
-    """Close every game's open round for all its countries, whatever their status.
+def _recent_history(state: State, closes: DataFrame, rules: Rules) -> State:
+    """The state with only the rounds and entries that the closes depend on.
+
+    Those are the closing round and, if it is a checkpoint, its period and the last checkpoints. The
+    ledger is read once, and only from the lowest of these rounds on.
+    """
+    audited = calendar.checkpoints(closes, rules).selectExpr(*GAME, "round_no AS closing_no")
+    past = state["rounds"].join(audited, GAME)
+    recency = F.row_number().over(Window.partitionBy(*GAME).orderBy(F.desc("round_no")))
+    checkpoints = calendar.checkpoints(past, rules).withColumn("recency", recency)
+    needed = [
+        closes,
+        past.where(rules.checkpoint_no() == F.col("closing_no")),
+        checkpoints.where(F.col("recency") <= rules.strikes),
+    ]
+    rounds = reduce(DataFrame.union, (part.select(*ROUND, "round_no") for part in needed))
+    rounds = materialize(rounds.distinct())
+    entries = (
+        state["ledger"]
+        .where(F.col("round_id") >= rounds.agg(F.min("round_id")).scalar())
+        .where(F.col("entry_kind").isin(CLOSE_KINDS) | F.expr("consumed != 0 OR debt > 0"))
+        .join(rounds, ROUND, "left_semi")
+    )
+    return ChainMap({"rounds": rounds, "ledger": materialize(entries.select(_ENTRY))}, state)
+
+
+def audit_round(
+    state: State, as_of: datetime, rules: Rules = STANDARD, games: DataFrame | None = None
+) -> Changes:
+    """Close the open round of `games`, by default all, for their countries of any status.
 
     Posts building output and, at checkpoints, PBN grants, quota debts and expulsions. Then charges
     upkeep, ends the round and advances the turn. The report `posted_entries` has the new entries.
     """
-    ledger, games = state["ledger"], state["games"]
-    closes = materialize(calendar.open_rounds(state["rounds"]))
-    balances = materialize(_balances_of_countries(state, closes, rules))
-    posted = materialize(posted_by_close(ledger, closes))
+    closes = materialize(calendar.open_rounds(state["rounds"], games))
+    balances, recent = side_by_side(
+        closes.sparkSession,
+        [
+            lambda: materialize(_balances_of_countries(state, closes, rules)),
+            lambda: _recent_history(state, closes, rules),
+        ],
+    )
+    posted = posted_by_close(recent["ledger"], closes)
     due = [
         output_entries(state, balances),
         grant_entries(balances, rules),
-        _audit_entries(state, closes, rules),
+        _audit_entries(recent, closes, rules),
     ]
     entries = materialize(unposted(reduce(DataFrame.union, due), posted))
 
-    audited_games = calendar.checkpoints(closes, rules).select(*GAME)
-    checkpoints = calendar.checkpoints(state["rounds"], rules).join(audited_games, GAME)
-    with_new = ledger.select(_ENTRY).union(entries)
-    expelled = materialize(debt.defaulters(state, with_new, checkpoints, rules))
+    checkpoints = calendar.checkpoints(recent["rounds"], rules)
+    with_new = recent["ledger"].union(entries)
+    expelled, credited = side_by_side(
+        closes.sparkSession,
+        [
+            lambda: materialize(debt.defaulters(state, with_new, checkpoints, rules)),
+            lambda: materialize(_credited(balances, entries)),
+        ],
+    )
     entries = entries.union(materialize(unposted(_entries(expelled, "expulsion"), posted)))
 
-    closing = construction.pay_upkeep(materialize(_credited(balances, entries)), state["buildings"])
+    closing = construction.pay_upkeep(credited, state["buildings"])
     next_turn = F.nvl2("round_no", F.coalesce("current_turn", F.lit(0)) + 1, "current_turn")
-    advanced = games.join(closes, GAME, "left").withColumn("current_turn", next_turn)
+    advanced = state["games"].join(closes, GAME, "left").withColumn("current_turn", next_turn)
     return Changes(
         replace={
             "stock": with_balances(state["stock"], closing),
             "countries": debt.without_members(state["countries"], expelled),
             "rounds": calendar.end_rounds(state["rounds"], closes, as_of),
-            "games": advanced.select(games.columns),
+            "games": advanced.select(state["games"].columns),
         },
-        append={"ledger": new_entries(entries, ledger)},
+        append={"ledger": new_entries(entries, state["ledger"])},
         reports={"posted_entries": entries},
     )

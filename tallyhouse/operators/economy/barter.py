@@ -93,6 +93,15 @@ def balances_by_party(balances: Column) -> list[Column]:
     ]
 
 
+def leg_place() -> Column:
+    """Where a leg of its `side` and `direction` stands in a barter; any other kind comes last."""
+    place = F.lit(len(_LEGS))
+    for number, (side, _, direction) in enumerate(_LEGS):
+        is_it = (F.col("side") == side) & (F.col("direction") == direction)
+        place = F.when(is_it, number).otherwise(place)
+    return place
+
+
 def _leg_fields(good: str, direction: str) -> list[Column]:
     return [
         F.col(f"{good}_resource_no").alias("resource_no"),

@@ -28,9 +28,14 @@ def latest_rounds(rounds: DataFrame) -> DataFrame:
     )
 
 
-def open_rounds(rounds: DataFrame) -> DataFrame:
+def of_games(rows: DataFrame, games: DataFrame | None) -> DataFrame:
+    """The rows whose `game_id` is among those of `games`; all rows if no games are chosen."""
+    return rows if games is None else rows.join(games.select(*GAME), GAME, "left_semi")
+
+
+def open_rounds(rounds: DataFrame, games: DataFrame | None = None) -> DataFrame:
     """Each game's open round: its highest-numbered one, unless that has ended."""
-    return latest_rounds(rounds).where(F.isnull("ended_at")).drop("ended_at")
+    return latest_rounds(of_games(rounds, games)).where(F.isnull("ended_at")).drop("ended_at")
 
 
 def checkpoints(rounds: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -83,13 +88,13 @@ def suspended_last_round(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
     return flagged.groupBy(*BALANCE, "round_id").agg(F.count("*").alias("entry_count"))
 
 
-def open_round(state: State, as_of: datetime) -> Changes:
-    """Open the next round of every game, whether or not its last one has ended.
+def open_round(state: State, as_of: datetime, games: DataFrame | None = None) -> Changes:
+    """Open the next round of `games`, by default all, whether or not their last one has ended.
 
     Numbers continue within the game and ids across all games. Reports `opened_rounds` and, in
     `suspension_warnings`, the production that was suspended in the round before.
     """
-    games, rounds = state["games"].select(*GAME), state["rounds"]
+    games, rounds = of_games(state["games"].select(*GAME), games), state["rounds"]
     so_far = rounds.groupBy(*GAME).agg(
         F.max("round_no").alias("last_no"), F.max("round_id").alias("previous_round_id")
     )

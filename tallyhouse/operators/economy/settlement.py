@@ -134,15 +134,17 @@ def after_production(state: State, closing: DataFrame, rules: Rules = STANDARD)
     return active_building_output(sheet, state["buildings"])
 
 
-def settle_round(state: State, as_of: datetime, rules: Rules = STANDARD) -> Changes:
-    """Close every game's open round for its active countries.
+def settle_round(
+    state: State, as_of: datetime, rules: Rules = STANDARD, games: DataFrame | None = None
+) -> Changes:
+    """Close the open round of `games`, by default all, for their active countries.
 
     Runs production, upkeep and building output and, at checkpoints, consumption, debt and
     elimination. The round is ended at `as_of`, so that it cannot be closed again. The report
     `settled_balances` has each balance afterwards, with its country's counter and status, and
     `posted_entries` has the new ledger entries.
     """
-    closes = materialize(calendar.open_rounds(state["rounds"]))
+    closes = materialize(calendar.open_rounds(state["rounds"], games))
     closing = closing_countries(state["countries"], closes)
     sheet = after_production(state, closing, rules)
     sheet = materialize(pbn_cycle(city_consumption(sheet, rules), rules))

@@ -26,6 +26,14 @@ def restore_archived_games(spark: SparkSession, folder: str) -> DataFrame:
     return archive.control_totals(archive.flat_tables(restored))
 
 
+def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Each finished game of the dump: deleted with its dependants, or what still needs it."""
+    output = new_folder(spark, "cascade_delete")
+    tables, keys = f"{output}/loaded", f"{output}/finished"
+    archive.finished_games(jobs.load_economy_dump(spark, folder, tables, AS_OF)).write.parquet(keys)
+    return jobs.cascade_delete(spark, tables, "games", keys, f"{output}/left")["deletions"]
+
+
 def load_ledger_export(spark: SparkSession, folder: str) -> DataFrame:
     """The exported ledger as a typed table."""
     output = new_folder(spark, "load_ledger_export")

@@ -247,3 +247,17 @@ TABLES = {
     "upkeep_costs": _BUILDING_LINES,
     "building_outputs": _BUILDING_LINES,
 }
+
+# The foreign keys, by table and first column, along which a row is deleted with its parent.
+CASCADES = {
+    "players": ("alias",),
+    "admins": ("alias",),
+    "countries": ("game_id",),
+    "memberships": ("alias", "game_id"),
+    "achievements": ("country_id",),
+    "catalog": ("game_id",),
+    "stock": ("resource_no", "country_id"),
+    "rounds": ("game_id",),
+    "ledger": ("resource_no", "round_id"),
+    "buildings": ("country_id",),
+}

@@ -76,6 +76,9 @@ SCHEMAS = {
         give_resource_no bigint, give_qty decimal(18,2),
         take_resource_no bigint, take_qty decimal(18,2),
         achievement_no bigint, name string, description string, reward string""",
+    "moves": """
+        move_id bigint, game_id string, country_id bigint, resource_no bigint, round_id bigint,
+        consumed bigint, produced bigint, note string""",
     "messages": f"""
         message_id string, chat_id string, ts timestamp, visibility string,
         sender string, recipient string,

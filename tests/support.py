@@ -47,9 +47,14 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
+def _tables_in(folder):
+    return [name for name in SCHEMAS if Path(folder, f"{name}.parquet").exists()]
+
+
 def read_tables(folder):
     """All tables of a folder as lists of dicts."""
-    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SCHEMAS}
+    tables = {name: pq.read_table(f"{folder}/{name}.parquet") for name in _tables_in(folder)}
+    return {name: table.to_pylist() for name, table in tables.items()}
 
 
 def dicts(rows: DataFrame):
@@ -64,7 +69,7 @@ def values(rows: DataFrame, *columns):
 def duckdb_rows(folder, sql):
     connection = duckdb.connect()
     connection.execute("SET timezone = 'UTC'")
-    for name in SCHEMAS:
+    for name in _tables_in(folder):
         path = Path(folder, f"{name}.parquet")
         pattern = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
