@@ -10,7 +10,7 @@ folders that it builds on to stay.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from uuid import uuid4
@@ -22,7 +22,15 @@ from tallyhouse.sources import files
 from tallyhouse.sources.schemas import SCHEMAS
 
 MANIFEST = "_manifest.json"
-_CONCURRENT_WRITES = 8
+PIECE = "piece"
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """Rows to store in a folder per value of their column `PIECE`, and the folders they replace."""
+
+    rows: DataFrame
+    replaced: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -33,16 +41,16 @@ class Changes:
         replace: The new content of tables.
         append: Rows to add to tables.
         reports: Results of this run alone, which later snapshots do not inherit.
+        pieces: Changes to some of the folders of partitioned tables.
     """
 
     replace: dict[str, DataFrame] = field(default_factory=dict)
     append: dict[str, DataFrame] = field(default_factory=dict)
     reports: dict[str, DataFrame] = field(default_factory=dict)
+    pieces: dict[str, Pieces] = field(default_factory=dict)
 
     def __or__(self, other: "Changes") -> "Changes":
-        return Changes(
-            self.replace | other.replace, self.append | other.append, self.reports | other.reports
-        )
+        return Changes(**{kind: own | vars(other)[kind] for kind, own in vars(self).items()})
 
 
 @dataclass(frozen=True)
@@ -58,7 +66,7 @@ class Snapshot(Mapping[str, DataFrame]):
     """The tables of a folder, by name."""
 
     def __init__(self, spark: SparkSession, tables: dict[str, StoredTable]):
-        self.spark = prepare(spark)
+        self.spark = spark
         self.tables = tables
         self._frames: dict[str, DataFrame] = {}
 
@@ -130,8 +138,11 @@ def publish_once(
     changes = compute()
     attempt = f"{files.qualified(spark, folder)}/data-{uuid4().hex}"
     written = changes.replace | changes.append | changes.reports
-    paths = {name: f"{attempt}/{name}.parquet" for name in written}
-    side_by_side(spark, [partial(written[name].write.parquet, paths[name]) for name in written])
+    writers = {name: rows.write for name, rows in written.items()}
+    for name, pieces in changes.pieces.items():
+        writers[name] = pieces.rows.hint("rebalance", PIECE).write.partitionBy(PIECE)
+    paths = {name: f"{attempt}/{name}.parquet" for name in writers}
+    side_by_side(spark, [partial(writers[name].parquet, paths[name]) for name in writers])
 
     inherited = {} if base is None else base.tables
     tables = {name: table for name, table in inherited.items() if not table.is_report}
@@ -139,6 +150,11 @@ def publish_once(
         schema = rows.schema.toDDL()
         kept = tables[name].paths if name in changes.append and name in tables else []
         tables[name] = StoredTable([*kept, paths[name]], schema, name in changes.reports)
+    for name, pieces in changes.pieces.items():
+        kept = set(tables[name].paths if name in tables else ()) - set(pieces.replaced)
+        folders = [child for child in files.names_in(spark, paths[name]) if child.startswith(PIECE)]
+        added = {f"{paths[name]}/{child}" for child in folders}
+        tables[name] = StoredTable(sorted(kept | added), pieces.rows.drop(PIECE).schema.toDDL())
     manifest = {"run": run, "tables": {name: vars(table) for name, table in tables.items()}}
     files.create_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, indent=1))
     return Snapshot(spark, tables)

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import utc_day
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.snapshots import Changes, Snapshot
-from tallyhouse.streaming.live_tables import KeyedTable, LogTable
+from tallyhouse.streaming.live_tables import KeyedTable, LogTable, by_week
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
 _CASE = ["chat_id", "sender", "day"]
-ALERTS = KeyedTable("alerts", _CASE)
-_REPORTERS = LogTable("reporters")
+ALERTS = KeyedTable("alerts", by_week("day"), _CASE)
+_REPORTERS = LogTable("reporters", by_week("day"))
 
 
 def start_report_alerts(

@@ -19,12 +19,12 @@ from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.sources.schemas import BALANCE, GAME, State
 from tallyhouse.sources.snapshots import Changes, Snapshot
-from tallyhouse.streaming.live_tables import KeyedTable
+from tallyhouse.streaming.live_tables import KeyedTable, by_hash, by_range
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
-STOCK = KeyedTable("stock", BALANCE)
-REJECTED = KeyedTable("rejected_requests", ["seq"])
-JOURNAL = KeyedTable("journal", [*GAME, "seq"])
+STOCK = KeyedTable("stock", by_hash("game_id"), BALANCE)
+REJECTED = KeyedTable("rejected_requests", by_range("seq"), ["seq"])
+JOURNAL = KeyedTable("journal", by_range("seq"), [*GAME, "seq"])
 
 
 def start_barter_settlement(
@@ -50,7 +50,7 @@ def _settle(tables: Snapshot, requests: DataFrame, opening: State, rules: Rules)
         stock = opening["stock"].selectExpr("*", "0L AS barter_count", "true AS changed")
 
     state = {"stock": stock.select(*BALANCE, "qty"), "game_resources": opening["game_resources"]}
-    posted = materialize(post_requests(planned, state, GAME, rules))
+    posted = materialize(post_requests(materialize(planned), state, GAME, rules))
     moved = closing_balances(posted).withColumnRenamed("qty", "new_qty")
     balances = (
         stock.join(moved, BALANCE, "full")
@@ -76,7 +76,7 @@ def _rewind(arrived: DataFrame, tables: Snapshot) -> tuple[DataFrame, DataFrame]
     A balance that an undone barter had created has a null `qty`.
     """
     earliest = arrived.where(F.isnotnull("steps")).groupBy(*GAME).agg(F.min("seq").alias("since"))
-    journal = JOURNAL.read(tables, earliest.select(*GAME))
+    journal = JOURNAL.read_onwards(tables, earliest.selectExpr("since AS seq"))
     recent = journal.where(F.col("seq") > earliest.agg(F.min("since")).scalar())
     later = materialize(lookup(recent, earliest, GAME, "inner").where("seq > since"))
     undone = (

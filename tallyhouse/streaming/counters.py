@@ -14,11 +14,13 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.sources.schemas import BALANCE, RESOURCE, ROUND, State
 from tallyhouse.sources.snapshots import Changes, Snapshot
-from tallyhouse.streaming.live_tables import KeyedTable
+from tallyhouse.streaming.live_tables import KeyedTable, by_hash, by_week
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
-CHAT_COUNTERS = KeyedTable("chat_counters", ["chat_id", "day"])
-QUOTA_MONITOR = KeyedTable("quota_monitor", [*BALANCE, "checkpoint_no"])
+CHAT_COUNTERS = KeyedTable("chat_counters", by_week("day"), ["chat_id", "day"])
+QUOTA_MONITOR = KeyedTable(
+    "quota_monitor", by_hash("game_id", "checkpoint_no"), [*BALANCE, "checkpoint_no"]
+)
 
 
 def start_chat_counters(

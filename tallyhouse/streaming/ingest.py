@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources import documents
 from tallyhouse.sources.snapshots import Changes, Snapshot
-from tallyhouse.streaming.live_tables import KeyedTable, LogTable
+from tallyhouse.streaming.live_tables import KeyedTable, LogTable, by_hash, by_range
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
-MESSAGES = KeyedTable("messages", ["message_id"])
-QUARANTINE = LogTable("quarantine")
+MESSAGES = KeyedTable("messages", by_hash("message_id"), ["message_id"])
+QUARANTINE = LogTable("quarantine", by_range("line_id"))
 
 
 def start_message_ingest(

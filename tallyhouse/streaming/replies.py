@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import slot_of
 from tallyhouse.operators.chat.fields import is_private, is_proposal
-from tallyhouse.streaming.live_tables import LogTable
+from tallyhouse.streaming.live_tables import LogTable, by_range
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
-REPLIES = LogTable("proposal_replies")
+REPLIES = LogTable("proposal_replies", by_range("unix_seconds(proposed_at)", 7 * 24 * 3600))
 
 
 def start_proposal_replies(

@@ -7,6 +7,7 @@ from os.path import commonprefix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import prepare
 from tallyhouse.sources import files
 from tallyhouse.sources.snapshots import Changes, Snapshot, is_published, publish_once
 
@@ -33,7 +34,7 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
     """The files of one of the folder's tables, as a stream with the table's declared schema."""
-    stored = Snapshot.open(spark, folder).tables[table]
+    stored = Snapshot.open(prepare(spark), folder).tables[table]
     # A stream takes just one path, but as a pattern it can cover single files and several folders.
     root = commonprefix(stored.paths).rpartition("/")[0] + "/"
     pattern = root + "{" + ",".join(path.removeprefix(root) for path in stored.paths) + "}"

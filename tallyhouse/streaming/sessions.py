@@ -17,11 +17,11 @@ from tallyhouse.operators.chat.fields import only
 from tallyhouse.plans.ordering import OrderedGroups
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.sources.snapshots import Changes, Snapshot
-from tallyhouse.streaming.live_tables import KeyedTable, LogTable
+from tallyhouse.streaming.live_tables import KeyedTable, LogTable, by_hash, by_range
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
-SESSIONS = KeyedTable("sessions", ["chat_id", "started_at"])
-_PRESENCE = LogTable("presence")
+SESSIONS = KeyedTable("sessions", by_hash("chat_id"), ["chat_id", "started_at"])
+_PRESENCE = LogTable("presence", by_range("slot", 7 * 48))
 _SLOT = ["chat_id", "slot"]
 _SPAN = ["chat_id", "started_at", "ended_at"]
 

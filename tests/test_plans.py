@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse import Snapshot
 from tallyhouse.operators.chat import histories
+from tallyhouse.operators.economy import audit, stock
 from tallyhouse.plans.skew import lookup
-from tallyhouse.queries import chat, economy, insights, loads
+from tallyhouse.queries import AS_OF, chat, economy, insights, loads
+from tallyhouse.sources.schemas import BALANCE
 
 
 @pytest.fixture
@@ -38,6 +40,7 @@ def test_a_history_of_one_chat_filters_and_prunes_at_the_scan(spark, sample, pla
         economy.audit_pbn_quota,
         economy.cap_storage,
         economy.carry_debt,
+        economy.charge_initial_costs,
         insights.proposal_fulfilment,
         insights.round_activity,
         loads.check_unique_keys,
@@ -67,3 +70,33 @@ def test_a_lookup_splits_a_hot_key(spark, settings, plan_of):
     joined = lookup(facts, facts.groupBy("key").agg(F.min("id").alias("first")), ["key"])
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.usefixtures("fine_slices")
+def test_capping_a_hot_balance_shuffles_one_scan_of_the_ledger(spark, sample, plan_of):
+    tables = Snapshot.open(spark, sample)
+    crowded = {key: F.expr(f"if(debt = 0, '1', {key})") for key in BALANCE}
+    hot = tables["ledger"].withColumns(crowded)
+    capped = stock.cap_storage(hot, tables["stock"], tables["game_resources"])
+    capped.collect()
+    final = plan_of(capped).partition("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final and len(re.findall("FileScan.*ledger", final)) == 1
+
+
+def test_a_close_reads_the_needed_rounds_of_the_ledger_once(spark, sample, plan_of, monkeypatch):
+    plans, materialize = [], audit.materialize
+    monkeypatch.setattr(audit, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+    changes = audit.audit_round(Snapshot.open(spark, sample), AS_OF)
+    plans += [*changes.replace.values(), *changes.append.values(), *changes.reports.values()]
+    final = "".join(plan_of(rows.select("*")) for rows in plans)
+    entries, highest_id = re.findall("FileScan.*/ledger.parquet.*", final)
+    assert re.search(r"round_id#\d+L >= Subquery", entries)
+    assert highest_id.endswith("struct<entry_id:bigint>")
+
+
+def test_reading_tables_leaves_the_session_as_it_is(spark, sample, settings):
+    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    settings(name, "true")
+    spark.conf.unset(name)
+    Snapshot.open(spark, sample)["stock"].count()
+    assert spark.conf.get(name) == "false"

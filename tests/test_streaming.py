@@ -42,12 +42,12 @@ STREAMS = {
 
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
-    """Feeds shuffled rows to a stream in four batches, with a compaction and two crashes.
+    """Feeds shuffled rows to a stream in four batches, with merges and two crashes.
 
     One crash comes just before a batch is published, the other just after.
     """
     source, output = str(tmp_path / "source"), str(tmp_path / "output")
-    monkeypatch.setattr(live_tables, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(live_tables, "MERGE_FACTOR", 2)
 
     def crash_before(*arguments):
         raise OSError("lost")
