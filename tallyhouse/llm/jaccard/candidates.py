@@ -91,7 +91,7 @@ def _prefixes(ordered: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _indexed(probes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The part of each prefix that a set of equal or greater size must hit, as the `other_` side."""
+    """The part of each prefix that any set at least as large must hit, as the `other_` side."""
     indexed = probes.where(similarity.is_enough(F.col("remains"), F.col("size"), F.col("size")))
     return indexed.toDF(*(name if name == "token" else f"other_{name}" for name in probes.columns))
 

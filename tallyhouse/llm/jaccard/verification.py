@@ -25,12 +25,12 @@ def verify(pairs: DataFrame, ordered: DataFrame, similarity: Similarity) -> Data
 
     lows = ordered.selectExpr("node AS low", "size", "tokens")
     highs = ordered.selectExpr("node AS high", "size AS other_size", "tokens AS others")
-    measure = jaccard("token", "size", "tokens", "other_size", "others")
-    return pairs.join(lows, "low").join(highs, "high").select("low", "high", measure.alias("jaccard"))
+    measure = jaccard("token", "size", "tokens", "other_size", "others").alias("jaccard")
+    return pairs.join(lows, "low").join(highs, "high").select("low", "high", measure)
 
 
 def filtered_overlap(left: np.ndarray, right: np.ndarray, token: int, needed: int) -> int:
-    """The overlap of two sorted sets that both hold `token`, or 0 if it is surely below `needed`."""
+    """The overlap of two sorted sets that both hold `token`, or 0 if surely below `needed`."""
     i, j = left.searchsorted(token), right.searchsorted(token)
     if min(i, j) + 1 + suffix_bound(left[i + 1 :], right[j + 1 :]) < needed:
         return 0

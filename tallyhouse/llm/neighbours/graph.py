@@ -104,8 +104,8 @@ class Graph:
                 chosen[going, filled[going]] = candidates[going, pick]
                 filled[going] += 1
                 is_free[going, pick] = False
-                to_pick = distances[going] + distances[going, pick, None] - 2 * products[going, pick]
-                to_chosen[going] = np.minimum(to_chosen[going], to_pick)
+                both = distances[going] + distances[going, pick, None]
+                to_chosen[going] = np.minimum(to_chosen[going], both - 2 * products[going, pick])
         return chosen
 
     def _link(self, nodes: np.ndarray, targets: np.ndarray) -> None:

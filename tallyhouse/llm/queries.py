@@ -1,9 +1,12 @@
 """Ready-made corpus queries. Each takes a session and a folder of tables, and gives a DataFrame.
 
 A query that learns keeps one fold of the documents out of training and marks it `held_out`, so that
-its accuracy can be read off its own result.
+its accuracy can be read off its own result. `sql/<query>.sql` states a result in DuckDB SQL, where
+SQL can.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,11 @@ from tallyhouse.llm.support.tokenizer import load_ranks, token_count
 from tallyhouse.llm.support.web import host_of, visible_text
 
 
+def sql_text(name: str) -> str:
+    """The DuckDB statement of a query."""
+    return files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -18,7 +18,9 @@ def ranks():
 @pytest.fixture(scope="session")
 def true_count(ranks):
     """The number of tokens that the tokenizer itself gives a whole text."""
-    encoding = tiktoken.Encoding("whole", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "whole", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
 

@@ -3,8 +3,11 @@
 import random
 import re
 
+import duckdb
 import pyarrow as pa
 
+from tallyhouse.llm.queries import sql_text
+
 DOCUMENT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -79,5 +82,11 @@ def by_id(frame):
     return {row["doc_id"]: row for row in rows_of(frame)}
 
 
+def expected_by_sql(folder, table, query_name):
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    return connection.sql(sql_text(query_name)).to_arrow_table().to_pylist()
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -5,7 +5,8 @@ import pytest
 
 from tallyhouse.llm import boilerplate, queries
 from tallyhouse.llm.support.web import host_of, visible_text
-from tests.llm.corpus import by_id, documents, odd_documents, rows_of
+from tests.llm.corpus import by_id, documents, expected_by_sql, odd_documents, rows_of
+from tests.support import assert_same_rows
 
 
 def cleaned_by_hand(hosts, texts, ratio, min_pages):
@@ -90,10 +91,8 @@ def test_hosts_and_visible_text(spark):
     ]
 
 
-def test_the_sample_pages(spark, data_dir):
+def test_the_sample_equals_its_sql(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    pages = queries.read_table(spark, folder, "pages").orderBy("page_id")
-    hosts, texts = zip(*pages.select(host_of("url"), visible_text("html")).collect())
-    expected = cleaned_by_hand(hosts, texts, boilerplate.BOILERPLATE_RATIO, boilerplate.MIN_PAGES)
-    result = rows_of(queries.pages_without_boilerplate(spark, folder).orderBy("page_id"))
-    assert [row["text"] for row in result] == expected != list(texts)
+    expected = expected_by_sql(folder, "pages", "pages_without_boilerplate")
+    assert any(row["n_dropped"] for row in expected)
+    assert_same_rows(queries.pages_without_boilerplate(spark, folder), expected)

@@ -11,7 +11,16 @@ from tallyhouse.llm import jaccard, queries
 from tallyhouse.llm.jaccard import Similarity, census, join
 from tallyhouse.llm.jaccard.verification import filtered_overlap, suffix_bound
 from tallyhouse.plans.skew import TASK_ROWS_SETTING
-from tests.llm.corpus import ascii_lower, by_id, documents, odd_documents, prose, rows_of, words_of
+from tests.llm.corpus import (
+    ascii_lower,
+    documents,
+    expected_by_sql,
+    odd_documents,
+    prose,
+    rows_of,
+    words_of,
+)
+from tests.support import assert_same_rows
 
 
 def shingles_of(text, width=5):
@@ -162,7 +171,7 @@ def test_an_empty_table(spark):
     assert jaccard.near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
-def test_the_sample_equals_brute_force(spark, sample):
-    docs = by_id(queries.read_table(spark, sample, "documents"))
-    texts = [docs[number]["text"] for number in range(len(docs))]
-    assert groups_of(queries.near_duplicate_groups(spark, sample)) == groups_by_brute_force(texts)
+def test_the_sample_equals_its_sql(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    expected = expected_by_sql(folder, "documents", "near_duplicate_groups")
+    assert_same_rows(queries.near_duplicate_groups(spark, folder), expected)

@@ -32,7 +32,8 @@ def test_the_schedule_never_strays_by_a_block(shares):
 
 
 def test_a_schedule_worked_by_hand(spark):
-    mixed = mixing.mix_sources(one_block_each(spark, a=9, b=3), {"a": 0.6, "b": 0.4}, block_bytes=10)
+    docs = one_block_each(spark, a=9, b=3)
+    mixed = mixing.mix_sources(docs, {"a": 0.6, "b": 0.4}, block_bytes=10)
     rows = rows_of(mixing.in_mix_order(mixed))
     assert [(row["slot"], row["source"], row["release"], row["deadline"]) for row in rows] == [
         (0, "a", 0, 2),

@@ -60,14 +60,13 @@ def test_the_successor_search_finds_the_tightest_compatible_bin(seed):
 
 
 def test_a_conflict_sends_a_piece_to_the_next_tightest_sequence(spark):
-    docs = sized(
-        spark, [(1, "a", "x", 8), (2, "b", "y", 7), (3, "c", "z", 6), (4, "a", "y", 2), (5, "d", "v", 2)]
-    )
+    long = [(1, "a", "x", 8), (2, "b", "y", 7), (3, "c", "z", 6)]
+    docs = sized(spark, [*long, (4, "a", "y", 2), (5, "d", "v", 2)])
     packed = packing.pack_sequences(
         docs, "size", capacity=10, max_per_source=1, cluster="copy_of", order=["doc_id"]
     )
     sequences = sequences_of(rows_of(packed), 10, 1)
-    assert [[piece["doc_id"] for piece in members] for members in sequences] == [[1, 5], [2], [3, 4]]
+    assert [[piece["doc_id"] for piece in own] for own in sequences] == [[1, 5], [2], [3, 4]]
 
 
 def test_only_what_exceeds_a_sequence_is_cut(spark):

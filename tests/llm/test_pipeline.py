@@ -28,7 +28,7 @@ def folder(spark, tmp_path_factory):
     sources = rng.choices(["hot", "b", "c"], [4, 1, 1], k=600)
     documents(spark, texts, sources=sources).write.parquet(f"{path}/documents.parquet")
     labels = [(number, int(number in TOXIC)) for number in range(400)]
-    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{path}/labels.parquet")
+    spark.createDataFrame(labels, ["doc_id", "toxic"]).write.parquet(f"{path}/labels.parquet")
     return str(path)
 
 
@@ -84,7 +84,8 @@ def test_every_token_of_the_mix_is_packed(output, true_count):
 
 def test_sequences_follow_the_stored_order(spark, output):
     mixed = spark.read.parquet(f"{output}/source_mixing")
-    pieces = by_id(packing.pack_sequences(mixed, "n_chars", order=packing.stored_order(), pool_size=20))
+    order = packing.stored_order()
+    pieces = by_id(packing.pack_sequences(mixed, "n_chars", order=order, pool_size=20))
     numbers = [pieces[row["doc_id"]]["sequence_id"] for row in written(output, "source_mixing")]
     pools = [numbers[start : start + 20] for start in range(0, len(numbers), 20)]
     assert all(max(earlier) < min(later) for earlier, later in pairwise(pools))

@@ -35,7 +35,8 @@ def test_the_counts_equal_counting_by_hand(spark):
     rng = random.Random(7)
     pieces = ["a", "A", "b", "cé", "😀", "<#>", "d e", *" " * 6, *"\n\n\t\r\v\f"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(400))) for _ in range(300)]
-    rows = rows_of(judge_quality(documents(spark, [*texts, "a a a", "a a a a", "a b a b a"]), [0.0]))
+    texts += ["a a a", "a a a a", "a b a b a"]
+    rows = rows_of(judge_quality(documents(spark, texts), [0.0]))
     assert_measures(rows)
     assert all(row["kept"] != row["base_failed"] for row in rows)
 
@@ -62,7 +63,8 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark, request,
     docs = documents(spark, texts)
     trusted = spark.createDataFrame([(0,), (1,), (1,), (None,), (99,)], "doc_id bigint")
     rows = by_id(judge_quality(docs, fit_likelihood_ratios(docs, trusted, smoothing=0.5)))
-    good, raw = (Counter(gram for text in some for gram in grams_of(text)) for some in (texts[:2], texts))
+    good = Counter(gram for text in texts[:2] for gram in grams_of(text))
+    raw = Counter(gram for text in texts for gram in grams_of(text))
     for number, text in enumerate(texts):
         ratios = [
             (good[gram] + 0.5) / (raw[gram] * good.total() / raw.total() + 0.5)
@@ -97,7 +99,8 @@ def test_an_empty_table(spark):
 def test_the_sample_is_judged_without_python_or_a_shuffle(spark, sample):
     verdicts = queries.quality_verdicts(spark, sample)
     assert not any(node in plan_of(verdicts) for node in ("Python", "Arrow", "Exchange"))
-    assert_measures(rows_of(verdicts.join(queries.read_table(spark, sample, "documents"), "doc_id")))
+    docs = queries.read_table(spark, sample, "documents")
+    assert_measures(rows_of(verdicts.join(docs, "doc_id")))
 
 
 def test_held_out_labels_of_the_sample_are_matched(spark, sample):

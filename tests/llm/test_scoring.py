@@ -24,7 +24,8 @@ class TextbookTree:
     """Context-tree weighting from its definition: a prediction is a ratio of two root values."""
 
     def __init__(self, texts, depth):
-        self.depth, self.counts, self.children = depth, defaultdict(lambda: [0, 0]), defaultdict(set)
+        self.depth = depth
+        self.counts, self.children = defaultdict(lambda: [0, 0]), defaultdict(set)
         for text in texts:
             for leaf, bit in decisions(text, depth):
                 self.add(leaf, bit, 1)
@@ -40,7 +41,8 @@ class TextbookTree:
         estimate = halves - math.log(math.factorial(zeros + ones))
         if len(node) > self.depth:
             return estimate
-        return np.logaddexp(estimate, sum(map(self.log_weighted, self.children[node]))) - math.log(2)
+        children = sum(map(self.log_weighted, self.children[node]))
+        return np.logaddexp(estimate, children) - math.log(2)
 
     def log10_probability(self, text):
         total = 0
@@ -88,7 +90,8 @@ def test_scores_equal_the_definition(spark, depth, broadcast_keys):
 
 def test_without_training_every_byte_costs_eight_bits(spark):
     rows = rows_of(score_texts(documents(spark, ["some text", None]), F.lit(None).cast("boolean")))
-    assert [(row["bits_per_byte"], row["base_score"]) for row in rows] == [(pytest.approx(8), 0)] * 2
+    assert [row["bits_per_byte"] for row in rows] == pytest.approx([8, 8])
+    assert [row["base_score"] for row in rows] == [0, 0]
 
 
 def test_odd_rows(spark):

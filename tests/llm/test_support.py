@@ -8,7 +8,7 @@ import xxhash
 from tallyhouse.llm.support import arrays
 from tallyhouse.llm.support.frames import sample_per_class
 from tallyhouse.llm.support.tokenizer import TokenCounter
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, prose, rows_of, words_of
+from tests.llm.corpus import ODD_TEXTS, ascii_lower, prose, words_of
 
 TEXTS = [*ODD_TEXTS, *(" ".join(prose(random.Random(n), n)).title() for n in range(80))]
 
@@ -50,7 +50,7 @@ def test_tokens_are_counted_alike_in_every_slice(ranks, true_count):
 def test_a_sample_is_bounded_per_class_and_repeatable(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 10, 'rare', 'hot') AS label")
     first, second = (
-        sorted((row["label"], row["id"]) for row in rows_of(sample_per_class(table, "label", ["id"], 100)))
+        sorted(sample_per_class(table, "label", ["id"], 100).select("label", "id").collect())
         for table in (rows, rows.repartition(7))
     )
     labels = [label for label, _ in first]
