@@ -7,6 +7,7 @@ All but the last return the columns that they were given.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are common within a source, which stands for the site."""
-    cleaned = with_same_columns(docs, lambda rows: boilerplate.drop_boilerplate(rows, host="source"))
+    cleaned = with_same_columns(docs, partial(boilerplate.drop_boilerplate, host="source"))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
