@@ -69,10 +69,9 @@ def values(rows: DataFrame, *columns):
 def duckdb_rows(folder, sql):
     connection = duckdb.connect()
     connection.execute("SET timezone = 'UTC'")
-    for name in _tables_in(folder):
-        path = Path(folder, f"{name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         pattern = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
     return connection.sql(sql).to_arrow_table().to_pylist()
 
 

@@ -30,7 +30,9 @@ DUMP = dict(
     games=[dict(game_id=game, name=game) for game in "GH"],
     countries=[country("G", 1), country("G", 2), country("H", 1)],
     memberships=[dict(alias=a, game_id=game, country_id=1) for a, game in ("aG", "aH", "bG")],
-    achievements=[country("H", 1) | dict(achievement_no=1, description="x", completed_at="2025-01-01")],
+    achievements=[
+        country("H", 1) | dict(achievement_no=1, description="x", completed_at="2025-01-01")
+    ],
     catalog=[
         dict(game_id=game, resource_no=number, name="Sal", production_limit=100)
         for game, number in (("G", 1), ("G", 2), ("G", 3), ("H", 1))
@@ -39,7 +41,7 @@ DUMP = dict(
         *(balance(owner, number, qty=50) for owner in (1, 2) for number in (1, 2, 3)),
         balance(1, 1, game_id="H"),
     ],
-    rounds=[dict(game_id=game, round_id=n, round_no=n) for game, n in (("G", 1), ("G", 2), ("H", 1))],
+    rounds=[dict(game_id=g, round_id=n, round_no=n) for g, n in (("G", 1), ("G", 2), ("H", 1))],
     ledger=[
         balance(1, 3, entry_id=1, round_id=1),
         balance(1, 1, entry_id=2, round_id=2),
@@ -56,7 +58,9 @@ DUMP = dict(
         balance(1, 1, trade_id=2, qty=10**16, direction="ENVIO"),
     ],
     building_types=[dict(type_id=1, name="Mina", description="x", category="produccion")],
-    buildings=[dict(building_id=n, game_id=g, country_id=1, type_id=1) for n, g in ((1, "G"), (2, "H"))],
+    buildings=[
+        dict(building_id=n, game_id=game, country_id=1, type_id=1) for n, game in enumerate("GH", 1)
+    ],
     initial_costs=[balance(1, 1, building_id=1, qty=5), balance(2, 1, building_id=1, qty=6)],
 )
 
@@ -84,7 +88,8 @@ def test_legs_take_the_order_of_a_barter_and_a_huge_one_is_quarantined(spark, fo
 
 def test_restored_tables_keep_their_keys(spark, folder):
     restored = Snapshot.open(spark, folder)
-    assert values(restored["asset_types"], "type_id", "family") == [(1, "building"), (2, "transport")]
+    types = values(restored["asset_types"], "type_id", "family")
+    assert types == [(1, "building"), (2, "transport")]
     assert values(restored["trades"], "transport_id") == [(2,), (2,)]
     costs = restored["buildings"].selectExpr("inline(initial_costs)")
     assert values(costs, "resource_no", "qty") == [(1, 11)]
@@ -111,6 +116,7 @@ def test_thirteen_foreign_keys_cascade():
     assert sum(column in TABLES[t].parents for t in CASCADES for column in CASCADES[t]) == 13
 
 
+IN_COSTS = "initial_costs.building_id,initial_costs.resource_no"
 IN_TRADES = "trade_legs.resource_no,trades.destination_id,trades.game_id,trades.origin_id"
 ALL_OF_A_GAME = "games countries memberships achievements catalog stock rounds ledger buildings"
 
@@ -125,8 +131,7 @@ ALL_OF_A_GAME = "games countries memberships achievements catalog stock rounds l
         ),
         (
             "games",
-            [("G", "REFUSED", f"initial_costs.building_id,initial_costs.resource_no,{IN_TRADES}", 0)]
-            + [("H", "DELETED", None, 9)],
+            [("G", "REFUSED", f"{IN_COSTS},{IN_TRADES}", 0), ("H", "DELETED", None, 9)],
             dict.fromkeys(ALL_OF_A_GAME.split(), 1),
         ),
         (

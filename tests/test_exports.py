@@ -176,7 +176,7 @@ def test_every_iso_instant_is_read_in_batch_and_stream(spark, settings, tmp_path
 
 
 def test_unreadable_ledger_lines_are_quarantined_with_their_body(spark, tmp_path):
-    bodies = ['{"entry_id":1,"suspended":"S"}', '{"entry_id":', '{"debt":"much"}', '{"reduced":"?"}']
+    bodies = ['{"entry_id":1,"suspended":"S"}', '{"entry_id":', '{"debt":"x"}', '{"reduced":"?"}']
     (tmp_path / "ledger.jsonl").write_text("\n".join(bodies))
     loaded = jobs.load_ledger_export(spark, str(tmp_path), str(tmp_path / "_output"), AS_OF)
     assert values(loaded["quarantine"], "line_id", "body") == [(2, bodies[1]), (3, bodies[2])]

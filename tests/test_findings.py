@@ -126,11 +126,12 @@ def test_an_event_belongs_to_the_round_that_is_running(run):
     assert values(activity, *columns) == [(1, 2, 1, 0, 8), (2, 1, 1, 1, 0)]
 
 
+BACKWARDS = dict(started_at="2025-01-02", ended_at="2025-01-01")
 DUMP = [
     ("games", dict(game_id="G", name="x", created_at="2025-01-01", current_turn=100)),
     ("games", dict(game_id="G", name="", created_at="2025-01-01")),
     ("transports", dict(transport_id=1, kind="Tren")),
-    ("rounds", dict(round_id=1, game_id="H", round_no=1, started_at="2025-01-02", ended_at="2025-01-01")),
+    ("rounds", dict(round_id=1, game_id="H", round_no=1) | BACKWARDS),
     ("ledger", dict(entry_id=1, game_id="H", consumed=0, produced=0, debt=0)),
 ]
 
@@ -148,5 +149,8 @@ DUMP = [
     ],
 )
 def test_each_dump_check_finds_its_one_fault(run, query, columns, expected):
-    lines = [dict(line_id=n, source=name, body=json.dumps(row)) for n, (name, row) in enumerate(DUMP)]
+    lines = [
+        dict(line_id=number, source=source, body=json.dumps(row))
+        for number, (source, row) in enumerate(DUMP)
+    ]
     assert values(run(query, dump_lines=lines), *columns.split()) == [expected]

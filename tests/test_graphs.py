@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from tallyhouse.plans import in_task
 from tallyhouse.plans.graphs import connected_components, nearest_sources
 from tallyhouse.plans.skew import TASK_ROWS_SETTING
 from tallyhouse.queries.chat import chat_influence_rank
@@ -58,6 +59,20 @@ def test_nearest_sources_prefer_the_lowest_of_equally_near_ones(spark, settings,
     assert values(found, *found.columns) == sorted(key + hit for key, hit in best.items())
 
 
+def test_a_small_graph_with_many_labels_is_searched_a_few_at_a_time(spark, settings, monkeypatch):
+    settings(TASK_ROWS_SETTING, 100)
+    find_nearest = in_task.find_nearest
+
+    def bounded(edges, sources):
+        found = find_nearest(edges, sources)
+        return found if len(found) <= 100 else found[:0]
+
+    monkeypatch.setattr(in_task, "find_nearest", bounded)
+    chain = spark.range(19).selectExpr("'g' AS graph", "id AS low", "id + 1 AS high")
+    sources = spark.range(30).selectExpr("'g' AS graph", "id AS label", "0L AS node")
+    assert nearest_sources(chain, sources).where("hops = node").count() == 20 * 30
+
+
 @pytest.mark.parametrize("tables", ["sample", "rough"])
 def test_influence_equals_twenty_plain_steps(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -75,9 +75,21 @@ def test_only_the_chosen_games_advance(spark, state, tmp_path, close_from):
         ("H", 10, AS_OF),
         ("H", 11, None),
     ]
+    before = Snapshot.open(spark, state)
     for name in ("stock", "ledger", "countries"):
-        untouched = (tables[name].where("game_id = 'G'") for tables in (after, Snapshot.open(spark, state)))
-        assert_same_rows(*untouched)
+        assert_same_rows(*(tables[name].where("game_id = 'G'") for tables in (after, before)))
+
+
+def test_opening_a_round_warns_of_what_was_suspended_in_the_last(spark, tmp_path):
+    entries = [(1, 1, True), (2, 2, True), (2, 2, True), (2, 3, False), (2, 4, None)]
+    state = write_tables(
+        tmp_path / "state",
+        games=[food()],
+        rounds=[food(round_id=number, round_no=number) for number in (1, 2)],
+        ledger=[food(round_id=at, resource_no=good, suspended=flag) for at, good, flag in entries],
+    )
+    warnings = jobs.open_round(spark, state, f"{tmp_path}/opened", AS_OF)["suspension_warnings"]
+    assert values(warnings, "round_id", "resource_no", "entry_count") == [(2, 2, 2)]
 
 
 def test_merged_trade_legs_are_published_with_halves_rounded_away_from_zero(spark, tmp_path):
