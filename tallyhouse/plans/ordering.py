@@ -49,7 +49,12 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Order, like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Order,
+        like: DataFrame | None = None,
+        wide: bool = False,
     ) -> "OrderedGroups":
         """Arrange `rows`, which are read more than once and so should be cheap to compute.
 
@@ -58,12 +63,13 @@ class OrderedGroups:
             keys: The grouping columns; none makes the whole table one group.
             order: The sort keys. Rows that tie on all of them stay in one slice.
             like: A cheaper table with about the same keys and order, to sample instead.
+            wide: Whether rows are so large that even a few are worth spreading.
         """
         group = F.xxhash64(*keys) if keys else F.lit(0)
         point = _sort_key(group, order)
         setting = rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))
         # A table that is all one group is cut even if small, or it would run on a single core.
-        min_rows = int(setting) if keys else _SAMPLES_PER_SLICE // 2
+        min_rows = int(setting) if keys and not wide else _SAMPLES_PER_SLICE // 2
         cuts = _sample_cuts(rows if like is None else like, point, min_rows)
         if cuts is None:
             return cls.uncut(rows, keys, order)
