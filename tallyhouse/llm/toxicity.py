@@ -26,6 +26,7 @@ TOXIC_SCORE = 0.7
 """The document score from which a text counts as toxic."""
 
 _GRAM_BYTES = (4, 5, 6)
+_BYTES_PER_TASK = 1 << 22
 _LOWEST_BIAS, _FIRST_BIAS = -14.0, -7.0
 # A feature is a candidate if it occurs this often in toxic texts, at this multiple of its rate
 # in clean ones.
@@ -57,6 +58,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn sentence scores from document labels, on a bounded sample.
 
+    Executors reduce the sample to its few telling features, and only those reach the driver.
+
     Labels that are null, not 0 or 1, or without a document are ignored, as are empty texts. A
     document that has both labels counts as toxic. Without toxic examples, all scores are near 0.
 
@@ -68,8 +71,9 @@ def fit_toxicity(
         penalty: The cost of one unit of weight, in nats.
         steps: The number of full-batch gradient steps.
     """
-    sample = _training_sample(docs, labels, max_rows, max_bytes).sort_by("draw")
-    return _fit(arrays.plain(sample["text"]), sample["toxic"].to_numpy() == 1, penalty, steps)
+    sample = _training_sample(docs, labels, max_rows, max_bytes)
+    features = _candidate_features(sample)
+    return _fit(_Bags.of(sample, features), features, penalty, steps)
 
 
 def score_toxicity(
@@ -101,7 +105,9 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def _training_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+) -> DataFrame:
     verdicts = (
         labels.select("doc_id", F.col("toxic").try_cast("int").alias("toxic"))
         .where("toxic IN (0, 1)")
@@ -117,7 +123,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_byte
         .where(F.col("so_far") <= max_bytes // 2)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.select("draw", "toxic", "text").toArrow()
+    return stored(texts.select("toxic", "text").repartition(-(-max_bytes // _BYTES_PER_TASK)))
 
 
 @dataclass(frozen=True)
@@ -229,48 +235,37 @@ def _spans(texts: pa.Array, parts: _Sentences, found: np.ndarray, scores: np.nda
     )
 
 
-def _fit(texts: pa.Array, toxic: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
-    """Maximise the penalised noisy-or likelihood by Adam, projected onto weights of 0 or more."""
-    if not toxic.any():
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _LOWEST_BIAS)
-    slices = [(_Sentences.of(texts[rows]), rows) for rows in arrays.row_ranges(texts)]
-    features = _candidate_features(slices, toxic)
-    bags = _Bags.of(slices, features, toxic)
+def _candidate_features(sample: DataFrame) -> np.ndarray:
+    """The features that are much more common in toxic texts than in clean ones."""
 
-    # The bias is the last parameter.
-    floor = np.append(np.zeros(len(features)), _LOWEST_BIAS)
-    parameters = np.append(np.zeros(len(features)), _FIRST_BIAS)
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, steps + 1):
-        gradient = bags.gradient(parameters[:-1], parameters[-1])
-        gradient[:-1] += penalty
-        mean += 0.2 * (gradient - mean)
-        square += 0.1 * (gradient**2 - square)
-        move = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-9)
-        parameters = np.maximum(parameters - 0.4 * (1.02 - step / steps) * move, floor)
-    used = parameters[:-1] > 0
-    return ToxicityModel(features[used], parameters[:-1][used], float(parameters[-1]))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in arrays.row_ranges(batch["text"]):
+                yield from _feature_counts(batch[rows]).to_batches()
+
+    sizes = dict(sample.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
+    expected = F.col("clean") * sizes.get(1, 0) / sizes.get(0, 1)
+    candidates = (
+        sample.mapInArrow(count, "key bigint, toxic double, clean double")
+        .groupBy("key")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(F.col("toxic") >= F.greatest(F.lit(_MIN_TOXIC_COUNT), _MIN_LIFT * expected))
+    )
+    return np.sort(candidates.select("key").toArrow()["key"].to_numpy()).view(np.uint64)
 
 
-def _candidate_features(slices: list[tuple[_Sentences, slice]], toxic: np.ndarray) -> np.ndarray:
-    """The features that are much more common in toxic texts than in clean ones."""
-    counts = pa.table({"key": np.empty(0, np.uint64), "toxic": np.empty(0), "clean": np.empty(0)})
-    toxic_words = clean_words = 0
-    for parts, rows in slices:
-        is_toxic = toxic[rows][parts.row[parts.sentence]]
-        in_toxic = np.bincount(parts.word, is_toxic, len(parts.words)).astype(float)
-        in_clean = np.bincount(parts.word, ~is_toxic, len(parts.words)).astype(float)
-        toxic_words, clean_words = toxic_words + in_toxic.sum(), clean_words + in_clean.sum()
-        more = [
-            pa.table([keys, in_toxic[word], in_clean[word]], counts.column_names)
-            for word, keys in parts.features()
-        ]
-        grouped = pa.concat_tables([counts, *more]).group_by("key", use_threads=False)
-        sums = grouped.aggregate([("toxic", "sum"), ("clean", "sum")])
-        counts = sums.rename_columns({"toxic_sum": "toxic", "clean_sum": "clean"})
-    keys, in_toxic, in_clean = (counts[name].to_numpy() for name in ("key", "toxic", "clean"))
-    stands_out = in_toxic * clean_words >= _MIN_LIFT * in_clean * toxic_words
-    return np.sort(keys[stands_out & (in_toxic >= _MIN_TOXIC_COUNT)])
+def _feature_counts(docs: pa.RecordBatch) -> pa.Table:
+    parts = _Sentences.of(arrays.plain(docs["text"]))
+    labels = docs["toxic"].to_numpy()[parts.row[parts.sentence]]
+    toxic, clean = (
+        np.bincount(parts.word, labels == label, len(parts.words)).astype(float) for label in (1, 0)
+    )
+    uses = pa.concat_tables(
+        pa.table({"key": keys.view(np.int64), "toxic": toxic[word], "clean": clean[word]})
+        for word, keys in parts.features()
+    )
+    sums = uses.group_by("key", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
+    return sums.rename_columns({"toxic_sum": "toxic", "clean_sum": "clean"})
 
 
 @dataclass(frozen=True)
@@ -290,19 +285,23 @@ class _Bags:
     feature: np.ndarray
 
     @classmethod
-    def of(
-        cls, slices: list[tuple[_Sentences, slice]], features: np.ndarray, toxic: np.ndarray
-    ) -> "_Bags":
-        found, earlier = [], 0
-        for parts, _ in slices:
-            word, feature = parts.matches(features)
-            matches = pa.table({"word": word.astype(np.int32), "feature": feature})
-            uses = pa.table({"word": parts.word, "sentence": parts.sentence + earlier})
-            found.append(uses.join(matches, "word", join_type="inner", use_threads=False))
-            earlier += len(parts.row)
-        found = pa.concat_tables(found)
-        row = np.concatenate([parts.row + rows.start for parts, rows in slices])
-        return cls(toxic, row, found["sentence"].to_numpy(), found["feature"].to_numpy())
+    def of(cls, sample: DataFrame, features: np.ndarray) -> "_Bags":
+        @F.arrow_udf("sentences bigint, sentence array<int>, feature array<int>")
+        def reduced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in arrays.text_slices(batches):
+                yield _occurrences(texts, features)
+
+        bags = sample.select("toxic", F.xxhash64("toxic", "text").alias("order"), reduced("text"))
+        bags = bags.toDF("toxic", "order", "bag").toArrow().sort_by("order")
+        sentences, sentence, feature = bags["bag"].combine_chunks().flatten()
+        offsets = arrays.offsets_of(sentences.to_numpy())
+        earlier = offsets[sentence.value_parent_indices().to_numpy()]
+        return cls(
+            bags["toxic"].to_numpy() == 1,
+            arrays.rows_of(offsets),
+            earlier + sentence.flatten().to_numpy(),
+            feature.flatten().to_numpy(),
+        )
 
     def gradient(self, weights: np.ndarray, bias: float) -> np.ndarray:
         """The gradient of the negative log likelihood, by each weight and then by the bias."""
@@ -313,3 +312,36 @@ class _Bags:
         by_logit = by_hazard[self.row] * odds / (1 + odds)
         by_weight = np.bincount(self.feature, by_logit[self.sentence], len(weights))
         return np.append(by_weight, by_logit.sum())
+
+
+def _occurrences(texts: pa.Array, features: np.ndarray) -> pa.StructArray:
+    """Each text's number of sentences, and the sentence and place of each feature found in it."""
+    parts = _Sentences.of(texts)
+    word, feature = parts.matches(features)
+    matches = pa.table({"word": word.astype(np.int32), "feature": feature})
+    uses = pa.table({"word": parts.word, "sentence": parts.sentence})
+    found = uses.join(matches, "word", join_type="inner", use_threads=False)
+    found = found.sort_by([("sentence", "ascending"), ("feature", "ascending")])
+    counts, sentence = np.bincount(parts.row, minlength=len(texts)), found["sentence"].to_numpy()
+    row = parts.row[sentence]
+    in_text = (sentence - arrays.offsets_of(counts)[row]).astype(np.int32)
+    places = in_text, found["feature"].to_numpy()
+    lists = [arrays.as_lists(row, values, len(texts)) for values in places]
+    return pa.StructArray.from_arrays([counts, *lists], ["sentences", "sentence", "feature"])
+
+
+def _fit(bags: _Bags, features: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
+    """Maximise the penalised noisy-or likelihood by Adam, projected onto weights of 0 or more."""
+    # The bias is the last parameter.
+    floor = np.append(np.zeros(len(features)), _LOWEST_BIAS)
+    parameters = np.append(np.zeros(len(features)), _FIRST_BIAS)
+    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    for step in range(1, steps + 1):
+        gradient = bags.gradient(parameters[:-1], parameters[-1])
+        gradient[:-1] += penalty
+        mean += 0.2 * (gradient - mean)
+        square += 0.1 * (gradient**2 - square)
+        move = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-9)
+        parameters = np.maximum(parameters - 0.4 * (1.02 - step / steps) * move, floor)
+    used = parameters[:-1] > 0
+    return ToxicityModel(features[used], parameters[:-1][used], float(parameters[-1]))

@@ -67,9 +67,9 @@ def test_a_stem_carries_over_to_an_unseen_form(spark, model):
 
 
 def test_the_sample_keeps_within_both_bounds(corpus):
-    by_rows = toxicity._training_sample(*corpus, max_rows=40, max_bytes=10**9)
+    by_rows = toxicity._training_sample(*corpus, max_rows=40, max_bytes=10**6).toArrow()
     assert 20 < len(by_rows) <= 40 and sum(by_rows["toxic"].to_pylist()) <= 20
-    by_bytes = toxicity._training_sample(*corpus, max_rows=1000, max_bytes=5000)
+    by_bytes = toxicity._training_sample(*corpus, max_rows=1000, max_bytes=5000).toArrow()
     assert 3000 < sum(map(len, by_bytes["text"].to_pylist())) <= 5000
 
 
