@@ -88,7 +88,7 @@ def fit_languages(
     docs: DataFrame,
     *,
     families: Mapping[str, tuple[str, ...]] = FAMILIES,
-    max_rows: int = 6000,
+    max_rows: int = 4000,
     cost: float = 1.0,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of a bounded sample of documents.
@@ -116,10 +116,12 @@ def fit_languages(
         sample_per_class(labelled, "lang", ["text"], max_rows)
         .select("draw", "lang", packed_features("text").alias("features"))
         .toArrow()
-        .sort_by([("draw", "ascending"), ("lang", "ascending")])
     )
-    features = arrays.raw_bytes(sample["features"])[0].view(np.float16).reshape(-1, _BUCKETS)
-    features, languages = features.astype(np.float32), np.array(sample["lang"].to_pylist(), str)
+    order = pc.sort_indices(sample, [("draw", "ascending"), ("lang", "ascending")]).to_pylist()
+    features = np.empty((len(sample), _BUCKETS), np.float32)
+    for place, row in enumerate(order):
+        features[place] = np.frombuffer(sample["features"][row].as_buffer(), np.float16)
+    languages = np.array(sample["lang"].to_pylist(), str)[order]
     family_of = {language: family for family in families for language in families[family]}
     kin = np.array([family_of.get(language, language) for language in languages], str)
     return LanguageModel(
