@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.support.arrays import offsets_of
 from tallyhouse.plans.ordering import OrderedGroups
 
 Source = str | None
@@ -160,24 +161,20 @@ def _with_slots(
     source_table = pa.table(
         {
             "name": pa.array(sources, pa.string()),
-            "source_no": pa.array(range(len(sources)), pa.int64()),
             "share": pa.array(shares, pa.int64()),
+            "first_turn": offsets_of(shares)[:-1],
         }
     )
-    turn_table = pa.table(
-        {
-            "source_no": pa.array([source for source, _ in turns], pa.int64()),
-            "turn": pa.array([block for _, block in turns], pa.int64()),
-            "phase": pa.array(range(len(turns)), pa.int64()),
-        }
-    )
+    # The blocks of a period are numbered source by source. Their slot in it is their phase.
+    phases = pa.array(sorted(range(len(turns)), key=turns.__getitem__), pa.int64())
+    turn_table = pa.table({"turn": pa.array(range(len(turns)), pa.int64()), "phase": phases})
     slot = F.expr(f"block DIV share * {period} + phase")
     return (
         placed.join(
             F.broadcast(spark.createDataFrame(source_table)), F.expr("source <=> name"), "left"
         )
-        .withColumn("turn", F.expr("block % share"))
-        .join(F.broadcast(spark.createDataFrame(turn_table)), ["source_no", "turn"], "left")
+        .withColumn("turn", F.expr("first_turn + block % share"))
+        .join(F.broadcast(spark.createDataFrame(turn_table)), "turn", "left")
         .withColumns(
             {
                 "weight": F.expr(f"nvl(share, 0) / {period}"),
