@@ -77,7 +77,7 @@ def mix_sources(
     slots = min((blocks[source] * total // weight for source, weight in targets.items()), default=0)
 
     placed = (
-        OrderedGroups.of(sized, ["source"], ["draw"])
+        OrderedGroups.of(sized, ["source"], ["draw"], wide=True)
         .with_preceding(offset=(F.sum, "bytes"))
         .rows()
         .selectExpr(
