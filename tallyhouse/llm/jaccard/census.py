@@ -24,14 +24,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.jaccard.shingles import Similarity, shingle_sets
 from tallyhouse.llm.support import arrays
-from tallyhouse.llm.support.frames import group_count
 
 _SLICE_BYTES = 1 << 22
 _TEXT_BYTES_PER_BUCKET = 1 << 24
 _SEVERAL_OWNERS = 0xFFFF
 _MESSAGE = pa.schema(
     {
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "slice": pa.binary(),
         "codes": pa.binary(),
         "owners": pa.binary(),
@@ -49,7 +48,7 @@ def isolated_texts(texts: DataFrame, text_bytes: int, similarity: Similarity) ->
         text_bytes: Their total length, which sets the number of buckets.
         similarity: What counts as a link.
     """
-    buckets = group_count(texts.sparkSession, text_bytes, _TEXT_BYTES_PER_BUCKET)
+    buckets = 1 + text_bytes // _TEXT_BYTES_PER_BUCKET
     message = from_arrow_schema(_MESSAGE)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,6 +62,7 @@ def isolated_texts(texts: DataFrame, text_bytes: int, similarity: Similarity) ->
     return (
         texts.select("fingerprint", "text")
         .mapInArrow(send, message)
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(_answer, message)
         .groupBy("slice")
@@ -96,7 +96,8 @@ def _messages(
     cuts = np.append(starts, len(keys))
     codes, owners = _blobs(keys.astype(np.uint32), cuts), _blobs(owners, cuts)
     names, no_roster = (pa.repeat(value, len(starts)) for value in (name, b""))
-    yield pa.record_batch([bucket[starts], names, codes, owners, no_roster], _MESSAGE)
+    addresses = bucket[starts].astype(np.int32)
+    yield pa.record_batch([addresses, names, codes, owners, no_roster], _MESSAGE)
 
 
 def _answer(messages: pa.Table) -> pa.Table:
