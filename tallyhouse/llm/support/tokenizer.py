@@ -18,6 +18,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # The pre-token pattern that goes with the GPT-2 family of vocabularies.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same, taking white space in blocks. A run of a million would overflow the matcher's stack.
+_IN_BLOCKS = PRE_TOKENS.replace(r"\s+(?!\S)", r"(?:\s{256})*\s{1,256}(?!\S)")
 
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_WORD_BYTES = 32
@@ -36,7 +38,7 @@ class TokenCounter:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._encode = tiktoken.Encoding(
-            "counter", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}
+            "counter", pat_str=_IN_BLOCKS, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
         self._known: dict[bytes, int] = {}
 

@@ -51,7 +51,7 @@ ODD_TEXTS = [
     "12 34 ... !?",
     "same line\nsame line\n\n \n \nsame line\r\nother",
     "la " * 300,
-    "x" * 20_000,
+    "x" * 300_000,
     " ".join(prose(random.Random(0), 60_000)),
 ]
 

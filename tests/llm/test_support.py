@@ -47,6 +47,14 @@ def test_tokens_are_counted_alike_in_every_slice(ranks, true_count):
     assert counts.tolist() == list(map(true_count, TEXTS))
 
 
+def test_white_space_of_any_length_is_counted(ranks, true_count):
+    counter = TokenCounter(ranks)
+    for length in (255, 256, 257, 512, 513, 1000):
+        text = "a" + "\n" * length + "b" + "\n" * length
+        assert counter.count(text) == true_count(text)
+    assert counter.count("\n" * 2_000_000) == 1000 * true_count("\n" * 2000)
+
+
 def test_a_sample_is_bounded_per_class_and_repeatable(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 10, 'rare', 'hot') AS label")
     first, second = (
