@@ -67,6 +67,8 @@ def isolated_texts(texts: DataFrame, text_bytes: int, similarity: Similarity) ->
         .applyInArrow(_answer, message)
         .groupBy("slice")
         .applyInArrow(tally, "fingerprint binary, size bigint")
+        # A retried task may slice its input anew, and so put a text on a second roster.
+        .distinct()
     )
 
 
