@@ -19,11 +19,14 @@ def start_proposal_replies(
     pace: Pace = CATCH_UP,
     within_minutes: int = 60,
     max_lateness: str | None = None,
+    salts: int = 8,
 ) -> StreamingQuery:
     """Pair each proposal with what its recipient writes back within `within_minutes`.
 
     Either may arrive first. The join is keyed by time slot as well as by the two users, so a busy
     pair is spread out and a reply meets only the proposals of its own slot and the one before.
+    Within a slot, replies are dealt over `salts` keys, to each of which the rarer proposals go.
+    That number must stay the same for the life of the stream.
 
     By default no message is too late, so Spark keeps the id and time of every private message.
     With `max_lateness`, such as "30 days", older ones leave the state and are no longer paired.
@@ -38,6 +41,7 @@ def start_proposal_replies(
         F.col("recipient").alias("partner"),
         F.col("ts").alias("proposed_at"),
         F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.explode(F.lit(list(range(salts)))).alias("salt"),
     )
     replies = private.select(
         F.col("message_id").alias("reply_id"),
@@ -46,12 +50,13 @@ def start_proposal_replies(
         F.col("sender").alias("partner"),
         F.col("ts").alias("replied_at"),
         slot.alias("slot"),
+        F.pmod(F.hash("message_id"), F.lit(salts)).alias("salt"),
     )
     if max_lateness:
         proposals = proposals.withWatermark("proposed_at", max_lateness)
         replies = replies.withWatermark("replied_at", max_lateness)
     pairs = (
-        proposals.join(replies, ["chat_id", "proposer", "partner", "slot"])
+        proposals.join(replies, ["chat_id", "proposer", "partner", "slot", "salt"])
         .where("replied_at > proposed_at")
         .where(f"replied_at <= proposed_at + INTERVAL {within_minutes:d} MINUTES")
         .select("proposal_id", "reply_id", "chat_id", "proposed_at", "replied_at")
