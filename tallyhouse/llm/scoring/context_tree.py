@@ -6,14 +6,15 @@ weighted probability Pw = (Pe + the product of its children's Pw) / 2. The next
 walking down from the root: each node contributes its own estimate with the share Pe / (2 Pw), and
 leaves the rest to the deeper ones.
 
-Pe depends only on counts, not on their order, so training is a grouped count. Below its first two
-levels the tree falls apart into subtrees, which are weighed in parallel. Only those two levels,
-the crown, come to the driver; they have at most 65,536 pairs of a context and a byte.
+Pe depends only on counts, not on their order, so the tree is a table per depth, with a row per
+gram: a context, with its nearest byte highest, and then the byte that follows it. Grouped sums
+lead up to the root, and joins lead back down. A context has at most 256 grams, and a gram at most
+256 children, so no key is hot however common it is in the corpus.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.scoring.tables import KeyTable, count_keys
 from tallyhouse.llm.support import arrays
-from tallyhouse.llm.support.frames import group_count, stored
+from tallyhouse.llm.support.frames import stored
 
-MIN_DEPTH, MAX_DEPTH = 2, 6
+MAX_DEPTH = 6
 _GRAMS_PER_TASK = 100_000
-_BELOW = [f"below_{bit}" for bit in range(8)]
+_BITS = range(8)
+_PARENT = "shiftleft(shiftright(key, 16), 8) | (key & 255)"
 _TABULATED = 4096
 _LOG_GAMMA_OF_HALVES = np.array([0.0, *(math.lgamma(n / 2) for n in range(1, _TABULATED))])
 
@@ -36,118 +38,78 @@ def fit_context_tree(texts: DataFrame, depth: int) -> KeyTable:
     """Learn from each `text` whose `train` is true, reading A-Z as a-z.
 
     Returns:
-        The natural logarithm of the probability of every gram in any of the texts. A gram is a
-        byte, or the end of a text, after a context of `depth` bytes.
+        For every gram in any of the texts, the natural logarithm of the probability of its byte
+        after its context of `depth` bytes. The end of a text counts as a byte.
     """
-    if not MIN_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must be from {MIN_DEPTH} to {MAX_DEPTH}.")
+    if not 0 <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from 0 to {MAX_DEPTH}.")
 
     def grams_of(some: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows, grams in arrays.byte_grams(pc.ascii_lower(some)):
-            yield rows, arrays.last_bytes(grams, depth + 1).view(np.int64)
+            keys = arrays.last_bytes(grams << np.uint64(8), depth + 1) & ~np.uint64(255)
+            yield rows, (keys | arrays.last_bytes(grams, 1)).view(np.int64)
 
     counts = stored(count_keys(texts, grams_of))
-    groups = group_count(texts.sparkSession, counts.count(), _GRAMS_PER_TASK)
-    subtree = f"shiftright(key, {8 * (depth - 2)}) & 65535"
-    forests = counts.withColumn("forest", F.expr(f"pmod(hash({subtree}), {groups})"))
-
-    def weigh(forest: pa.Table) -> pa.Table:
-        _, top, _ = _climb(_leaves(forest, depth)[0], depth - 1)
-        return pa.table({"gram": top.grams, "count": top.counts, **dict(zip(_BELOW, top.below))})
-
-    sums = [F.sum(name).alias(name) for name in ["count", *_BELOW]]
-    crown = (
-        forests.groupBy("forest")
-        .applyInArrow(weigh, f"gram bigint, count double, {' double, '.join(_BELOW)} double")
-        .groupBy("gram")
-        .agg(*sums)
-        .toArrow()
-        .sort_by("gram")
-    )
-    grams, crown_counts, *below = (column.to_numpy() for column in crown.columns)
-    from_crown, _, _ = _climb(_Level(grams, crown_counts, np.array(below)), 2)
-    shared = texts.sparkSession.sparkContext.broadcast((grams, from_crown.own, from_crown.rest))
-
-    def predict(forest: pa.Table) -> pa.Table:
-        crown_grams, own, rest = shared.value
-        leaves, rows = _leaves(forest, depth)
-        deeper, top, ancestor = _climb(leaves, depth - 1)
-        place = np.searchsorted(crown_grams, top.grams)[ancestor]
-        value = np.log(own[:, place] + rest[:, place] * deeper.own).sum(axis=0)
-        return forest.select(["key", "occurrences"]).take(rows).append_column("value", [value])
-
-    predicted = forests.groupBy("forest").applyInArrow(
-        predict, "key bigint, occurrences bigint, value double"
-    )
-    return KeyTable(stored(predicted), grams_of)
+    levels = [stored(_weighed(counts, counts.count()))]
+    for _ in range(depth):
+        levels.append(stored(_weighed(_parents(levels[-1]), levels[-1].count())))
+    value = " + ".join(f"ln(own_{bit})" for bit in _BITS)
+    leaves = reduce(_descend, reversed(levels))
+    return KeyTable(stored(leaves.selectExpr("key", "occurrences", f"{value} AS value")), grams_of)
 
 
-@dataclass(frozen=True)
-class _Level:
-    """The nodes at one depth.
+def _weighed(level: DataFrame, max_grams: int) -> DataFrame:
+    """The grams of one depth, each with three numbers for the node of each of its bits.
 
-    Attributes:
-        grams: Sorted pairs of a context, with its nearest byte highest, and then a byte.
-        counts: How often each pair occurs in training.
-        below: For each bit, values that sum over a node's grams to the logarithm of the product of
-            its children's Pw. The leaves have None.
+    The node gives the bit the probability `own` + `rest` * that given by the deeper nodes. Summed
+    over the node's grams, `weighted` is the logarithm of its Pw.
     """
+    tasks = 1 + max_grams // _GRAMS_PER_TASK
+    added = [f"{name}_{bit} double" for bit in _BITS for name in ("own", "rest", "weighted")]
+    return (
+        level.withColumn("task", F.expr(f"pmod(hash(shiftright(key, 8)), {tasks})"))
+        .repartitionById(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(_weigh, f"key bigint, occurrences bigint, count bigint, {', '.join(added)}")
+    )
 
-    grams: np.ndarray
-    counts: np.ndarray
-    below: np.ndarray | None
-
-
-@dataclass(frozen=True)
-class _Mixture:
-    """For each bit and gram, the probability is `own` + `rest` * that given by deeper nodes."""
-
-    own: np.ndarray
-    rest: np.ndarray
 
+def _parents(weighed: DataFrame) -> DataFrame:
+    """The grams with one byte less of context, and the sums over their children."""
+    summed = ["occurrences", "count", *(f"weighted_{bit}" for bit in _BITS)]
+    return weighed.groupBy(F.expr(_PARENT).alias("key")).agg(*(F.sum(c).alias(c) for c in summed))
 
-def _leaves(forest: pa.Table, depth: int) -> tuple[_Level, np.ndarray]:
-    """The deepest level of some whole subtrees, and the row of `forest` for each of its grams."""
-    keys = forest["key"].to_numpy()
-    grams = (keys & (1 << 8 * depth) - 1) << 8 | keys >> 8 * depth
-    rows = np.argsort(grams)
-    return _Level(grams[rows], forest["count"].to_numpy()[rows].astype(float), None), rows
 
+def _descend(above: DataFrame, level: DataFrame) -> DataFrame:
+    """`level` with the `own` and `rest` of the whole path from the root."""
+    parents = above.select(F.struct("*").alias("up"))
+    return level.join(parents, F.expr(f"({_PARENT}) = up.key")).selectExpr(
+        "key",
+        "occurrences",
+        *(f"up.own_{bit} + up.rest_{bit} * own_{bit} AS own_{bit}" for bit in _BITS),
+        *(f"up.rest_{bit} * rest_{bit} AS rest_{bit}" for bit in _BITS),
+    )
 
-def _climb(level: _Level, steps: int) -> tuple[_Mixture, _Level, np.ndarray]:
-    """Weigh `steps` levels, from `level` towards the root.
 
-    Returns:
-        Their mixture for each gram of `level`, the next level up, and each gram's ancestor in it.
-    """
-    ancestor, own, rest = np.arange(len(level.grams)), 0.0, 1.0
-    for _ in range(steps):
-        mixture, log_weighted = _weigh(level)
-        own = mixture.own[:, ancestor] + mixture.rest[:, ancestor] * own
-        rest = mixture.rest[:, ancestor] * rest
-        shorter = level.grams >> 16 << 8 | level.grams & 255
-        grams, parent = np.unique(shorter, return_inverse=True)
-        sums = [np.bincount(parent, part, len(grams)) for part in (level.counts, *log_weighted)]
-        level, ancestor = _Level(grams, sums[0], np.array(sums[1:])), parent[ancestor]
-    return _Mixture(own, rest), level, ancestor
-
-
-def _weigh(level: _Level) -> tuple[_Mixture, np.ndarray]:
-    """The mixture of one level, and the logarithm of each node's Pw at the first of its grams."""
-    own, rest, log_weighted = np.zeros((3, 8, len(level.grams)))
-    for bit in range(8):
-        opens = arrays.starts_run(level.grams >> 8 - bit)
-        node, is_one = np.cumsum(opens) - 1, level.grams >> 7 - bit & 1
-        seen, ones = np.bincount(node, level.counts), np.bincount(node, level.counts * is_one)
-        weighted = estimated = _log_estimate(seen - ones, ones)
-        if level.below is not None:
-            children = np.bincount(node, level.below[bit])
+def _weigh(contexts: pa.Table) -> pa.Table:
+    contexts = contexts.sort_by("key")
+    grams, counts = contexts["key"].to_numpy(), contexts["count"].to_numpy()
+    columns = {name: contexts[name] for name in ("key", "occurrences", "count")}
+    for bit in _BITS:
+        opens = arrays.starts_run(grams >> (8 - bit))
+        node, is_one = np.cumsum(opens) - 1, (grams >> (7 - bit)) & 1
+        seen, ones = np.bincount(node, counts), np.bincount(node, counts * is_one)
+        estimated = _log_estimate(seen - ones, ones)
+        weighted, rest = estimated, np.zeros(len(grams))
+        if f"weighted_{bit}" in contexts.column_names:
+            children = np.bincount(node, contexts[f"weighted_{bit}"].to_numpy())
             weighted = np.logaddexp(estimated, children) - math.log(2)
-            rest[bit] = np.exp(-np.logaddexp(0, estimated - children))[node]
+            rest = np.exp(-np.logaddexp(0, estimated - children))[node]
         agreeing = np.where(is_one, ones[node], (seen - ones)[node])
-        own[bit] = (1 - rest[bit]) * (agreeing + 0.5) / (seen[node] + 1)
-        log_weighted[bit, opens] = weighted
-    return _Mixture(own, rest), log_weighted
+        columns[f"own_{bit}"] = (1 - rest) * (agreeing + 0.5) / (seen[node] + 1)
+        columns[f"rest_{bit}"] = rest
+        columns[f"weighted_{bit}"] = np.where(opens, weighted[node], 0)
+    return pa.table(columns)
 
 
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ def assert_baseline(rows, trains):
         assert (row["train_tokens"], row["base_score"]) == (total, pytest.approx(expected))
 
 
-@pytest.mark.parametrize("depth, broadcast_keys", [(2, 10**6), (4, 25), (6, 0)])
+@pytest.mark.parametrize("depth, broadcast_keys", [(0, 10**6), (4, 25), (6, 0)])
 def test_scores_equal_the_definition(spark, depth, broadcast_keys):
     rng = random.Random(depth)
     texts = [" ".join(prose(rng, 6, ["ab", "Ba", "é"])) for _ in range(8)]
