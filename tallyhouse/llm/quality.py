@@ -31,7 +31,7 @@ def fit_likelihood_ratios(
 ) -> list[float]:
     """The log likelihood ratio of each hash bucket, from one pass over all documents.
 
-    Each task shuffles one row per bucket, and only the totals of the buckets reach the driver.
+    Each task shuffles one row per bucket, and only the totals of the buckets are collected.
 
     Args:
         docs: The raw corpus, with `doc_id` and `text`. A repeated row counts each time.

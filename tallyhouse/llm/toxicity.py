@@ -58,7 +58,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn sentence scores from document labels, on a bounded sample.
 
-    Executors reduce the sample to its few telling features, and only those reach the driver.
+    Executors reduce the sample to its few telling features, and only those are collected.
 
     Labels that are null, not 0 or 1, or without a document are ignored, as are empty texts. A
     document that has both labels counts as toxic. Without toxic examples, all scores are near 0.
