@@ -28,6 +28,8 @@ _PLANNERS = {
     "award": achievements.plan_awards,
 }
 _LOGGED = ["seq", "kind", "game_id", "country_id", "reject_code"]
+# What a scope's task gets of a request, and what it gives back. Long texts stay behind.
+_POSTED, _VERDICT = ["seq", "fault", "steps"], ["reject_code", "before", "after"]
 
 
 def build_infrastructure(state: State, requests: DataFrame, rules: Rules = STANDARD) -> Changes:
@@ -121,10 +123,13 @@ def _post(
 ) -> tuple[DataFrame, Changes]:
     """Judge the new requests of the given kinds, and update the stock and the log."""
     unseen = not_logged(requests, state, "request_log", "seq")
-    planned = reduce(DataFrame.unionByName, (_PLANNERS[kind](unseen, state) for kind in kinds))
+    planned = materialize(
+        reduce(DataFrame.unionByName, (_PLANNERS[kind](unseen, state) for kind in kinds))
+    )
     # Only barters link one country's balances to another's.
     scope = GAME if "barter" in kinds else COUNTRY
-    judged = materialize(stock.post_requests(materialize(planned), state, scope, rules))
+    posted = stock.post_requests(planned.select(*scope, *_POSTED), state, scope, rules)
+    judged = materialize(planned.join(posted.select("seq", *_VERDICT), "seq"))
     return judged, _stock_and_log(state, requests, judged, judged)
 
 
