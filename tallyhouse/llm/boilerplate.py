@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import computed_once, using
 from tallyhouse.llm.support.frames import broadcast_if_small, fresh_name, stored, with_fields
+from tallyhouse.llm.support.web import stripped
 from tallyhouse.plans.skew import lookup
 
 BOILERPLATE_RATIO = 0.02
@@ -91,7 +92,7 @@ def drop_boilerplate(
 
 
 def _line_hash(line: Column) -> Column:
-    return using(F.btrim(line, F.lit(" \t\r")), lambda core: F.when(core != "", F.xxhash64(core)))
+    return using(stripped(line), lambda core: F.when(core != "", F.xxhash64(core)))
 
 
 def _summary(lines: Column, kept: Column) -> Column:

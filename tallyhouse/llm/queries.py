@@ -21,6 +21,7 @@ from tallyhouse.llm import (
     scoring,
     toxicity,
 )
+from tallyhouse.llm.support.frames import stored
 from tallyhouse.llm.support.tokenizer import load_ranks, token_count
 from tallyhouse.llm.support.web import host_of, visible_text
 
@@ -67,7 +68,8 @@ def pages_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_table(spark, sf_dir, "pages").select(
         "page_id", host_of("url").alias("host"), visible_text("html").alias("text")
     )
-    return boilerplate.drop_boilerplate(pages)
+    # The operator reads its input twice, and reading text costs far less than extracting it.
+    return boilerplate.drop_boilerplate(stored(pages))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

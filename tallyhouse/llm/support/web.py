@@ -1,8 +1,14 @@
 """The host and the visible lines of a web page."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import using
+
+_BLANKS = "\t\r\n"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]+\]|[^/?#:\s]+)"
 
 # HTML elements that start or end a line of text.
@@ -11,6 +17,7 @@ _BLOCKS = (
     "|hr|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul"
 )
 _HIDDEN = r"!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z)"
+_TAG = r"<[/a-zA-Z][^<>]*+>"
 _INLINE_TAG = rf"(?!/?(?:{_BLOCKS})\b)[/!?a-z][^<>]*+>"
 
 # Common character references. The ampersand comes last, so that nothing is decoded twice.
@@ -34,7 +41,25 @@ def host_of(url: Column | str) -> Column:
 def visible_text(html: Column | str) -> Column:
     """A page without its markup, scripts and comments, one line per block element."""
     blocks_only = F.regexp_replace(html, f"<(?is:{_HIDDEN}|{_INLINE_TAG})", "")
-    text = F.regexp_replace(blocks_only, r"<[/a-zA-Z][^<>]*+>(?:\s*+<[/a-zA-Z][^<>]*+>)*+", "\n")
+    lines = F.array_remove(F.split(blocks_only, rf"{_TAG}(?:\s*+{_TAG})*+"), "")
+    return stripped(F.array_join(F.transform(lines, _decoded), "\n"))
+
+
+def stripped(text: Column) -> Column:
+    """A text without the white space around it.
+
+    Trimming anything but spaces walks the whole text, so that is done only where it is needed.
+    """
+
+    def finish(core: Column) -> Column:
+        padded = reduce(or_, (core.startswith(blank) | core.endswith(blank) for blank in _BLANKS))
+        return F.when(padded, F.btrim(core, F.lit(" " + _BLANKS))).otherwise(core)
+
+    return using(F.trim(text), finish)
+
+
+def _decoded(line: Column) -> Column:
+    decoded = line
     for entity, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.btrim(text, F.lit(" \t\r\n"))
+        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
+    return F.when(line.contains("&"), decoded).otherwise(line)
