@@ -62,8 +62,10 @@ def mix_sources(
     """
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive.")
+    # Under names of their own the caller's columns cannot clash, and can still be pruned.
+    given = {f"given_{i}": name for i, name in enumerate(docs.drop(*SCHEDULE_COLUMNS).columns)}
     sized = docs.select(
-        F.struct("*").alias("row"),
+        *(F.struct("*")[name].alias(alias) for alias, name in given.items()),
         F.col("source").cast("string").alias("source"),
         F.greatest(F.octet_length("text"), F.lit(1)).cast("bigint").alias("bytes"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
@@ -81,15 +83,14 @@ def mix_sources(
         .with_preceding(offset=(F.sum, "bytes"))
         .rows()
         .selectExpr(
-            "row",
+            *given,
             "source",
             f"nvl(offset, 0) DIV {block_bytes} AS block",
             f"nvl(offset, 0) % {block_bytes} AS block_offset",
         )
     )
     scheduled = _with_slots(placed, list(targets), whole_shares(list(targets.values())), slots)
-    kept = [name for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS]
-    return scheduled.select(*(F.col("row")[name].alias(name) for name in kept), *SCHEDULE_COLUMNS)
+    return scheduled.select(*given, *SCHEDULE_COLUMNS).toDF(*given.values(), *SCHEDULE_COLUMNS)
 
 
 def in_mix_order(mixed: DataFrame) -> DataFrame:
