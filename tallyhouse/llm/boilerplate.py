@@ -27,6 +27,7 @@ def find_boilerplate(
     host: str = "host",
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
+    copies_once: bool = False,
 ) -> DataFrame:
     """The boilerplate of each site: `host`, `line_hash`, `n_pages`, `host_pages` and `share`.
 
@@ -37,17 +38,24 @@ def find_boilerplate(
         host: The column that tells the site.
         ratio: The share of its site's pages that a line must exceed.
         min_pages: The fewest pages that it must be on, which protects small sites.
+        copies_once: Whether pages of a site that have the same set of lines count as one page.
+            Otherwise a text that is copied often enough is boilerplate, and no copy of it is left.
     """
     site = F.struct(F.col(host).alias("host")).alias("site")
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
+    if copies_once:
+        line_set = F.sort_array(F.array_compact(hashes))
+        counted = stored(pages.select(site, line_set.alias("hashes")).distinct())
+    else:
+        counted = pages.select(site, hashes.alias("hashes"))
     repeated = (
-        pages.select(site, F.explode_outer(hashes).alias("line_hash"))
+        counted.select("site", F.explode_outer("hashes").alias("line_hash"))
         .where("line_hash IS NOT NULL")
         .groupBy("site", "line_hash")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
     )
-    totals = pages.groupBy(site).agg(F.count("*").alias("host_pages"))
+    totals = counted.groupBy("site").agg(F.count("*").alias("host_pages"))
     return (
         lookup(repeated, totals, ["site"], "inner")
         .selectExpr("site.host", "line_hash", "n_pages", "host_pages", "n_pages / host_pages share")
@@ -61,6 +69,7 @@ def drop_boilerplate(
     host: str = "host",
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
+    copies_once: bool = False,
 ) -> DataFrame:
     """Remove the lines of `find_boilerplate` from every `text`; the rest keep their order.
 
@@ -73,11 +82,11 @@ def drop_boilerplate(
         has no lines. A page of nothing but boilerplate stays, with an empty text.
     """
     site, hashes = fresh_name(), fresh_name()
-    lists = stored(
-        find_boilerplate(pages, host=host, ratio=ratio, min_pages=min_pages)
-        .groupBy(F.col("host").alias(site))
-        .agg(F.sort_array(F.collect_list("line_hash")).alias(hashes))
+    found = find_boilerplate(
+        pages, host=host, ratio=ratio, min_pages=min_pages, copies_once=copies_once
     )
+    by_site = found.groupBy(F.col("host").alias(site))
+    lists = stored(by_site.agg(F.sort_array(F.collect_list("line_hash")).alias(hashes)))
     entries = lists.agg(F.sum(F.size(hashes))).first()[0] or 0
     joined = pages.join(
         broadcast_if_small(lists, entries), F.col(host).eqNullSafe(F.col(site)), "left"

@@ -44,6 +44,14 @@ def test_a_small_site_keeps_its_lines(spark):
     assert cleaned(spark, ["a", "b", "b"], ["only", "twice", "twice"]) == ["only", "twice", "twice"]
 
 
+def test_a_much_copied_text_survives_if_copies_count_once(spark):
+    bodies = ["a poem\nin two lines"] * 20 + ["in two lines\n\na poem ", "news", "a letter"]
+    texts = [f"{body}\nHome" for body in bodies] + [None, None, ""]
+    hosts, limits = [None] * len(texts), {"ratio": 0.5, "min_pages": 2}
+    assert cleaned(spark, hosts, texts, **limits)[:20] == [""] * 20
+    assert cleaned(spark, hosts, texts, copies_once=True, **limits) == [*bodies, None, None, ""]
+
+
 @pytest.mark.parametrize("plan", ["settings", "no_broadcasts"])
 def test_against_counting_by_hand(spark, request, plan):
     request.getfixturevalue(plan)
