@@ -31,8 +31,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are common within a source, which stands for the site."""
-    cleaned = with_same_columns(docs, partial(boilerplate.drop_boilerplate, host="source"))
+    """Remove the lines that are common within a source, which stands for the site.
+
+    Copies count once, so that a much-copied text reaches the next stage, which keeps one of them.
+    """
+    clean = partial(boilerplate.drop_boilerplate, host="source", copies_once=True)
+    cleaned = with_same_columns(docs, clean)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
