@@ -63,6 +63,16 @@ def test_one_document_of_each_group_stays(output):
     assert ids(output, "jaccard_join") == sorted({*ids(output, "line_dedup")} - {*NEAR_COPY_OF})
 
 
+def test_one_copy_of_a_text_that_fills_a_third_of_its_source_stays_whole(spark, folder):
+    rng = random.Random(12)
+    bodies = [" ".join(prose(rng, 40)) for _ in range(60)]
+    texts = [f"{body}\n{FOOTER}" for body in bodies + bodies[:1] * 30]
+    docs = documents(spark, texts, sources=["web"] * len(texts))
+    cleaned = corpus_pipeline.drop_boilerplate_lines(spark, docs, folder)
+    kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, folder)
+    assert sorted(kept.select("doc_id", "text").collect()) == list(enumerate(bodies))
+
+
 def test_the_mix_thins_the_hot_source_and_is_stored_in_its_order(spark, output):
     before, after = (
         Counter(row["source"] for row in written(output, stage))
