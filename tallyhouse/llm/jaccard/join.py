@@ -44,14 +44,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPY) ->
 
     A tie goes by a hash of the text, then of the whole row. Rows without words are groups of their
     own, so they stay, once for each id and text.
+
+    Only the rows that go or are repeated are listed. While that list is small enough to broadcast,
+    the others are filtered where they lie.
     """
-    keepers = _groups(_Corpus.of(docs, similarity), similarity).where("is_first")
-    identity = F.struct("doc_id", "fingerprint").alias("identity")
+    exceptions = stored(
+        _groups(_Corpus.of(docs, similarity), similarity)
+        .groupBy(F.struct("doc_id", "fingerprint").alias("identity"))
+        .agg(F.bool_or("is_first").alias("stays"), F.count("*").alias("repeats"))
+        .where("NOT stays OR repeats > 1")
+    )
     rows = docs.select(
         F.struct("doc_id", _fingerprint()).alias("identity"), F.struct("*").alias("row")
     )
-    distinct = rows.groupBy("identity").agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
-    return distinct.join(keepers.select(identity).distinct(), "identity").select("row.*")
+    kept = rows.join(broadcast_if_small(exceptions), "identity", "left_anti")
+    repeated = exceptions.where("stays")
+    if not repeated.isEmpty():
+        copies = rows.join(broadcast_if_small(repeated), "identity", "left_semi")
+        chosen = F.expr("min_by(row, xxhash64(string(row)))")
+        kept = kept.union(copies.groupBy("identity").agg(chosen))
+    return kept.select("row.*")
 
 
 def similar_pairs(

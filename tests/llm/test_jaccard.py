@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     documents,
     expected_by_sql,
     odd_documents,
+    plan_of,
     prose,
     rows_of,
     words_of,
@@ -158,7 +159,9 @@ def test_odd_rows(spark):
     )
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("plan", ["settings", "no_broadcasts"])
+def test_one_row_of_each_group_stays_with_its_columns(spark, request, plan):
+    request.getfixturevalue(plan)
     docs = odd_documents(spark)
     blanks = docs.where("doc_id < 3").selectExpr("doc_id + 100", "* EXCEPT (doc_id)")
     kept = jaccard.drop_near_duplicates(docs.union(blanks))
@@ -167,6 +170,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert Counter(row["doc_id"] for row in rows_of(kept)) == Counter(expected)
 
 
+def test_the_rows_that_stay_are_not_shuffled(spark, tmp_path):
+    texts = drifting_texts(3, count=80)
+    documents(spark, texts).write.parquet(f"{tmp_path}/docs")
+    kept = jaccard.drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs"))
+    assert "hashpartitioning" not in plan_of(kept)
+    firsts = {first for _, first, _ in groups_by_brute_force(texts).values()}
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == sorted(firsts)
+
+
 def test_an_empty_table(spark):
     assert jaccard.near_duplicate_groups(documents(spark, [])).isEmpty()
 
