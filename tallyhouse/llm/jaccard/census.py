@@ -27,6 +27,8 @@ from tallyhouse.llm.support import arrays
 
 _SLICE_BYTES = 1 << 22
 _TEXT_BYTES_PER_BUCKET = 1 << 24
+# Beyond this many, a task takes several buckets, one after the other.
+_MAX_PARTITIONS = 1 << 16
 _SEVERAL_OWNERS = 0xFFFF
 _MESSAGE = pa.schema(
     {
@@ -62,7 +64,7 @@ def isolated_texts(texts: DataFrame, text_bytes: int, similarity: Similarity) ->
     return (
         texts.select("fingerprint", "text")
         .mapInArrow(send, message)
-        .repartitionById(buckets, "bucket")
+        .repartitionById(min(buckets, _MAX_PARTITIONS), "bucket")
         .groupBy("bucket")
         .applyInArrow(_answer, message)
         .groupBy("slice")

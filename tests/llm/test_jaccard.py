@@ -95,6 +95,14 @@ def test_groups_with_the_plans_for_large_tables(spark, no_broadcasts, settings,
     assert groups_of(result) == groups_by_brute_force(texts)
 
 
+def test_the_census_is_the_same_when_buckets_share_a_task(spark, monkeypatch):
+    texts = documents(spark, drifting_texts(4)).select("text", join._fingerprint())
+    in_one_bucket = sorted(census.isolated_texts(texts, 0, Similarity()).collect())
+    monkeypatch.setattr(census, "_MAX_PARTITIONS", 3)
+    in_many = sorted(census.isolated_texts(texts, 10**9, Similarity()).collect())
+    assert in_one_bucket and in_many == in_one_bucket
+
+
 def test_pairs_and_membership_equal_brute_force(spark):
     texts = drifting_texts(2)
     links, members = jaccard.similar_pairs(documents(spark, texts))
