@@ -34,7 +34,8 @@ def with_same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -
     """
     whole = fresh_name()
     seen = [name for name in ("doc_id", "source", "text") if name in docs.columns]
-    result = step(docs.select(*seen, F.struct("*").alias(whole)))
+    # The text travels beside the row, so a second copy inside it would double every shuffle.
+    result = step(docs.select(*seen, F.struct("*").withField("text", F.lit("")).alias(whole)))
     return result.select(F.col(whole).withField("text", F.col("text")).alias("row")).select("row.*")
 
 
