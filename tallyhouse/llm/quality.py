@@ -27,7 +27,7 @@ MAX_BUCKETS = 1 << 20
 
 
 def fit_likelihood_ratios(
-    docs: DataFrame, trusted: DataFrame, *, buckets: int = 1 << 14, smoothing: float = 2.0
+    docs: DataFrame, trusted: DataFrame, *, buckets: int = 1 << 16, smoothing: float = 2.0
 ) -> list[float]:
     """The log likelihood ratio of each hash bucket, from one pass over all documents.
 
@@ -37,7 +37,8 @@ def fit_likelihood_ratios(
         docs: The raw corpus, with `doc_id` and `text`. A repeated row counts each time.
         trusted: The `doc_id` of the documents in it that are known to be good. Null and repeated
             ids are ignored. Without any, every ratio is 1.
-        buckets: The number of hash buckets, at most `MAX_BUCKETS`.
+        buckets: The number of hash buckets, at most `MAX_BUCKETS`. Clean n-grams dilute the junk
+            that shares their bucket, so the rarer the junk, the more buckets it takes to find it.
         smoothing: The count added to each trusted bucket. The raw buckets get the same in
             proportion, so an n-gram without evidence is neutral.
     """

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
@@ -83,6 +84,17 @@ def test_junk_goes_and_untrusted_clean_documents_stay(spark):
     assert not any(row["base_failed"] for row in rows.values())
 
 
+def test_junk_goes_when_it_is_one_document_in_two_hundred(spark):
+    # All words are made up for the test. The junk has thirty of its own.
+    rng = random.Random(9)
+    words = ["".join(rng.choices(ascii_lowercase, k=7)) for _ in range(50_000)]
+    vocabularies = [words[30:]] * 1990 + [words[:30]] * 10
+    docs = documents(spark, [" ".join(rng.choices(own, k=100)) for own in vocabularies])
+    rows = by_id(judge_quality(docs, fit_likelihood_ratios(docs, docs.where("doc_id < 1990"))))
+    assert not any(row["base_failed"] for row in rows.values())
+    assert [number for number in range(2000) if not rows[number]["kept"]] == [*range(1990, 2000)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = rows_of(judge_quality(docs, fit_likelihood_ratios(docs, docs.limit(0))))
