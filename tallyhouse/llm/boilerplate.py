@@ -18,7 +18,6 @@ from tallyhouse.llm.support.web import stripped
 from tallyhouse.plans.skew import lookup
 
 BOILERPLATE_RATIO = 0.02
-MIN_PAGES = 5
 
 
 def find_boilerplate(
@@ -26,7 +25,7 @@ def find_boilerplate(
     *,
     host: str = "host",
     ratio: float = BOILERPLATE_RATIO,
-    min_pages: int = MIN_PAGES,
+    min_pages: int | None = None,
     copies_once: bool = False,
 ) -> DataFrame:
     """The boilerplate of each site: `host`, `line_hash`, `n_pages`, `host_pages` and `share`.
@@ -37,23 +36,23 @@ def find_boilerplate(
         pages: `text`, and the column named by `host`.
         host: The column that tells the site.
         ratio: The share of its site's pages that a line must exceed.
-        min_pages: The fewest pages that it must be on, which protects small sites.
-        copies_once: Whether pages of a site that have the same set of lines count as one page.
-            Otherwise a text that is copied often enough is boilerplate, and no copy of it is left.
+        min_pages: The fewest pages that it must be on. By default it must be on two pages with
+            different sets of lines, so a page and its copies keep what only they have.
+        copies_once: Whether pages of a site that have the same set of lines count as one page,
+            towards both `ratio` and a given `min_pages`.
     """
     site = F.struct(F.col(host).alias("host")).alias("site")
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
+    counted = pages.select(site, F.sort_array(F.array_compact(hashes)).alias("hashes"))
     if copies_once:
-        line_set = F.sort_array(F.array_compact(hashes))
-        counted = stored(pages.select(site, line_set.alias("hashes")).distinct())
-    else:
-        counted = pages.select(site, hashes.alias("hashes"))
+        counted = stored(counted.distinct())
     repeated = (
-        counted.select("site", F.explode_outer("hashes").alias("line_hash"))
+        counted.withColumn("line_set", F.xxhash64("hashes"))
+        .select("site", "line_set", F.explode_outer("hashes").alias("line_hash"))
         .where("line_hash IS NOT NULL")
         .groupBy("site", "line_hash")
-        .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= min_pages)
+        .agg(F.count("*").alias("n_pages"), F.expr("min(line_set) < max(line_set) AS pages_differ"))
+        .where(F.col("pages_differ") if min_pages is None else F.col("n_pages") >= min_pages)
     )
     totals = counted.groupBy("site").agg(F.count("*").alias("host_pages"))
     return (
@@ -68,7 +67,7 @@ def drop_boilerplate(
     *,
     host: str = "host",
     ratio: float = BOILERPLATE_RATIO,
-    min_pages: int = MIN_PAGES,
+    min_pages: int | None = None,
     copies_once: bool = False,
 ) -> DataFrame:
     """Remove the lines of `find_boilerplate` from every `text`; the rest keep their order.

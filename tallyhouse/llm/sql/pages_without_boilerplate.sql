@@ -22,14 +22,21 @@ lines AS (
     SELECT page_id, host, host_pages, unnest(lines) AS line, generate_subscripts(lines, 1) AS place
     FROM visible
 ),
+cores AS (
+    SELECT *, trim(line, E' \t\r') AS core FROM lines
+),
+line_sets AS (
+    SELECT page_id, dense_rank() OVER (ORDER BY list_sort(list(DISTINCT core))) AS line_set
+    FROM cores WHERE core <> '' GROUP BY page_id
+),
 counted AS (
-    SELECT *, trim(line, E' \t\r') AS core,
-        count(DISTINCT page_id) OVER (PARTITION BY host, core) AS n_pages
-    FROM lines
+    SELECT *, count(DISTINCT page_id) OVER (PARTITION BY host, core) AS n_pages,
+        count(DISTINCT line_set) OVER (PARTITION BY host, core) AS n_different
+    FROM cores LEFT JOIN line_sets USING (page_id)
 ),
 kept AS (
     SELECT page_id, string_agg(line, chr(10) ORDER BY place) AS rest, count(*) AS n_kept
-    FROM counted WHERE core = '' OR n_pages < 5 OR n_pages / host_pages <= 0.02 GROUP BY ALL
+    FROM counted WHERE core = '' OR n_different < 2 OR n_pages / host_pages <= 0.02 GROUP BY ALL
 )
 SELECT page_id, host, if(lines IS NULL, NULL, coalesce(rest, '')) AS text,
     coalesce(len(lines), 0) AS n_lines, n_lines - coalesce(n_kept, 0) AS n_dropped

@@ -44,6 +44,20 @@ def test_a_small_site_keeps_its_lines(spark):
     assert cleaned(spark, ["a", "b", "b"], ["only", "twice", "twice"]) == ["only", "twice", "twice"]
 
 
+@pytest.mark.parametrize("copies_once", [False, True])
+def test_the_ratio_decides_on_small_sites_too(spark, copies_once):
+    pages = [(size, number) for size in (2, 3, 4, 99, 100) for number in range(size)]
+    hosts = [f"site of {size}" for size, _ in pages]
+    texts = [f"story {number}" + "\nHome" * (number < 2) for _, number in pages]
+    expected = [text.removesuffix("\nHome") for text in texts[:-100]] + texts[-100:]
+    assert cleaned(spark, hosts, texts, copies_once=copies_once) == expected
+
+
+def test_a_copied_article_loses_only_what_a_different_page_has_too(spark):
+    bodies = ["a poem\nin two lines"] * 6 + ["in two lines\n\na poem ", "news"]
+    assert cleaned(spark, ["a"] * 8, [f"{body}\nHome" for body in bodies]) == bodies
+
+
 def test_a_much_copied_text_survives_if_copies_count_once(spark):
     bodies = ["a poem\nin two lines"] * 20 + ["in two lines\n\na poem ", "news", "a letter"]
     texts = [f"{body}\nHome" for body in bodies] + [None, None, ""]
