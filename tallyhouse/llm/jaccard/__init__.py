@@ -4,7 +4,14 @@ from tallyhouse.llm.jaccard.join import (
     drop_near_duplicates,
     near_duplicate_groups,
     similar_pairs,
+    with_clusters,
 )
 from tallyhouse.llm.jaccard.shingles import Similarity
 
-__all__ = ["Similarity", "drop_near_duplicates", "near_duplicate_groups", "similar_pairs"]
+__all__ = [
+    "Similarity",
+    "drop_near_duplicates",
+    "near_duplicate_groups",
+    "similar_pairs",
+    "with_clusters",
+]

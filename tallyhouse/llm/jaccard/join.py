@@ -21,7 +21,7 @@ from tallyhouse.llm.jaccard.census import isolated_texts
 from tallyhouse.llm.jaccard.shingles import Similarity, shingle_sets
 from tallyhouse.llm.jaccard.verification import verify
 from tallyhouse.llm.support import arrays
-from tallyhouse.llm.support.frames import broadcast_if_small, stored
+from tallyhouse.llm.support.frames import broadcast_if_small, fresh_name, stored
 from tallyhouse.plans.graphs import connected_components
 from tallyhouse.plans.skew import lookup
 
@@ -39,6 +39,24 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPY) -
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def with_clusters(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
+    """Every row of `docs` with a `cluster` that it shares with its copies and near copies.
+
+    A cluster is named by the MD5 of its group's first text, so it needs no id. Equal texts always
+    share one, even if they have no words. A null text has none.
+    """
+    own, first = fresh_name(), fresh_name()
+    followers = stored(
+        _groups(_Corpus.of(docs, similarity), similarity)
+        .where("fingerprint != first_fingerprint")
+        .selectExpr("lower(hex(fingerprint))", "lower(hex(first_fingerprint))")
+        .toDF(own, first)
+        .distinct()
+    )
+    joined = docs.withColumn(own, F.md5("text")).join(broadcast_if_small(followers), own, "left")
+    return joined.withColumn("cluster", F.coalesce(first, own)).drop(own, first)
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
     """Keep the row with the smallest id of each group, with all its columns.
 
@@ -171,7 +189,7 @@ def _components(ordered: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _groups(corpus: _Corpus, similarity: Similarity) -> DataFrame:
-    """The columns of `near_duplicate_groups`, `fingerprint`, and whether a row `is_first`."""
+    """The columns of `near_duplicate_groups`, `fingerprint`, `first_fingerprint` and `is_first`."""
     sets = corpus.sets.join(_components(corpus.ordered, similarity), "node", "left")
     texts = stored(
         sets.select("fingerprint", "size", "component")
@@ -192,6 +210,7 @@ def _groups(corpus: _Corpus, similarity: Similarity) -> DataFrame:
     return corpus.members.join(verdicts, "fingerprint").selectExpr(
         "doc_id",
         "fingerprint",
+        "first.fingerprint AS first_fingerprint",
         "size AS n_shingles",
         "if(size = 0, doc_id, first.first_id) AS component_id",
         "if(size = 0, 1, documents) AS component_size",

@@ -58,9 +58,9 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in the training sequences."""
-    docs = read_table(spark, sf_dir, "documents")
-    return packing.pack_sequences(docs, token_count("text", load_ranks(spark)))
+    """The place of every document's tokens in the training sequences, near copies apart."""
+    docs = jaccard.with_clusters(read_table(spark, sf_dir, "documents"))
+    return packing.pack_sequences(docs, token_count("text", load_ranks(spark)), cluster="cluster")
 
 
 def pages_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:

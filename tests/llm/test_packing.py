@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import packing, queries
 from tallyhouse.llm.support.tokenizer import load_ranks, token_count
-from tests.llm.corpus import documents, odd_documents, rows_of
+from tests.llm.corpus import documents, odd_documents, prose, rows_of
 
 
 def sized(spark, rows):
@@ -119,6 +119,19 @@ def test_an_empty_table(spark):
     assert packing.pack_sequences(documents(spark, []), F.length("text")).isEmpty()
 
 
+def test_near_copies_never_share_a_sequence_whatever_their_ids(spark, tmp_path, true_count):
+    story, other = (" ".join(prose(random.Random(seed), 80)) for seed in (1, 2))
+    texts = [story, story, f"{story} again", f"{story} once more", other, " ", " ", None]
+    docs = documents(spark, texts, [1, 2, None, 3, 3, 4, 5, 6], "abcdefgh")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = rows_of(queries.packed_sequences(spark, str(tmp_path)))
+    pieces.sort(key=lambda piece: piece["source"])
+    assert [piece["n_tokens"] for piece in pieces] == list(map(true_count, texts))
+    places = [piece["sequence_id"] for piece in pieces]
+    assert len(set(places[:4])) == len(sequences_of(pieces, 2048, 2)) == 4
+    assert places[5] != places[6]
+
+
 def test_the_sample_is_packed_whole_and_tightly(spark, sample, true_count):
     pieces = rows_of(queries.packed_sequences(spark, sample))
     docs = rows_of(queries.read_table(spark, sample, "documents"))
