@@ -22,7 +22,7 @@ from tallyhouse.llm.jaccard.shingles import Similarity, shingle_sets
 from tallyhouse.llm.jaccard.verification import verify
 from tallyhouse.llm.support import arrays
 from tallyhouse.llm.support.frames import broadcast_if_small, fresh_name, stored
-from tallyhouse.plans.graphs import connected_components
+from tallyhouse.plans.graphs import components_by_joins
 from tallyhouse.plans.skew import lookup
 
 NEAR_COPY = Similarity()
@@ -174,7 +174,7 @@ def _components(ordered: DataFrame, similarity: Similarity) -> DataFrame:
 
     def connect(links: DataFrame) -> DataFrame:
         edges = links.selectExpr("'texts' AS graph", "low", "high")
-        return stored(connected_components(edges).select("node", "component"))
+        return stored(components_by_joins(edges).select("node", "component"))
 
     tried = stored(verify(candidates.hub_candidates(ordered, similarity), ordered, similarity))
     partial = connect(_links(tried))

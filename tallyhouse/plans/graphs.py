@@ -26,9 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     if sizes.all_fit:
         return small
-    stars = _contract_to_stars(as_table(sizes.large(edges)))
+    return small.union(components_by_joins(as_table(sizes.large(edges))))
+
+
+def components_by_joins(edges: DataFrame) -> DataFrame:
+    """`connected_components` of stored edges, with no graph in one task, however small it is."""
+    stars = _contract_to_stars(edges)
     centres = stars.selectExpr("graph", "low AS node", "low AS component").distinct()
-    return small.union(stars.select("graph", "high", "low")).union(centres)
+    return centres.union(stars.select("graph", "high", "low"))
 
 
 def _contract_to_stars(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import jaccard, queries
 from tallyhouse.llm.jaccard import Similarity, census, join
 from tallyhouse.llm.jaccard.verification import filtered_overlap, suffix_bound
+from tallyhouse.plans import in_task
 from tallyhouse.plans.skew import TASK_ROWS_SETTING
 from tests.llm.corpus import (
     ascii_lower,
@@ -95,6 +96,16 @@ def test_groups_with_the_plans_for_large_tables(spark, no_broadcasts, settings,
     assert groups_of(result) == groups_by_brute_force(texts)
 
 
+def test_no_task_gets_all_links_even_of_a_small_corpus(spark, monkeypatch):
+    def refuse(edges):
+        raise AssertionError("One task was given the whole graph.")
+
+    monkeypatch.setattr(in_task, "label_components", refuse)
+    texts = drifting_texts(3, count=120)
+    result = jaccard.near_duplicate_groups(documents(spark, texts))
+    assert groups_of(result) == groups_by_brute_force(texts)
+
+
 def test_the_census_is_the_same_when_buckets_share_a_task(spark, monkeypatch):
     texts = documents(spark, drifting_texts(4)).select("text", join._fingerprint())
     in_one_bucket = sorted(census.isolated_texts(texts, 0, Similarity()).collect())
