@@ -29,6 +29,7 @@ from tallyhouse.jobs.economy import (
 )
 from tallyhouse.jobs.loads import (
     cascade_delete,
+    delete_roots,
     ingest_chat_export,
     ingest_message_export,
     load_economy_dump,
@@ -43,6 +44,7 @@ __all__ = [
     "build_infrastructure",
     "cascade_delete",
     "compact_state",
+    "delete_roots",
     "expel_defaulters",
     "ingest_chat_export",
     "ingest_message_export",

@@ -11,6 +11,7 @@ from tallyhouse.operators.quality import deletion, loading
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.documents import latest_versions
 from tallyhouse.sources.exports import read_export
+from tallyhouse.sources.files import names_in
 from tallyhouse.sources.snapshots import Changes, Snapshot, publish_once
 
 
@@ -32,6 +33,22 @@ def cascade_delete(
     return publish_once(spark, output, run, delete, loaded)
 
 
+def delete_roots(spark: SparkSession, tables: str, keys: str, output: str) -> Snapshot:
+    """`cascade_delete` from several tables at once: those with a `<table>.parquet` in `keys`."""
+    loaded = Snapshot.open(spark, tables)
+    run = {"job": "delete_roots", "tables": tables, "keys": keys}
+
+    def delete() -> Changes:
+        roots = {
+            name.removesuffix(".parquet"): spark.read.parquet(f"{keys}/{name}")
+            for name in names_in(spark, keys)
+            if not name.startswith(("_", "."))
+        }
+        return deletion.delete_roots(loaded, roots)
+
+    return publish_once(spark, output, run, delete, loaded)
+
+
 def restore_archived_games(
     spark: SparkSession, export: str, output: str, as_of: datetime
 ) -> Snapshot:

@@ -1,8 +1,9 @@
 """Deleting rows from the 19 loaded tables without breaking any of their foreign keys."""
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_code
@@ -21,56 +22,103 @@ def cascade_delete(loaded: State, table: str, keys: DataFrame) -> Changes:
     The report `deletions` has each distinct key with its `outcome` (DELETED, REFUSED or NOT_FOUND),
     the foreign keys that it is `blocked_by`, and its number of `deleted_rows` in all tables.
     """
-    if table not in TABLES:
-        raise ValueError(f"table must be one of {list(TABLES)}, not {table!r}")
-    key = list(TABLES[table].primary_key)
-    roots = keys.select(*key, F.struct(*key).alias("root")).distinct()
-    doomed = _descendants(loaded, table, roots.join(loaded[table], key, "left_semi"))
+    changes = delete_roots(loaded, {table: keys})
+    named = keys.select(*TABLES[table].primary_key, row_key(table)).distinct()
+    deletions = named.join(changes.reports["verdicts"], "key").selectExpr(
+        *TABLES[table].primary_key,
+        "verdict AS outcome",
+        "blocked_by",
+        "if(verdict = 'DELETED', reach_count, 0) AS deleted_rows",
+    )
+    return Changes(replace=changes.replace, reports={"deletions": deletions})
+
+
+def delete_roots(loaded: State, keys: Mapping[str, DataFrame]) -> Changes:
+    """`cascade_delete` for the `keys` of several tables, each judged alone before any deletion.
 
-    found = [rows.selectExpr("root", "string(NULL) AS blocker") for rows in doomed.values()]
+    Rows are reported by their table, `source`, and their `row_key`:
+
+    - `verdicts`: each distinct root with its `verdict` (DELETED, REFUSED or NOT_FOUND), the
+      `reach_count` of itself and its descendants, the `blocker_count` of other rows that point to
+      those, and the foreign keys that it is `blocked_by`;
+    - `refused`: the refused ones of these;
+    - `removed`: each row that went.
+    """
+    if not keys or not set(keys) <= set(TABLES):
+        raise ValueError(f"Keys must be given for some of {list(TABLES)}, not for {list(keys)}")
+    roots = {
+        table: rows.select(*TABLES[table].primary_key, _identity(table).alias("root")).distinct()
+        for table, rows in keys.items()
+    }
+    doomed = _descendants(loaded, roots)
+
+    found = [rows.selectExpr("root", "NULL row", "string(NULL) via") for rows in doomed.values()]
     totals = (
         reduce(DataFrame.union, found + _blockers(loaded, doomed))
         .groupBy("root")
-        .agg(F.count("*").alias("rows"), F.sort_array(F.collect_set("blocker")).alias("blockers"))
+        .agg(
+            F.count_if(F.isnull("via")).alias("reached"),
+            F.count_distinct("row").alias("blockers"),
+            F.sort_array(F.collect_set("via")).alias("via"),
+        )
     )
-    outcome = first_code(NOT_FOUND=F.isnull("rows"), REFUSED=F.size("blockers") > 0)
+    obstacle = first_code(NOT_FOUND=F.isnull("reached"), REFUSED=F.col("blockers") > 0)
+    asked = reduce(DataFrame.union, (rows.select("root") for rows in roots.values()))
     verdicts = as_table(
-        roots.join(totals, "root", "left").select(
-            "root",
-            F.coalesce(outcome, F.lit("DELETED")).alias("outcome"),
-            F.nullif(F.array_join("blockers", ","), F.lit("")).alias("blocked_by"),
-            F.when(outcome.isNull(), F.col("rows")).otherwise(0).alias("deleted_rows"),
+        asked.join(totals, "root", "left").select(
+            "root.*",
+            F.coalesce(obstacle, F.lit("DELETED")).alias("verdict"),
+            F.coalesce("reached", F.lit(0)).alias("reach_count"),
+            F.coalesce("blockers", F.lit(0)).alias("blocker_count"),
+            F.nullif(F.array_join("via", ","), F.lit("")).alias("blocked_by"),
         )
     )
-    accepted = verdicts.where("outcome = 'DELETED'")
+    accepted = verdicts.where("verdict = 'DELETED'").selectExpr("struct(source, key) AS root")
+    gone = {name: rows.join(accepted, "root", "left_semi") for name, rows in doomed.items()}
+    removed = (rows.select(_identity(name).alias("row")) for name, rows in gone.items())
 
     def survivors(name: str) -> DataFrame:
-        gone = doomed[name].join(accepted, "root", "left_semi")
-        left = loaded[name].join(gone, list(TABLES[name].primary_key), "left_anti")
+        left = loaded[name].join(gone[name], list(TABLES[name].primary_key), "left_anti")
         return left.select(loaded[name].columns)
 
     return Changes(
         replace={name: survivors(name) for name in doomed},
-        reports={"deletions": verdicts.select("root.*", "outcome", "blocked_by", "deleted_rows")},
+        reports={
+            "verdicts": verdicts,
+            "refused": verdicts.where("verdict = 'REFUSED'"),
+            "removed": reduce(DataFrame.union, removed).select("row.*").distinct(),
+        },
     )
 
 
-def _descendants(loaded: State, table: str, roots: DataFrame) -> dict[str, DataFrame]:
+def row_key(table: str, row: Column | None = None) -> Column:
+    """A primary key as JSON, from the table's columns or the fields of `row`."""
+    parts = (name if row is None else row[name].alias(name) for name in TABLES[table].primary_key)
+    return F.to_json(F.struct(*parts)).alias("key")
+
+
+def _identity(table: str) -> Column:
+    return F.struct(F.lit(table).alias("source"), row_key(table))
+
+
+def _descendants(loaded: State, roots: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Per table, the primary key of each row that would go, with each `root` that takes it."""
-    doomed = {table: as_table(roots)}
-    for child in sorted(CASCADES, key=lambda name: TABLES[name].depth):
+    doomed = {}
+    for name, declared in sorted(TABLES.items(), key=lambda item: item[1].depth):
         reached = [
-            _pointing_to(loaded, child, column, doomed)
-            for column in CASCADES[child]
-            if TABLES[child].parents[column] in doomed
+            _pointing_to(loaded, name, column, doomed)
+            for column in CASCADES.get(name, ())
+            if declared.parents[column] in doomed
         ]
+        if name in roots:
+            reached.append(roots[name].join(loaded[name], list(declared.primary_key), "left_semi"))
         if reached:
-            doomed[child] = as_table(reduce(DataFrame.union, reached).distinct())
+            doomed[name] = as_table(reduce(DataFrame.union, reached).distinct())
     return doomed
 
 
 def _blockers(loaded: State, doomed: dict[str, DataFrame]) -> list[DataFrame]:
-    """For each foreign key that does not cascade, the roots that it holds back."""
+    """For each foreign key that does not cascade, `via`, each `row` that holds a `root` back."""
     blockers = []
     for child, declared in TABLES.items():
         for column, parent in declared.parents.items():
@@ -78,7 +126,8 @@ def _blockers(loaded: State, doomed: dict[str, DataFrame]) -> list[DataFrame]:
                 rows = _pointing_to(loaded, child, column, doomed)
                 if child in doomed:
                     rows = rows.join(doomed[child], rows.columns, "left_anti")
-                blockers.append(rows.select("root", F.lit(f"{child}.{column}").alias("blocker")))
+                via = F.lit(f"{child}.{column}").alias("via")
+                blockers.append(rows.select("root", _identity(child).alias("row"), via))
     return blockers
 
 

@@ -1,17 +1,28 @@
 """Loading exports, and checking dumps and stored tables against their constraints."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import loads as jobs
 from tallyhouse.operators.chat.ingest import summarize_chats
 from tallyhouse.operators.economy import archive
-from tallyhouse.operators.quality import checks, constraints, stored
+from tallyhouse.operators.quality import checks, constraints, deletion, stored
 from tallyhouse.plans.scratch import new_folder
 from tallyhouse.queries import AS_OF
-from tallyhouse.sources.dump import readable_lines
+from tallyhouse.sources.dump import readable_lines, typed_columns
+from tallyhouse.sources.dump_schema import TABLES
 from tallyhouse.sources.exports import read_export
 from tallyhouse.sources.snapshots import Snapshot
 
+_OBSOLETE = {
+    "users": "registered_at < TIMESTAMP '2025-04-01 00:00:00Z'",
+    "games": "created_at < TIMESTAMP '2025-04-01 00:00:00Z'",
+    "rounds": "ended_at < TIMESTAMP '2025-06-01 00:00:00Z'",
+    "trades": "traded_at < TIMESTAMP '2025-06-01 00:00:00Z'",
+    "countries": "status = 'ELIMINADO'",
+    "catalog": "base_output = 0",
+}
+
 
 def load_economy_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of each dump line when loaded into the 19 economy tables."""
@@ -27,11 +38,28 @@ def restore_archived_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
-    """Each finished game of the dump: deleted with its dependants, or what still needs it."""
+    """Each loaded line once the obsolete rows are deleted: its verdict, and whether it went."""
     output = new_folder(spark, "cascade_delete")
-    tables, keys = f"{output}/loaded", f"{output}/finished"
-    archive.finished_games(jobs.load_economy_dump(spark, folder, tables, AS_OF)).write.parquet(keys)
-    return jobs.cascade_delete(spark, tables, "games", keys, f"{output}/left")["deletions"]
+    tables, keys = f"{output}/loaded", f"{output}/obsolete"
+    loaded = jobs.load_economy_dump(spark, folder, tables, AS_OF)
+    for table, condition in _OBSOLETE.items():
+        roots = loaded[table].where(condition).select(*TABLES[table].primary_key)
+        roots.write.parquet(f"{keys}/{table}.parquet")
+    left = jobs.delete_roots(spark, tables, keys, f"{output}/left")
+
+    own_keys = (
+        F.when(F.col("source") == table, deletion.row_key(table, F.struct(*typed_columns(table))))
+        for table in TABLES
+    )
+    return (
+        _dump(spark, folder)
+        .select("line_id", "source", F.coalesce(*own_keys).alias("key"))
+        .join(loaded["quarantine"], "line_id", "left_anti")
+        .join(left["verdicts"], ["source", "key"], "left")
+        .join(left["removed"].withColumn("removed", F.lit(True)), ["source", "key"], "left")
+        .select("line_id", "source", "verdict", "reach_count", "blocker_count", "removed")
+        .fillna({"removed": False})
+    )
 
 
 def load_ledger_export(spark: SparkSession, folder: str) -> DataFrame:

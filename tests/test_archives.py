@@ -1,13 +1,14 @@
 """Restoring a small dump, which is made up for these tests, and deleting from its tables."""
 
 import json
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from tallyhouse import Snapshot, jobs
 from tallyhouse.operators.economy.achievements import player_medals
-from tallyhouse.queries import AS_OF
+from tallyhouse.queries import AS_OF, loads
 from tallyhouse.sources.dump_schema import CASCADES, TABLES
 from tests.support import add_file, values, write_tables
 
@@ -151,3 +152,39 @@ def test_a_deletion_cascades_or_is_refused(spark, folder, tmp_path, table, verdi
     assert values(after["deletions"], *after["deletions"].columns) == verdicts
     missing = {name: len(DUMP[name]) - after[name].count() for name in DUMP}
     assert {name: count for name, count in missing.items() if count} == lost
+
+
+def test_obsolete_rows_of_six_tables_are_each_judged_alone(spark, tmp_path):
+    changed = {
+        ("users", 0): dict(registered_at="2025-03-31 23:59:59"),
+        ("users", 1): dict(registered_at="2025-04-01"),
+        ("games", 1): dict(created_at="2025-03-01"),
+        ("rounds", 0): dict(started_at="2025-05-01", ended_at="2025-05-31"),
+        ("trades", 1): dict(traded_at="2025-05-31"),
+        ("trades", 0): dict(carrier_id=2),
+        ("countries", 1): dict(status="ELIMINADO"),
+        ("countries", 2): dict(status="ELIMINADO"),
+        ("catalog", 0): dict(base_output=5),
+        ("catalog", 3): dict(base_output=5),
+    }
+    places = [(source, n) for source, rows in DUMP.items() for n in range(len(rows))]
+    lines = [
+        dict(line_id=at, source=name, body=json.dumps(DUMP[name][n] | changed.get((name, n), {})))
+        for at, (name, n) in enumerate(places + places[:1])
+    ]
+    add_file(tmp_path, "dump_lines", lines)
+    rows = loads.cascade_delete(spark, str(tmp_path)).collect()
+    assert sorted(row.line_id for row in rows) == list(range(len(places)))
+    assert {places[row.line_id]: row[2:] for row in rows if row[2:5] != (None,) * 3} == {
+        ("users", 0): ("DELETED", 5, 0, True),
+        ("games", 1): ("DELETED", 9, 0, True),
+        ("rounds", 0): ("DELETED", 3, 0, True),
+        ("trades", 1): ("REFUSED", 1, 1, False),
+        ("countries", 1): ("REFUSED", 4, 5, False),
+        ("countries", 2): ("REFUSED", 5, 1, True),
+        ("catalog", 1): ("REFUSED", 3, 2, False),
+        ("catalog", 2): ("DELETED", 4, 0, True),
+    }
+    assert Counter(row.source for row in rows if row.removed) == Counter(
+        ALL_OF_A_GAME.split()
+    ) + Counter(users=1, players=1, admins=1, memberships=1, rounds=1, ledger=2, catalog=1, stock=2)
