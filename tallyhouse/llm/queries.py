@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
     boilerplate,
+    clustering,
+    filter_audit,
     jaccard,
     language,
     mixing,
@@ -19,6 +21,7 @@ from tallyhouse.llm import (
     packing,
     quality,
     scoring,
+    subword_classifier,
     toxicity,
 )
 from tallyhouse.llm.support.frames import stored
@@ -113,3 +116,64 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language.identify_languages(docs, model).select(
         "doc_id", is_held_out.alias("held_out"), "lang_pred", "score", "family"
     )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, what five common filters remove in each of their 120 orders.
+
+    They refuse texts that are short (A), repetitive (B), shouted (C), marked up (D) or copied (E).
+    """
+    measured = filter_audit.measure_texts(
+        read_table(spark, sf_dir, "documents").select("doc_id", "lang", "text")
+    )
+    measured = stored(measured.withColumn("digest", filter_audit.text_digest()).drop("text"))
+    labels = (
+        read_table(spark, sf_dir, "labels")
+        .groupBy("doc_id")
+        .agg(F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic"))
+    )
+    audit = filter_audit.audit_filters(
+        filter_audit.mark_copies(measured).join(labels, "doc_id", "left"),
+        {
+            "A": F.expr("n_words < 200"),
+            "B": F.expr("100 * n_distinct_words < 50 * n_words"),
+            "C": F.expr("100 * n_capitals > 3 * n_code_points"),
+            "D": F.expr("n_symbols > 0"),
+            "E": F.col("is_copy"),
+        },
+        part="lang",
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's cluster, one of 40, with the inertia and a digest of the centroid."""
+    found = clustering.cluster_vectors(
+        read_table(spark, sf_dir, "embeddings"), dimensions=64, clusters=40, seed=2
+    )
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("digest"),
+    )
+    return found.members.join(F.broadcast(clusters), "cluster").selectExpr(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        "digest AS centroid_sha256",
+        "n_measured",
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being good, under learned subword embeddings."""
+    docs, is_held_out = read_table(spark, sf_dir, "documents"), held_out(0, 5)
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out)
+    model = subword_classifier.fit_classifier(docs, labels)
+    return subword_classifier.score_quality(docs, model).select(
+        "doc_id", is_held_out.alias("held_out"), "score", "predicted"
+    )

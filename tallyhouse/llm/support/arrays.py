@@ -95,14 +95,19 @@ def hashes_of(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, blobs), np.uint64, len(blobs))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every word, in order. ASCII white space ends a word; A-Z is a-z."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The row of every word, in order, and the words themselves. ASCII white space ends a word."""
+    lists = pc.ascii_split_whitespace(texts)
     words = lists.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
-    encoded = words.dictionary_encode()
-    hashes = hashes_of(encoded.dictionary)[encoded.indices.to_numpy()[is_word]]
-    return lists.value_parent_indices().to_numpy()[is_word], hashes
+    rows = lists.value_parent_indices().to_numpy()[is_word]
+    return rows, words.dictionary_encode().filter(is_word)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and hash of every word, in order. ASCII white space ends a word; A-Z is a-z."""
+    rows, words = split_words(pc.ascii_lower(texts))
+    return rows, hashes_of(words.dictionary)[words.indices.to_numpy()]
 
 
 def byte_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
