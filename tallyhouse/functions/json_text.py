@@ -16,22 +16,13 @@ _BARE_FRACTION = (
 
 
 def object_fields(text: Column) -> Column:
-    """The fields of `text` as a map of texts, or null unless it is one complete JSON object."""
-    return _whole_value(text, "map<string, string>")
+    """The fields of `text` as a map of texts, or null unless it is one complete JSON object.
 
-
-def array_elements(text: Column) -> Column:
-    """The elements of `text` as texts, or null unless it is one complete JSON array."""
-    return _whole_value(quote_fractions(text), "array<string>")
-
-
-def _whole_value(text: Column, data_type: str) -> Column:
-    """`from_json`, which ignores whatever follows the first value, made to refuse that.
-
-    The text is read as the first of two list elements. The second is only reached if nothing
-    stands between them.
+    `from_json` ignores whatever follows the first value. So the text is read as the first of two
+    list elements, of which the second is only reached if nothing stands between them.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STRICT)
+    listed = F.concat(F.lit("["), text, F.lit(",null]"))
+    pair = F.from_json(listed, "array<map<string, string>>", _STRICT)
     return using(pair, lambda read: F.when((F.array_size(read) == 2) & read[1].isNull(), read[0]))
 
 

@@ -1,4 +1,7 @@
-"""Jobs that load exports. `sources.exports.read_export` tells what an export folder may hold."""
+"""Jobs that load exports. `sources.exports.read_export` tells what an export folder may hold.
+
+`sources` assigns or skips the files whose names do not tell what they hold.
+"""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -10,14 +13,17 @@ from tallyhouse.operators.economy.archive import nested_tables
 from tallyhouse.operators.quality import deletion, loading
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.documents import latest_versions
+from tallyhouse.sources.export_files import Sources
 from tallyhouse.sources.exports import read_export
 from tallyhouse.sources.files import names_in
 from tallyhouse.sources.snapshots import Changes, Snapshot, publish_once
 
 
-def load_economy_dump(spark: SparkSession, export: str, output: str, as_of: datetime) -> Snapshot:
+def load_economy_dump(
+    spark: SparkSession, export: str, output: str, as_of: datetime, sources: Sources | None = None
+) -> Snapshot:
     """Load a dump into the 19 economy tables under all constraints; quarantine refused lines."""
-    return _load(spark, loading.load_economy_dump, export, output, as_of=as_of)
+    return _load(spark, loading.load_economy_dump, export, output, sources, as_of=as_of)
 
 
 def cascade_delete(
@@ -50,7 +56,7 @@ def delete_roots(spark: SparkSession, tables: str, keys: str, output: str) -> Sn
 
 
 def restore_archived_games(
-    spark: SparkSession, export: str, output: str, as_of: datetime
+    spark: SparkSession, export: str, output: str, as_of: datetime, sources: Sources | None = None
 ) -> Snapshot:
     """Turn a dump into a state folder that all other jobs can work on.
 
@@ -59,49 +65,62 @@ def restore_archived_games(
     loaded, chats, versions = side_by_side(
         spark,
         [
-            lambda: load_economy_dump(spark, export, f"{output}/1-tables", as_of),
-            lambda: ingest_chat_export(spark, export, f"{output}/2-chats")["chats"],
-            lambda: ingest_message_export(spark, export, f"{output}/3-messages")["messages"],
+            lambda: load_economy_dump(spark, export, f"{output}/1-tables", as_of, sources),
+            lambda: ingest_chat_export(spark, export, f"{output}/2-chats", sources),
+            lambda: ingest_message_export(spark, export, f"{output}/3-messages", sources),
         ],
     )
 
     def nest() -> Changes:
-        messages = latest_versions(versions, "message_id").drop("line_id")
-        return nested_tables(loaded, chats) | Changes(replace={"messages": messages})
+        messages = latest_versions(versions["messages"], "message_id").drop("line_id")
+        return nested_tables(loaded, chats["chats"]) | Changes(replace={"messages": messages})
 
     return publish_once(spark, output, {"job": "restore_archived_games"}, nest)
 
 
-def load_ledger_export(spark: SparkSession, export: str, output: str, as_of: datetime) -> Snapshot:
+def load_ledger_export(
+    spark: SparkSession, export: str, output: str, as_of: datetime, sources: Sources | None = None
+) -> Snapshot:
     """Load the ledger lines of a dump into a typed table; quarantine unreadable ones."""
-    return _load(spark, loading.load_ledger_export, export, output, as_of=as_of)
+    return _load(spark, loading.load_ledger_export, export, output, sources, as_of=as_of)
 
 
-def ingest_message_export(spark: SparkSession, export: str, output: str) -> Snapshot:
+def ingest_message_export(
+    spark: SparkSession, export: str, output: str, sources: Sources | None = None
+) -> Snapshot:
     """Store exported messages as nested rows, by chat and time; quarantine broken ones."""
-    return _load(spark, ingest.ingest_message_export, export, output)
+    return _load(spark, ingest.ingest_message_export, export, output, sources)
 
 
-def ingest_chat_export(spark: SparkSession, export: str, output: str) -> Snapshot:
+def ingest_chat_export(
+    spark: SparkSession, export: str, output: str, sources: Sources | None = None
+) -> Snapshot:
     """Store the latest exported document of each chat; quarantine broken ones."""
-    return _load(spark, ingest.ingest_chat_export, export, output)
+    return _load(spark, ingest.ingest_chat_export, export, output, sources)
 
 
-def merge_message_export(spark: SparkSession, state: str, export: str, output: str) -> Snapshot:
+def merge_message_export(
+    spark: SparkSession, state: str, export: str, output: str, sources: Sources | None = None
+) -> Snapshot:
     """Upsert exported messages into the state's, so that new likes and removals take effect."""
     tables = Snapshot.open(spark, state)
-    run = {"job": "merge_message_export", "state": state, "export": export}
+    run = {"job": "merge_message_export", "state": state, "export": export, "sources": sources}
 
     def merge() -> Changes:
-        return ingest.merge_message_export(tables["messages"], read_export(spark, export))
+        return ingest.merge_message_export(tables["messages"], read_export(spark, export, sources))
 
     return publish_once(spark, output, run, merge, tables)
 
 
 def _load(
-    spark: SparkSession, operator: Callable[..., Changes], export: str, output: str, **arguments
+    spark: SparkSession,
+    operator: Callable[..., Changes],
+    export: str,
+    output: str,
+    sources: Sources | None,
+    **arguments,
 ) -> Snapshot:
-    run = {"job": operator.__name__, "export": export, **arguments}
+    run = {"job": operator.__name__, "export": export, "sources": sources, **arguments}
     return publish_once(
-        spark, output, run, lambda: operator(read_export(spark, export), **arguments)
+        spark, output, run, lambda: operator(read_export(spark, export, sources), **arguments)
     )

@@ -280,9 +280,14 @@ def numbered(
     return OrderedGroups.of(rows, keys, order).with_position(name).rows()
 
 
-def assign_ids(new: DataFrame, existing: DataFrame, id_column: str, order: Order) -> DataFrame:
-    """Give `new` rows consecutive ids in `order`, after the highest in `existing` or from 1."""
-    highest = existing.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
+def highest_in(rows: DataFrame, id_column: str) -> int:
+    """The highest id among `rows`, or 0 without any."""
+    return rows.agg(F.max(id_column)).first()[0] or 0
+
+
+def assign_ids(new: DataFrame, after: DataFrame | int, id_column: str, order: Order) -> DataFrame:
+    """Give `new` rows consecutive ids in `order`, after a given id or the highest of a table."""
+    highest = after if isinstance(after, int) else highest_in(after, id_column)
     return numbered(new, [], order, id_column).withColumn(id_column, F.col(id_column) + highest)
 
 

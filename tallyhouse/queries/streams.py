@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.chat.fields import like_count, report_count
 from tallyhouse.plans.scratch import new_folder
+from tallyhouse.sources.round_ranges import RANGE
 from tallyhouse.streaming import alerts, barters, counters, ingest, replies, sessions
 from tallyhouse.streaming.runner import latest_snapshot
 
@@ -42,14 +43,14 @@ def stream_proposal_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Each private trade proposal paired with each reply within the hour."""
     output = new_folder(spark, "stream_proposal_replies")
     replies.start_proposal_replies(spark, folder, output).awaitTermination()
-    return replies.REPLIES.read(latest_snapshot(spark, output))
+    return latest_snapshot(spark, output)[replies.REPLIES]
 
 
 def stream_quota_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Each balance's consumption, PBN quota left and overproduction per period."""
     output = new_folder(spark, "stream_quota_monitor")
     counters.start_quota_monitor(spark, folder, folder, output).awaitTermination()
-    return counters.QUOTA_MONITOR.read(latest_snapshot(spark, output))
+    return counters.QUOTA_MONITOR.read(latest_snapshot(spark, output)).drop(RANGE)
 
 
 def stream_barter_settlement(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,19 +1,20 @@
-"""Finding the lines of an export, in whichever form it was delivered."""
+"""Reading the lines of an export, in whichever form it was delivered."""
 
 import re
+import warnings
 from collections import defaultdict
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.json_text import array_elements, object_fields
 from tallyhouse.plans.ordering import assign_ids
 from tallyhouse.plans.scratch import as_table
-from tallyhouse.sources import files
-from tallyhouse.sources.documents import DOCUMENT_SOURCES
-from tallyhouse.sources.dump_schema import TABLES
+from tallyhouse.sources import export_files, json_arrays
+from tallyhouse.sources.export_files import ExportFile, Sources
+from tallyhouse.sources.json_arrays import placed
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.snapshots import Snapshot, is_published
 
@@ -23,129 +24,121 @@ _AS_DUMPED = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-_ENDING = re.compile(r"\.(?i:(jsonl|ndjson|json|csv|parquet))(?:\.(?:gz|bz2|deflate|lz4|snappy))?$")
-_FILE = "_metadata.file_path"
+# A line break at which an object starts or ends, where one JSON value would need a comma.
+_BETWEEN_RECORDS = r"[^\s\[:][ \t\r]*+\n\s*+\{|\}[ \t\r]*+\n\s*+[^}\]]"
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
+def read_export(spark: SparkSession, folder: str, sources: Sources | None = None) -> DataFrame:
     """The export in `folder`, as rows of `line_id`, `source` and `body`.
 
-    The name of each file or subfolder starts with its source, as in `ledger.jsonl`, `stock.csv.gz`
-    or `messages/part-0.json`. The ending of a file, before that of its compression, tells its form:
+    Every file is read, or else named in an error. Its source is the one that `sources` gives it or
+    that its path names; see `export_files.source_named`. Its ending, before that of its
+    compression, tells its form:
 
     - `.jsonl` and `.ndjson` have one JSON text per line.
-    - `.json` has the same, or else one array or object, which must then fit a task's memory.
+    - `.json` has the same, or else one array or object, of any size and indentation.
     - `.csv`, with a header, and `.parquet` hold table rows. Columns that they lack are omitted.
 
-    A file with one record per line is split among tasks, if its compression allows. Lines are
-    numbered by file name, then by their place in the file.
+    Files are split among tasks, unless their compression or a line break within a CSV field forbids
+    it. Lines are numbered by file name, then by their place in the file.
 
-    A state folder is an export if it has a `dump_lines` table. Files beside its tables that are
-    named after a known source add their lines after those of `dump_lines`.
+    A state folder is an export too. It gives its `dump_lines` table, then its published documents
+    and the files beside its tables. There a file that mentions no source only causes a warning.
 
     Raises:
-        ValueError: A file has none of these forms.
+        ValueError: The form or the source of a file is not known.
     """
-    entries = [name for name in files.names_in(spark, folder) if _is_visible(name)]
+    entries = export_files.visible_names(spark, folder)
     dumped = spark.createDataFrame([], SCHEMAS["dump_lines"]).limit(0)
     if "dump_lines.parquet" in entries or not entries or is_published(spark, folder):
-        dumped = Snapshot.open(spark, folder)["dump_lines"]
-        entries = [name for name in entries if _is_export_beside_tables(name)]
-    if not entries:
+        state = Snapshot.open(spark, folder)
+        listed = _beside_tables(state, folder, entries, sources or {})
+        if "dump_lines" in state or not listed:
+            dumped = state["dump_lines"]
+    else:
+        listed = export_files.list_export(spark, folder, entries, sources or {})
+    export_files.require_known(folder, listed)
+    if not listed:
         return _on_all_cores(dumped)
+
+    groups = defaultdict(list)
+    for file in listed:
+        groups[file.source, file.form].append(_literal(f"{folder}/{file.path}"))
     readers = {"jsonl": _lines, "ndjson": _lines, "json": _json, "csv": _csv, "parquet": _parquet}
     parts = [
         readers[form](spark, paths).withColumn("source", F.lit(source))
-        for (source, form), paths in _by_source_and_form(spark, folder, entries).items()
+        for (source, form), paths in groups.items()
     ]
     texts = as_table(reduce(DataFrame.unionByName, parts))
     lines = assign_ids(texts, dumped, "line_id", ["file", "block", "place"])
     return dumped.unionByName(lines.select(dumped.columns))
 
 
-def _is_visible(path: str) -> bool:
-    return not any(part.startswith(("_", ".")) for part in path.split("/"))
-
-
-def _source_of(entry: str) -> str:
-    return entry.partition(".")[0].lower()
-
-
-def _is_export_beside_tables(entry: str) -> bool:
-    is_table = entry in {f"{table}.parquet" for table in SCHEMAS}
-    return not is_table and _source_of(entry) in {*TABLES, *DOCUMENT_SOURCES}
-
-
-def _by_source_and_form(
-    spark: SparkSession, folder: str, entries: list[str]
-) -> dict[tuple[str, str], list[str]]:
-    groups, unknown = defaultdict(list), []
-    for entry in entries:
-        # A Parquet table is read from its root, where Spark finds its partition columns.
-        paths = [entry] if entry.endswith(".parquet") else files.files_under(spark, folder, entry)
-        for path in filter(_is_visible, paths):
-            if ending := _ENDING.search(path):
-                groups[_source_of(entry), ending[1].lower()].append(f"{folder}/{path}")
-            else:
-                unknown.append(path)
-    if unknown:
-        raise ValueError(f"{folder} holds files of no known form: {', '.join(unknown)}")
+def _beside_tables(
+    state: Snapshot, folder: str, entries: list[str], sources: Sources
+) -> list[ExportFile]:
+    """The documents that a state folder has published, and the files that were put beside it."""
+    tables = {f"{table}.parquet" for table in SCHEMAS}
+    beside = [name for name in entries if name not in tables]
+    published = [path for table in state.tables.values() if table.is_text for path in table.paths]
+    beside += ["/".join(path.split("/")[-2:]) for path in published]
+    listed = []
+    for file in export_files.list_export(state.spark, folder, beside, sources):
+        if file.source or export_files.mentions_source(file.path):
+            listed.append(file)
+        elif file.form != "parquet":
+            warnings.warn(f"{folder}/{file.path} names no source and is not read.", stacklevel=3)
+    return listed
+
+
+def _literal(path: str) -> str:
+    """A path in which Spark takes no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _files_by(rows: DataFrame, *facts: Column) -> dict[tuple, list[str]]:
+    """The paths of the files that have rows, grouped by some aggregates over each file."""
+    groups = defaultdict(list)
+    for file, *found in rows.groupBy("file").agg(*facts).collect():
+        groups[tuple(found)].append(_literal(unquote(file)))
     return groups
 
 
-def _placed(rows: DataFrame, body: Column) -> DataFrame:
-    return rows.select(
-        F.col(_FILE).alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        body.alias("body"),
-    )
-
-
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return _placed(spark.read.text(paths), F.col("value"))
-
-
-def _in_files_where(lines: DataFrame, condition: Column) -> Column:
-    """A filter that skips all files but those whose lines, taken together, meet `condition`."""
-    chosen = lines.groupBy("file").agg(condition.alias("chosen")).where("chosen")
-    return F.col(_FILE).isin([row.file for row in chosen.collect()])
+    return placed(spark.read.text(paths), F.col("value"))
 
 
 def _csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each row as a JSON object. One with the wrong number of fields stays as it was written."""
     dialect = {"header": True, "escape": '"', "enforceSchema": False}
-    header = spark.read.csv(paths[0], **dialect).schema
-    schema = StructType(list(header)).add("_corrupt_record", "string")
-    body = F.coalesce("_corrupt_record", F.to_json(F.struct(*header.names), _AS_DUMPED))
-    has_open_quote = F.regexp_count("body", F.lit('"')) % 2 == 1
-    spans_lines = _in_files_where(_lines(spark, paths), F.bool_or(has_open_quote))
-    split = spark.read.csv(paths, schema, **dialect).where(~spans_lines)
-    whole = spark.read.csv(paths, schema, multiLine=True, **dialect).where(spans_lines)
-    return _placed(split, body).union(_placed(whole, body))
+    lines = _lines(spark, paths).where("body != ''")
+    first_line = F.min_by("body", F.struct("block", "place"))
+    has_open_quote = F.bool_or(F.regexp_count("body", F.lit('"')) % 2 == 1)
+    rows = lines.limit(0)
+    for (_, spans_lines), alike in _files_by(lines, first_line, has_open_quote).items():
+        header = spark.read.csv(alike[0], **dialect).schema
+        schema = StructType(list(header)).add("_corrupt_record", "string")
+        body = F.coalesce("_corrupt_record", F.to_json(F.struct(*header.names), _AS_DUMPED))
+        read = spark.read.csv(alike, schema, multiLine=spans_lines, **dialect)
+        rows = rows.union(placed(read, body))
+    return rows
 
 
 def _parquet(spark: SparkSession, paths: list[str]) -> DataFrame:
-    rows = spark.read.parquet(*paths)
-    return _placed(rows, F.to_json(F.struct(*rows.columns), _AS_DUMPED))
+    rows = spark.read.parquet(*paths, mergeSchema=True)
+    return placed(rows, F.to_json(F.struct(*rows.columns), _AS_DUMPED))
 
 
 def _json(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line of a file of objects. Any other file is read whole, as an array or one object."""
-    opening = F.min_by(F.left(F.ltrim("body"), F.lit(1)), F.struct("block", "place"))
-    has_object_line = F.bool_or(F.col("body").rlike(r"(?s)^\{.*\}\s*$"))
-    is_one_value = _in_files_where(
-        _lines(spark, paths).where("trim(body) != ''"), (opening == "[") | ~has_object_line
-    )
-    text = F.col("value")
-    elements = F.coalesce(
-        array_elements(text),
-        F.when(object_fields(text).isNotNull(), F.array(text)),
-        F.array_remove(F.split(text, r"\r?\n"), ""),
-    )
-    whole = spark.read.text(paths, wholetext=True).where(is_one_value)
-    split = spark.read.text(paths).where(~is_one_value & (text != ""))
-    return _placed(split, text).union(whole.select(_FILE, F.lit(0), F.posexplode(elements)))
+    """Each line of a file that has records on separate lines, and each element of any other."""
+    fragments = json_arrays.read_fragments(spark, paths)
+    has_records = F.bool_or(F.col("body").rlike(_BETWEEN_RECORDS))
+    surveyed = _files_by(fragments, has_records, *json_arrays.outer_characters())
+    by_line, by_element = [], []
+    for (has_records, *outside), alike in surveyed.items():
+        (by_line if has_records and outside != ["[", "]"] else by_element).extend(alike)
+    rows = _lines(spark, by_line).where("body != ''") if by_line else fragments.limit(0)
+    return rows.union(json_arrays.read_elements(spark, by_element)) if by_element else rows
 
 
 def _on_all_cores(lines: DataFrame) -> DataFrame:

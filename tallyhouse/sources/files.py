@@ -30,13 +30,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
-def files_under(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The paths, from `folder` on, of the file `name` or of all files in the subfolder `name`."""
-    file_system, location = _locate(spark, f"{folder}/{name}")
-    if file_system.isFile(location):
-        return [name]
-    children = names_in(spark, f"{folder}/{name}")
-    return [path for child in children for path in files_under(spark, folder, f"{name}/{child}")]
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a file rather than a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

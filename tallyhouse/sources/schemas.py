@@ -22,6 +22,18 @@ KEYS = {
     "stock": BALANCE,
 }
 
+ARCHIVE = "ledger_archive"
+"""The table, shaped like the ledger, of the entries that no coming round close needs."""
+
+# The ids that rise across all games as rows are added.
+IDS = {
+    "rounds": "round_id",
+    "buildings": "building_id",
+    "trades": "trade_id",
+    "ledger": "entry_id",
+    ARCHIVE: "entry_id",
+}
+
 _LINES = "array<struct<resource_no bigint, qty bigint>>"
 _ITEMS = """array<struct<
     resource_no bigint, name string, qty bigint, estimated_value bigint, transport string>>"""
@@ -78,7 +90,7 @@ SCHEMAS = {
         achievement_no bigint, name string, description string, reward string""",
     "moves": """
         move_id bigint, game_id string, country_id bigint, resource_no bigint, round_id bigint,
-        consumed bigint, produced bigint, note string""",
+        consumed bigint, produced bigint, suspended boolean, reduced boolean, note string""",
     "messages": f"""
         message_id string, chat_id string, ts timestamp, visibility string,
         sender string, recipient string,

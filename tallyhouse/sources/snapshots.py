@@ -6,28 +6,35 @@ rerun that finds the manifest has nothing left to do. Nothing is ever overwritte
 
 Tables that a job leaves alone, and the old rows of tables that it appends to, are listed where
 they already lie. Posting a few entries thus never copies the ledger, but a snapshot needs the
-folders that it builds on to stay.
+folders that it builds on to stay. The manifest also keeps each table's highest id, so that new rows
+can be numbered without reading the old ones.
 """
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.plans.ordering import highest_in
 from tallyhouse.session import prepare, side_by_side
 from tallyhouse.sources import files
-from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.round_ranges import RANGE, range_width, read_ranges, round_range
+from tallyhouse.sources.schemas import ARCHIVE, IDS, ROUND, SCHEMAS
 
 MANIFEST = "_manifest.json"
-PIECE = "piece"
+ATTEMPT = re.compile("data-[0-9a-f]{32}")
+PART = "part"
 
 
 @dataclass(frozen=True)
-class Pieces:
-    """Rows to store in a folder per value of their column `PIECE`, and the folders they replace."""
+class Partitions:
+    """Rows to store in a folder per value of their column `PART`, and the folders they replace."""
 
     rows: DataFrame
     replaced: Sequence[str]
@@ -41,13 +48,15 @@ class Changes:
         replace: The new content of tables.
         append: Rows to add to tables.
         reports: Results of this run alone, which later snapshots do not inherit.
-        pieces: Changes to some of the folders of partitioned tables.
+        partitions: The new content of some partitions of tables.
+        documents: Tables of one JSON text per row, to be stored as JSON Lines.
     """
 
     replace: dict[str, DataFrame] = field(default_factory=dict)
     append: dict[str, DataFrame] = field(default_factory=dict)
     reports: dict[str, DataFrame] = field(default_factory=dict)
-    pieces: dict[str, Pieces] = field(default_factory=dict)
+    partitions: dict[str, Partitions] = field(default_factory=dict)
+    documents: dict[str, DataFrame] = field(default_factory=dict)
 
     def __or__(self, other: "Changes") -> "Changes":
         return Changes(**{kind: own | vars(other)[kind] for kind, own in vars(self).items()})
@@ -55,11 +64,23 @@ class Changes:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's Parquet files lie, and its columns in DDL form."""
+    """Where a table lies.
+
+    Attributes:
+        paths: Its files or folders.
+        schema: Its columns in DDL form.
+        is_report: Whether it belongs to one run alone.
+        is_text: Whether it is stored as lines of text rather than Parquet.
+        highest_id: Its highest id, if a job has written to it and it has ids.
+        range_widths: For each path that is partitioned by round, the round ids per partition.
+    """
 
     paths: list[str]
     schema: str
     is_report: bool = False
+    is_text: bool = False
+    highest_id: int | None = None
+    range_widths: dict[str, int] = field(default_factory=dict)
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -69,6 +90,7 @@ class Snapshot(Mapping[str, DataFrame]):
         self.spark = spark
         self.tables = tables
         self._frames: dict[str, DataFrame] = {}
+        self._highest_ids = {name: table.highest_id for name, table in tables.items()}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Snapshot":
@@ -86,10 +108,39 @@ class Snapshot(Mapping[str, DataFrame]):
             raise FileNotFoundError(f"No tables have been published in {folder}")
         return cls(spark, tables)
 
+    def with_table(self, name: str, folder: str | None) -> "Snapshot":
+        """These tables, with one of them taken from another folder if that is given."""
+        taken = {} if folder is None else {name: Snapshot.open(self.spark, folder).tables[name]}
+        return Snapshot(self.spark, self.tables | taken)
+
+    def read(self, name: str, rounds: DataFrame | None = None) -> DataFrame:
+        """A table, or at least its rows of `rounds`, skipping what its layout lets Spark skip."""
+        table, by_width = self.tables[name], defaultdict(list)
+        for path in table.paths:
+            by_width[table.range_widths.get(path)].append(path)
+        unranged = by_width.pop(None, [])
+        parts = [
+            read_ranges(self.spark, paths, table.schema, width, rounds)
+            for width, paths in by_width.items()
+        ]
+        if unranged or not parts:
+            form = "text" if table.is_text else "parquet"
+            rows = self.spark.read.load(unranged, form, table.schema)
+            if rounds is not None:
+                # Files in posting order are skipped by their statistics, up to the oldest round.
+                rows = rows.where(F.col("round_id") >= rounds.agg(F.min("round_id")).scalar())
+            parts.append(rows)
+        return reduce(DataFrame.unionByName, parts)
+
+    def highest_id(self, name: str) -> int:
+        """A table's highest id, or 0. Only a table that no job has written to is read for it."""
+        if self._highest_ids[name] is None:
+            self._highest_ids[name] = highest_in(self[name], IDS[name])
+        return self._highest_ids[name]
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            table = self.tables[name]
-            self._frames[name] = self.spark.read.schema(table.schema).parquet(*table.paths)
+            self._frames[name] = self.read(name)
         return self._frames[name]
 
     def __contains__(self, name: object) -> bool:
@@ -135,31 +186,73 @@ def publish_once(
     if files.exists(spark, folder) and _plain_tables(files.names_in(spark, folder)):
         raise FileExistsError(f"{folder} holds input tables, which a manifest would hide")
 
-    changes = compute()
+    changes, base = compute(), Snapshot(spark, {}) if base is None else base
     attempt = f"{files.qualified(spark, folder)}/data-{uuid4().hex}"
-    written = changes.replace | changes.append | changes.reports
-    writers = {name: rows.write for name, rows in written.items()}
-    for name, pieces in changes.pieces.items():
-        writers[name] = pieces.rows.hint("rebalance", PIECE).write.partitionBy(PIECE)
-    paths = {name: f"{attempt}/{name}.parquet" for name in writers}
-    side_by_side(spark, [partial(writers[name].parquet, paths[name]) for name in writers])
-
-    inherited = {} if base is None else base.tables
-    tables = {name: table for name, table in inherited.items() if not table.is_report}
-    for name, rows in written.items():
-        schema = rows.schema.toDDL()
-        kept = tables[name].paths if name in changes.append and name in tables else []
-        tables[name] = StoredTable([*kept, paths[name]], schema, name in changes.reports)
-    for name, pieces in changes.pieces.items():
-        kept = set(tables[name].paths if name in tables else ()) - set(pieces.replaced)
-        folders = [child for child in files.names_in(spark, paths[name]) if child.startswith(PIECE)]
-        added = {f"{paths[name]}/{child}" for child in folders}
-        tables[name] = StoredTable(sorted(kept | added), pieces.rows.drop(PIECE).schema.toDDL())
+    writes = {
+        name: partial(write, name, content, attempt)
+        for write, contents in [
+            (_write_table, changes.replace | changes.append | changes.reports),
+            (_write_partitions, changes.partitions),
+            (_write_documents, changes.documents),
+        ]
+        for name, content in contents.items()
+    }
+    tables = {name: table for name, table in base.tables.items() if not table.is_report}
+    for name, table in zip(writes, side_by_side(spark, list(writes.values()))):
+        if name in changes.append and name in tables:
+            table = _appended(base, name, table)
+        elif name in changes.partitions and name in tables:
+            kept = set(tables[name].paths) - set(changes.partitions[name].replaced)
+            table = replace(table, paths=sorted([*kept, *table.paths]))
+        tables[name] = replace(table, is_report=name in changes.reports)
     manifest = {"run": run, "tables": {name: vars(table) for name, table in tables.items()}}
     files.create_text(spark, f"{folder}/{MANIFEST}", json.dumps(manifest, indent=1))
     return Snapshot(spark, tables)
 
 
+def _write_table(name: str, rows: DataFrame, attempt: str) -> StoredTable:
+    path, written = f"{attempt}/{name}.parquet", Observation()
+    table = StoredTable([path], rows.schema.toDDL())
+    if IDS.get(name) not in rows.columns:
+        rows.write.parquet(path)
+        return table
+    highest = F.max(IDS[name]).alias("highest")
+    if name in ("ledger", ARCHIVE):
+        width = range_width(rows.sparkSession)
+        ranged = rows.select("*", round_range(width)).hint("rebalance", RANGE)
+        ordered = ranged.observe(written, highest).sortWithinPartitions(RANGE, *ROUND)
+        ordered.write.parquet(path, partitionBy=RANGE)
+        table = replace(table, range_widths={path: width})
+    else:
+        rows.observe(written, highest).write.parquet(path)
+    return replace(table, highest_id=written.get["highest"] or 0)
+
+
+def _write_partitions(name: str, content: Partitions, attempt: str) -> StoredTable:
+    path, rows = f"{attempt}/{name}.parquet", content.rows
+    rows.hint("rebalance", PART).write.parquet(path, partitionBy=PART)
+    children = files.names_in(rows.sparkSession, path)
+    folders = [f"{path}/{child}" for child in children if child.startswith(f"{PART}=")]
+    return StoredTable(folders, rows.drop(PART).schema.toDDL())
+
+
+def _write_documents(name: str, texts: DataFrame, attempt: str) -> StoredTable:
+    path = f"{attempt}/{name}.jsonl"
+    texts.write.text(path)
+    return StoredTable([path], texts.schema.toDDL(), is_text=True)
+
+
+def _appended(base: Snapshot, name: str, added: StoredTable) -> StoredTable:
+    earlier = base.tables[name]
+    highest = None if added.highest_id is None else max(added.highest_id, base.highest_id(name))
+    return replace(
+        added,
+        paths=earlier.paths + added.paths,
+        highest_id=highest,
+        range_widths=earlier.range_widths | added.range_widths,
+    )
+
+
 def _plain_tables(names: list[str]) -> list[str]:
     return [table for table in SCHEMAS if f"{table}.parquet" in names]
 

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import utc_day
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import as_table
 from tallyhouse.sources.snapshots import Changes, Snapshot
-from tallyhouse.streaming.live_tables import KeyedTable, LogTable, by_week
+from tallyhouse.streaming.live_tables import LiveTable, by_week
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
 _CASE = ["chat_id", "sender", "day"]
-ALERTS = KeyedTable("alerts", by_week("day"), _CASE)
-_REPORTERS = LogTable("reporters", by_week("day"))
+_REPORTER = [*_CASE, "reporter"]
+ALERTS = LiveTable("alerts", by_week("day"), _CASE)
+_REPORTERS = LiveTable("reporters", by_week("day"), _REPORTER)
 
 
 def start_report_alerts(
@@ -23,21 +24,24 @@ def start_report_alerts(
     """Keep one alert per chat, sender and UTC day on which enough users reported that sender.
 
     `alerted_at` is when the count of users reached `reporters`. A late report may move it.
+    Spark's state has a row per reporter rather than a list per sender, whom any number may report.
     """
     reports = (
         read_stream(spark, source, "messages", pace)
         .select("chat_id", "sender", F.inline("interactions.reports"))
         .select("chat_id", "sender", utc_day("ts").alias("day"), "reporter", "ts")
         .dropna()
+        .groupBy(*_REPORTER)
+        .agg(F.min("ts").alias("ts"), F.count("*").alias("reports"))
     )
-    return start(reports, output, partial(_update_alerts, reporters=reporters), pace)
+    return start(reports, output, partial(_update_alerts, reporters=reporters), pace, mode="update")
 
 
 def _update_alerts(tables: Snapshot, reports: DataFrame, reporters: int) -> Changes:
-    known = arrived = _per_reporter(reports.withColumn("reports", F.lit(1)))
+    known = arrived = as_table(reports)
     if _REPORTERS.name in tables:
         earlier = _REPORTERS.read(tables, arrived.select(*_CASE))
-        known = _per_reporter(earlier.unionByName(arrived))
+        known = arrived.unionByName(earlier.join(arrived, _REPORTER, "left_anti"))
 
     totals = known.groupBy(*_CASE).agg(
         F.count("*").alias("reporter_count"), F.sum("reports").alias("report_count")
@@ -46,9 +50,4 @@ def _update_alerts(tables: Snapshot, reports: DataFrame, reporters: int) -> Chan
     turn = F.row_number().over(Window.partitionBy(*_CASE).orderBy("ts"))
     deciding = known.withColumn("turn", turn).where(F.col("turn") == reporters)
     alerts = totals.join(deciding.select(*_CASE, F.col("ts").alias("alerted_at")), _CASE)
-    return ALERTS.upsert(tables, alerts) | _REPORTERS.append(tables, arrived)
-
-
-def _per_reporter(reports: DataFrame) -> DataFrame:
-    by_reporter = reports.groupBy(*_CASE, "reporter")
-    return materialize(by_reporter.agg(F.min("ts").alias("ts"), F.sum("reports").alias("reports")))
+    return ALERTS.upsert(tables, alerts) | _REPORTERS.upsert(tables, arrived)

@@ -17,14 +17,14 @@ from tallyhouse.plans.posting import movements
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import BALANCE, GAME, State
+from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, State
 from tallyhouse.sources.snapshots import Changes, Snapshot
-from tallyhouse.streaming.live_tables import KeyedTable, by_hash, by_range
+from tallyhouse.streaming.live_tables import LiveTable, by_hash, by_range
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
-STOCK = KeyedTable("stock", by_hash("game_id"), BALANCE)
-REJECTED = KeyedTable("rejected_requests", by_range("seq"), ["seq"])
-JOURNAL = KeyedTable("journal", by_range("seq"), [*GAME, "seq"])
+STOCK = LiveTable("stock", by_hash(*COUNTRY), BALANCE)
+REJECTED = LiveTable("rejected_requests", by_range("seq"), ["seq"])
+JOURNAL = LiveTable("journal", by_range("seq"), ["seq"])
 
 
 def start_barter_settlement(
@@ -62,16 +62,16 @@ def _settle(tables: Snapshot, requests: DataFrame, opening: State, rules: Rules)
             (F.col("barter_count") + F.col("movements")).alias("barter_count"),
         )
     )
-    rejected = posted.select(*requests.columns, "reject_code")
+    rejected = posted.where(F.isnotnull("reject_code")).select(*requests.columns, "reject_code")
     return (
-        STOCK.upsert(tables, balances, removed=F.isnull("qty"))
+        STOCK.upsert(tables, balances.where(F.isnotnull("qty")), balances.where(F.isnull("qty")))
         | JOURNAL.upsert(tables, posted)
-        | REJECTED.upsert(tables, rejected, removed=F.isnull("reject_code"))
+        | REJECTED.upsert(tables, rejected, posted)
     )
 
 
 def _rewind(arrived: DataFrame, tables: Snapshot) -> tuple[DataFrame, DataFrame]:
-    """The barters to settle now, and the stock of their games as it was before the first of them.
+    """The barters to settle now, and the stock of their parties as it was before the first one.
 
     A balance that an undone barter had created has a null `qty`.
     """
@@ -84,11 +84,13 @@ def _rewind(arrived: DataFrame, tables: Snapshot) -> tuple[DataFrame, DataFrame]
         .groupBy(*BALANCE)
         .agg(F.min_by("before", "place").alias("before"), F.count("*").alias("undone"))
     )
-    current = STOCK.read(tables, earliest.select(*GAME))
+    due = arrived.unionByName(later.select(arrived.columns))
+    party = F.explode(F.array("country_id", "destination_id")).alias("country_id")
+    current = STOCK.read(tables, due.select(*GAME, party))
     stock = current.join(undone, BALANCE, "left").selectExpr(
         *BALANCE,
         "nvl2(undone, before, qty) AS qty",
         "barter_count - coalesce(undone, 0) AS barter_count",
         "undone IS NOT NULL AS changed",
     )
-    return arrived.unionByName(later.select(arrived.columns)), materialize(stock)
+    return due, materialize(stock)

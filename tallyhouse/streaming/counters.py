@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,15 +12,14 @@ from tallyhouse.operators.chat.fields import only
 from tallyhouse.operators.economy.ledger import is_consumption
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import BALANCE, RESOURCE, ROUND, State
+from tallyhouse.sources.round_ranges import DEFAULT_WIDTH, RANGE, round_range
+from tallyhouse.sources.schemas import BALANCE, GAME, RESOURCE, ROUND, State
 from tallyhouse.sources.snapshots import Changes, Snapshot
-from tallyhouse.streaming.live_tables import KeyedTable, by_hash, by_week
+from tallyhouse.streaming.live_tables import LiveTable, by_week
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
-CHAT_COUNTERS = KeyedTable("chat_counters", by_week("day"), ["chat_id", "day"])
-QUOTA_MONITOR = KeyedTable(
-    "quota_monitor", by_hash("game_id", "checkpoint_no"), [*BALANCE, "checkpoint_no"]
-)
+CHAT_COUNTERS = LiveTable("chat_counters", by_week("day"), ["chat_id", "day"])
+QUOTA_MONITOR = LiveTable("quota_monitor", RANGE, [*BALANCE, "checkpoint_no"])
 
 
 def start_chat_counters(
@@ -55,7 +54,8 @@ def start_quota_monitor(
 
     Rounds and resources come from the folder `state`. Entries may arrive for any past round. The
     totals live in the table and not in stream state, as Spark splits no skewed join in a stream
-    that has state.
+    that has state. It is partitioned by the `round_range` of each period's first round, so a batch
+    touches only the periods under way and those of its late entries.
     """
     entries = read_stream(spark, source, "ledger", pace)
     counted = entries.where(is_consumption() & F.isnotnull("country_id"))
@@ -64,9 +64,12 @@ def start_quota_monitor(
 
 
 def _update_monitor(tables: Snapshot, entries: DataFrame, state: State, rules: Rules) -> Changes:
-    periods = state["rounds"].select(*ROUND, rules.checkpoint_no().alias("checkpoint_no")).dropna()
+    period = Window.partitionBy(*GAME, rules.checkpoint_no())
+    first_range = F.min_by(round_range(DEFAULT_WIDTH), "round_id").over(period).alias(RANGE)
+    numbered = state["rounds"].where(F.isnotnull("round_no"))
+    periods = numbered.select(*ROUND, rules.checkpoint_no().alias("checkpoint_no"), first_range)
     is_over = F.col("produced") > F.greatest("production_limit", F.lit(0))
-    key = QUOTA_MONITOR.key
+    key = [*QUOTA_MONITOR.key, RANGE]
 
     def totals(rows: DataFrame, has_quota: Column, overproduction: Column) -> DataFrame:
         quota_left = F.greatest(rules.pbn_quota - F.sum("consumed"), F.lit(0))

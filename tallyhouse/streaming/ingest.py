@@ -4,29 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.functions.times import MINUTES_PER_DAY, slot_of
+from tallyhouse.plans.scratch import as_table
 from tallyhouse.sources import documents
 from tallyhouse.sources.snapshots import Changes, Snapshot
-from tallyhouse.streaming.live_tables import KeyedTable, LogTable, by_hash, by_range
+from tallyhouse.streaming.live_tables import LiveTable
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
-MESSAGES = KeyedTable("messages", by_hash("message_id"), ["message_id"])
-QUARANTINE = LogTable("quarantine", by_range("line_id"))
+MESSAGES = LiveTable("messages", "week", ["message_id"])
+QUARANTINE = "quarantine"
 
 
 def start_message_ingest(
     spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep each message's version with the highest line id, and count its `deliveries`."""
-    return start(read_stream(spark, source, "dump_lines", pace), output, _ingest, pace)
-
-
-def _ingest(tables: Snapshot, lines: DataFrame) -> Changes:
-    read = materialize(documents.read_messages(lines))
-    versions = documents.accepted(read).withColumn("deliveries", F.lit(1))
-    if MESSAGES.name in tables:
-        versions = versions.unionByName(MESSAGES.read(tables, versions.select("message_id")))
-    deliveries = versions.groupBy("message_id").agg(F.sum("deliveries").alias("deliveries"))
-    latest = documents.latest_versions(versions.drop("deliveries"), "message_id")
-    merged = MESSAGES.upsert(tables, latest.join(deliveries, "message_id"))
-    return merged | QUARANTINE.append(tables, documents.refused(read))
+    """Keep each message's version with the highest line id, and count its `deliveries`.
+
+    Spark's state holds that version, so a batch looks up only its own messages. The table is
+    partitioned by the `week` in which a message was sent, counted from 1970, or 0 without a time.
+    """
+    lines = documents.read_messages(read_stream(spark, source, "dump_lines", pace))
+    refusal = F.when(F.isnotnull("fault"), F.struct("line_id", "source", "body", "fault"))
+    week = F.zeroifnull(slot_of("document.ts", 7 * MINUTES_PER_DAY)).alias("week")
+    latest = lines.groupBy("document.message_id", refusal.alias("refusal")).agg(
+        F.max_by(F.struct("document.*", "line_id", week), "line_id").alias("version"),
+        F.count("*").alias("deliveries"),
+        F.collect_set(week).alias("weeks"),
+    )
+    return start(latest, output, _ingest, pace, mode="update")
+
+
+def _ingest(tables: Snapshot, changed: DataFrame) -> Changes:
+    changed = as_table(changed)
+    accepted = changed.where(F.isnull("refusal"))
+    # A new version may have another time, and so has to leave the week of an earlier one.
+    former = accepted.select("message_id", F.explode("weeks").alias("week"))
+    merged = MESSAGES.upsert(tables, accepted.select("version.*", "deliveries"), former)
+    return merged | Changes(append={QUARANTINE: documents.refused(changed.select("refusal.*"))})

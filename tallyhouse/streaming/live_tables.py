@@ -1,23 +1,13 @@
-"""Partitioned tables that a stream changes by appending, so that a batch costs what it touches.
+"""Partitioned Parquet tables into which a stream upserts, writing only touched partitions anew."""
 
-A batch adds one piece to each partition that it has rows for, and reads only the partitions of the
-keys that it looks up. When a partition that it writes to has gathered `MERGE_FACTOR` pieces of one
-level, they become one piece of the next level. A row is thus rewritten a logarithmic number of
-times, and never on behalf of another partition.
-"""
-
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import constant
 from tallyhouse.plans.scratch import as_table
-from tallyhouse.sources.snapshots import PIECE, Changes, Pieces, Snapshot
-
-MERGE_FACTOR = 8
+from tallyhouse.sources.snapshots import PART, Changes, Partitions, Snapshot
 
 
 def by_week(day: str) -> str:
@@ -31,99 +21,66 @@ def by_range(number: str, width: int = 1_000_000) -> str:
 
 
 def by_hash(*columns: str, buckets: int = 64) -> str:
-    """SQL for a partition per hash bucket, for keys that have no order in time."""
+    """SQL for a partition per hash bucket, for a table that does not grow with time."""
     return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
 
 
 @dataclass(frozen=True)
-class LogTable:
-    """A table that only gains rows. `partition` is SQL for the number of a row's partition."""
+class LiveTable:
+    """A table with one row per `key`. `partition` is SQL for the number of a row's partition."""
 
     name: str
     partition: str
+    key: Sequence[str]
 
     def read(self, tables: Snapshot, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or those that match `matching`, whose columns must tell their partition."""
         if matching is None:
-            return self._visible(tables, self._pieces(tables))
+            return tables[self.name]
         # As a stored table the keys have a known size, so Spark broadcasts them if they are few.
         keys = as_table(matching.distinct())
-        return self._visible(tables, self._partitions_of(keys), keys)
+        rows = self._scan(tables, self._folders(tables, self._partitions_of(keys)))
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
     def read_onwards(self, tables: Snapshot, first: DataFrame) -> DataFrame:
         """The rows of all partitions from the earliest that a row of `first` falls in."""
         earliest = min(self._partitions_of(first), default=float("inf"))
-        return self._visible(tables, [part for part in self._pieces(tables) if part >= earliest])
-
-    def append(self, tables: Snapshot, rows: DataFrame) -> Changes:
-        """Add `rows`."""
-        due = {part: _due(levels) for part, levels in self._pieces(tables).items() if _due(levels)}
-        if due:
-            rows = as_table(rows)
-            due = {part: due[part] for part in self._partitions_of(rows) if part in due}
-        merged = [path for levels in due.values() for paths in levels for path in paths]
-        if merged:
-            rows = self._merged(self._scan(tables, merged).unionByName(rows, True))
-        part = F.expr(self.partition).cast("string")
-        levels = constant({part: len(levels) for part, levels in due.items()}, "map<string, int>")
-        piece = F.concat_ws("_", part, F.coalesce(levels[part], F.lit(0)))
-        return Changes(pieces={self.name: Pieces(rows.withColumn(PIECE, piece), merged)})
+        paths = tables.tables[self.name].paths
+        return self._scan(tables, [path for path in paths if _number_of(path) >= earliest])
+
+    def upsert(self, tables: Snapshot, rows: DataFrame, former: DataFrame | None = None) -> Changes:
+        """Write `rows` in place of the stored rows with their keys.
+
+        Args:
+            tables: The tables so far.
+            rows: The new rows, with distinct keys.
+            former: More rows to remove, such as those whose new version has another partition.
+                They need only the columns that tell their key and partition.
+        """
+        replaced = []
+        if self.name in tables:
+            rows, key = as_table(rows), list(self.key)
+            gone = self._located(rows).select(*key, PART)
+            if former is not None:
+                gone = as_table(gone.union(self._located(former).select(*key, PART)))
+            touched = [row[PART] for row in gone.select(PART).distinct().collect()]
+            replaced = self._folders(tables, touched)
+            rows = rows.unionByName(self._scan(tables, replaced).join(gone, key, "left_anti"))
+        return Changes(partitions={self.name: Partitions(self._located(rows), replaced)})
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, F.expr(self.partition))
 
     def _partitions_of(self, rows: DataFrame) -> list[int]:
         return [row[0] for row in rows.selectExpr(self.partition).distinct().collect()]
 
-    def _pieces(self, tables: Snapshot) -> dict[int, dict[int, list[str]]]:
-        """The stored folders by partition and level."""
-        pieces = defaultdict(lambda: defaultdict(list))
-        for path in tables.tables[self.name].paths if self.name in tables else ():
-            part, level = path.rpartition("=")[2].split("_")
-            pieces[int(part)][int(level)].append(path)
-        return pieces
+    def _folders(self, tables: Snapshot, partitions: Iterable[int]) -> list[str]:
+        wanted = set(partitions)
+        return [path for path in tables.tables[self.name].paths if _number_of(path) in wanted]
 
     def _scan(self, tables: Snapshot, paths: list[str]) -> DataFrame:
-        rows = tables.spark.read.schema(tables.tables[self.name].schema).parquet(*paths)
-        return rows.withColumn("_file", F.col("_metadata.file_path"))
-
-    def _visible(
-        self, tables: Snapshot, parts: Iterable[int], keys: DataFrame | None = None
-    ) -> DataFrame:
-        pieces = self._pieces(tables)
-        paths = [[path for level in pieces[part].values() for path in level] for part in parts]
-        rows = self._scan(tables, [path for own in paths for path in own])
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
-        return self._merged(rows) if any(own[1:] for own in paths) else rows.drop("_file")
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        """The rows of several pieces as one. Those that are not stored yet have no `_file`."""
-        return rows.drop("_file")
-
-
-@dataclass(frozen=True)
-class KeyedTable(LogTable):
-    """A table with one row per `key`, stored as a log of versions of which the newest counts."""
-
-    key: Sequence[str]
-
-    def upsert(self, tables: Snapshot, rows: DataFrame, removed: Column | bool = False) -> Changes:
-        """Write `rows`, which have distinct keys. Those for which `removed` holds delete theirs."""
-        return self.append(tables, rows.withColumn("_removed", F.lit(removed)))
-
-    def _visible(
-        self, tables: Snapshot, parts: Iterable[int], keys: DataFrame | None = None
-    ) -> DataFrame:
-        return super()._visible(tables, parts, keys).where("NOT _removed").drop("_removed")
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        # The folders of a stream's batches sort in the order of the batches.
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc_nulls_first("_file"))
-        ranked = rows.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where("_age = 1").drop("_age", "_file")
+        return tables.spark.read.schema(tables.tables[self.name].schema).parquet(*paths)
 
 
-def _due(levels: dict[int, list[str]]) -> list[list[str]]:
-    """The pieces of each level that a partition's next piece fills up, and so takes in."""
-    full = []
-    while len(levels.get(len(full), ())) >= MERGE_FACTOR - 1:
-        full.append(levels[len(full)])
-    return full
+def _number_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

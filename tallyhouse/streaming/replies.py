@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import slot_of
 from tallyhouse.operators.chat.fields import is_private, is_proposal
-from tallyhouse.streaming.live_tables import LogTable, by_range
+from tallyhouse.sources.snapshots import Changes
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
-REPLIES = LogTable("proposal_replies", by_range("unix_seconds(proposed_at)", 7 * 24 * 3600))
+REPLIES = "proposal_replies"
 
 
 def start_proposal_replies(
@@ -61,4 +61,4 @@ def start_proposal_replies(
         .where(f"replied_at <= proposed_at + INTERVAL {within_minutes:d} MINUTES")
         .select("proposal_id", "reply_id", "chat_id", "proposed_at", "replied_at")
     )
-    return start(pairs, output, REPLIES.append, pace)
+    return start(pairs, output, lambda _, batch: Changes(append={REPLIES: batch}), pace)

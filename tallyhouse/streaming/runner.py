@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.session import prepare
 from tallyhouse.sources import files
+from tallyhouse.sources.history import parts_of
 from tallyhouse.sources.snapshots import Changes, Snapshot, is_published, publish_once
 
 Step = Callable[[Snapshot, DataFrame], Changes]
@@ -34,12 +35,15 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
     """The files of one of the folder's tables, as a stream with the table's declared schema."""
-    stored = Snapshot.open(prepare(spark), folder).tables[table]
+    state = Snapshot.open(prepare(spark), folder)
+    stored = state.tables[table]
+    paths = [path for part in parts_of(state, table) for path in state.tables[part].paths]
     # A stream takes just one path, but as a pattern it can cover single files and several folders.
-    root = commonprefix(stored.paths).rpartition("/")[0] + "/"
-    pattern = root + "{" + ",".join(path.removeprefix(root) for path in stored.paths) + "}"
+    root = commonprefix(paths).rpartition("/")[0] + "/"
+    pattern = root + "{" + ",".join(path.removeprefix(root) for path in paths) + "}"
     reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.schema(stored.schema).parquet(pattern)
+    is_ranged = bool(stored.range_widths)
+    return reader.schema(stored.schema).parquet(pattern, recursiveFileLookup=is_ranged)
 
 
 def start(

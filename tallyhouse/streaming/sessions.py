@@ -1,7 +1,7 @@
 """Conversations: runs of messages in a chat that no long silence interrupts.
 
 Spark's session windows put a whole chat in one task and need a watermark, past which messages are
-dropped. Here messages are first summed into time slots as long as the allowed gap. Two messages
+dropped. Here Spark's state sums messages into time slots as long as the allowed gap. Two messages
 of one slot always share a session, so sessions are built from slots alone, of which even the
 busiest chat has only 48 a day. A late message simply reopens, and may join, the sessions near it.
 """
@@ -15,15 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import slot_of
 from tallyhouse.operators.chat.fields import only
 from tallyhouse.plans.ordering import OrderedGroups
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import as_table, materialize
 from tallyhouse.sources.snapshots import Changes, Snapshot
-from tallyhouse.streaming.live_tables import KeyedTable, LogTable, by_hash, by_range
+from tallyhouse.streaming.live_tables import LiveTable, by_range
 from tallyhouse.streaming.runner import CATCH_UP, Pace, read_stream, start
 
-SESSIONS = KeyedTable("sessions", by_hash("chat_id"), ["chat_id", "started_at"])
-_PRESENCE = LogTable("presence", by_range("slot", 7 * 48))
 _SLOT = ["chat_id", "slot"]
 _SPAN = ["chat_id", "started_at", "ended_at"]
+_WEEK_OF_END = by_range("unix_seconds(ended_at)", 7 * 24 * 3600)
+SESSIONS = LiveTable("sessions", _WEEK_OF_END, ["chat_id", "started_at"])
+_PRESENCE = LiveTable("presence", by_range("slot", 7 * 48), [*_SLOT, "speaker"])
 
 
 def start_chat_sessions(
@@ -31,18 +32,19 @@ def start_chat_sessions(
 ) -> StreamingQuery:
     """Cut each chat into sessions wherever it is silent for more than `gap_minutes`."""
     messages = only(read_stream(spark, source, "messages", pace), chat_id=None, ts=None)
+    # As a struct, an unknown sender is a key like any other.
+    slot, speaker = slot_of("ts", gap_minutes).alias("slot"), F.struct("sender").alias("speaker")
+    presence = messages.groupBy("chat_id", slot, speaker).agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.count("*").alias("messages"),
+    )
     step = partial(_update_sessions, gap_minutes=gap_minutes)
-    return start(messages.select("chat_id", "ts", "sender"), output, step, pace)
+    return start(presence, output, step, pace, mode="update")
 
 
-def _update_sessions(tables: Snapshot, messages: DataFrame, gap_minutes: int) -> Changes:
-    arrived = materialize(
-        messages.groupBy("chat_id", slot_of("ts", gap_minutes).alias("slot"), "sender").agg(
-            F.min("ts").alias("started_at"),
-            F.max("ts").alias("ended_at"),
-            F.count("*").alias("messages"),
-        )
-    )
+def _update_sessions(tables: Snapshot, changed: DataFrame, gap_minutes: int) -> Changes:
+    arrived = as_table(changed)
     spans = _extent(arrived, *_SLOT)
     reopened = _sessions_near(spans.select(_SPAN), tables, gap_minutes)
     merged = _merge_spans(spans.unionByName(reopened, allowMissingColumns=True), gap_minutes)
@@ -50,19 +52,18 @@ def _update_sessions(tables: Snapshot, messages: DataFrame, gap_minutes: int) ->
     slots = F.sequence(slot_of("started_at", gap_minutes), slot_of("ended_at", gap_minutes))
     covered, presence = merged.withColumn("slot", F.explode(slots)), arrived
     if _PRESENCE.name in tables:
-        presence = presence.unionByName(_PRESENCE.read(tables, covered.select(_SLOT)))
+        earlier = _PRESENCE.read(tables, covered.select(_SLOT))
+        presence = arrived.unionByName(earlier.join(arrived, list(_PRESENCE.key), "left_anti"))
     sessions = (
-        covered.join(presence.select(*_SLOT, "sender", "messages"), _SLOT)
+        covered.join(presence.select(*_SLOT, "speaker.sender", "messages"), _SLOT)
         .groupBy(*_SPAN)
         .agg(
             F.sum("messages").alias("message_count"),
             F.count_distinct("sender").alias("sender_count"),
         )
     )
-    # A reopened session that now starts earlier lives on under another key.
-    rows = sessions.join(reopened.select(*SESSIONS.key), list(SESSIONS.key), "full")
-    updates = SESSIONS.upsert(tables, rows, removed=F.isnull("ended_at"))
-    return updates | _PRESENCE.append(tables, arrived)
+    # A reopened session may live on under another key, or in another week.
+    return SESSIONS.upsert(tables, sessions, reopened) | _PRESENCE.upsert(tables, arrived)
 
 
 def _extent(spans: DataFrame, *keys: str) -> DataFrame:
@@ -83,7 +84,8 @@ def _sessions_near(spans: DataFrame, tables: Snapshot, gap_minutes: int) -> Data
         (F.col("started_at") - _gap(gap_minutes)).alias("earliest"),
         (F.col("ended_at") + _gap(gap_minutes)).alias("latest"),
     )
-    stored = SESSIONS.read(tables, reach.select("chat_id")).join(reach, "chat_id")
+    recent = SESSIONS.read_onwards(tables, reach.selectExpr("earliest AS ended_at"))
+    stored = recent.join(reach, "chat_id")
     return materialize(stored.where("ended_at >= earliest AND started_at <= latest").select(_SPAN))
 
 

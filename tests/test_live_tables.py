@@ -1,64 +1,58 @@
 """A micro-batch reads and rewrites only the partitions that it touches."""
 
-from collections import Counter
-
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.sources.snapshots import Snapshot, publish_once
-from tallyhouse.streaming import live_tables
-from tallyhouse.streaming.live_tables import KeyedTable, by_range
+from tallyhouse.streaming.live_tables import LiveTable, by_range
 from tests.support import values
 
-TABLE = KeyedTable("totals", by_range("id", 10), ["id"])
+TABLE = LiveTable("totals", by_range("day", 10), ["id"])
 
 
 @pytest.fixture
-def upsert(spark, tmp_path, monkeypatch):
-    """Publishes one batch after another. A null total removes its row."""
-    monkeypatch.setattr(live_tables, "MERGE_FACTOR", 2)
+def upsert(spark, tmp_path):
+    """Publishes one batch after another."""
     history = [Snapshot(spark, {})]
 
-    def publish(rows):
-        batch, last = spark.createDataFrame(rows, "id bigint, total bigint"), history[-1]
-        changes = TABLE.upsert(last, batch, removed=F.isnull("total"))
+    def publish(rows, former=()):
+        rows = spark.createDataFrame(rows, "id bigint, day bigint, total bigint")
+        former = spark.createDataFrame(former, "id bigint, day bigint")
+        changes = TABLE.upsert(history[-1], rows, former)
         folder = f"{tmp_path}/{len(history):03d}"
-        history.append(publish_once(spark, folder, {}, lambda: changes, last))
+        history.append(publish_once(spark, folder, {}, lambda: changes, history[-1]))
         return history[-1]
 
     return publish
 
 
-def pieces(paths):
-    """For each folder or file, the batch that wrote it and its partition and level."""
-    return sorted(
-        (int(path.split("/data-")[0][-3:]), path.split("piece=")[1].split("/")[0]) for path in paths
-    )
+def origins(paths):
+    """For each partition among the folders or files, the batch that wrote it."""
+    stored = [path for path in paths if "/part=" in path]
+    return {int(p.split("/part=")[1].split("/")[0]): int(p.split("/data-")[0][-3:]) for p in stored}
 
 
-def test_a_small_batch_reads_and_merges_only_its_own_partition(spark, upsert):
-    upsert([(number, 0) for number in range(30)])
-    upsert([(12, 1), (13, None)])
-    tables = upsert([(12, 2)])
-    assert pieces(tables.tables["totals"].paths) == [(1, "0_0"), (1, "2_0"), (2, "1_1"), (3, "1_0")]
+def test_a_small_batch_reads_and_rewrites_only_its_own_partition(spark, upsert):
+    upsert([(number, number, 0) for number in range(30)])
+    upsert([(12, 12, 1)], former=[(13, 13)])
+    tables = upsert([(12, 12, 2)])
+    paths = tables.tables["totals"].paths
+    assert len(paths) == 3 and origins(paths) == {0: 1, 1: 3, 2: 1}
 
-    found = TABLE.read(tables, spark.range(11, 14))
+    found = TABLE.read(tables, spark.range(11, 14).toDF("day"))
     assert values(found, "id", "total") == [(11, 0), (12, 2)]
-    opened = [name for name in found.inputFiles() if "piece=" in name]
-    assert pieces(opened) == [(2, "1_1"), (3, "1_0")]
-    assert TABLE.read(tables).count() == 29
-    assert TABLE.read_onwards(tables, spark.range(19, 25)).count() == 19
-    assert TABLE.read(tables, spark.range(99, 100)).isEmpty()
+    assert origins(found.inputFiles()) == {1: 3}
+    assert TABLE.read(tables).count() == spark.read.parquet(*paths).count() == 29
+    assert TABLE.read_onwards(tables, spark.range(19, 25).toDF("day")).count() == 19
+    assert TABLE.read(tables, spark.range(99, 100).toDF("day")).isEmpty()
 
 
-def test_a_row_is_rewritten_a_logarithmic_number_of_times(spark, upsert, tmp_path):
-    for number in range(8):
-        tables = upsert([(number, number)])
-    assert pieces(tables.tables["totals"].paths) == [(8, "0_3")]
-    written = spark.read.parquet(f"{tmp_path}/*/data-*", recursiveFileLookup=True)
-    assert max(Counter(values(written, "id")).values()) == 4
+def test_a_row_can_move_and_leave_its_partition_empty(upsert):
+    upsert([(1, 5, 0)])
+    tables = upsert([(1, 25, 7)], former=[(1, 5)])
+    assert values(TABLE.read(tables), "id", "day", "total") == [(1, 25, 7)]
+    assert origins(tables.tables["totals"].paths) == {2: 2}
 
 
 def test_an_empty_batch_changes_nothing(upsert):
     assert TABLE.read(upsert([])).isEmpty()
-    assert upsert([(1, 1)]).tables["totals"].paths == upsert([]).tables["totals"].paths
+    assert upsert([(1, 1, 1)]).tables["totals"].paths == upsert([]).tables["totals"].paths

@@ -1,5 +1,6 @@
 """Streams reach the same tables whatever the batches, the order of arrival and the restarts."""
 
+import json
 from random import Random
 
 import pytest
@@ -9,16 +10,7 @@ from tallyhouse.operators.chat.fields import like_count, report_count
 from tallyhouse.plans.skew import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 from tallyhouse.queries.streams import stream_chat_counters
 from tallyhouse.sources.snapshots import Changes, Snapshot, publish_once
-from tallyhouse.streaming import (
-    alerts,
-    barters,
-    counters,
-    ingest,
-    live_tables,
-    replies,
-    runner,
-    sessions,
-)
+from tallyhouse.streaming import alerts, barters, counters, ingest, replies, runner, sessions
 from tallyhouse.streaming.runner import Pace, latest_snapshot
 from tests.one_by_one import World
 from tests.support import (
@@ -33,21 +25,20 @@ from tests.support import (
 
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 STREAMS = {
-    "stream_chat_counters": ("messages", counters.start_chat_counters, counters.CHAT_COUNTERS),
-    "stream_chat_sessions": ("messages", sessions.start_chat_sessions, sessions.SESSIONS),
-    "stream_report_alerts": ("messages", alerts.start_report_alerts, alerts.ALERTS),
+    "stream_chat_counters": ("messages", counters.start_chat_counters, "chat_counters"),
+    "stream_chat_sessions": ("messages", sessions.start_chat_sessions, "sessions"),
+    "stream_report_alerts": ("messages", alerts.start_report_alerts, "alerts"),
     "stream_proposal_replies": ("messages", replies.start_proposal_replies, replies.REPLIES),
 }
 
 
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
-    """Feeds shuffled rows to a stream in four batches, with merges and two crashes.
+    """Feeds shuffled rows to a stream in four batches, with two crashes.
 
     One crash comes just before a batch is published, the other just after.
     """
     source, output = str(tmp_path / "source"), str(tmp_path / "output")
-    monkeypatch.setattr(live_tables, "MERGE_FACTOR", 2)
 
     def crash_before(*arguments):
         raise OSError("lost")
@@ -81,14 +72,14 @@ def test_message_streams(deliver, rough, name):
     table, start, result = STREAMS[name]
     expected = expected_by_sql(rough, name)
     assert expected
-    assert_same_rows(result.read(deliver(start, table, read_tables(rough)[table])), expected)
+    assert_same_rows(deliver(start, table, read_tables(rough)[table])[result], expected)
 
 
 def test_quota_monitor(deliver, rough):
     entries = read_tables(rough)["ledger"]
     tables = deliver(counters.start_quota_monitor, "ledger", entries, state=rough)
     expected = expected_by_sql(rough, "stream_quota_monitor")
-    assert_same_rows(counters.QUOTA_MONITOR.read(tables), expected)
+    assert_same_rows(counters.QUOTA_MONITOR.read(tables).drop("round_range"), expected)
 
 
 def test_message_ingest_keeps_or_quarantines_every_line(deliver, rough):
@@ -99,7 +90,7 @@ def test_message_ingest_keeps_or_quarantines_every_line(deliver, rough):
     assert_same_rows(messages.select(*expected[0]), expected)
     exported = sum(line["source"] == "messages" for line in lines)
     kept = sum(message["deliveries"] for message in expected)
-    assert ingest.QUARANTINE.read(tables).count() == exported - kept
+    assert tables[ingest.QUARANTINE].count() == exported - kept
 
 
 @pytest.mark.parametrize("task_rows", [DEFAULT_TASK_ROWS, 80])
@@ -149,6 +140,16 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
     ]
 
 
+def test_a_new_version_takes_a_message_to_another_week(spark, tmp_path):
+    for line_id, day in [(2, 1), (3, 20), (1, 10)]:
+        body = {"_id": {"$oid": "m"}, "timestamp": {"$date": minute(1440 * day).isoformat()}}
+        line = dict(line_id=line_id, source="messages", body=json.dumps(body))
+        add_file(tmp_path, "dump_lines", [line])
+        ingest.start_message_ingest(spark, str(tmp_path), f"{tmp_path}/output").awaitTermination()
+    messages = latest_snapshot(spark, f"{tmp_path}/output")["messages"]
+    assert values(messages, "line_id", "ts", "deliveries") == [(3, minute(1440 * 20), 3)]
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     source, output = str(tmp_path), f"{tmp_path}/output"
     add_file(source, "messages", [said(0)])
@@ -193,4 +194,4 @@ def test_replies_are_paired_within_a_chosen_lateness(spark, tmp_path):
         too_late,
         max_lateness="2 days",
     )
-    assert values(replies.REPLIES.read(tables), "reply_id") == [("bo-60",)]
+    assert values(tables[replies.REPLIES], "reply_id") == [("bo-60",)]
