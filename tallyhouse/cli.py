@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import jobs, streaming
 from tallyhouse.functions.times import in_utc
-from tallyhouse.queries import chat, economy, insights, loads, streams
+from tallyhouse.queries import chat, economy, insights, loads, players, streams
 from tallyhouse.rules import Rules
 from tallyhouse.session import build_session
+from tallyhouse.sources.export_files import Sources
 from tallyhouse.sources.snapshots import Snapshot
 from tallyhouse.streaming.runner import Pace
 
@@ -24,6 +25,7 @@ _READERS = {
     int: int,
     datetime: lambda text: in_utc(datetime.fromisoformat(text)),
     Rules: lambda text: Rules(**json.loads(text, parse_float=Decimal)),
+    Sources | None: json.loads,
     Pace: lambda text: Pace(**json.loads(text)),
 }
 
@@ -32,10 +34,16 @@ _HELP = {
     "tables": "a folder of tables, or the output of an earlier job",
     "requests": "a folder that holds the requests table",
     "moves": "a folder that holds the moves table",
-    "games": "a Parquet table with the game_id of the games to advance; by default all",
+    "games": "a Parquet table with the game_id of the games to advance",
     "table": "the table to delete from",
     "keys": "a Parquet table with the primary keys of the rows to delete",
     "export": "a folder that holds the dump_lines table, or files named after their source",
+    "sources": 'what files hold whose names do not tell, such as {"m-*": "messages", "*.md": null}',
+    "aliases": "a Parquet table with the alias of each player to erase",
+    "players": "a Parquet table with the alias of each registered player",
+    "messages": "a folder that holds the messages table; by default the state",
+    "archive": "the output of an earlier run, if the state does not carry its archive",
+    "close_from": "how to close a round: from the ledger or from stock",
     "source": "a folder in whose tables the new files arrive",
     "output": "the folder to write to",
     "as_of": "the time to take as now, in ISO-8601; UTC unless it has an offset",
@@ -55,7 +63,7 @@ def _functions_of(*modules: ModuleType) -> dict[str, Callable]:
 
 def ready_made_queries() -> dict[str, Callable]:
     """All ready-made queries by name."""
-    return _functions_of(loads, economy, chat, insights, streams)
+    return _functions_of(loads, economy, chat, players, insights, streams)
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:

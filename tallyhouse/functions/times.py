@@ -80,3 +80,12 @@ def utc_day(ts: Column | str) -> Column:
 def newest_first(ts: str) -> list[Column]:
     """Ascending sort keys that put the latest time first and missing times last."""
     return [F.isnull(ts), -F.unix_micros(ts)]
+
+
+def format_instant(ts: Column) -> Column:
+    """`ts` in ISO-8601 and UTC, cut to milliseconds, which are left out if they are 0."""
+    seconds = F.unix_seconds(ts) * F.expr("INTERVAL 1 SECOND")
+    clock = (F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds).cast("string")
+    millis = F.pmod(F.unix_millis(ts), F.lit(1000))
+    fraction = F.when(millis > 0, F.lpad(millis.cast("string"), 4, ".00")).otherwise("")
+    return F.concat(F.translate(clock, " ", "T"), fraction, F.lit("Z"))

@@ -6,11 +6,14 @@ job that changes the state is a state folder itself, to be passed to the next jo
 """
 
 from tallyhouse.jobs.chat import (
+    export_chat_documents,
     refresh_chat_statistics,
     refresh_participant_statistics,
     store_chat_timeline,
 )
 from tallyhouse.jobs.economy import (
+    advance_ready_games,
+    archive_ledger_history,
     audit_round,
     award_achievements,
     build_infrastructure,
@@ -37,21 +40,27 @@ from tallyhouse.jobs.loads import (
     merge_message_export,
     restore_archived_games,
 )
+from tallyhouse.jobs.players import erase_players, player_profiles
 
 __all__ = [
+    "advance_ready_games",
+    "archive_ledger_history",
     "audit_round",
     "award_achievements",
     "build_infrastructure",
     "cascade_delete",
     "compact_state",
     "delete_roots",
+    "erase_players",
     "expel_defaulters",
+    "export_chat_documents",
     "ingest_chat_export",
     "ingest_message_export",
     "load_economy_dump",
     "load_ledger_export",
     "merge_message_export",
     "open_round",
+    "player_profiles",
     "post_player_moves",
     "process_request_log",
     "publish_state_snapshot",

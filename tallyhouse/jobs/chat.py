@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from tallyhouse.operators.chat import directory, histories
+from tallyhouse.sources.documents import chat_documents, message_documents
 from tallyhouse.sources.snapshots import Changes, Snapshot, publish_once
 
 
@@ -28,6 +29,20 @@ def store_chat_timeline(spark: SparkSession, state: str, output: str) -> Snapsho
     return publish_once(spark, output, {"job": "store_chat_timeline", "state": state}, ordered)
 
 
+def export_chat_documents(spark: SparkSession, state: str, output: str) -> Snapshot:
+    """Write the `messages` and `chats` as JSON Lines in the chat database's own format.
+
+    The output is an export that the ingest jobs can read back, to the millisecond.
+    """
+
+    def write() -> Changes:
+        tables = Snapshot.open(spark, state)
+        messages, chats = message_documents(tables["messages"]), chat_documents(tables["games"])
+        return Changes(documents={"messages": messages, "chats": chats})
+
+    return publish_once(spark, output, {"job": "export_chat_documents", "state": state}, write)
+
+
 def _refresh(
     spark: SparkSession, operator: Callable[..., Changes], state: str, output: str
 ) -> Snapshot:

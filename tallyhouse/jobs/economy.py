@@ -9,12 +9,21 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.economy import archive, audit, calendar, debt, orders, settlement, stock
+from tallyhouse.operators.economy import (
+    archive,
+    audit,
+    calendar,
+    debt,
+    orders,
+    retention,
+    settlement,
+    stock,
+)
 from tallyhouse.operators.economy import moves as player_moves
-from tallyhouse.operators.insights.overview import turn_summary
+from tallyhouse.operators.insights.overview import turn_progress, turn_summary
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import State
+from tallyhouse.sources.schemas import ARCHIVE, GAME, State
 from tallyhouse.sources.snapshots import Changes, Snapshot, publish_once
 
 
@@ -134,14 +143,12 @@ def run_turn_cycle(
     output folder itself is published last, with the report `turn_summary`. Requests do not wait
     for a close, so those of all games are applied, whichever games are chosen.
     """
-    closes = {"ledger": audit_round, "stock": settle_round}
-    if close_from not in closes:
-        raise ValueError(f"close_from must be one of {list(closes)}, not {close_from!r}")
+    close = _close_job(close_from)
     after_requests, after_close, after_open = (
         f"{output}/{stage}" for stage in ("1-requests", "2-close", "3-open")
     )
     applied = process_request_log(spark, state, requests, after_requests, as_of, rules)
-    closed = closes[close_from](spark, after_requests, after_close, as_of, rules, games)
+    closed = close(spark, after_requests, after_close, as_of, rules, games)
     opened = open_round(spark, after_close, after_open, as_of, games)
 
     def summarize() -> Changes:
@@ -151,6 +158,71 @@ def run_turn_cycle(
     return publish_once(spark, output, {"job": "run_turn_cycle"}, summarize, opened)
 
 
+def advance_ready_games(
+    spark: SparkSession,
+    state: str,
+    output: str,
+    as_of: datetime,
+    close_from: str = "stock",
+    rules: Rules = STANDARD,
+    games: str | None = None,
+) -> Snapshot:
+    """Close the open round and open the next in the games where everyone has moved.
+
+    Given `games`, those advance instead, whoever they are waiting for. A game without an open round
+    never does. All other games keep every row as it is.
+
+    Each stage is published in a subfolder, so a restart advances no game twice. The output folder
+    itself is published last. Its report `progress` has each game's `waiting_count`, if it was
+    considered, whether it `advanced`, and its new round. `suspension_warnings` is as on opening.
+    """
+    close, tables = _close_job(close_from), Snapshot.open(spark, state)
+    after_choice, after_close, after_open = (
+        f"{output}/{stage}" for stage in ("1-choice", "2-close", "3-open")
+    )
+
+    def choose() -> Changes:
+        chosen = None if games is None else spark.read.parquet(games)
+        waiting = materialize(player_moves.readiness(tables, chosen))
+        due = waiting.where("waiting_count = 0") if games is None else waiting
+        return Changes(reports={"waiting": waiting, "due": due.select(*GAME)})
+
+    run = {"job": "advance_ready_games", "state": state, "games": games}
+    choice = publish_once(spark, after_choice, run, choose)
+    [due] = choice.tables["due"].paths
+    close(spark, state, after_close, as_of, rules, due)
+    opened = open_round(spark, after_close, after_open, as_of, due)
+
+    def summarize() -> Changes:
+        progress = turn_progress(opened["games"], choice["waiting"], opened["opened_rounds"])
+        warnings = opened["suspension_warnings"]
+        return Changes(reports={"progress": progress, "suspension_warnings": warnings})
+
+    return publish_once(spark, output, run, summarize, opened)
+
+
+def archive_ledger_history(
+    spark: SparkSession,
+    state: str,
+    output: str,
+    archive: str | None = None,
+    rules: Rules = STANDARD,
+) -> Snapshot:
+    """Move the ledger entries that no coming close needs to the table `ledger_archive`.
+
+    The archive stays part of the state, so reports over the whole history still see it, and its ids
+    are not given out again. For a state that lacks its earlier archive, name that as `archive`.
+    """
+    tables = Snapshot.open(spark, state)
+    joined = tables.with_table(ARCHIVE, archive)
+    if ARCHIVE in tables and joined.tables[ARCHIVE] != tables.tables[ARCHIVE]:
+        raise ValueError(f"{state} carries an archive of its own, which is not that of {archive}.")
+    run = {"job": "archive_ledger_history", "state": state, "archive": archive, "rules": rules}
+    return publish_once(
+        spark, output, run, lambda: retention.archive_ledger_history(joined, rules), joined
+    )
+
+
 def purge_finished_games(spark: SparkSession, state: str, output: str) -> Snapshot:
     """Drop finished games and their dependent rows, unless trades or building lines need them."""
     return _advance(spark, archive.purge_finished_games, state, output)
@@ -172,17 +244,26 @@ def publish_state_snapshot(spark: SparkSession, state: str, output: str) -> Snap
 def compact_state(spark: SparkSession, state: str, output: str) -> Snapshot:
     """Rewrite a state so that it needs no earlier folder, with each table sorted by game.
 
-    Reading one game or chat then opens only a few files.
+    Reading one game or chat then opens only a few files. The ledger is partitioned by round, so
+    this is also the way to let the turns skip the history of a ledger that came as plain files.
     """
 
     def rewrite() -> Changes:
         tables = Snapshot.open(spark, state)
         kept = [name for name, table in tables.tables.items() if not table.is_report]
-        return Changes(replace={name: archive.clustered(tables[name]) for name in kept})
+        by_round = {name: tables[name] for name in kept if name in ("ledger", ARCHIVE)}
+        return Changes(replace={name: archive.clustered(tables[name]) for name in kept} | by_round)
 
     return publish_once(spark, output, {"job": "compact_state", "state": state}, rewrite)
 
 
+def _close_job(close_from: str) -> Callable[..., Snapshot]:
+    closes = {"ledger": audit_round, "stock": settle_round}
+    if close_from not in closes:
+        raise ValueError(f"close_from must be one of {list(closes)}, not {close_from!r}")
+    return closes[close_from]
+
+
 def _advance(
     spark: SparkSession,
     operator: Callable[..., Changes],

@@ -17,6 +17,7 @@ from tallyhouse.operators.economy.debt import checkpoint_verdicts
 from tallyhouse.operators.economy.ledger import is_consumption
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
+from tallyhouse.sources.history import whole_ledger
 from tallyhouse.sources.schemas import COUNTRY, RESOURCE, ROUND, State
 
 _INPUTS = ["last_debt", "debt_share", "pbn_consumed", "goods_consumed", "moves"]
@@ -33,7 +34,7 @@ def build_cases(state: State, rules: Rules = STANDARD) -> DataFrame:
     round_no = F.col("round_no")
     informs = round_no - F.pmod(round_no, F.lit(rules.period)) + rules.period
     periods = (
-        state["ledger"]
+        whole_ledger(state)
         .join(state["rounds"].select(*ROUND, "round_no", informs.alias("informs")).dropna(), ROUND)
         .join(state["game_resources"].select(*RESOURCE, "kind"), RESOURCE, "left")
         .groupBy(*COUNTRY, "informs")

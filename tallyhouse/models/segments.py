@@ -11,7 +11,7 @@ from tallyhouse.plans.scratch import materialize
 _SHARES = ["private_share", "liked_share", "reported_share"]
 
 
-def player_profiles(messages: DataFrame) -> DataFrame:
+def chat_habits(messages: DataFrame) -> DataFrame:
     """Each sender's message count and the shares of it that were private, liked and reported."""
 
     def share(holds: Column) -> Column:
@@ -31,7 +31,7 @@ def player_profiles(messages: DataFrame) -> DataFrame:
 
 def player_segments(messages: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each player's profile and `segment`, by k-means on the standardised profiles."""
-    profiles = materialize(player_profiles(messages))
+    profiles = materialize(chat_habits(messages))
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0).cast("bigint"))
     assembler = VectorAssembler(inputCols=["volume", *_SHARES], outputCol="point")

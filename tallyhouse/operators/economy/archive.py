@@ -11,7 +11,8 @@ from tallyhouse.functions.columns import first_code, length_of
 from tallyhouse.operators.economy import calendar
 from tallyhouse.operators.economy.barter import leg_place
 from tallyhouse.plans.scratch import as_table
-from tallyhouse.sources.schemas import BALANCE, CHAT, COUNTRY, GAME, KEYS, State, as_stored
+from tallyhouse.sources.history import whole_ledger
+from tallyhouse.sources.schemas import ARCHIVE, BALANCE, CHAT, COUNTRY, GAME, KEYS, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
 # The lists of each table, with the parent columns that their elements carry when flattened.
@@ -178,7 +179,10 @@ class CascadeDelete:
             spared = self._under_keys(table, rows).where("NOT _deleted").drop("_deleted")
             return elsewhere.unionByName(spared).select(rows.columns)
 
-        return {table: left_of(table, self._state[table]) for table in self._parents}
+        left = {table: left_of(table, self._state[table]) for table in self._parents}
+        if "ledger" in left and ARCHIVE in self._state:
+            left[ARCHIVE] = left_of("ledger", self._state[ARCHIVE])
+        return left
 
     def _under_keys(self, table: str, rows: DataFrame) -> DataFrame:
         """A key holds those of its ancestors, so only rows under `keys` need a closer look."""
@@ -261,7 +265,7 @@ def _purge(
     report = verdicts = as_table(verdicts)
     cascade = CascadeDelete(state, table, verdicts.where(F.isnull("blocked_by")).select(*key))
     # Counted before it is joined, so that a busy balance weighs no more than a quiet one.
-    entries = state["ledger"].groupBy(*BALANCE, "round_id").count()
+    entries = whole_ledger(state).groupBy(*BALANCE, "round_id").count()
     for name, totals in counts.items():
         lost = cascade.deleted(name, entries if name == "ledger" else state[name]).groupBy(*key)
         report = report.join(lost.agg(*(v.alias(k) for k, v in totals.items())), key, "left")

@@ -4,7 +4,6 @@ This is one of two ways to close a round; `settlement` is the other. Use only on
 round. Entries that a stopped close has left in the round are recognised and not posted again.
 """
 
-from collections import ChainMap
 from datetime import datetime
 from functools import reduce
 
@@ -18,6 +17,7 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.history import entries_in
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, ROUND, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
@@ -72,24 +72,23 @@ def _audit_entries(state: State, closes: DataFrame, rules: Rules) -> DataFrame:
     return _entries(marked, "audit")
 
 
-def posted_by_close(ledger: DataFrame, closes: DataFrame) -> DataFrame:
+def posted_by_close(state: State, closes: DataFrame) -> DataFrame:
     """The entries that an earlier, stopped close has left in the closing rounds."""
-    by_close = F.col("entry_kind").isin(CLOSE_KINDS)
-    return ledger.where(by_close).join(closes, ROUND, "left_semi").select(POSTING)
+    return entries_in(state, closes).where(F.col("entry_kind").isin(CLOSE_KINDS)).select(POSTING)
 
 
 def post_building_output(state: State, rules: Rules = STANDARD) -> DataFrame:
     """The building output still to be posted in each open round. The amounts are uncapped."""
-    closes = calendar.open_rounds(state["rounds"])
+    closes = materialize(calendar.open_rounds(state["rounds"]))
     entries = output_entries(state, _balances_of_countries(state, closes, rules))
-    return unposted(entries, posted_by_close(state["ledger"], closes))
+    return unposted(entries, posted_by_close(state, closes))
 
 
 def grant_pbn(state: State, rules: Rules = STANDARD) -> DataFrame:
     """The PBN grants still to be posted in each open round that is a checkpoint."""
-    closes = calendar.open_rounds(state["rounds"])
+    closes = materialize(calendar.open_rounds(state["rounds"]))
     entries = grant_entries(_balances_of_countries(state, closes, rules), rules)
-    return unposted(entries, posted_by_close(state["ledger"], closes))
+    return unposted(entries, posted_by_close(state, closes))
 
 
 def _credited(balances: DataFrame, entries: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def post_round_balances(state: State, rules: Rules = STANDARD) -> DataFrame:
     closes = materialize(calendar.open_rounds(state["rounds"]))
     balances = materialize(held_balances(state, closes, rules))
     due = output_entries(state, balances).union(grant_entries(balances, rules))
-    posted = posted_by_close(state["ledger"], closes).withColumn(
+    posted = posted_by_close(state, closes).withColumn(
         "building_id", F.when(F.col("entry_kind") == "output", F.col("building_id"))
     )
     entries = materialize(unposted(due, posted, [*BALANCE, "entry_kind", "building_id"]))
@@ -117,7 +116,7 @@ def _recent_history(state: State, closes: DataFrame, rules: Rules) -> State:
     """The state with only the rounds and entries that the closes depend on.
 
     Those are the closing round and, if it is a checkpoint, its period and the last checkpoints. The
-    ledger is read once, and only from the lowest of these rounds on.
+    ledger is read once, and only in the partitions of these rounds.
     """
     audited = calendar.checkpoints(closes, rules).selectExpr(*GAME, "round_no AS closing_no")
     past = state["rounds"].join(audited, GAME)
@@ -130,13 +129,10 @@ def _recent_history(state: State, closes: DataFrame, rules: Rules) -> State:
     ]
     rounds = reduce(DataFrame.union, (part.select(*ROUND, "round_no") for part in needed))
     rounds = materialize(rounds.distinct())
-    entries = (
-        state["ledger"]
-        .where(F.col("round_id") >= rounds.agg(F.min("round_id")).scalar())
-        .where(F.col("entry_kind").isin(CLOSE_KINDS) | F.expr("consumed != 0 OR debt > 0"))
-        .join(rounds, ROUND, "left_semi")
-    )
-    return ChainMap({"rounds": rounds, "ledger": materialize(entries.select(_ENTRY))}, state)
+    matters = F.col("entry_kind").isin(CLOSE_KINDS) | F.expr("consumed != 0 OR debt > 0")
+    entries = entries_in(state, rounds).where(matters)
+    current = {name: state[name] for name in ("countries", "game_resources", "stock")}
+    return current | {"rounds": rounds, "ledger": materialize(entries.select(_ENTRY))}
 
 
 def audit_round(
@@ -155,7 +151,7 @@ def audit_round(
             lambda: _recent_history(state, closes, rules),
         ],
     )
-    posted = posted_by_close(recent["ledger"], closes)
+    posted = posted_by_close(recent, closes)
     due = [
         output_entries(state, balances),
         grant_entries(balances, rules),
@@ -184,6 +180,6 @@ def audit_round(
             "rounds": calendar.end_rounds(state["rounds"], closes, as_of),
             "games": advanced.select(state["games"].columns),
         },
-        append={"ledger": new_entries(entries, state["ledger"])},
+        append={"ledger": new_entries(entries, state)},
         reports={"posted_entries": entries},
     )

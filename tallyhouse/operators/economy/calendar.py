@@ -11,6 +11,7 @@ from tallyhouse.plans.ordering import OrderedGroups, assign_ids
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import GroupSizes
 from tallyhouse.rules import STANDARD, Rules
+from tallyhouse.sources.history import entries_in, highest_id
 from tallyhouse.sources.schemas import BALANCE, GAME, ROUND, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
@@ -81,10 +82,10 @@ def end_rounds(rounds: DataFrame, closes: DataFrame, as_of: datetime) -> DataFra
     return ended.withColumn("ended_at", F.coalesce("closed_at", "ended_at")).select(rounds.columns)
 
 
-def suspended_last_round(ledger: DataFrame, rounds: DataFrame) -> DataFrame:
-    """The balances flagged as suspended in each game's last round, that of the greatest id."""
-    last = rounds.groupBy(*GAME).agg(F.max("round_id").alias("round_id"))
-    flagged = ledger.where("suspended").join(last, ROUND)
+def suspended_last_round(state: State, games: DataFrame | None = None) -> DataFrame:
+    """The balances flagged as suspended in the last round of `games`, that of the greatest id."""
+    last = of_games(state["rounds"], games).groupBy(*GAME).agg(F.max("round_id").alias("round_id"))
+    flagged = entries_in(state, materialize(last)).where("suspended")
     return flagged.groupBy(*BALANCE, "round_id").agg(F.count("*").alias("entry_count"))
 
 
@@ -94,14 +95,14 @@ def open_round(state: State, as_of: datetime, games: DataFrame | None = None) ->
     Numbers continue within the game and ids across all games. Reports `opened_rounds` and, in
     `suspension_warnings`, the production that was suspended in the round before.
     """
-    games, rounds = of_games(state["games"].select(*GAME), games), state["rounds"]
+    rounds = of_games(state["rounds"], games)
+    games = of_games(state["games"].select(*GAME), games)
     so_far = rounds.groupBy(*GAME).agg(
         F.max("round_no").alias("last_no"), F.max("round_id").alias("previous_round_id")
     )
-    suspended = suspended_last_round(state["ledger"], rounds)
-    warnings = materialize(suspended.join(games, GAME, "left_semi"))
+    warnings = materialize(suspended_last_round(state, games))
     opened = materialize(
-        assign_ids(games, rounds, "round_id", GAME)
+        assign_ids(games, highest_id(state, "rounds"), "round_id", GAME)
         .join(so_far, GAME, "left")
         .join(warnings.groupBy(*GAME).count(), GAME, "left")
         .select(

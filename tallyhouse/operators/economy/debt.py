@@ -10,6 +10,7 @@ from tallyhouse.operators.economy.quotas import classify_basic_resources
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
+from tallyhouse.sources.history import whole_ledger
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, RESOURCE, ROUND, State
 from tallyhouse.sources.snapshots import Changes
 
@@ -24,7 +25,7 @@ def carry_debt(state: State, rules: Rules = STANDARD) -> DataFrame:
     owed = F.when(kind == "pbn", rules.pbn_quota).when(kind == "consumo", F.col("city_blocks"))
     shortfall = F.greatest(owed - F.col("consumed"), F.lit(0))
     charges = (
-        state["ledger"]
+        whole_ledger(state)
         .where("entry_kind = 'charge'")
         .groupBy(*BALANCE, "round_id")
         .agg(F.min_by("consumed", "entry_id").alias("consumed"))
@@ -63,7 +64,8 @@ def carry_debt(state: State, rules: Rules = STANDARD) -> DataFrame:
 def checkpoint_verdicts(state: State, rules: Rules = STANDARD) -> DataFrame:
     """For every country and ended checkpoint of its game, whether it was `in_debt` there."""
     ended = state["rounds"].where(rules.at_checkpoint() & F.isnotnull("ended_at"))
-    debts = state["ledger"].where("debt > 0").selectExpr(*COUNTRY, "round_id", "true AS in_debt")
+    owed = whole_ledger(state).where("debt > 0")
+    debts = owed.selectExpr(*COUNTRY, "round_id", "true AS in_debt")
     return (
         state["countries"]
         .select(*COUNTRY)
@@ -116,7 +118,7 @@ def debt_streak(state: State, rules: Rules = STANDARD) -> DataFrame:
     latest = played.groupBy(*GAME).agg(F.max("round_no").alias("latest_checkpoint"))
     return (
         lookup(state["stock"].select(*BALANCE), latest, GAME)
-        .join(current_streaks(state["ledger"], played), BALANCE, "left")
+        .join(current_streaks(whole_ledger(state), played), BALANCE, "left")
         .select(*BALANCE, F.coalesce("streak", F.lit(0)).alias("streak"), "latest_checkpoint")
     )
 
@@ -155,7 +157,7 @@ def expel_defaulters(state: State, rules: Rules = STANDARD) -> Changes:
 
     The report `expulsions` names the countries, their streaks and the players removed.
     """
-    ledger = state["ledger"]
+    ledger = whole_ledger(state)
     found = materialize(defaulters(state, ledger, calendar.played_checkpoints(state, rules), rules))
     entries = unposted(
         found.withColumn("entry_kind", F.lit("expulsion")),
@@ -172,6 +174,6 @@ def expel_defaulters(state: State, rules: Rules = STANDARD) -> Changes:
     )
     return Changes(
         replace={"countries": without_members(state["countries"], found)},
-        append={"ledger": new_entries(materialize(entries), ledger)},
+        append={"ledger": new_entries(materialize(entries), state)},
         reports={"expulsions": report},
     )

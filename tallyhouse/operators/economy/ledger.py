@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.economy.calendar import Timeline
 from tallyhouse.plans.ordering import assign_ids
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import BALANCE, RESOURCE, ROUND, as_stored
+from tallyhouse.sources.history import highest_id, whole_ledger
+from tallyhouse.sources.schemas import BALANCE, RESOURCE, ROUND, State, as_stored
 
 AMOUNTS = ["consumed", "produced", "debt"]
 CLOSE_KINDS = ["output", "grant", "audit", "charge", "expulsion"]
@@ -30,10 +31,10 @@ def unposted(entries: DataFrame, ledger: DataFrame, same: Sequence[str] = POSTIN
     return entries.join(posted, F.struct(*same) == F.col("posted"), "left_anti")
 
 
-def new_entries(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+def new_entries(entries: DataFrame, state: State) -> DataFrame:
     """`entries` as ledger rows under new ids. Amounts that they leave out are 0."""
     complete = as_stored(entries, "ledger").fillna(0, AMOUNTS)
-    return assign_ids(complete, ledger, "entry_id", [*POSTING, *AMOUNTS])
+    return assign_ids(complete, highest_id(state, "ledger"), "entry_id", [*POSTING, *AMOUNTS])
 
 
 def double_postings(ledger: DataFrame) -> DataFrame:
@@ -88,6 +89,39 @@ def _round_numbers(rounds: DataFrame) -> DataFrame:
     return rounds.where(F.isnotnull("round_no")).select(*ROUND, "round_no")
 
 
+def production_while_suspended(state: State) -> DataFrame:
+    """What each balance produced in a round for which the round before had suspended it.
+
+    An entry suspends the round with the next number if it is flagged, or should have been for
+    overproduction. Each breach names the first such `cause_entry_id`, and tells whether any cause
+    was `flagged` as stored, so that the players were warned.
+    """
+    entries = whole_ledger(state).dropna(subset=BALANCE).where("produced > 0 OR suspended")
+    judged = flag_overproduction(
+        entries.selectExpr("*", "suspended IS TRUE AS flagged"),
+        state["stock"],
+        state["game_resources"],
+    )
+    by_round = judged.groupBy(*BALANCE, "round_id").agg(
+        F.expr("count_if(produced > 0) AS entry_count"),
+        F.expr("sum(greatest(produced, 0)) AS produced"),
+        F.expr("min(if(suspended, entry_id, NULL)) AS cause_entry_id"),
+        F.bool_or("flagged").alias("flagged"),
+    )
+    # Each round reports its production to itself and its causes to the next, so no self-join.
+    facts = ["entry_count", "produced", "cause_entry_id", "flagged"]
+    both_rounds = f"""stack(2,
+        round_no, entry_count, produced, NULL, NULL,
+        round_no + 1, NULL, NULL, cause_entry_id, flagged) AS (round_no, {", ".join(facts)})"""
+    return (
+        by_round.join(_round_numbers(state["rounds"]), ROUND)
+        .selectExpr(*BALANCE, both_rounds)
+        .groupBy(*BALANCE, "round_no")
+        .agg(*(F.max(name).alias(name) for name in facts))
+        .where("entry_count > 0 AND cause_entry_id IS NOT NULL")
+    )
+
+
 def window_consumption(ledger: DataFrame, rounds: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """What each balance consumed in each period, named by the `checkpoint_no` that ends it.
 

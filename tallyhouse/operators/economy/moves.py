@@ -1,59 +1,82 @@
-"""Posting what players consume and produce to the ledger."""
+"""Posting what players consume and produce to the ledger, and finding who has yet to move."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_code
+from tallyhouse.functions.columns import first_code, length_of
 from tallyhouse.operators.economy import calendar
 from tallyhouse.operators.economy.intake import not_logged
 from tallyhouse.operators.economy.ledger import AMOUNTS, flag_overproduction
 from tallyhouse.plans.ordering import assign_ids
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.plans.skew import lookup
-from tallyhouse.sources.schemas import BALANCE, GAME, ROUND, State, as_stored
+from tallyhouse.sources.history import entries_in, highest_id
+from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, ROUND, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
 
+def is_move() -> Column:
+    """Whether a ledger entry is a player's move, as one without a kind is."""
+    return F.coalesce("entry_kind", F.lit("play")) == "play"
+
+
 def post_player_moves(state: State, moves: DataFrame) -> Changes:
     """Append each move to the ledger as a `play` entry, flagged if it produces over the limit.
 
-    A move without a round goes to its game's open round, and a missing amount is 0. A move is
-    rejected as MISSING_FIELD without an id or a whole balance key, then as UNKNOWN_ROUND, then as
-    NO_STOCK_ROW. New entries follow the order of `move_id`. Like all `play` entries, they count
-    towards the quotas and leave stock as it is.
+    A move is rejected as NO_STOCK_ROW if its balance does not exist, and then as UNKNOWN_ROUND if
+    its round does not. A reference with a null in it points nowhere, and so passes. Ended rounds
+    and negative corrections are allowed. New entries follow the order of `move_id` and keep their
+    values, a missing amount being 0. They count towards the quotas and leave stock as it is.
 
     Rows with equal `move_id` are copies. The table `move_log` keeps every verdict, so that a move
     that is delivered again to a later run is not posted twice. The report `outcomes` has the
-    verdict, new entry and flags of each move of this run.
+    verdict and the new entry of each move of this run, and `rejected_moves` the refused ones whole.
     """
-    arrived = not_logged(moves, state, "move_log", "move_id").distinct()
-    open_rounds = calendar.open_rounds(state["rounds"]).selectExpr(*GAME, "round_id AS open_id")
+
+    def finds_none(key: list[str], found: str) -> Column:
+        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key)) & F.isnull(found)
+
+    arrived = not_logged(as_stored(moves, "moves"), state, "move_log", "move_id").distinct()
     code = first_code(
-        MISSING_FIELD=F.expr(" OR ".join(f"{name} IS NULL" for name in ["move_id", *BALANCE])),
-        UNKNOWN_ROUND=F.isnull("known"),
-        NO_STOCK_ROW=F.isnull("held"),
+        NO_STOCK_ROW=finds_none(BALANCE, "held"), UNKNOWN_ROUND=finds_none(ROUND, "known")
     )
     judged = materialize(
-        lookup(arrived, open_rounds, GAME)
-        .withColumn("round_id", F.coalesce("round_id", "open_id"))
-        .join(state["rounds"].selectExpr(*ROUND, "true AS known"), ROUND, "left")
+        arrived.join(state["rounds"].selectExpr(*ROUND, "true AS known"), ROUND, "left")
         .join(state["stock"].selectExpr(*BALANCE, "true AS held"), BALANCE, "left")
-        .select(*moves.columns, code.alias("reject_code"))
+        .select(*arrived.columns, code.alias("reject_code"))
     )
-    accepted = (
-        assign_ids(judged.where(F.isnull("reject_code")), state["ledger"], "entry_id", ["move_id"])
-        .selectExpr("*", "0L AS debt", "boolean(NULL) AS suspended", "'play' AS entry_kind")
+    accepted = judged.where(F.isnull("reject_code"))
+    numbered = (
+        assign_ids(accepted, highest_id(state, "ledger"), "entry_id", ["move_id"])
+        .selectExpr("*", "0L AS debt", "'play' AS entry_kind")
         .fillna(0, AMOUNTS)
     )
-    entries = materialize(flag_overproduction(accepted, state["stock"], state["game_resources"]))
+    entries = materialize(flag_overproduction(numbered, state["stock"], state["game_resources"]))
     rejected = judged.where(F.isnotnull("reject_code"))
-    outcomes = entries.unionByName(rejected, allowMissingColumns=True).select(
-        "move_id", "reject_code", "entry_id", "round_id", "over_limit", "suspended"
-    )
+    verdict = ["move_id", "reject_code"]
+    posted = entries.select(*verdict, "entry_id", "consumed", "produced", "suspended", "note")
+    outcomes = posted.unionByName(rejected.select(verdict), allowMissingColumns=True)
     return Changes(
         append={
             "ledger": as_stored(entries, "ledger"),
-            "move_log": outcomes.select("move_id", "reject_code", "entry_id"),
+            "move_log": outcomes.select(*verdict, "entry_id"),
         },
         reports={"outcomes": outcomes, "rejected_moves": rejected},
     )
+
+
+def readiness(state: State, games: DataFrame | None = None) -> DataFrame:
+    """The `waiting_count` of each of `games`, by default all, that has an open round.
+
+    That is how many of its active countries have players, but no move in that round yet.
+    """
+    games = calendar.of_games(state["games"], games)
+    current = materialize(calendar.open_rounds(state["rounds"], games))
+    moved = entries_in(state, current).where(is_move()).select(*COUNTRY).distinct()
+    waiting = (
+        calendar.of_games(state["countries"], current)
+        .where((F.col("status") == "ACTIVO") & (length_of("members") > 0))
+        .join(moved, COUNTRY, "left_anti")
+        .groupBy(*GAME)
+        .agg(F.count("*").alias("waiting_count"))
+    )
+    return current.select(*GAME).join(waiting, GAME, "left").fillna(0)

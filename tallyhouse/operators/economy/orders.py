@@ -19,7 +19,8 @@ from tallyhouse.plans.ordering import assign_ids
 from tallyhouse.plans.posting import STOCK
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, State, as_stored
+from tallyhouse.sources.history import highest_id
+from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, IDS, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
 _PLANNERS = {
@@ -155,23 +156,24 @@ def _stock_change() -> Column:
     return _stock_total("nvl(step.after, 0) - nvl(step.before, 0)")
 
 
-def _with_ids(judged: DataFrame, kind: str, table: DataFrame, id_column: str) -> DataFrame:
+def _with_ids(judged: DataFrame, kind: str, state: State, table: str) -> DataFrame:
     """The requests of one kind; the accepted ones continue the table's ids in call order."""
     of_kind = judged.where(F.col("kind") == kind)
-    accepted = assign_ids(of_kind.where(F.isnull("reject_code")), table, id_column, ["seq"])
+    accepted = of_kind.where(F.isnull("reject_code"))
+    accepted = assign_ids(accepted, highest_id(state, table), IDS[table], ["seq"])
     rejected = of_kind.where(F.isnotnull("reject_code"))
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
 def _record_builds(state: State, judged: DataFrame) -> tuple[DataFrame, Changes]:
-    orders = _with_ids(judged, "build", state["buildings"], "building_id")
+    orders = _with_ids(judged, "build", state, "buildings")
     no_lines = dict.fromkeys(["initial_costs", "upkeep_costs", "outputs"], F.array())
     built = orders.where(F.isnotnull("building_id")).withColumns(no_lines)
     return orders, Changes(append={"buildings": as_stored(built, "buildings")})
 
 
 def _record_barters(state: State, judged: DataFrame, as_of: datetime) -> tuple[DataFrame, Changes]:
-    barters = _with_ids(judged, "barter", state["trades"], "trade_id")
+    barters = _with_ids(judged, "barter", state, "trades")
     trades = barter.as_trades(barters.where(F.isnotnull("trade_id")), as_of)
     return barters, Changes(append={"trades": trades})
 

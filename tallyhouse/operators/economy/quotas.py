@@ -8,6 +8,7 @@ from tallyhouse.operators.economy import calendar
 from tallyhouse.operators.economy.ledger import window_consumption
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
+from tallyhouse.sources.history import whole_ledger
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, RESOURCE, ROUND, State
 
 _CASE = ["game_id", "round_no", "country_id"]
@@ -48,7 +49,7 @@ def missed_quotas(
         .withColumn("checkpoint_no", rules.checkpoint_no())
         .join(periods, [*GAME, "checkpoint_no"], "left_semi")
     )
-    consumption = window_consumption(state["ledger"].where("consumed != 0"), in_periods, rules)
+    consumption = window_consumption(whole_ledger(state).where("consumed != 0"), in_periods, rules)
     consumption = consumption.select(*BALANCE, F.col("checkpoint_no").alias("round_no"), "consumed")
     holdings = state["stock"].select(*BALANCE, F.lit(True).alias("held"))
 
@@ -69,7 +70,7 @@ def audit_pbn_quota(state: State, rules: Rules = STANDARD) -> DataFrame:
     checkpoints = calendar.checkpoints(state["rounds"], rules)
     missed = missed_quotas(state, checkpoints, pbn_quotas(state["game_resources"], rules), rules)
     audits = (
-        state["ledger"]
+        whole_ledger(state)
         .where("entry_kind = 'audit'")
         .selectExpr(*ROUND, "country_id", "quota_resource_no AS resource_no", "true AS posted")
         .distinct()

@@ -16,6 +16,7 @@ from tallyhouse.operators.economy.stock import apply_building_lines, with_balanc
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
+from tallyhouse.sources.history import entries_in
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, ROUND, State
 from tallyhouse.sources.snapshots import Changes
 
@@ -86,7 +87,7 @@ def charge_entries(
         *GAME, (F.col("round_no") - rules.period).alias("round_no")
     )
     earlier = state["rounds"].join(one_period_back, [*GAME, "round_no"]).select(*ROUND)
-    debts = state["ledger"].where("debt != 0").join(earlier, ROUND)
+    debts = entries_in(state, earlier).where("debt != 0")
     old = debts.groupBy(*BALANCE).agg(F.sum("debt").alias("old_debt"))
     shortfall = F.col("shortfall")
     carried = whole(shortfall + F.coalesce("old_debt", F.lit(0)) * rules.surcharge)
@@ -166,7 +167,7 @@ def settle_round(
             "games": _updated(state["games"], turns, GAME),
             "rounds": calendar.end_rounds(state["rounds"], closes, as_of),
         },
-        append={"ledger": new_entries(charges, state["ledger"])},
+        append={"ledger": new_entries(charges, state)},
         reports={"settled_balances": settled, "posted_entries": charges},
     )
 

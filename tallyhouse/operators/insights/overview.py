@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import length_of
 from tallyhouse.plans.ordering import numbered, totals_as_of
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.sources.history import whole_ledger
 from tallyhouse.sources.schemas import COUNTRY, GAME, RESOURCE, ROUND, State
 
 
@@ -16,7 +17,7 @@ def country_standings(state: State) -> DataFrame:
         "stock_total": (state["stock"], F.sum("qty")),
         "building_count": (state["buildings"], F.count("*")),
         "trade_count": (state["trades"].select(*GAME, party.alias("country_id")), F.count("*")),
-        "debt_total": (state["ledger"].where("debt != 0"), F.sum("debt")),
+        "debt_total": (whole_ledger(state).where("debt != 0"), F.sum("debt")),
     }
     medals = length_of("achievements.achievement_no").alias("medals")
     table = state["countries"].select(*COUNTRY, "status", medals)
@@ -26,6 +27,22 @@ def country_standings(state: State) -> DataFrame:
     return numbered(materialize(table.fillna(0, list(totals))), GAME, order, "standing")
 
 
+def game_totals(state: State) -> DataFrame:
+    """Each game's turn, stock, ledger entries, debt and eliminated countries; 0 without rows."""
+    stock = state["stock"].groupBy(*GAME).agg(F.sum("qty").alias("stock_total"))
+    entries = whole_ledger(state).groupBy(*GAME)
+    posted = entries.agg(F.count("*").alias("entry_count"), F.sum("debt").alias("debt_total"))
+    eliminated = state["countries"].where("status = 'ELIMINADO'").groupBy(*GAME)
+    return (
+        state["games"]
+        .select(*GAME, "current_turn")
+        .join(stock, GAME, "left")
+        .join(posted, GAME, "left")
+        .join(eliminated.agg(F.count("*").alias("eliminated_count")), GAME, "left")
+        .fillna(0, ["stock_total", "entry_count", "debt_total", "eliminated_count"])
+    )
+
+
 def round_activity(state: State) -> DataFrame:
     """Each round's messages, senders and trades, beside its production and debt.
 
@@ -49,7 +66,8 @@ def round_activity(state: State) -> DataFrame:
             F.count_if("is_trade").alias("trade_count"),
         )
     )
-    posted = state["ledger"].groupBy(*ROUND).agg(*(F.sum(c).alias(c) for c in ("produced", "debt")))
+    amounts = (F.sum(name).alias(name) for name in ("produced", "debt"))
+    posted = whole_ledger(state).groupBy(*ROUND).agg(*amounts)
     return (
         rounds.select(*ROUND, "round_no")
         .join(placed, ROUND, "left")
@@ -77,6 +95,21 @@ def turn_summary(outcomes: DataFrame, entries: DataFrame, opened: DataFrame) ->
     )
 
 
+def turn_progress(games: DataFrame, waiting: DataFrame, opened: DataFrame) -> DataFrame:
+    """Per game, how many countries it was waiting for, and the round that it advanced to."""
+    return (
+        games.join(waiting, GAME, "left")
+        .join(opened, GAME, "left")
+        .selectExpr(
+            *GAME,
+            "waiting_count",
+            "round_id IS NOT NULL AS advanced",
+            "round_id AS new_round_id",
+            "round_no AS new_round_no",
+        )
+    )
+
+
 def approx_ledger_quantiles(
     ledger: DataFrame, resources: DataFrame, rank_error: float = 0.001
 ) -> DataFrame:

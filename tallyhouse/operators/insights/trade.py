@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import computed_once
+from tallyhouse.functions.columns import computed_once, first_code
 from tallyhouse.operators.chat.fields import is_private, is_proposal
 from tallyhouse.operators.economy.stock import trade_legs
 from tallyhouse.plans.ordering import OrderedGroups, totals_as_of
@@ -17,6 +17,57 @@ _PARTIES = ["game_id", "origin_id", "destination_id"]
 _TERMS = [*_PARTIES, "offered_no", "requested_no"]
 
 
+def reconcile_trades(trades: DataFrame) -> DataFrame:
+    """Check each trade's double entry: what one side sends of a resource, the other must receive.
+
+    Gives the amounts `sent`, `received` and `unmatched`, and the first `problem`: NO_LEGS, BAD_LEG
+    for a leg of unknown side or direction (which counts towards no amount), UNBALANCED, or ONE_WAY
+    for a barter in which a side sends nothing. Each trade is judged where it lies, unshuffled.
+    """
+    zero = F.lit(0).cast(_VOLUME)
+    # What the origin sends and what the destination receives are the two ends of one flow.
+    flows = F.expr("""sort_array(transform(
+        filter(legs, leg ->
+            leg.side IN ('origin', 'destination') AND leg.direction IN ('ENVIO', 'RECEPCION')),
+        leg -> struct(
+            struct(leg.resource_no, (leg.side = 'origin') = (leg.direction = 'ENVIO')) AS flow,
+            leg.direction = 'ENVIO' AS sends, leg.side AS side, leg.qty AS qty)))""")
+    sending = F.filter("flows", lambda leg: leg["sends"])
+
+    def total(legs: Column) -> Column:
+        return F.aggregate(legs, zero, lambda so_far, leg: (so_far + leg["qty"]).cast(_VOLUME))
+
+    def settle(so_far: Column, index: Column) -> Column:
+        """Add a leg to the gap of its flow, and after the flow's last leg the gap to the total."""
+        leg = F.get("flows", index)
+        gap = so_far["gap"] + F.when(leg["sends"], leg["qty"]).otherwise(-leg["qty"])
+        goes_on = F.get("flows", index + 1)["flow"] == leg["flow"]
+        closed = sums(zero, so_far["total"] + F.abs(gap))
+        return F.when(goes_on, sums(gap, so_far["total"])).otherwise(closed)
+
+    def sums(gap: Column, total: Column) -> Column:
+        return F.struct(gap.cast(_VOLUME).alias("gap"), total.cast(_VOLUME).alias("total"))
+
+    indexes = F.transform("flows", lambda _, index: index)
+    problem = first_code(
+        NO_LEGS=F.size("legs") == 0,
+        BAD_LEG=F.size("flows") < F.size("legs"),
+        UNBALANCED=F.col("unmatched") > 0,
+        ONE_WAY=(F.col("kind") == "TRUEQUE") & (F.size(F.array_distinct(sending["side"])) < 2),
+    )
+    return (
+        trades.withColumn("flows", computed_once(flows))
+        .withColumn("unmatched", F.aggregate(indexes, sums(zero, zero), settle)["total"])
+        .select(
+            "trade_id",
+            total(sending).alias("sent"),
+            total(F.filter("flows", lambda leg: ~leg["sends"])).alias("received"),
+            "unmatched",
+            problem.alias("problem"),
+        )
+    )
+
+
 def trade_balance(trades: DataFrame) -> DataFrame:
     """What each country sent and received of each resource, and with how many partners."""
 

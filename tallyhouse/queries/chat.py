@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import chat as jobs
 from tallyhouse.operators.chat import activity, content, directory, histories, moderation
@@ -134,3 +135,16 @@ def chat_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 def messages_while_muted(spark: SparkSession, folder: str) -> DataFrame:
     """The messages sent while their sender was muted in that chat."""
     return moderation.messages_while_muted(Snapshot.open(spark, folder)["messages"])
+
+
+def export_chat_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message and chat as the document that was written, with the id and time read off it."""
+    written = jobs.export_chat_documents(spark, folder, new_folder(spark, "export_chat_documents"))
+
+    def listed(source: str, **paths: str) -> DataFrame:
+        fields = (F.get_json_object("body", f"$.{paths[name]}").alias(name) for name in paths)
+        return written[source].select(F.lit(source).alias("source"), *fields, "body")
+
+    messages = listed("messages", doc_id="_id.$oid", chat_id="chat_id", date_text="timestamp.$date")
+    chats = listed("chats", doc_id="_id", chat_id="_id", date_text="fecha_creacion.$date")
+    return messages.union(chats)

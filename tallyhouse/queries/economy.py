@@ -12,14 +12,18 @@ from tallyhouse.operators.economy import (
     construction,
     debt,
     ledger,
+    moves,
     quotas,
+    retention,
     settlement,
     stock,
 )
+from tallyhouse.operators.insights.overview import game_totals
 from tallyhouse.plans.scratch import new_folder
 from tallyhouse.queries import AS_OF
-from tallyhouse.sources.schemas import BALANCE, COUNTRY
-from tallyhouse.sources.snapshots import Snapshot
+from tallyhouse.sources.history import whole_ledger
+from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, as_stored
+from tallyhouse.sources.snapshots import Changes, Snapshot, publish_once
 
 
 def build_infrastructure(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +50,29 @@ def process_request_log(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.process_request_log(spark, folder, folder, output, AS_OF)["outcomes"]
 
 
+def post_pending_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of posting each move that waits in the folder's `moves` table."""
+    output = new_folder(spark, "post_pending_moves")
+    return jobs.post_player_moves(spark, folder, folder, output)["outcomes"]
+
+
+def post_player_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of posting the ledger's own moves anew, on top of all its other entries."""
+    tables, unposted = Snapshot.open(spark, folder), new_folder(spark, "unposted")
+    played = tables["ledger"].where(moves.is_move()).withColumnRenamed("entry_id", "move_id")
+    others = tables["ledger"].where(~moves.is_move())
+    apart = {"ledger": others, "moves": as_stored(played, "moves")}
+    publish_once(spark, unposted, {}, lambda: Changes(replace=apart), tables)
+    output = new_folder(spark, "post_player_moves")
+    return jobs.post_player_moves(spark, unposted, unposted, output)["outcomes"]
+
+
+def advance_ready_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game after those in which everyone has moved have been closed from stock and opened."""
+    after = jobs.advance_ready_games(spark, folder, new_folder(spark, "advance_ready_games"), AS_OF)
+    return after["progress"].join(game_totals(after), GAME)
+
+
 def run_turn_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """What a whole turn does to each game: requests, the close and the next round."""
     output = new_folder(spark, "run_turn_cycle")
@@ -94,6 +121,12 @@ def purge_eliminated_countries(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.purge_eliminated_countries(spark, folder, output)["purged"]
 
 
+def archive_ledger_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each round's ledger totals, read back after archiving what no coming close needs."""
+    output = new_folder(spark, "archive_ledger_history")
+    return retention.totals_by_round(jobs.archive_ledger_history(spark, folder, output))
+
+
 def publish_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals per table and game, read back from a published flat export."""
     output = new_folder(spark, "publish_state_snapshot")
@@ -173,32 +206,37 @@ def flag_overproduction(spark: SparkSession, folder: str) -> DataFrame:
     """Each ledger entry, suspended and annotated if it exceeds the production limit."""
     tables = Snapshot.open(spark, folder)
     flagged = ledger.flag_overproduction(
-        tables["ledger"], tables["stock"], tables["game_resources"]
+        whole_ledger(tables), tables["stock"], tables["game_resources"]
     )
     return flagged.select("entry_id", "produced", "over_limit", "suspended", "note")
 
 
+def production_while_suspended(spark: SparkSession, folder: str) -> DataFrame:
+    """What each balance produced in a round for which it was suspended."""
+    return ledger.production_while_suspended(Snapshot.open(spark, folder))
+
+
 def cap_storage(spark: SparkSession, folder: str) -> DataFrame:
     """The balance after each ledger movement, and what the storage cap took from it."""
     tables = Snapshot.open(spark, folder)
-    return stock.cap_storage(tables["ledger"], tables["stock"], tables["game_resources"])
+    return stock.cap_storage(whole_ledger(tables), tables["stock"], tables["game_resources"])
 
 
 def double_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger entries that a round close posted more than once."""
-    return ledger.double_postings(Snapshot.open(spark, folder)["ledger"])
+    return ledger.double_postings(whole_ledger(Snapshot.open(spark, folder)))
 
 
 def window_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """What each balance consumed in each period of ten rounds."""
     tables = Snapshot.open(spark, folder)
-    return ledger.window_consumption(tables["ledger"], tables["rounds"])
+    return ledger.window_consumption(whole_ledger(tables), tables["rounds"])
 
 
 def ledger_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Each balance's round by round statement, with running totals."""
     tables = Snapshot.open(spark, folder)
-    return ledger.ledger_statement(tables["ledger"], tables["rounds"])
+    return ledger.ledger_statement(whole_ledger(tables), tables["rounds"])
 
 
 def _closing_countries(tables: Snapshot) -> DataFrame:
@@ -290,5 +328,4 @@ def debt_streak(spark: SparkSession, folder: str) -> DataFrame:
 
 def suspended_last_round(spark: SparkSession, folder: str) -> DataFrame:
     """The balances whose production was suspended in each game's last round."""
-    tables = Snapshot.open(spark, folder)
-    return calendar.suspended_last_round(tables["ledger"], tables["rounds"])
+    return calendar.suspended_last_round(Snapshot.open(spark, folder))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.models import debt_risk, proposal_value, report_risk, segments
 from tallyhouse.operators.insights import network, overview, trade
 from tallyhouse.plans.scratch import new_folder
+from tallyhouse.sources.history import whole_ledger
 from tallyhouse.sources.snapshots import Snapshot
 
 TRAINING_CUTOFF = datetime(2025, 4, 15, tzinfo=UTC)
@@ -26,7 +27,7 @@ def round_activity(spark: SparkSession, folder: str) -> DataFrame:
 def approx_ledger_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and extreme amounts consumed, produced and owed per kind of resource."""
     tables = Snapshot.open(spark, folder)
-    return overview.approx_ledger_quantiles(tables["ledger"], tables["game_resources"])
+    return overview.approx_ledger_quantiles(whole_ledger(tables), tables["game_resources"])
 
 
 def trade_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +35,11 @@ def trade_balance(spark: SparkSession, folder: str) -> DataFrame:
     return trade.trade_balance(Snapshot.open(spark, folder)["trades"])
 
 
+def reconcile_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trade's double entry: what was sent, what was received and what does not match."""
+    return trade.reconcile_trades(Snapshot.open(spark, folder)["trades"])
+
+
 def barter_exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The going rate for each pair of resources in each game."""
     return trade.barter_exchange_rates(Snapshot.open(spark, folder)["trades"])

@@ -1,4 +1,4 @@
-"""Reading exported chat documents into the stored, nested shape."""
+"""Reading exported chat documents into the stored, nested shape, and writing them back."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tallyhouse.functions.columns import computed_once, first_code
 from tallyhouse.functions.json_text import object_fields
-from tallyhouse.functions.times import parse_instant
+from tallyhouse.functions.times import format_instant, parse_instant
 from tallyhouse.sources.schemas import CHAT, SCHEMAS
 
 DOCUMENT_SOURCES = ["messages", "chats"]
@@ -102,6 +102,48 @@ def _unwrap(value: Column, data_type: DataType) -> Column:
     return F.when(value.isNotNull(), F.struct(*fields))
 
 
+def message_documents(messages: DataFrame) -> DataFrame:
+    """Each stored message as the `body` of a line of an export.
+
+    Null fields are left out, except the recipient, which a public message has as null.
+    """
+    body, stored = F.col("body"), StructType.fromDDL(SCHEMAS["messages"]).names
+    written = _written(messages, F.struct(*stored), EXPORTED_MESSAGE)
+    public = F.concat(F.left(body, F.length(body) - 1), F.lit(',"destinatario_alias":null}'))
+    return written.select(F.nvl2("recipient", body, public).alias("body"))
+
+
+def chat_documents(games: DataFrame) -> DataFrame:
+    """The chat of each game that has one as the `body` of a line of an export."""
+    with_chat = games.where(F.isnotnull("chat"))
+    return _written(with_chat, F.struct("game_id", "chat.*"), EXPORTED_CHAT).select("body")
+
+
+def _written(rows: DataFrame, stored: Column, exported: str) -> DataFrame:
+    rows = rows.withColumn("stored", stored)
+    document = _wrap(F.col("stored"), rows.schema["stored"].dataType, StructType.fromDDL(exported))
+    return rows.withColumn("body", computed_once(F.to_json(document, {"ignoreNullFields": "true"})))
+
+
+def _wrap(value: Column, stored: DataType, exported: DataType) -> Column:
+    """A stored value under the export's names, with its ids and times in their wrappers."""
+    if not _has_wrapper(exported):
+        return value.cast(exported)
+    if isinstance(exported, ArrayType):
+        types = stored.elementType, exported.elementType
+        return F.transform(value, lambda element: _wrap(element, *types))
+    if exported.names == ["$oid"]:
+        fields = [value.alias("$oid")]
+    elif exported.names == ["$date"]:
+        fields = [format_instant(value).alias("$date")]
+    else:
+        fields = [
+            _wrap(value[ours.name], ours.dataType, theirs.dataType).alias(theirs.name)
+            for ours, theirs in zip(stored, exported, strict=True)
+        ]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
 def _has_wrapper(data_type: DataType) -> bool:
     return "$" in data_type.simpleString()
 

@@ -78,6 +78,11 @@ def rough_tables(seed):
         ],
         "messages": [_message(dice, f"m{i}") for i in range(700)],
         "dump_lines": [_dump_line(dice, i) for i in dice.sample(range(5000), 1500)],
+        "moves": [
+            copy
+            for move_id in dice.sample(range(900), 300)
+            for copy in [_entry(dice, None) | dict(move_id=move_id)] * dice.choice([1, 1, 2])
+        ],
     }
 
 

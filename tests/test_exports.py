@@ -3,23 +3,24 @@
 import bz2
 import gzip
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse import jobs
+from tallyhouse import Snapshot, cli, jobs
 from tallyhouse.functions.json_text import object_fields, quote_fractions
 from tallyhouse.operators.economy.archive import flat_tables
-from tallyhouse.queries import AS_OF, loads, streams
+from tallyhouse.queries import AS_OF, chat, loads, streams
 from tallyhouse.sources import exports
 from tallyhouse.sources.documents import EXPORTED_CHAT, EXPORTED_MESSAGE
 from tallyhouse.sources.dump import load_table
 from tallyhouse.sources.dump_schema import TABLES
+from tallyhouse.sources.export_files import source_named
 from tallyhouse.sources.exports import read_export
-from tests.support import add_file, assert_same_rows, read_tables, state_of, values
+from tests.support import add_file, assert_same_rows, read_tables, state_of, values, write_tables
 
 
 def test_the_schema_declares_all_tables_and_keys():
@@ -127,6 +128,62 @@ def test_a_file_of_no_known_form_is_an_error_that_names_it(spark, tmp_path):
         read_export(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("source", [*TABLES, "messages", "chats"])
+def test_a_source_is_recognised_among_dates_parts_and_folders(source):
+    stems = ["{}", "{}2", "{}_2", "{}-2025-03", "{}-part-0007", "{}_20250301T1015Z", "{} v2"]
+    stems += ["2025-03-01_{}", "db.{}", "{}.old", "{}/0001", "backup/2025/{}-1"]
+    for stem in stems:
+        assert source_named(f"{stem.format(source)}.json") == source
+        assert source_named(f"{stem.format(source)}.CSV.gz".upper()) == source
+    other = "games" if source == "stock" else "stock"
+    for stem in ["{}_summary", "old-{}", "x{}", other + "/{}"]:
+        assert source_named(f"{stem.format(source)}.json") is None
+
+
+def test_dated_and_numbered_files_reach_their_jobs(spark, tmp_path):
+    names = ["local.mensajes.json", "messages-2025-03.jsonl", "messages.jsonl", "messages_2.jsonl"]
+    for name in names:
+        (tmp_path / name).write_text(f"[{message(name)}]" if "local" in name else message(name))
+    (tmp_path / "chats_part1.json").write_text('[{"_id": "A"}, {"_id": "B"}]')
+    (tmp_path / "local.partidas.json").write_text('{"_id": "A"}')
+    (tmp_path / "ledger-2024.csv").write_text("entry_id,debt\n1,10\n")
+    (tmp_path / "ledger-2025.csv").write_text("debt,entry_id,note\n20,2,\n")
+    export = str(tmp_path)
+
+    stored = jobs.ingest_message_export(spark, export, f"{export}/loaded/messages")["messages"]
+    assert values(stored, "message_id") == [(name,) for name in names]
+    stored = jobs.ingest_chat_export(spark, export, f"{export}/loaded/chats")["chats"]
+    assert values(stored, "chat_id", "versions") == [("A", 2), ("B", 1)]
+    stored = jobs.load_ledger_export(spark, export, f"{export}/loaded/ledger", AS_OF)["ledger"]
+    assert values(stored, "entry_id", "debt") == [(1, 10), (2, 20)]
+
+
+def test_a_file_of_no_known_source_stops_the_job_until_it_is_assigned(spark, tmp_path):
+    export, output = tmp_path / "export", str(tmp_path / "output")
+    (export / "old").mkdir(parents=True)
+    for name in ("messages.jsonl", "msg [1] 50%.json", "old/a.jsonl", "notes.md"):
+        (export / name).write_text(message(name))
+    with pytest.raises(ValueError, match=r"notes.md.*source: msg \[1\] 50%.json, old/a.jsonl"):
+        jobs.ingest_message_export(spark, str(export), output)
+    with pytest.raises(ValueError, match="No source is called mail"):
+        read_export(spark, str(export), {"*": "mail"})
+
+    sources = json.dumps({"msg*": "messages", "old": "messages", "*.md": None})
+    options = f"--export={export}", f"--output={output}", f"--sources={sources}"
+    cli.main(["ingest-message-export", *options])
+    assert Snapshot.open(spark, output)["messages"].count() == 3
+
+
+def test_no_file_beside_the_dump_table_is_passed_over_in_silence(spark, tmp_path):
+    add_file(tmp_path, "dump_lines", [])
+    (tmp_path / "notes.json").write_text("{}")
+    with pytest.warns(UserWarning, match="notes.json"):
+        read_export(spark, str(tmp_path))
+    (tmp_path / "old-messages.jsonl").write_text("{}")
+    with pytest.raises(ValueError, match="old-messages.jsonl"):
+        read_export(spark, str(tmp_path), {"notes.json": None})
+
+
 def test_files_beside_the_dump_table_follow_its_lines(spark, tmp_path):
     add_file(tmp_path, "dump_lines", [dict(line_id=70, source="games", body="dumped")])
     add_file(tmp_path, "stock", [dict(game_id="a stored table, not an export")])
@@ -214,7 +271,43 @@ def test_documents_survive_a_round_trip_through_both_file_forms(spark, rough, tm
     assert_same_rows(stored["messages"].drop("line_id"), tables["messages"])
     stored = jobs.ingest_chat_export(spark, str(tmp_path), str(tmp_path / "_chats"))
     assert_same_rows(stored["chats"].drop("line_id", "versions"), chats)
-    assert values(stored["quarantine"], "body", "outcome") == [('[{"_id": "cut', "UNREADABLE")]
+    assert values(stored["quarantine"], "body", "outcome") == [('{"_id": "cut', "UNREADABLE")]
+
+
+def test_written_documents_are_read_back_as_they_were_stored(spark, rough, tmp_path):
+    tables, export = read_tables(rough), f"{tmp_path}/export"
+    jobs.export_chat_documents(spark, rough, export)
+    stored = jobs.ingest_message_export(spark, export, f"{tmp_path}/messages")
+    assert_same_rows(stored["messages"].drop("line_id"), tables["messages"])
+    chats = [dict(chat_id=g["game_id"], **g["chat"]) for g in tables["games"] if g["chat"]]
+    stored = jobs.ingest_chat_export(spark, export, f"{tmp_path}/chats")
+    assert_same_rows(stored["chats"].drop("line_id", "versions"), chats)
+
+
+def test_written_documents_omit_nulls_and_cut_times_in_utc(spark, settings, tmp_path):
+    settings("spark.sql.session.timeZone", "America/New_York")
+    # New York's clocks skipped this hour.
+    at = datetime(2025, 3, 9, 2, 30, tzinfo=UTC)
+    reports = [None, dict(ts=at + timedelta(microseconds=7_999)), dict(ts=None)]
+    times = {
+        "2025-03-09T02:30:00Z": at + timedelta(microseconds=999),
+        "1969-12-31T23:59:59.250Z": datetime(1969, 12, 31, 23, 59, 59, 250_900, UTC),
+    }
+    interactions = dict(likes=[], reports=reports)
+    full = dict(message_id="b", recipient="", content={}, interactions=interactions)
+    state = write_tables(
+        tmp_path,
+        messages=[dict(message_id="a"), full],
+        games=[{}, *(dict(game_id=text, chat=dict(created_at=times[text])) for text in times)],
+    )
+    written = values(chat.export_chat_documents(spark, state), "doc_id", "date_text", "body")
+    dated = [None, {"timestamp": {"$date": "2025-03-09T02:30:00.007Z"}}, {}]
+    nested = {"contenido": {}, "interacciones": {"likes_usuarios": [], "denuncias": dated}}
+    assert [(doc_id, date, json.loads(body)) for doc_id, date, body in written] == [
+        *((text, text, {"_id": text, "fecha_creacion": {"$date": text}}) for text in sorted(times)),
+        ("a", None, {"_id": {"$oid": "a"}, "destinatario_alias": None}),
+        ("b", None, {"_id": {"$oid": "b"}, "destinatario_alias": ""} | nested),
+    ]
 
 
 def test_restored_games_flatten_back_to_the_loaded_rows(spark, sample, tmp_path):

@@ -89,9 +89,8 @@ def test_a_close_reads_the_needed_rounds_of_the_ledger_once(spark, sample, plan_
     changes = audit.audit_round(Snapshot.open(spark, sample), AS_OF)
     plans += [*changes.replace.values(), *changes.append.values(), *changes.reports.values()]
     final = "".join(plan_of(rows.select("*")) for rows in plans)
-    entries, highest_id = re.findall("FileScan.*/ledger.parquet.*", final)
+    [entries] = re.findall("FileScan.*/ledger.parquet.*", final)
     assert re.search(r"round_id#\d+L >= Subquery", entries)
-    assert highest_id.endswith("struct<entry_id:bigint>")
 
 
 def test_reading_tables_leaves_the_session_as_it_is(spark, sample, settings):

@@ -6,8 +6,8 @@ import pytest
 
 from tallyhouse import Snapshot, jobs
 from tallyhouse.operators.economy.ledger import OVERPRODUCTION_NOTE
-from tallyhouse.queries import AS_OF
-from tests.support import assert_same_rows, values, write_tables
+from tallyhouse.queries import AS_OF, economy
+from tests.support import assert_same_rows, read_tables, values, write_tables
 
 
 def food(game_id="G", **more):
@@ -34,11 +34,11 @@ def state(tmp_path_factory):
 
 def test_moves_are_flagged_posted_once_and_seen_by_the_close(spark, state, tmp_path):
     moves = [
-        food(move_id=2, produced=101, note="Cosecha."),
+        food(move_id=2, round_id=4, produced=101, note="Cosecha."),
         *[food(move_id=1, consumed=3000, produced=100, round_id=4)] * 2,
-        food(move_id=3, resource_no=2),
+        food(move_id=3, resource_no=2, round_id=5),
         food(move_id=4, round_id=5),
-        food(move_id=5, country_id=None),
+        food(move_id=5, consumed=9, suspended=True, reduced=True),
     ]
     delivered = write_tables(tmp_path / "moves", moves=moves)
     first = jobs.post_player_moves(spark, state, delivered, f"{tmp_path}/first")
@@ -47,17 +47,20 @@ def test_moves_are_flagged_posted_once_and_seen_by_the_close(spark, state, tmp_p
         (2, None, 42),
         (3, "NO_STOCK_ROW", None),
         (4, "UNKNOWN_ROUND", None),
-        (5, "MISSING_FIELD", None),
+        (5, None, 43),
     ]
 
-    again = write_tables(tmp_path / "again", moves=[*moves, food(move_id=6, consumed=998)])
+    late = food(move_id=6, round_id=4, consumed=998)
+    again = write_tables(tmp_path / "again", moves=[*moves, late])
     second = jobs.post_player_moves(spark, f"{tmp_path}/first", again, f"{tmp_path}/second")
     played = second["ledger"].where("entry_kind = 'play'")
     assert values(played, "entry_id", "round_id", "consumed", "suspended", "note") == [
         (41, 4, 3000, False, None),
         (42, 4, 0, True, "Cosecha." + OVERPRODUCTION_NOTE),
-        (43, 4, 998, None, None),
+        (43, None, 9, True, None),
+        (44, 4, 998, None, None),
     ]
+    assert values(played.where("reduced"), "entry_id") == [(43,)]
     closed = jobs.audit_round(spark, f"{tmp_path}/second", f"{tmp_path}/closed", AS_OF)
     assert values(closed["posted_entries"], "game_id", "debt") == [("G", 3), ("H", 7500)]
 
@@ -80,6 +83,94 @@ def test_only_the_chosen_games_advance(spark, state, tmp_path, close_from):
         assert_same_rows(*(tables[name].where("game_id = 'G'") for tables in (after, before)))
 
 
+def test_reposted_moves_equal_a_plain_loop(spark, rough):
+    tables = read_tables(rough)
+    stock = {(row["game_id"], row["country_id"], row["resource_no"]) for row in tables["stock"]}
+    rounds = {(row["game_id"], row["round_id"]) for row in tables["rounds"]}
+    listed = {(row["game_id"], row["resource_no"]): row for row in tables["game_resources"]}
+    played = (row for row in tables["ledger"] if row["entry_kind"] in ("play", None))
+    moves = {row["entry_id"]: row for row in played}
+    entry_id = max(row["entry_id"] for row in tables["ledger"] if row["entry_id"] not in moves)
+    expected = []
+    for move_id, move in sorted(moves.items()):
+        balance = move["game_id"], move["country_id"], move["resource_no"]
+        at, suspended, note = (move["game_id"], move["round_id"]), move["suspended"], move["note"]
+        if None not in balance and balance not in stock:
+            expected.append((move_id, "NO_STOCK_ROW", *[None] * 5))
+        elif None not in at and at not in rounds:
+            expected.append((move_id, "UNKNOWN_ROUND", *[None] * 5))
+        else:
+            if move["produced"] > 0 and balance in stock and balance[::2] in listed:
+                is_over = move["produced"] > listed[balance[::2]]["production_limit"]
+                suspended = is_over or bool(suspended)
+                note = (note or "") + OVERPRODUCTION_NOTE if is_over else note
+            entry_id += 1
+            amounts = move["consumed"], move["produced"]
+            expected.append((move_id, None, entry_id, *amounts, suspended, note))
+    posted = economy.post_player_moves(spark, rough)
+    assert values(posted, *posted.columns) == expected
+
+
+@pytest.fixture(scope="module")
+def uneven(tmp_path_factory):
+    """In READY everyone has moved, in WAITING only in an earlier round, and OVER has ended."""
+
+    def each(**row):
+        return [food(game, **row) for game in ("OVER", "READY", "WAITING")]
+
+    country = dict(status="ACTIVO", debt_counter=0, city_blocks=5, achievements=[])
+    entry = dict(consumed=1, produced=0, debt=0, suspended=True)
+    return write_tables(
+        tmp_path_factory.mktemp("uneven"),
+        games=each(current_turn=9),
+        countries=each(**country, members=[dict(alias="ana")])
+        + each(**country, country_id=2, members=[]),
+        game_resources=each(name="Alimentos", kind="consumo", production_limit=100, base_output=7),
+        stock=each(qty=20),
+        rounds=[food("OVER", round_id=7, round_no=3, ended_at=AS_OF)]
+        + each(round_id=4, round_no=10)[1:],
+        ledger=[
+            food("READY", entry_id=1, round_id=4, **entry),
+            food("WAITING", entry_id=2, round_id=3, **entry),
+            food("WAITING", entry_id=3, round_id=4, entry_kind="grant", **entry),
+        ],
+    )
+
+
+def test_a_stopped_advance_moves_the_ready_games_once(spark, uneven, tmp_path, monkeypatch):
+    def lost(*arguments):
+        raise OSError("lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(jobs.economy, "open_round", lost)
+        jobs.advance_ready_games(spark, uneven, str(tmp_path), AS_OF)
+    with pytest.raises(FileNotFoundError):
+        Snapshot.open(spark, str(tmp_path))
+
+    after = jobs.advance_ready_games(spark, uneven, str(tmp_path), AS_OF)
+    assert values(after["progress"], *after["progress"].columns) == [
+        ("OVER", None, False, None, None),
+        ("READY", 0, True, 8, 11),
+        ("WAITING", 1, False, None, None),
+    ]
+    assert values(after["ledger"].where("entry_id > 3"), "entry_id", "game_id") == [(4, "READY")]
+    assert values(after["suspension_warnings"], "game_id") == [("READY",)]
+    before = Snapshot.open(spark, uneven)
+    for name in ("games", "rounds", "stock", "ledger", "countries"):
+        assert_same_rows(*(tables[name].where("game_id != 'READY'") for tables in (after, before)))
+
+
+def test_chosen_games_advance_without_waiting_unless_they_have_ended(spark, uneven, tmp_path):
+    chosen, output = f"{tmp_path}/chosen", f"{tmp_path}/output"
+    spark.createDataFrame([("OVER",), ("WAITING",)], "game_id string").write.parquet(chosen)
+    after = jobs.advance_ready_games(spark, uneven, output, AS_OF, "ledger", games=chosen)
+    assert values(after["rounds"].where("ended_at IS NULL"), "game_id", "round_no") == [
+        ("READY", 10),
+        ("WAITING", 11),
+    ]
+    assert set(values(after["ledger"].where("entry_kind = 'audit'"), "game_id")) == {("WAITING",)}
+
+
 def test_opening_a_round_warns_of_what_was_suspended_in_the_last(spark, tmp_path):
     entries = [(1, 1, True), (2, 2, True), (2, 2, True), (2, 3, False), (2, 4, None)]
     state = write_tables(
