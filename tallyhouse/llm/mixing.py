@@ -1,37 +1,38 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
 Each source's documents are shuffled and laid end to end, and that stream is cut into blocks of
-equal size. A document belongs to the block in which it starts. Block j of a source of weight w,
-counted from 0, is released at slot floor(j / w) and due before slot ceil((j + 1) / w). Each slot
-goes to the released block with the earliest deadline. As the weights sum to 1, no deadline is
-missed, and after any number t of slots every source is less than one block away from w * t
-(Baruah et al., "Proportionate Progress", 1996).
-
-With weights that are fractions of a common period, the schedule repeats after that period. So one
-period is worked out, whatever the size of the corpus, and each block finds its slot by a join.
+equal size. `pfair` gives the blocks release times and deadlines from the exact weights, and a slot
+each. `mix_blocks` cuts documents along with the blocks, and so keeps the schedule's bound for the
+very bytes that a reader gets. `mix_sources` keeps documents whole, at the price of a wider bound.
+
+No document is repeated, so the mix ends when a source can no longer keep up its weight. A null
+source is a source of its own, under the key None. A repeated row is one more document, and rows
+with equal id and text lie next to each other, in any order. A large source is ordered in slices,
+never in one task. An empty table gives no rows.
 """
 
-import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.support.arrays import offsets_of
+from tallyhouse.llm import pfair
+from tallyhouse.llm.support.frames import broadcast_if_small, stored
 from tallyhouse.plans.ordering import OrderedGroups
 
 Source = str | None
 
-MAX_PERIOD = 252_000
-"""The longest period, and so the most sources. It is a multiple of 1000 and of 1 to 10."""
+MAX_SOURCES = 2_000_000
+"""The driver and each scheduling task hold one weight per source."""
 
 SCHEDULE_COLUMNS = ("weight", "block", "block_offset", "release", "deadline", "slot")
+SPAN_COLUMNS = ("byte_start", "n_bytes")
 
 
-def mix_sources(
+def mix_blocks(
     docs: DataFrame,
     weights: Mapping[Source, float] | None = None,
     *,
@@ -39,62 +40,70 @@ def mix_sources(
     block_bytes: int = 4096,
     seed: int = 0,
 ) -> DataFrame:
-    """Give every document its place in a mix of the sources.
+    """Give every byte of every document its place in a mix of the sources.
 
-    No document is repeated, so the mix ends when a source can no longer keep up its weight. A null
-    source is a source of its own, under the key None. A null or empty text counts as one byte, and
-    a repeated row as one more document. A large source is ordered in slices, never in one task.
+    However much of the mix is read, the bytes of each source are less than one block from their
+    share. For that all blocks must be full, so the mix has no room for a source's last, incomplete
+    one. A null or empty text has one span of no bytes.
 
     Args:
         docs: `doc_id`, `source` and `text`. They are read several times.
-        weights: Each source's share of the bytes, on any scale. A source that is left out gets
-            none, and one without documents is ignored. Shares that need a period longer than
-            `MAX_PERIOD` are rounded to fit it. The default is `even_weights`.
+        weights: Each source's share of the bytes, on any scale, taken exactly as written. A source
+            that is left out gets none, and one without a block is ignored. The default is
+            `even_weights`.
         budget: The share of the corpus that the default weights aim to use.
         block_bytes: The size of a block.
         seed: Chooses the order within each source.
 
     Returns:
-        `docs` with their source's `weight`, their `block` and `block_offset` in it, the block's
-        `release` and `deadline`, and its `slot`, which is null for what the mix has no room for.
-        The mix is read in the order of `slot` and `block_offset`. A slot without rows is filled
-        by the rest of a long document.
+        A row of `docs` for each block that it reaches into, with the span of its UTF-8 text that
+        lies there (`byte_start` and `n_bytes`), its source's `weight`, the `block`, the span's
+        `block_offset`, the block's `release` and `deadline`, and its `slot`, which is null for what
+        the mix has no room for. The mix is read in the order of `slot` and `block_offset`.
     """
-    if block_bytes < 1:
-        raise ValueError("block_bytes must be positive.")
-    # Under names of their own the caller's columns cannot clash, and can still be pruned.
-    given = {f"given_{i}": name for i, name in enumerate(docs.drop(*SCHEDULE_COLUMNS).columns)}
-    sized = docs.select(
-        *(F.struct("*")[name].alias(alias) for alias, name in given.items()),
-        F.col("source").cast("string").alias("source"),
-        F.greatest(F.octet_length("text"), F.lit(1)).cast("bigint").alias("bytes"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+    results = *SPAN_COLUMNS, *SCHEDULE_COLUMNS
+    sized, given = _sized(docs.drop(*results), 0, seed)
+    blocks = _blocks_per_source(sized, block_bytes, math.floor)
+    last_byte = "offset + greatest(bytes - 1, 0)"
+    reached = F.expr(f"sequence(offset DIV {block_bytes}, ({last_byte}) DIV {block_bytes})")
+    start = F.greatest("offset", F.col("block") * block_bytes)
+    end = F.least(F.expr("offset + bytes"), (F.col("block") + 1) * block_bytes)
+    spans = (
+        _end_to_end(sized)
+        .withColumn("block", F.explode(reached))
+        .withColumns({"byte_start": start - F.col("offset"), "n_bytes": end - start})
+        .withColumn("block_offset", start % block_bytes)
     )
-    blocks = _blocks_per_source(sized, block_bytes)
-    wanted = even_weights(blocks, budget) if weights is None else weights
-    if any(not 0 <= weight < math.inf for weight in wanted.values()):
-        raise ValueError("Weights must be finite and not negative.")
-    targets = {source: _fraction(wanted[source]) for source in blocks if wanted.get(source)}
-    total = sum(targets.values())
-    slots = min((blocks[source] * total // weight for source, weight in targets.items()), default=0)
-
-    placed = (
-        OrderedGroups.of(sized, ["source"], ["draw"], wide=True)
-        .with_preceding(offset=(F.sum, "bytes"))
-        .rows()
-        .selectExpr(
-            *given,
-            "source",
-            f"nvl(offset, 0) DIV {block_bytes} AS block",
-            f"nvl(offset, 0) % {block_bytes} AS block_offset",
-        )
+    scheduled = _with_slots(spans, blocks, weights, budget)
+    return scheduled.select(*given, *results).toDF(*given.values(), *results)
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: Mapping[Source, float] | None = None,
+    *,
+    budget: float = 0.8,
+    block_bytes: int = 4096,
+    seed: int = 0,
+) -> DataFrame:
+    """As `mix_blocks`, with one row per document, which goes whole in the block where it starts.
+
+    A source's last block counts even if it is incomplete, and a null or empty text as one byte. A
+    slot without rows is filled by the rest of a long document. With n sources, and L the length of
+    a block plus that of the longest document, a source of weight w stays within (1 + w * n) * L
+    bytes of its share.
+    """
+    sized, given = _sized(docs.drop(*SCHEDULE_COLUMNS), 1, seed)
+    blocks = _blocks_per_source(sized, block_bytes, math.ceil)
+    placed = _end_to_end(sized).selectExpr(
+        "*", f"offset DIV {block_bytes} AS block", f"offset % {block_bytes} AS block_offset"
     )
-    scheduled = _with_slots(placed, list(targets), whole_shares(list(targets.values())), slots)
+    scheduled = _with_slots(placed, blocks, weights, budget)
     return scheduled.select(*given, *SCHEDULE_COLUMNS).toDF(*given.values(), *SCHEDULE_COLUMNS)
 
 
 def in_mix_order(mixed: DataFrame) -> DataFrame:
-    """The rows of `mix_sources` that are part of the mix, in its order."""
+    """The rows of `mix_blocks` or `mix_sources` that are part of the mix, in its order."""
     return mixed.where("slot IS NOT NULL").orderBy("slot", "block_offset")
 
 
@@ -106,7 +115,7 @@ def even_weights(blocks: Mapping[Source, int], budget: float) -> dict[Source, in
     """
     if not 0 < budget <= 1:
         raise ValueError("budget must be above 0 and at most 1.")
-    left, weights = math.ceil(_fraction(budget) * sum(blocks.values())), {}
+    left, weights = math.ceil(Fraction(str(budget)) * sum(blocks.values())), {}
     for source in sorted(blocks, key=blocks.get):
         level = max(1, -(-left // (len(blocks) - len(weights))))
         weights[source] = min(blocks[source], level)
@@ -114,74 +123,67 @@ def even_weights(blocks: Mapping[Source, int], budget: float) -> dict[Source, in
     return weights
 
 
-def whole_shares(weights: Sequence[Fraction]) -> list[int]:
-    """Positive integers in the proportion of `weights`, whose sum is at most `MAX_PERIOD`."""
-    total = sum(weights)
-    parts = [weight / total for weight in weights]
-    period = math.lcm(*(part.denominator for part in parts))
-    if period <= MAX_PERIOD:
-        return [int(part * period) for part in parts]
-    return [max(1, round(part * (MAX_PERIOD - len(parts)))) for part in parts]
+def whole_shares(weights: Sequence[float | Fraction]) -> list[int]:
+    """Integers in exactly the proportion of `weights`, where 0.1 stands for a tenth."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    return [int(weight * scale) for weight in exact]
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> list[tuple[int, int]]:
-    """For each slot of one period, the source that gets it and that source's block number.
-
-    Of two blocks with the same deadline, that of the earlier source goes first.
-    """
-    period = sum(shares)
-    waiting, released, turns = [(0, source, 0) for source in range(len(shares))], [], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * period // shares[source]), source, block))
-        _, source, block = heapq.heappop(released)
-        turns.append((source, block))
-        heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-    return turns
+def _sized(docs: DataFrame, least_bytes: int, seed: int) -> tuple[DataFrame, dict[str, str]]:
+    """Each row's `source`, `bytes` and `draw`, and the names under which its columns travel."""
+    # Under names of their own the caller's columns cannot clash, and can still be pruned.
+    given = {f"given_{i}": name for i, name in enumerate(docs.columns)}
+    sized = docs.select(
+        *(F.struct("*")[name].alias(alias) for alias, name in given.items()),
+        F.col("source").cast("string").alias("source"),
+        F.greatest(F.octet_length("text"), F.lit(least_bytes)).cast("bigint").alias("bytes"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+    )
+    return sized, given
 
 
-def _fraction(value: float) -> Fraction:
-    """The simple fraction that a number stands for, such as 1/10 for 0.1."""
-    return Fraction(value).limit_denominator(10**9) or Fraction(value)
+def _blocks_per_source(sized: DataFrame, block_bytes: int, rounded: Callable) -> dict[Source, int]:
+    if block_bytes < 1:
+        raise ValueError("block_bytes must be positive.")
+    sizes = sized.groupBy("source").agg(F.sum("bytes")).take(MAX_SOURCES + 1)
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"Cannot mix more than {MAX_SOURCES} sources; group them first.")
+    sizes.sort(key=lambda row: (row.source is not None, row.source))
+    return {source: rounded(Fraction(size, block_bytes)) for source, size in sizes}
 
 
-def _blocks_per_source(sized: DataFrame, block_bytes: int) -> dict[Source, int]:
-    sizes = sized.groupBy("source").agg(F.sum("bytes")).orderBy("source").take(MAX_PERIOD + 1)
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"Cannot mix more than {MAX_PERIOD} sources; group them first.")
-    return {source: -(-size // block_bytes) for source, size in sizes}
+def _end_to_end(sized: DataFrame) -> DataFrame:
+    """Add each document's `offset` in the stream of its source."""
+    streams = OrderedGroups.of(sized, ["source"], ["draw"], wide=True)
+    return streams.with_preceding(offset=(F.sum, "bytes")).rows().fillna(0, ["offset"])
 
 
 def _with_slots(
-    placed: DataFrame, sources: list[Source], shares: list[int], slots: int
+    placed: DataFrame,
+    blocks: dict[Source, int],
+    weights: Mapping[Source, float] | None,
+    budget: float,
 ) -> DataFrame:
-    """Join blocks to two tables of at most `MAX_PERIOD` rows: the sources, and one period."""
-    spark, period = placed.sparkSession, sum(shares) or 1
-    turns = earliest_deadline_first(shares)
-    source_table = pa.table(
+    """Join each row's `source` and `block` to the schedule."""
+    wanted = even_weights(blocks, budget) if weights is None else weights
+    if any(not 0 <= weight < math.inf for weight in wanted.values()):
+        raise ValueError("Weights must be finite and not negative.")
+    sources = [source for source in blocks if blocks[source] and wanted.get(source)]
+    shares = whole_shares([wanted[source] for source in sources])
+    total, spark = sum(shares), placed.sparkSession
+    slots = min((blocks[name] * total // share for name, share in zip(sources, shares)), default=0)
+    numbered = pa.table(
         {
             "name": pa.array(sources, pa.string()),
-            "share": pa.array(shares, pa.int64()),
-            "first_turn": offsets_of(shares)[:-1],
+            "source_no": pa.array(range(len(sources)), pa.int64()),
+            "weight": pa.array([share / total for share in shares], pa.float64()),
         }
     )
-    # The blocks of a period are numbered source by source. Their slot in it is their phase.
-    phases = pa.array(sorted(range(len(turns)), key=turns.__getitem__), pa.int64())
-    turn_table = pa.table({"turn": pa.array(range(len(turns)), pa.int64()), "phase": phases})
-    slot = F.expr(f"block DIV share * {period} + phase")
+    numbered = broadcast_if_small(spark.createDataFrame(numbered), len(sources))
+    turns = broadcast_if_small(stored(pfair.schedule(spark, shares, slots)), slots)
     return (
-        placed.join(
-            F.broadcast(spark.createDataFrame(source_table)), F.expr("source <=> name"), "left"
-        )
-        .withColumn("turn", F.expr("first_turn + block % share"))
-        .join(F.broadcast(spark.createDataFrame(turn_table)), "turn", "left")
-        .withColumns(
-            {
-                "weight": F.expr(f"nvl(share, 0) / {period}"),
-                "release": F.expr(f"block * {period} DIV share"),
-                "deadline": F.expr(f"((block + 1) * {period} + share - 1) DIV share"),
-                "slot": F.when(slot < slots, slot),
-            }
-        )
+        placed.join(numbered, F.expr("source <=> name"), "left")
+        .join(turns, ["source_no", "block"], "left")
+        .fillna(0, ["weight"])
     )

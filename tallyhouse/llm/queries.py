@@ -81,9 +81,9 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in an even mix of the sources, if it has one."""
-    mixed = mixing.mix_sources(read_table(spark, sf_dir, "documents"))
-    return mixed.select("doc_id", "source", *mixing.SCHEDULE_COLUMNS)
+    """The place of every span of every document in an even mix of the sources, if it has one."""
+    mixed = mixing.mix_blocks(read_table(spark, sf_dir, "documents"))
+    return mixed.select("doc_id", "source", *mixing.SPAN_COLUMNS, *mixing.SCHEDULE_COLUMNS)
 
 
 def code_lengths(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
+import math
 import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import mixing, queries
+from tallyhouse.llm import mixing, pfair, queries
 from tests.llm.corpus import by_id, documents, odd_documents, rows_of
 
 
@@ -24,11 +26,55 @@ def one_block_each(spark, **sizes):
     return documents(spark, ["ten bytes."] * len(sources), sources=sources)
 
 
-@given(st.lists(st.integers(1, 60), min_size=1, max_size=8))
+def slot_by_slot(shares, slots):
+    """The source and block of each slot, by looking at every source's next block."""
+    weights, served = [Fraction(share, sum(shares)) for share in shares], [0] * len(shares)
+    for slot in range(slots):
+        _, source = min(
+            (math.ceil((served[source] + 1) / weight), source)
+            for source, weight in enumerate(weights)
+            if math.floor(served[source] / weight) <= slot
+        )
+        yield source, served[source]
+        served[source] += 1
+
+
+def largest_deviation(rows, size):
+    """The most bytes by which any source is off its weight, after any row of the mix."""
+    sizes, sources = np.array([size(row) for row in rows]), np.array([r["source"] for r in rows])
+    weights = {row["source"]: row["weight"] for row in rows}
+    return max(
+        np.abs((sizes * (sources == source)).cumsum() - weight * sizes.cumsum()).max()
+        for source, weight in weights.items()
+    )
+
+
+@given(st.lists(st.sampled_from([1, 2, 3, 7, 20, 61]), min_size=1, max_size=12), st.integers(1, 40))
 @settings(database=None, deadline=None)
-def test_the_schedule_never_strays_by_a_block(shares):
-    period = [source for source, _ in mixing.earliest_deadline_first(shares)]
-    assert_proportionate(period * 2, dict(enumerate(shares)))
+def test_ranges_scheduled_apart_equal_going_slot_by_slot(shares, width):
+    weights, lows, turns = pfair.Weights(shares), {}, []
+    for start in range(0, 150, width):
+        lows |= zip(*weights.low_points(max(start - width, 0), start))
+        waiting = weights.waiting(start, np.array(list(lows)), np.array(list(lows.values())))
+        turns += [turn[:2] for turn in weights.serve(waiting, start, start + width)]
+    assert turns == list(slot_by_slot(shares, len(turns)))
+    assert_proportionate([source for source, _ in turns], dict(enumerate(shares)))
+
+
+def test_spark_hands_each_range_the_low_points_before_it(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "_SLOTS_PER_RANGE", 1)
+    monkeypatch.setattr(pfair, "_MAX_PARTITIONS", 4)
+    shares = [share * 10**20 + 1 for share in (1, 300, 2, 41, 1, 170, 5, 3)] + [1]
+    turns = pfair.schedule(spark, shares, 1200).orderBy("slot").select("source_no", "block")
+    assert list(map(tuple, turns.collect())) == list(slot_by_slot(shares, 1200))
+
+
+def test_weights_without_a_short_period_hold_over_many_blocks(spark):
+    shares, slots = [5_000_003, 3_000_001, 10], np.arange(1, 900_001)
+    turns = pfair.schedule(spark, shares, len(slots)).toArrow().sort_by("slot")
+    for source, share in enumerate(shares):
+        served = (turns["source_no"].to_numpy() == source).cumsum()
+        assert np.abs(served * sum(shares) - slots * share).max() < sum(shares)
 
 
 def test_a_schedule_worked_by_hand(spark):
@@ -79,12 +125,26 @@ def test_even_weights_use_up_small_sources_and_level_the_rest():
     assert mixing.even_weights(blocks, 1) == blocks
 
 
-def test_weights_are_exact_if_they_fit_a_period_and_otherwise_close():
-    assert mixing.whole_shares([Fraction(1, 3), Fraction(1, 6), Fraction(1, 2)]) == [2, 1, 3]
-    weights = [Fraction(10**12 + 1), Fraction(3 * 10**12), Fraction(1)]
-    shares = mixing.whole_shares(weights)
-    assert sum(shares) <= mixing.MAX_PERIOD and shares[2] == 1
-    assert shares[0] / sum(shares) == pytest.approx(0.25, abs=1e-5)
+def test_weights_are_never_rounded():
+    assert mixing.whole_shares([Fraction(1, 3), Fraction(1, 6), 0.5]) == [2, 1, 3]
+    assert mixing.whole_shares([10**12 + 1, 0.1, 1e-9]) == [10**21 + 10**9, 10**8, 1]
+
+
+def test_the_spans_of_odd_rows_cover_every_byte_once(spark, no_broadcasts):
+    docs = odd_documents(spark)
+    rows = rows_of(mixing.mix_blocks(docs, budget=1, block_bytes=20_000))
+    assert Counter(row["doc_id"] for row in rows if row["byte_start"] == 0) == Counter(
+        row["doc_id"] for row in rows_of(docs)
+    )
+    ends = Counter()
+    for row in sorted(rows, key=lambda row: (row["block"], row["block_offset"], row["n_bytes"])):
+        assert 20_000 * row["block"] + row["block_offset"] == ends[row["source"]]
+        ends[row["source"]] += row["n_bytes"]
+        is_last = row["byte_start"] + row["n_bytes"] == len((row["text"] or "").encode())
+        assert (is_last or ends[row["source"]] % 20_000 == 0) and row["offset"] == "mine"
+    for row in rows:
+        assert (row["slot"] is not None) == (row["block"] < ends[row["source"]] // 20_000)
+    assert mixing.mix_blocks(docs.limit(0)).isEmpty()
 
 
 def test_odd_rows(spark):
@@ -102,11 +162,23 @@ def test_nothing_to_mix(spark):
         mixing.mix_sources(one_block_each(spark, a=2), {"a": -1})
 
 
-def test_the_sample_keeps_every_deadline(spark, sample):
-    rows = rows_of(queries.source_mix(spark, sample))
-    mixed = [row for row in rows if row["slot"] is not None]
-    assert len(rows) == queries.read_table(spark, sample, "documents").count()
+def test_the_bytes_of_the_sample_stay_within_one_block(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    spans = queries.source_mix(spark, folder)
+    rows, mixed = rows_of(spans), rows_of(mixing.in_mix_order(spans))
+    documents_in = queries.read_table(spark, folder, "documents").count()
+    assert len({row["doc_id"] for row in rows}) == documents_in
     assert 0.7 < len(mixed) / len(rows) < 0.9
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in mixed)
     blocks = {(row["slot"], row["source"], row["block"]) for row in mixed}
     assert len(blocks) == len({row["slot"] for row in mixed})
+    assert largest_deviation(mixed, lambda row: row["n_bytes"]) < 4096
+
+
+def test_whole_documents_stay_within_their_wider_bound(spark):
+    rng = random.Random(8)
+    texts = ["x" * rng.randint(1, 300) for _ in range(2000)]
+    docs = documents(spark, texts, sources=rng.choices("abc", k=2000))
+    mixed = mixing.mix_sources(docs, dict.fromkeys("abc", 1), block_bytes=100)
+    rows = rows_of(mixing.in_mix_order(mixed))
+    assert largest_deviation(rows, lambda row: len(row["text"])) < 2 * (100 + 300)
