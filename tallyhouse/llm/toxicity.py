@@ -61,7 +61,8 @@ def fit_toxicity(
     Executors reduce the sample to its few telling features, and only those are collected.
 
     Labels that are null, not 0 or 1, or without a document are ignored, as are empty texts. A
-    document that has both labels counts as toxic. Without toxic examples, all scores are near 0.
+    document that has both labels counts as toxic. Rows that share an id all take its label, and
+    repeated ones count again. Without toxic examples, all scores are near 0.
 
     Args:
         docs: `doc_id` and `text`.

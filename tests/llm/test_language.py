@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -90,3 +91,35 @@ def test_held_out_accuracy_on_the_sample(spark, sample):
     docs = queries.read_table(spark, sample, "documents")
     rows = rows_of(queries.document_languages(spark, sample).where("held_out").join(docs, "doc_id"))
     assert np.mean([row["lang_pred"] == row["lang"] for row in rows]) >= 0.97
+
+
+def plain_features(text):
+    padded, counts = b"\xfe" * 3 + text.lower().encode() + b"\xff", np.zeros(4096)
+    for end in range(4, len(padded) + 1):
+        for size in (2, 4):
+            gram = int.from_bytes(padded[end - size : end], "little")
+            counts[gram * 0x9E3779B97F4A7C15 % 2**64 >> 52] += 1
+    return np.sqrt(counts / counts.sum())
+
+
+def plain_vote(machines, features):
+    margins = {name: [np.inf] for name in machines.classes.tolist()}
+    for (first, second), weights in zip(combinations(margins, 2), machines.weights):
+        margins[first].append(weights @ features)
+        margins[second].append(-weights @ features)
+    return max(margins, key=lambda name: (sum(m > 0 for m in margins[name]), min(margins[name])))
+
+
+def test_mixed_texts_get_the_plain_vote_of_both_steps(spark, model):
+    rng, syllables = random.Random(3), sum(SYLLABLES.values(), [])
+    texts = [" ".join(prose(rng, 6, rng.sample(syllables, 4))).title() for _ in range(150)]
+    for row in rows_of(language.identify_languages(documents(spark, texts), model)):
+        features = plain_features(row["text"])
+        assert row["family"] == plain_vote(model.families, features)
+        assert row["lang_pred"] == plain_vote(model.within[row["family"]], features)
+
+
+def test_tied_votes_go_by_the_narrowest_margin_and_then_by_name():
+    machines = language.PairwiseMachines(np.array(["a", "b", "c"]), np.eye(3))
+    winners, _ = machines.predict(np.array([[0.5, -0.5, 0.1], [0.5, -0.5, 0.5]]))
+    assert winners.tolist() == ["c", "a"]

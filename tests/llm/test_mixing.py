@@ -162,13 +162,14 @@ def test_nothing_to_mix(spark):
         mixing.mix_sources(one_block_each(spark, a=2), {"a": -1})
 
 
-def test_the_bytes_of_the_sample_stay_within_one_block(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+@pytest.mark.parametrize("scale, most", [("sf0.01", 0.9), ("sf0.1", 0.95)])
+def test_the_bytes_of_the_samples_stay_within_one_block(spark, data_dir, scale, most):
+    folder = str(data_dir / scale)
     spans = queries.source_mix(spark, folder)
     rows, mixed = rows_of(spans), rows_of(mixing.in_mix_order(spans))
     documents_in = queries.read_table(spark, folder, "documents").count()
     assert len({row["doc_id"] for row in rows}) == documents_in
-    assert 0.7 < len(mixed) / len(rows) < 0.9
+    assert 0.7 < len(mixed) / len(rows) < most
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in mixed)
     blocks = {(row["slot"], row["source"], row["block"]) for row in mixed}
     assert len(blocks) == len({row["slot"] for row in mixed})

@@ -107,3 +107,31 @@ def test_held_out_accuracy_on_the_sample(spark, sample):
     rows = rows_of(queries.toxicity_scores(spark, sample).where("held_out").join(labels, "doc_id"))
     assert np.mean([row["predicted"] for row in rows if row["toxic"]]) >= 0.7
     assert np.mean([row["predicted"] for row in rows if not row["toxic"]]) <= 0.02
+
+
+def test_the_gradient_is_that_of_the_plain_noisy_or_likelihood():
+    rng = np.random.default_rng(5)
+    toxic, row = np.arange(6) % 2 == 0, np.arange(6).repeat(3)
+    sentence, feature = rng.integers(18, size=40), rng.integers(4, size=40)
+
+    def loss(parameters):
+        total = 0
+        for document, is_toxic in enumerate(toxic):
+            own = np.flatnonzero(row == document)
+            logits = [parameters[-1] + parameters[feature[sentence == s]].sum() for s in own]
+            harmless = math.prod(1 / (1 + math.exp(logit)) for logit in logits)
+            total -= math.log(1 - harmless if is_toxic else harmless)
+        return total
+
+    at = np.array([0.3, 0.0, 1.2, 0.7, -2.0])
+    slopes = [(loss(at + step) - loss(at - step)) / 2e-6 for step in 1e-6 * np.eye(5)]
+    gradient = toxicity._Bags(toxic, row, sentence, feature).gradient(at[:-1], at[-1])
+    assert gradient == pytest.approx(slopes, rel=1e-5)
+
+
+def test_sentences_that_tie_for_the_top_all_offend(spark):
+    by_hand = toxicity.ToxicityModel(hashes_of(pa.array(["bad"])), np.array([4.6]), -5.0)
+    docs = documents(spark, ["Bad one. Fine. Bad two. Bad three."])
+    [row] = rows_of(toxicity.score_toxicity(docs, by_hand))
+    assert row["predicted"] == 1 and all(part["score"] < 0.5 for part in row["offending"])
+    assert [part["text"] for part in row["offending"]] == ["Bad one.", "Bad two.", "Bad three."]
