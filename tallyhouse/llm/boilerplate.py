@@ -27,6 +27,7 @@ def find_boilerplate(
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int | None = None,
     copies_once: bool = False,
+    cluster: str | None = None,
 ) -> DataFrame:
     """The boilerplate of each site: `host`, `line_hash`, `n_pages`, `host_pages` and `share`.
 
@@ -40,16 +41,23 @@ def find_boilerplate(
             different sets of lines, so a page and its copies keep what only they have.
         copies_once: Whether pages of a site that have the same set of lines count as one page,
             towards both `ratio` and a given `min_pages`.
+        cluster: A column that groups near copies. The pages of a site that agree in it count as one
+            page with the lines of them all, so they never make their common body boilerplate.
     """
     site = F.struct(F.col(host).alias("host")).alias("site")
     hashes = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
-    counted = pages.select(site, F.sort_array(F.array_compact(hashes)).alias("hashes"))
-    if copies_once:
-        counted = stored(counted.distinct())
+    hashes = F.sort_array(F.array_compact(hashes)).alias("hashes")
+    if cluster is None:
+        counted = pages.select(site, hashes)
+        counted = stored(counted.distinct()) if copies_once else counted
+        counted = counted.withColumn("line_set", F.xxhash64("hashes"))
+    else:
+        counted = stored(pages.select(site, hashes, F.xxhash64(cluster).alias("line_set")))
+    lines = counted.select("site", "line_set", F.explode_outer("hashes").alias("line_hash"))
+    if cluster is not None:
+        lines, counted = lines.distinct(), counted.select("site", "line_set").distinct()
     repeated = (
-        counted.withColumn("line_set", F.xxhash64("hashes"))
-        .select("site", "line_set", F.explode_outer("hashes").alias("line_hash"))
-        .where("line_hash IS NOT NULL")
+        lines.where("line_hash IS NOT NULL")
         .groupBy("site", "line_hash")
         .agg(F.count("*").alias("n_pages"), F.expr("min(line_set) < max(line_set) AS pages_differ"))
         .where(F.col("pages_differ") if min_pages is None else F.col("n_pages") >= min_pages)
@@ -69,6 +77,7 @@ def drop_boilerplate(
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int | None = None,
     copies_once: bool = False,
+    cluster: str | None = None,
 ) -> DataFrame:
     """Remove the lines of `find_boilerplate` from every `text`; the rest keep their order.
 
@@ -82,7 +91,7 @@ def drop_boilerplate(
     """
     site, hashes = fresh_name(), fresh_name()
     found = find_boilerplate(
-        pages, host=host, ratio=ratio, min_pages=min_pages, copies_once=copies_once
+        pages, host=host, ratio=ratio, min_pages=min_pages, copies_once=copies_once, cluster=cluster
     )
     by_site = found.groupBy(F.col("host").alias(site))
     lists = stored(by_site.agg(F.sort_array(F.collect_list("line_hash")).alias(hashes)))

@@ -1,3 +1,4 @@
+-- Decodes only the eight most common character references.
 WITH marked AS (
     SELECT page_id,
         nullif(lower(regexp_extract(url, '^(?:\w+:)?//(?:[^/?#]*@)?([^/?#:]+)', 1)), '') AS host,

@@ -1,12 +1,13 @@
 """The host and the visible lines of a web page."""
 
 from functools import reduce
+from html.entities import entitydefs
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import using
+from tallyhouse.functions.columns import constant, using
 
 _BLANKS = "\t\r\n"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]+\]|[^/?#:\s]+)"
@@ -20,17 +21,9 @@ _HIDDEN = r"!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z)"
 _TAG = r"<[/a-zA-Z][^<>]*+>"
 _INLINE_TAG = rf"(?!/?(?:{_BLOCKS})\b)[/!?a-z][^<>]*+>"
 
-# Common character references. The ampersand comes last, so that nothing is decoded twice.
-_ENTITIES = {
-    "&nbsp;": " ",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&quot;": '"',
-    "&#39;": "'",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&amp;": "&",
-}
+_REFERENCE = r"^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z0-9]{2,8});"
+# The named references of HTML 4 and XML. A no-break space is read as a plain one.
+_NAMED = entitydefs | {"nbsp": " ", "apos": "'"}
 
 
 def host_of(url: Column | str) -> Column:
@@ -59,7 +52,24 @@ def stripped(text: Column) -> Column:
 
 
 def _decoded(line: Column) -> Column:
-    decoded = line
-    for entity, character in _ENTITIES.items():
-        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
+    """A line with each character reference decoded once. One that is not known stays."""
+
+    def decode(piece: Column) -> Column:
+        def replace(name: Column) -> Column:
+            return F.concat(_character(name), F.substr(piece, F.length(name) + 3))
+
+        return F.coalesce(using(F.regexp_extract(piece, _REFERENCE, 1), replace), piece)
+
+    decoded = F.array_join(F.transform(F.split(line, "(?=&)"), decode), "")
     return F.when(line.contains("&"), decoded).otherwise(line)
+
+
+def _character(name: Column) -> Column:
+    def of_code(code: Column) -> Column:
+        is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+
+    in_hex = F.conv(F.substr(name, F.lit(3)), 16, 10)
+    digits = F.when(F.lower(name).startswith("#x"), in_hex).otherwise(F.substr(name, F.lit(2)))
+    numeric = F.when(name.startswith("#"), using(digits.cast("int"), of_code))
+    return numeric.when(name != "", constant(_NAMED, "map<string, string>")[name])

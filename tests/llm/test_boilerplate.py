@@ -1,5 +1,6 @@
+import html
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -13,10 +14,17 @@ def cleaned_by_hand(hosts, texts, ratio, min_pages):
     def core(line):
         return line.strip(" \t\r")
 
-    totals, counts = Counter(hosts), Counter()
+    totals, pages_with = Counter(hosts), defaultdict(list)
     for host, text in zip(hosts, texts):
-        counts.update({(host, core(line)) for line in (text or "").split("\n") if core(line)})
-    common = {key for key, n in counts.items() if n >= min_pages and n / totals[key[0]] > ratio}
+        lines = frozenset(filter(None, map(core, (text or "").split("\n"))))
+        for line in lines:
+            pages_with[host, line].append(lines)
+    common = {
+        (host, line)
+        for (host, line), pages in pages_with.items()
+        if len(pages) / totals[host] > ratio
+        and (len(set(pages)) > 1 if min_pages is None else len(pages) >= min_pages)
+    }
     return [
         text and "\n".join(line for line in text.split("\n") if (host, core(line)) not in common)
         for host, text in zip(hosts, texts)
@@ -67,7 +75,8 @@ def test_a_much_copied_text_survives_if_copies_count_once(spark):
 
 
 @pytest.mark.parametrize("plan", ["settings", "no_broadcasts"])
-def test_against_counting_by_hand(spark, request, plan):
+@pytest.mark.parametrize("ratio, min_pages", [(0.05, 3), (boilerplate.BOILERPLATE_RATIO, None)])
+def test_against_counting_by_hand(spark, request, plan, ratio, min_pages):
     request.getfixturevalue(plan)
     rng = random.Random(4)
     hosts = rng.choices(["hot"] * 4 + [None, "b", "c", "d"], k=400)
@@ -75,8 +84,9 @@ def test_against_counting_by_hand(spark, request, plan):
         "\n".join(f"line {int(rng.paretovariate(0.4))}" for _ in range(rng.randrange(30)))
         for _ in hosts
     ]
-    expected = cleaned_by_hand(hosts, texts, 0.05, 3)
-    assert expected != texts and cleaned(spark, hosts, texts, ratio=0.05, min_pages=3) == expected
+    hosts, texts = hosts + ["b"] * 9, texts + ["line 1\nonly in copies"] * 9
+    expected = cleaned_by_hand(hosts, texts, ratio, min_pages)
+    assert texts != expected == cleaned(spark, hosts, texts, ratio=ratio, min_pages=min_pages)
 
 
 def test_very_long_pages_of_nothing_but_boilerplate(spark):
@@ -113,6 +123,13 @@ def test_hosts_and_visible_text(spark):
     ]
 
 
+def test_named_and_numeric_references_are_decoded_once(spark):
+    known = "caf&eacute; it&#8217;s &#x1F600;&#X41; &apos;&amp;amp;&amp;#65; &Omega;&hellip;"
+    unknown = "R&D &; &#; &#0; &#xD800; &#1114112; &made_up; &nosuch; &"
+    pages = spark.createDataFrame([known, unknown], "string").select(visible_text("value"))
+    assert [text for (text,) in pages.collect()] == [html.unescape(known), unknown]
+
+
 def test_the_sample_equals_its_sql(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     expected = expected_by_sql(folder, "pages", "pages_without_boilerplate")
