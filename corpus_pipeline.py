@@ -1,13 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Each reads whole
+texts of any length, and turns an empty table into an empty one.
 
     python corpus_pipeline.py <folder of tables> <output folder>
 """
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,11 @@ from tallyhouse.plans.scratch import new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from the folder's labelled documents takes to be toxic."""
+    """Drop what a model learned from the folder's labelled documents takes to be toxic.
+
+    A null or empty text stays, a score that ties with the threshold goes, and repeated rows share
+    their fate.
+    """
     model = toxicity.fit_toxicity(
         read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     )
@@ -33,9 +37,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are common within a source, which stands for the site.
 
-    Copies count once, so that a much-copied text reaches the next stage, which keeps one of them.
+    Copies, near copies and repeated rows count as one page, so that a much-copied text reaches the
+    next stage whole. No row goes. A null text stays null, null sources form one site, and a line
+    whose share ties with the ratio stays.
     """
-    clean = partial(boilerplate.drop_boilerplate, host="source", copies_once=True)
+
+    def clean(rows: DataFrame) -> DataFrame:
+        clustered = jaccard.with_clusters(rows)
+        return boilerplate.drop_boilerplate(clustered, host="source", cluster="cluster")
+
     cleaned = with_same_columns(docs, clean)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -43,17 +53,29 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Equal ids go by a hash of the row, and a repeated row stays once. A null or empty text is like
+    no other and stays.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep an even mix of the sources, with the rows in the order of its schedule."""
+    """Keep an even mix of the sources, with the rows in the order of its schedule.
+
+    Documents stay whole, so the bound is that of `mixing.mix_sources`. A null source is a source, a
+    null or empty text one byte, and a repeated row one more document. Sources that tie go by name.
+    """
     return with_same_columns(docs, lambda rows: mixing.in_mix_order(mixing.mix_sources(rows)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences that follow their stored order, and so the mix."""
+    """Pack the documents into sequences that follow their stored order, and so the mix.
+
+    A long text is cut into pieces, and a null or empty one gets a row without a sequence. A
+    repeated row is packed again, elsewhere. Of equally full sequences the older is taken.
+    """
     n_tokens = token_count("text", load_ranks(spark))
     return packing.pack_sequences(docs, n_tokens, order=packing.stored_order())
 

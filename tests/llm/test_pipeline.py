@@ -73,6 +73,22 @@ def test_one_copy_of_a_text_that_fills_a_third_of_its_source_stays_whole(spark,
     assert sorted(kept.select("doc_id", "text").collect()) == list(enumerate(bodies))
 
 
+def test_one_of_many_near_copies_stays_whole_and_no_stub_does(spark, folder):
+    rng, texts, sources, expected = random.Random(13), [], [], {}
+    for source, copies, pages in [("large", 30, 1000), ("small", 2, 50)]:
+        article = "\n".join(" ".join(prose(rng, 10)) for _ in range(30))
+        for number in range(pages):
+            body = f"{article}\nrev {number}" if number < copies else " ".join(prose(rng, 40))
+            if not 0 < number < copies:
+                expected[len(texts)] = body
+            texts.append(f"{body}\n{FOOTER}")
+            sources.append(source)
+    docs = documents(spark, texts, sources=sources)
+    cleaned = corpus_pipeline.drop_boilerplate_lines(spark, docs, folder)
+    kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, folder)
+    assert dict(kept.select("doc_id", "text").collect()) == expected
+
+
 def test_the_mix_thins_the_hot_source_and_is_stored_in_its_order(spark, output):
     before, after = (
         Counter(row["source"] for row in written(output, stage))
