@@ -10,31 +10,13 @@ Each function gives distinct pairs of nodes, `low` and `high`, with a `token` th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.jaccard.rarity import CLASSES_PER_DOUBLING
 from tallyhouse.llm.jaccard.shingles import Similarity
 from tallyhouse.plans.skew import lookup
 
-_CLASSES_PER_DOUBLING = 3
 _CELL = ["token", "other_component", "other_size"]
 
 
-def rare_first(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `node`, `size` and sorted `tokens` of each set that shares enough to link at all.
-
-    A token is a shingle's hash behind seven bits for the logarithm of its frequency, so sorting
-    puts rare ones first. Shingles that no other set has are left out.
-    """
-    postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    rarity = F.least(F.floor(F.log2("count") * _CLASSES_PER_DOUBLING), F.lit(127))
-    token = F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned("shingle", 8))
-    shared = postings.groupBy("shingle").count().where("count > 1")
-    return (
-        lookup(postings, shared, ["shingle"], "inner")
-        .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
-        .where(similarity.may_be_enough(F.size("tokens").cast("bigint"), F.col("size")))
-    )
-
-
 def all_candidates(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair that passes the filters."""
     probes = _prefixes(ordered, similarity)
@@ -47,7 +29,7 @@ def hub_candidates(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     Their number is linear in the size of a group of near copies, and they connect most of it.
     """
     probes = _prefixes(ordered, similarity)
-    size_class = F.floor(F.log2("other_size") * _CLASSES_PER_DOUBLING)
+    size_class = F.floor(F.log2("other_size") * CLASSES_PER_DOUBLING)
     hub = F.expr(
         "max(struct(other_remains / other_size, other_node, other_size, other_remains)) AS hub"
     )

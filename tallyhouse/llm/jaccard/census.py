@@ -98,7 +98,7 @@ def _messages(
     bucket = ((keys >> np.uint64(20)).astype(np.int64) * buckets) >> 28
     starts = np.flatnonzero(arrays.starts_run(bucket))
     cuts = np.append(starts, len(keys))
-    codes, owners = _blobs(keys.astype(np.uint32), cuts), _blobs(owners, cuts)
+    codes, owners = arrays.blobs(keys.astype(np.uint32), cuts), arrays.blobs(owners, cuts)
     names, no_roster = (pa.repeat(value, len(starts)) for value in (name, b""))
     addresses = bucket[starts].astype(np.int32)
     yield pa.record_batch([addresses, names, codes, owners, no_roster], _MESSAGE)
@@ -113,7 +113,7 @@ def _answer(messages: pa.Table) -> pa.Table:
     is_unique = np.zeros(len(codes), bool)
     is_unique[packed.astype(np.uint32)] = _stands_alone(packed >> np.uint64(32))
     is_unique &= owners != _SEVERAL_OWNERS
-    found = _blobs(owners[is_unique], arrays.offsets_of(is_unique)[byte_offsets // 2])
+    found = arrays.blobs(owners[is_unique], arrays.offsets_of(is_unique)[byte_offsets // 2])
     no_codes = pa.repeat(b"", len(messages))
     answers = pa.table(
         [messages["bucket"], messages["slice"], no_codes, found, messages["roster"]],
@@ -134,7 +134,3 @@ def _tally(answers: pa.Table, similarity: Similarity) -> pa.Table:
 def _stands_alone(ordered: np.ndarray) -> np.ndarray:
     starts = arrays.starts_run(ordered)
     return starts & np.roll(starts, -1)
-
-
-def _blobs(values: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
-    return arrays.cut_bytes(values, cuts).cast(pa.binary())

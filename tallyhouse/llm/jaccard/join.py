@@ -13,11 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jaccard import candidates
 from tallyhouse.llm.jaccard.census import isolated_texts
+from tallyhouse.llm.jaccard.rarity import rare_first
 from tallyhouse.llm.jaccard.shingles import Similarity, shingle_sets
 from tallyhouse.llm.jaccard.verification import verify
 from tallyhouse.llm.support import arrays
@@ -47,11 +49,10 @@ def with_clusters(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFr
     """
     own, first = fresh_name(), fresh_name()
     followers = stored(
-        _groups(_Corpus.of(docs, similarity), similarity)
-        .where("fingerprint != first_fingerprint")
-        .selectExpr("lower(hex(fingerprint))", "lower(hex(first_fingerprint))")
+        _verdicts(_Corpus.of(docs, similarity), similarity)
+        .where("fingerprint != first.fingerprint")
+        .selectExpr("lower(hex(fingerprint))", "lower(hex(first.fingerprint))")
         .toDF(own, first)
-        .distinct()
     )
     joined = docs.withColumn(own, F.md5("text")).join(broadcast_if_small(followers), own, "left")
     return joined.withColumn("cluster", F.coalesce(first, own)).drop(own, first)
@@ -117,7 +118,7 @@ class _Corpus:
         texts: Each distinct `fingerprint`, with its `first_id` and its number of `copies`.
         isolated: The `fingerprint` and `size` of the texts that have no candidates.
         sets: The `fingerprint`, `node` number, `size` and `shingles` of all other texts.
-        ordered: Those that may link, as `candidates.rare_first` gives them.
+        ordered: Those that may link, as `rare_first` gives them.
     """
 
     members: DataFrame
@@ -140,11 +141,11 @@ class _Corpus:
             rows.join(broadcast_if_small(others), "fingerprint", "left_semi")
             .select("fingerprint", "text")
             .distinct()
-            .select("fingerprint", _shingles(similarity.words).alias("shingles"))
+            .select("fingerprint", _shingles(similarity.words).alias("set"))
+            .select("fingerprint", "set.*")
             .withColumn("node", F.monotonically_increasing_id())
-            .withColumn("size", F.size("shingles").cast("bigint"))
         )
-        return cls(members, texts, isolated, sets, stored(candidates.rare_first(sets, similarity)))
+        return cls(members, texts, isolated, sets, stored(rare_first(sets, similarity)))
 
 
 def _fingerprint() -> Column:
@@ -152,11 +153,15 @@ def _fingerprint() -> Column:
 
 
 def _shingles(width: int) -> Column:
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("slice bigint, size bigint, shingles binary")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in arrays.text_slices(batches):
             rows, hashes = shingle_sets(texts, width)
-            yield arrays.as_lists(rows, hashes.view(np.int64), len(texts))
+            sizes = np.bincount(rows, minlength=len(texts))
+            name = xxhash.xxh3_64_intdigest(arrays.raw_bytes(texts)[0]) >> 1
+            packed = arrays.blobs(hashes, arrays.offsets_of(sizes))
+            fields = {"slice": np.full(len(texts), name), "size": sizes, "shingles": packed}
+            yield pa.record_batch(fields).to_struct_array()
 
     return shingles("text")
 
@@ -188,8 +193,8 @@ def _components(ordered: DataFrame, similarity: Similarity) -> DataFrame:
     return partial if bridges.isEmpty() else connect(_links(tried).union(bridges))
 
 
-def _groups(corpus: _Corpus, similarity: Similarity) -> DataFrame:
-    """The columns of `near_duplicate_groups`, `fingerprint`, `first_fingerprint` and `is_first`."""
+def _verdicts(corpus: _Corpus, similarity: Similarity) -> DataFrame:
+    """Each distinct text's `fingerprint` and `size`, and its group's `first` and `documents`."""
     sets = corpus.sets.join(_components(corpus.ordered, similarity), "node", "left")
     texts = stored(
         sets.select("fingerprint", "size", "component")
@@ -204,13 +209,16 @@ def _groups(corpus: _Corpus, similarity: Similarity) -> DataFrame:
     )
     linked = lookup(texts, components, ["component"], "inner")
     alone = texts.where("component IS NULL")
-    verdicts = linked.select("fingerprint", "size", "first", "documents").union(
+    return linked.select("fingerprint", "size", "first", "documents").union(
         alone.selectExpr("fingerprint", "size", rank, "copies")
     )
-    return corpus.members.join(verdicts, "fingerprint").selectExpr(
+
+
+def _groups(corpus: _Corpus, similarity: Similarity) -> DataFrame:
+    """The columns of `near_duplicate_groups`, `fingerprint` and `is_first`."""
+    return corpus.members.join(_verdicts(corpus, similarity), "fingerprint").selectExpr(
         "doc_id",
         "fingerprint",
-        "first.fingerprint AS first_fingerprint",
         "size AS n_shingles",
         "if(size = 0, doc_id, first.first_id) AS component_id",
         "if(size = 0, 1, documents) AS component_size",

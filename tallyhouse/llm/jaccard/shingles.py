@@ -4,9 +4,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 
 from tallyhouse.llm.support import arrays
 
+_LONG_WORD_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -40,7 +44,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text of fewer than `width` words has its whole sequence as its one shingle.
     """
-    rows, words = arrays.word_hashes(texts)
+    rows, words = _word_hashes(texts)
     lengths = np.bincount(rows, minlength=len(texts))
     to_end = arrays.offsets_of(lengths)[1:][rows] - np.arange(len(words))
     shingles = words
@@ -53,3 +57,23 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         own.sort()
     distinct = arrays.starts_run(rows) | arrays.starts_run(shingles)
     return rows[distinct], shingles[distinct]
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and hash of every word. All but the longest are hashed where they lie."""
+    data, offsets = arrays.raw_bytes(pc.ascii_lower(texts))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = in_word[1:] != in_word[:-1]
+    is_cut[offsets] = True
+    starts = np.flatnonzero(is_cut[:-1] & in_word)
+    lengths = np.flatnonzero(is_cut[1:] & in_word) + 1 - starts
+
+    hashes = arrays.scramble(arrays.leading_bytes(data, starts, lengths)) + lengths.view(np.uint64)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        more = np.flatnonzero(lengths > done)
+        further = arrays.leading_bytes(data, starts[more] + done, lengths[more] - done)
+        hashes[more] = arrays.scramble(hashes[more]) + further
+    for word in np.flatnonzero(lengths > _LONG_WORD_BYTES).tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return arrays.rows_of(np.searchsorted(starts, offsets)), hashes

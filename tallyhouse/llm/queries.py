@@ -62,8 +62,10 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document's tokens in the training sequences, near copies apart."""
-    docs = jaccard.with_clusters(read_table(spark, sf_dir, "documents"))
-    return packing.pack_sequences(docs, token_count("text", load_ranks(spark)), cluster="cluster")
+    # Counted first, the texts take no part in the join with their clusters.
+    n_tokens = token_count("text", load_ranks(spark))
+    docs = read_table(spark, sf_dir, "documents").withColumn("n_tokens", n_tokens)
+    return packing.pack_sequences(jaccard.with_clusters(docs), "n_tokens", cluster="cluster")
 
 
 def pages_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ SLICE_ROWS = 4096
 # Two byte values that UTF-8 never uses stand for what lies before and after a text.
 BEFORE_TEXT, END_OF_TEXT = 0xFE, 0xFF
 _WINDOW_BYTES = 1 << 18
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def plain(texts: pa.Array | pa.ChunkedArray) -> pa.LargeStringArray:
@@ -41,6 +42,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def blobs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """As `cut_bytes`, in the type that Spark expects of a binary column."""
+    return cut_bytes(values, offsets).cast(pa.binary())
+
+
 def row_ranges(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows with at most `max_bytes` of text; a longer text is on its own."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
@@ -84,9 +90,19 @@ def starts_run(values: np.ndarray) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit values, with the constants of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    shifted = values >> np.uint64(30)
+    values = values ^ shifted
+    for factor, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        values *= np.uint64(factor)
+        values ^= np.right_shift(values, np.uint64(shift), out=shifted)
+    return values
+
+
+def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start as one number. Those beyond the length count as 0."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    at_every_byte = np.ndarray(len(data) + 9, "<u8", padded, 0, (1,))
+    return at_every_byte[starts] & _BYTE_MASKS.take(lengths, mode="clip")
 
 
 def hashes_of(values: pa.Array) -> np.ndarray:

@@ -3,6 +3,8 @@
 import base64
 import os
 from collections.abc import Iterator
+from contextlib import suppress
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +13,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.support.arrays import cut_bytes, offsets_of, raw_bytes, text_slices
+from tallyhouse.llm.support.arrays import (
+    cut_bytes,
+    leading_bytes,
+    offsets_of,
+    raw_bytes,
+    scramble,
+    text_slices,
+)
 from tallyhouse.sources.files import read_text
 
+VOCABULARY_SETTING = "spark.tallyhouse.vocabulary"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # The pre-token pattern that goes with the GPT-2 family of vocabularies.
@@ -21,16 +31,35 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # The same, taking white space in blocks. A run of a million would overflow the matcher's stack.
 _IN_BLOCKS = PRE_TOKENS.replace(r"\s+(?!\S)", r"(?:\s{256})*\s{1,256}(?!\S)")
 
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_WORD_BYTES = 32
+_REMEMBERED_WORDS = 1 << 21
+# So many bytes and their number fit two 64-bit keys.
+_REMEMBERED_WORD_BYTES = 15
 
 
 def load_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Broadcast the merge ranks of a `.tiktoken` file, by default one in `$TOKENIZER_DIR`."""
+    """Broadcast the merge ranks of a `.tiktoken` file.
+
+    By default that is the file of `VOCABULARY_SETTING`, or else one in `$TOKENIZER_DIR`.
+    """
+    path = path or spark.conf.get(VOCABULARY_SETTING, None)
     if path is None:
+        if "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(
+                f"Set {VOCABULARY_SETTING} to a .tiktoken file, or the environment variable"
+                f" TOKENIZER_DIR to a folder with {DEFAULT_VOCABULARY}."
+            )
         path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
     entries = map(str.split, read_text(spark, path).splitlines())
-    return spark.sparkContext.broadcast({base64.b64decode(a): int(b) for a, b in entries})
+    return spark.sparkContext.broadcast(Ranks((base64.b64decode(a), int(b)) for a, b in entries))
+
+
+class Ranks(dict):
+    """The rank of each token. A worker keeps its broadcast copy from one task to the next."""
+
+    @cached_property
+    def counter(self) -> "TokenCounter":
+        """A counter that lasts as long as this copy, along with the words that it has learned."""
+        return TokenCounter(self)
 
 
 class TokenCounter:
@@ -40,34 +69,55 @@ class TokenCounter:
         self._encode = tiktoken.Encoding(
             "counter", pat_str=_IN_BLOCKS, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
-        self._known: dict[bytes, int] = {}
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+        # Both keys and the count of the last word that was hashed to each place.
+        self._known = np.zeros((_REMEMBERED_WORDS, 3), np.uint64)
 
     def count(self, text: str) -> int:
         """The number of tokens in one text."""
         return len(self._encode(text))
 
     def count_all(self, texts: pa.Array) -> np.ndarray:
-        """The number of tokens in each text, encoding every distinct word only once.
+        """The number of tokens in each text, encoding only the words that are not remembered.
 
         No pre-token reaches from a visible ASCII character into a space after it, so texts can be
         cut there without changing their tokens.
         """
         data, offsets = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        is_cut[1:-1] = (data[1:] == ord(" ")) & _is_visible(data[:-1])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        known = self._known.get
-        counts = np.array([known(word) or self._learn(word) for word in distinct], np.int64)
-        return np.diff(offsets_of(counts[words.indices.to_numpy()])[np.searchsorted(cuts, offsets)])
-
-    def _learn(self, word: bytes) -> int:
-        count = len(self._encode(word.decode(errors="replace")))
-        if len(self._known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
-            self._known[word] = count
-        return count
+        starts, lengths = cuts[:-1], np.minimum(np.diff(cuts), _REMEMBERED_WORD_BYTES + 1)
+        head = leading_bytes(data, starts, lengths)
+        tail = leading_bytes(data, starts + 8, lengths - 8) << 8 | lengths.view(np.uint64)
+        places = scramble(scramble(head) + tail).view(np.int64) & _REMEMBERED_WORDS - 1
+        known_head, known_tail, counts = self._known.take(places, axis=0).T
+
+        new = np.flatnonzero((known_head != head) | (known_tail != tail))
+        words = cut_bytes(data, cuts).take(new).dictionary_encode()
+        counts[new] = self._count_words(words.dictionary)[words.indices.to_numpy()]
+        short = new[lengths[new] <= _REMEMBERED_WORD_BYTES]
+        self._known[places[short]] = np.stack([head[short], tail[short], counts[short]], axis=1)
+        return np.diff(offsets_of(counts)[np.searchsorted(cuts, offsets)])
+
+    def _count_words(self, words: pa.Array) -> np.ndarray:
+        """The tokens in each word. Those that could be cut apart again are encoded as one text."""
+        data, offsets = raw_bytes(words)
+        joins = (data[offsets[:-1]] == ord(" ")) & _is_visible(data[offsets[1:] - 1])
+        joined, borders = raw_bytes(words.filter(joins))
+        counts = np.zeros(len(words), np.int64)
+        with suppress(UnicodeDecodeError):
+            token_ends = self._token_bytes[self._encode(joined.tobytes().decode())].cumsum()
+            counts[joins] = np.diff(np.searchsorted(token_ends, borders, "right"))
+        others = words.filter(counts == 0).to_pylist()
+        counts[counts == 0] = [self.count(word.decode(errors="replace")) for word in others]
+        return counts
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > ord(" ")) & (data <= ord("~"))
 
 
 def token_count(text: Column | str, ranks: Broadcast) -> Column:
@@ -75,7 +125,7 @@ def token_count(text: Column | str, ranks: Broadcast) -> Column:
 
     @F.arrow_udf("bigint")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(ranks.value)
+        counter = ranks.value.counter
         for texts in text_slices(batches):
             yield pa.array(counter.count_all(texts))
 

@@ -3,12 +3,14 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import jaccard, queries
-from tallyhouse.llm.jaccard import Similarity, census, join
+from tallyhouse.llm.jaccard import Similarity, census, join, rarity
+from tallyhouse.llm.jaccard.shingles import shingle_sets
 from tallyhouse.llm.jaccard.verification import filtered_overlap, suffix_bound
 from tallyhouse.plans import in_task
 from tallyhouse.plans.skew import TASK_ROWS_SETTING
@@ -206,3 +208,27 @@ def test_the_sample_equals_its_sql(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     expected = expected_by_sql(folder, "documents", "near_duplicate_groups")
     assert_same_rows(queries.near_duplicate_groups(spark, folder), expected)
+
+
+def test_every_byte_of_a_word_tells_it_apart():
+    stems = ["a" * length for length in range(1, 45)]
+    words = {f"{s[:at]}{other}{s[at + 1 :]}" for s in stems for at in range(45) for other in "ab\0"}
+    rows, hashes = shingle_sets(pa.array([f"{word}\x0b{word.upper()}" for word in words]), 1)
+    assert rows.tolist() == list(range(len(words))) and len(set(hashes)) == len(words)
+
+
+def test_tokens_are_the_shared_shingles_by_rising_frequency(spark, monkeypatch):
+    monkeypatch.setattr(rarity, "_SHINGLES_PER_BUCKET", 100)
+    rng = np.random.default_rng(2)
+    shingles = rng.integers(2**64, size=600, dtype=np.uint64)
+    sets = [np.unique(shingles[rng.zipf(1.2, size) % 600]) for size in range(40)]
+    rows = [(node, node % 7, len(own), own.tobytes()) for node, own in enumerate(sets)]
+    table = spark.createDataFrame(rows, "node bigint, slice bigint, size bigint, shingles binary")
+
+    counts, expected = Counter(np.concatenate(sets).tolist()), {}
+    for node, own in enumerate(sets):
+        shared = [shingle for shingle in own.tolist() if counts[shingle] > 1]
+        if shared and 100 * len(shared) >= 75 * len(own):
+            expected[node] = sorted(int(3 * np.log2(counts[s])) << 56 | s >> 8 for s in shared)
+    ordered = rarity.rare_first(table, Similarity()).select("node", "tokens")
+    assert 5 < len(expected) < 35 and dict(ordered.collect()) == expected

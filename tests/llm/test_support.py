@@ -7,7 +7,7 @@ import xxhash
 
 from tallyhouse.llm.support import arrays
 from tallyhouse.llm.support.frames import sample_per_class
-from tallyhouse.llm.support.tokenizer import TokenCounter
+from tallyhouse.llm.support.tokenizer import VOCABULARY_SETTING, TokenCounter, load_ranks
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, prose, words_of
 
 TEXTS = [*ODD_TEXTS, *(" ".join(prose(random.Random(n), n)).title() for n in range(80))]
@@ -47,6 +47,20 @@ def test_tokens_are_counted_alike_in_every_slice(ranks, true_count):
     assert counts.tolist() == list(map(true_count, TEXTS))
 
 
+def test_words_that_share_a_place_in_memory_keep_their_own_counts(ranks, true_count, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.support.tokenizer._REMEMBERED_WORDS", 4)
+    stem, counter = " internationalization", TokenCounter(ranks)
+    for length in range(len(stem)):
+        texts = [stem[:length] + end for end in ("", "\0", "qzx", "é", "'s\n")]
+        assert counter.count_all(pa.array(texts)).tolist() == list(map(true_count, texts))
+
+
+def test_a_missing_vocabulary_says_what_to_set(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match=VOCABULARY_SETTING):
+        load_ranks(spark)
+
+
 def test_white_space_of_any_length_is_counted(ranks, true_count):
     counter = TokenCounter(ranks)
     for length in (255, 256, 257, 512, 513, 1000):
