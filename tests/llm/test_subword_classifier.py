@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from dataclasses import replace
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,8 @@ def plain_buckets(text, subwords):
         for length in subwords.gram_lengths
         for start in range(len(word) + 3 - length)
     ]
-    hashes = [*whole, *grams, *map(chained, zip(whole, whole[1:]))]
+    pairs = [chained(pair) if pair[0] != pair[1] else 0 for pair in pairwise(whole)]
+    hashes = [*whole, *grams, *pairs]
     return [0, *(1 + ((mixed(value) >> 33) * (subwords.buckets - 1) >> 31) for value in hashes)]
 
 
