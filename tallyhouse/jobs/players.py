@@ -25,8 +25,8 @@ def erase_players(
 ) -> Snapshot:
     """Erase players from the games, countries and messages together.
 
-    The three tables are written anew, so the output refers to no file that mentions the players.
-    Expiring the earlier files is left to their owner.
+    The three tables are written anew. Their earlier files, like any raw export, still mention the
+    players until their owner expires them.
     """
     tables = Snapshot.open(spark, state).with_table("messages", messages)
     run = {"job": "erase_players", "state": state, "aliases": aliases, "messages": messages}
