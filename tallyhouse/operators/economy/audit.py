@@ -30,11 +30,6 @@ def held_balances(state: State, closes: DataFrame, rules: Rules = STANDARD) -> D
     return with_listing(stock, state["game_resources"], rules)
 
 
-def _balances_of_countries(state: State, closes: DataFrame, rules: Rules) -> DataFrame:
-    """As `held_balances`, without the stock rows whose country does not exist."""
-    return held_balances(state, closes, rules).join(state["countries"], COUNTRY, "left_semi")
-
-
 def _entries(rows: DataFrame, kind: str) -> DataFrame:
     entries = rows.withColumn("entry_kind", F.lit(kind))
     return as_stored(entries, "ledger").select(_ENTRY).fillna(0, AMOUNTS)
@@ -80,14 +75,14 @@ def posted_by_close(state: State, closes: DataFrame) -> DataFrame:
 def post_building_output(state: State, rules: Rules = STANDARD) -> DataFrame:
     """The building output still to be posted in each open round. The amounts are uncapped."""
     closes = materialize(calendar.open_rounds(state["rounds"]))
-    entries = output_entries(state, _balances_of_countries(state, closes, rules))
+    entries = output_entries(state, held_balances(state, closes, rules))
     return unposted(entries, posted_by_close(state, closes))
 
 
 def grant_pbn(state: State, rules: Rules = STANDARD) -> DataFrame:
     """The PBN grants still to be posted in each open round that is a checkpoint."""
     closes = materialize(calendar.open_rounds(state["rounds"]))
-    entries = grant_entries(_balances_of_countries(state, closes, rules), rules)
+    entries = grant_entries(held_balances(state, closes, rules), rules)
     return unposted(entries, posted_by_close(state, closes))
 
 
@@ -138,8 +133,9 @@ def _recent_history(state: State, closes: DataFrame, rules: Rules) -> State:
 def audit_round(
     state: State, as_of: datetime, rules: Rules = STANDARD, games: DataFrame | None = None
 ) -> Changes:
-    """Close the open round of `games`, by default all, for their countries of any status.
+    """Close the open round of `games`, by default all, whatever their countries' status.
 
+    Every stock row takes part, but only a country that exists owes quotas or can be expelled.
     Posts building output and, at checkpoints, PBN grants, quota debts and expulsions. Then charges
     upkeep, ends the round and advances the turn. The report `posted_entries` has the new entries.
     """
@@ -147,7 +143,7 @@ def audit_round(
     balances, recent = side_by_side(
         closes.sparkSession,
         [
-            lambda: materialize(_balances_of_countries(state, closes, rules)),
+            lambda: materialize(held_balances(state, closes, rules)),
             lambda: _recent_history(state, closes, rules),
         ],
     )

@@ -1,8 +1,5 @@
-WITH closing AS (
-    SELECT game_id, round_id, round_no, country_id FROM ({{open_rounds}})
-    JOIN countries USING (game_id)
-),
-held AS (FROM closing JOIN ({{capped_stock}}) USING (game_id, country_id)),
+WITH closing AS ({{open_rounds}}),
+held AS (FROM closing JOIN ({{capped_stock}}) USING (game_id)),
 due AS (
     SELECT game_id, round_id, country_id, 'output' AS entry_kind, resource_no, building_id,
         NULL::BIGINT AS quota_resource_no, 0::BIGINT AS consumed, amount AS produced,
@@ -43,6 +40,7 @@ UNION ALL
 SELECT DISTINCT game_id, round_id, country_id, 'expulsion', NULL, NULL, NULL, 0, 0, 0, NULL::BOOLEAN
 FROM held JOIN in_default USING (game_id, country_id, resource_no)
 JOIN ({{classify_basic_resources}}) USING (game_id, resource_no)
+SEMI JOIN countries USING (game_id, country_id)
 WHERE round_no % 10 = 0
     AND json_array(game_id, round_id, country_id, 'expulsion', NULL, NULL, NULL)::VARCHAR
         NOT IN (FROM posted)

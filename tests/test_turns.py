@@ -171,6 +171,18 @@ def test_chosen_games_advance_without_waiting_unless_they_have_ended(spark, unev
     assert set(values(after["ledger"].where("entry_kind = 'audit'"), "game_id")) == {("WAITING",)}
 
 
+def test_stock_without_a_country_gets_its_grant_but_owes_no_quota(spark, tmp_path):
+    state = write_tables(
+        tmp_path / "state",
+        game_resources=[food(kind="pbn", production_limit=4000)],
+        stock=[food(qty=5000)],
+        rounds=[food(round_id=1, round_no=10)],
+    )
+    closed = jobs.audit_round(spark, state, f"{tmp_path}/closed", AS_OF)
+    assert values(closed["ledger"], "entry_id", "entry_kind", "suspended") == [(1, "grant", True)]
+    assert values(closed["stock"], "qty") == [(12000,)]
+
+
 def test_opening_a_round_warns_of_what_was_suspended_in_the_last(spark, tmp_path):
     entries = [(1, 1, True), (2, 2, True), (2, 2, True), (2, 3, False), (2, 4, None)]
     state = write_tables(
