@@ -17,7 +17,7 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.history import entries_in
+from tallyhouse.sources.history import entries_in, highest_id
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, ROUND, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
@@ -140,11 +140,12 @@ def audit_round(
     upkeep, ends the round and advances the turn. The report `posted_entries` has the new entries.
     """
     closes = materialize(calendar.open_rounds(state["rounds"], games))
-    balances, recent = side_by_side(
+    balances, recent, last_id = side_by_side(
         closes.sparkSession,
         [
             lambda: materialize(held_balances(state, closes, rules)),
             lambda: _recent_history(state, closes, rules),
+            lambda: highest_id(state, "ledger"),
         ],
     )
     posted = posted_by_close(recent, closes)
@@ -176,6 +177,6 @@ def audit_round(
             "rounds": calendar.end_rounds(state["rounds"], closes, as_of),
             "games": advanced.select(state["games"].columns),
         },
-        append={"ledger": new_entries(entries, state)},
+        append={"ledger": new_entries(entries, last_id)},
         reports={"posted_entries": entries},
     )

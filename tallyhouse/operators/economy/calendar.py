@@ -11,6 +11,7 @@ from tallyhouse.plans.ordering import OrderedGroups, assign_ids
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import GroupSizes
 from tallyhouse.rules import STANDARD, Rules
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.history import entries_in, highest_id
 from tallyhouse.sources.schemas import BALANCE, GAME, ROUND, State, as_stored
 from tallyhouse.sources.snapshots import Changes
@@ -100,10 +101,15 @@ def open_round(state: State, as_of: datetime, games: DataFrame | None = None) ->
     so_far = rounds.groupBy(*GAME).agg(
         F.max("round_no").alias("last_no"), F.max("round_id").alias("previous_round_id")
     )
-    warnings = materialize(suspended_last_round(state, games))
+    warnings, numbered = side_by_side(
+        games.sparkSession,
+        [
+            lambda: materialize(suspended_last_round(state, games)),
+            lambda: assign_ids(games, highest_id(state, "rounds"), "round_id", GAME),
+        ],
+    )
     opened = materialize(
-        assign_ids(games, highest_id(state, "rounds"), "round_id", GAME)
-        .join(so_far, GAME, "left")
+        numbered.join(so_far, GAME, "left")
         .join(warnings.groupBy(*GAME).count(), GAME, "left")
         .select(
             *ROUND,

@@ -10,7 +10,7 @@ from tallyhouse.operators.economy.quotas import classify_basic_resources
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.history import whole_ledger
+from tallyhouse.sources.history import highest_id, whole_ledger
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, RESOURCE, ROUND, State
 from tallyhouse.sources.snapshots import Changes
 
@@ -174,6 +174,6 @@ def expel_defaulters(state: State, rules: Rules = STANDARD) -> Changes:
     )
     return Changes(
         replace={"countries": without_members(state["countries"], found)},
-        append={"ledger": new_entries(materialize(entries), state)},
+        append={"ledger": new_entries(materialize(entries), highest_id(state, "ledger"))},
         reports={"expulsions": report},
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.economy.calendar import Timeline
 from tallyhouse.plans.ordering import assign_ids
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.history import highest_id, whole_ledger
+from tallyhouse.sources.history import whole_ledger
 from tallyhouse.sources.schemas import BALANCE, RESOURCE, ROUND, State, as_stored
 
 AMOUNTS = ["consumed", "produced", "debt"]
@@ -31,10 +31,10 @@ def unposted(entries: DataFrame, ledger: DataFrame, same: Sequence[str] = POSTIN
     return entries.join(posted, F.struct(*same) == F.col("posted"), "left_anti")
 
 
-def new_entries(entries: DataFrame, state: State) -> DataFrame:
-    """`entries` as ledger rows under new ids. Amounts that they leave out are 0."""
+def new_entries(entries: DataFrame, last_id: int) -> DataFrame:
+    """`entries` as ledger rows under the ids after `last_id`. Amounts that they leave out are 0."""
     complete = as_stored(entries, "ledger").fillna(0, AMOUNTS)
-    return assign_ids(complete, highest_id(state, "ledger"), "entry_id", [*POSTING, *AMOUNTS])
+    return assign_ids(complete, last_id, "entry_id", [*POSTING, *AMOUNTS])
 
 
 def double_postings(ledger: DataFrame) -> DataFrame:

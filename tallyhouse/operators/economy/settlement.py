@@ -16,7 +16,8 @@ from tallyhouse.operators.economy.stock import apply_building_lines, with_balanc
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
-from tallyhouse.sources.history import entries_in
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.history import entries_in, highest_id
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, ROUND, State
 from tallyhouse.sources.snapshots import Changes
 
@@ -79,16 +80,18 @@ def pbn_cycle(sheet: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return consume_with_shortfall(sheet, F.when(is_due, rules.pbn_quota), rules.pbn_grant)
 
 
-def charge_entries(
-    sheet: DataFrame, state: State, closes: DataFrame, rules: Rules = STANDARD
-) -> DataFrame:
-    """A ledger entry per charge. A shortfall is owed along with the last debt, surcharged."""
+def last_debts(state: State, closes: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Each balance's `old_debt` one period before a closing checkpoint. No other round is read."""
     one_period_back = closes.where(rules.at_checkpoint()).select(
         *GAME, (F.col("round_no") - rules.period).alias("round_no")
     )
     earlier = state["rounds"].join(one_period_back, [*GAME, "round_no"]).select(*ROUND)
     debts = entries_in(state, earlier).where("debt != 0")
-    old = debts.groupBy(*BALANCE).agg(F.sum("debt").alias("old_debt"))
+    return debts.groupBy(*BALANCE).agg(F.sum("debt").alias("old_debt"))
+
+
+def charge_entries(sheet: DataFrame, old: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """A ledger entry per charge. A shortfall is owed along with the `old` debt, surcharged."""
     shortfall = F.col("shortfall")
     carried = whole(shortfall + F.coalesce("old_debt", F.lit(0)) * rules.surcharge)
     debt = F.when(shortfall > 0, carried).otherwise(shortfall)
@@ -147,9 +150,20 @@ def settle_round(
     """
     closes = materialize(calendar.open_rounds(state["rounds"], games))
     closing = closing_countries(state["countries"], closes)
-    sheet = after_production(state, closing, rules)
-    sheet = materialize(pbn_cycle(city_consumption(sheet, rules), rules))
-    charges = materialize(charge_entries(sheet, state, closes, rules))
+
+    def charged_sheet() -> DataFrame:
+        produced = after_production(state, closing, rules)
+        return materialize(pbn_cycle(city_consumption(produced, rules), rules))
+
+    sheet, old, last_id = side_by_side(
+        closes.sparkSession,
+        [
+            charged_sheet,
+            lambda: materialize(last_debts(state, closes, rules)),
+            lambda: highest_id(state, "ledger"),
+        ],
+    )
+    charges = materialize(charge_entries(sheet, old, rules))
     standing = eliminate_by_counter(debt_counter(closing, sheet, rules), rules)
     standing = standing.select(*COUNTRY, "debt_counter", "status")
 
@@ -167,7 +181,7 @@ def settle_round(
             "games": _updated(state["games"], turns, GAME),
             "rounds": calendar.end_rounds(state["rounds"], closes, as_of),
         },
-        append={"ledger": new_entries(charges, state)},
+        append={"ledger": new_entries(charges, last_id)},
         reports={"settled_balances": settled, "posted_entries": charges},
     )
 
