@@ -132,11 +132,11 @@ def _parquet(spark: SparkSession, paths: list[str]) -> DataFrame:
 def _json(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each line of a file that has records on separate lines, and each element of any other."""
     fragments = json_arrays.read_fragments(spark, paths)
-    has_records = F.bool_or(F.col("body").rlike(_BETWEEN_RECORDS))
-    surveyed = _files_by(fragments, has_records, *json_arrays.outer_characters())
-    by_line, by_element = [], []
-    for (has_records, *outside), alike in surveyed.items():
-        (by_line if has_records and outside != ["[", "]"] else by_element).extend(alike)
+    has_records = F.bool_or(F.col("body").rlike(_BETWEEN_RECORDS)).alias("has_records")
+    splits = fragments.groupBy("file", "block").agg(has_records, *json_arrays.outer_brackets())
+    is_array = F.min_by("opens_array", "block") & F.max_by("closes_array", "block")
+    found = _files_by(splits.dropna(), F.bool_or("has_records") & ~is_array)
+    by_line, by_element = found[True,], found[False,]
     rows = _lines(spark, by_line).where("body != ''") if by_line else fragments.limit(0)
     return rows.union(json_arrays.read_elements(spark, by_element)) if by_element else rows
 

@@ -7,7 +7,8 @@ start outside a string and once for a start inside. Running sums, within each sp
 the splits, tell which commas stand between elements. The fragments between those are joined again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,13 +37,17 @@ def read_fragments(spark: SparkSession, paths: list[str]) -> DataFrame:
     return placed(spark.read.text(paths, lineSep=","), F.col("value"))
 
 
-def outer_characters() -> list[Column]:
-    """Aggregates for the `opening` and `closing` characters of fragments, white space aside."""
-    core = F.btrim("body", F.lit(" \t\r\n"))
-    order = F.when(core != "", F.struct("block", "place"))
+def outer_brackets() -> list[Column]:
+    """Aggregates for whether a split `opens_array` and `closes_array`; null if it is blank."""
+
+    def at_edge(edge: Callable[[Column], Column], pattern: str) -> Column:
+        # With the answer in the lowest bit of the place, the aggregate needs no sort.
+        marked = 2 * F.col("place") + F.col("body").rlike(pattern).cast("int")
+        return edge(F.when(F.col("body").rlike(r"\S"), marked)) % 2 == 1
+
     return [
-        F.min_by(F.left(core, F.lit(1)), order).alias("opening"),
-        F.max_by(F.right(core, F.lit(1)), order).alias("closing"),
+        at_edge(F.min, r"^\s*\[").alias("opens_array"),
+        at_edge(F.max, r"\]\s*\z").alias("closes_array"),
     ]
 
 
@@ -76,21 +81,17 @@ def read_elements(spark: SparkSession, paths: list[str]) -> DataFrame:
 def _with_depths(fragments: DataFrame) -> DataFrame:
     """Add the depth in brackets `before` and `after` each fragment, or null inside a string."""
 
-    def opened(marks: Column) -> Column:
-        return F.length(F.translate(marks, "]}", "")) - F.length(F.translate(marks, "[{", ""))
+    def count(marks: str, characters: str) -> Column:
+        others = reduce(F.replace, map(F.lit, characters), F.col(marks))
+        return F.octet_length(marks) - F.octet_length(others)
 
-    marks = F.col("marks")
-    unquoted = opened(F.regexp_replace(marks, '"[^"]*+"?', ""))
     local = (
         fragments.withColumn("marks", F.regexp_replace("body", r'(?s)\\.?|[^"\\\[\]{}]++', ""))
-        .withColumns(
-            {
-                "quotes": F.length(F.translate(marks, "[]{}", "")),
-                "unquoted": unquoted,
-                "quoted": opened(marks) - unquoted,
-            }
-        )
-        .drop("marks")
+        .withColumn("bare", F.regexp_replace("marks", '"[^"]*+"?', ""))
+        .withColumn("quotes", count("marks", '"'))
+        .withColumn("unquoted", count("bare", "[{") - count("bare", "]}"))
+        .withColumn("quoted", count("marks", "[{") - count("marks", "]}") - F.col("unquoted"))
+        .drop("marks", "bare")
         .withColumn("flipped", _sum_before("quotes", _SPLIT, "place") % 2 == 1)
     )
     # The brackets that a fragment opens if its split starts outside a string, and if inside.
@@ -101,12 +102,12 @@ def _with_depths(fragments: DataFrame) -> DataFrame:
         }
     )
     change = F.expr("if(starts_inside, if_inside, if_outside)")
-    lacks_bracket = F.first("opening", ignorenulls=True).over(_so_far(["file"], "block")) != "["
+    lacks_bracket = ~F.first("opens_array", ignorenulls=True).over(_so_far(["file"], "block"))
     splits = (
         local.groupBy(*_SPLIT)
         .agg(
             *(F.sum(name).alias(name) for name in ("quotes", "if_outside", "if_inside")),
-            *outer_characters(),
+            *outer_brackets(),
         )
         .withColumn("starts_inside", _sum_before("quotes", ["file"], "block") % 2 == 1)
         .withColumn("base", F.when(lacks_bracket, 1).otherwise(0))
