@@ -10,12 +10,14 @@ from tallyhouse.functions.times import instant
 from tallyhouse.operators.economy.intake import distinct_requests
 from tallyhouse.operators.economy.stock import claim
 from tallyhouse.plans.posting import step
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import as_table
 from tallyhouse.plans.skew import lookup
+from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, RESOURCE, State
 
 # A reward is a comma-separated list of items, each of the form resource:quantity.
 _REWARD_ITEM = r"^\d{1,9}:-?\d{1,9}(\.\d\d?)?\z"
+_MEDAL = [*COUNTRY, "achievement_no"]
 
 
 def _is_blank_reward() -> Column:
@@ -60,106 +62,114 @@ def validate_achievements(requests: DataFrame, countries: DataFrame) -> DataFram
 
 
 def _reward_items(awards: DataFrame) -> DataFrame:
-    pieces = F.posexplode(F.split(F.replace("reward", F.lit(" ")), ","))
+    """A row per item of each `reward`. An award without items has one row, with a null `item`."""
+    pieces = F.transform(
+        F.split(F.replace("reward", F.lit(" ")), ","),
+        lambda text, i: F.struct((i + 1).cast("bigint").alias("item_no"), text.alias("item")),
+    )
+    items = F.filter(pieces, lambda piece: piece["item"].contains(":"))
     valid = F.col("item").rlike(_REWARD_ITEM)
-    return (
-        awards.select("seq", *COUNTRY, pieces.alias("index", "item"))
-        .where(F.col("item").contains(":"))
-        .select(
-            "seq",
-            *COUNTRY,
-            (F.col("index") + 1).cast("bigint").alias("item_no"),
-            "item",
-            valid.alias("valid"),
-            F.when(valid, F.substring_index("item", ":", 1)).cast("bigint").alias("resource_no"),
-            F.when(valid, F.substring_index("item", ":", -1)).cast("decimal(18,2)").alias("qty"),
-        )
+    return awards.select("*", F.inline_outer(items)).withColumns(
+        {
+            "valid": valid,
+            "resource_no": F.when(valid, F.substring_index("item", ":", 1)).cast("bigint"),
+            "qty": F.when(valid, F.substring_index("item", ":", -1)).cast("decimal(18,2)"),
+        }
     )
 
 
 def parse_rewards(requests: DataFrame) -> DataFrame:
     """One row per item of each award's reward. Pieces without a colon are not items."""
-    return _reward_items(distinct_requests(requests, "award")).drop(*COUNTRY)
+    awards = distinct_requests(requests, "award").select("seq", "reward")
+    return _reward_items(awards).where(F.isnotnull("item")).drop("reward")
 
 
 def plan_awards(requests: DataFrame, state: State) -> DataFrame:
-    """Each award with the `steps` that post it and any `fault` known beforehand.
+    """Each award's `seq` and country, the `steps` that post it and any `fault` known beforehand.
 
     The steps claim the achievement for the country, then credit the reward's items. This is for
     posting awards among barters, which can create the balance that an unlisted reward needs.
     """
+    items = _planned_items(requests, state["game_resources"])
+    awards = _screen_awards(items, state["countries"], ["step"])
     medal = F.expr(claim("achievement", "achievement_no", "is_held", "ALREADY_AWARDED"))
-    steps = F.concat(F.array(medal), "credits").alias("steps")
-    return _screen_awards(requests, state).select(*requests.columns, "fault", steps)
+    steps = F.concat(F.array(medal), "credits.step").alias("steps")
+    return awards.select("seq", *COUNTRY, "fault", steps)
 
 
-def judge_awards(requests: DataFrame, state: State) -> DataFrame:
-    """Each award with its `reject_code`, and the steps that are its `credits` if it has none.
+def judge_awards(requests: DataFrame, state: State, rules: Rules = STANDARD) -> DataFrame:
+    """Each award with its `reject_code` and, if it has none, its player's `alias` and `credits`.
 
-    Among awards alone no verdict depends on an amount. The first sound award of an achievement to
-    a country is accepted, and all later ones find it awarded.
+    A credit is a `step` with the opening `balance` and the `cap` of its account. Among awards alone
+    no verdict depends on an amount: the first sound award of an achievement to a country is
+    accepted, and all later ones find it awarded. Texts are joined only to the finished verdicts.
     """
-    screened = materialize(_screen_awards(requests, state))
-    lacking = (
-        screened.select("seq", "game_id", F.inline("credits"))
-        .where("if_absent = 'refuse'")
-        .join(state["stock"], BALANCE, "left_anti")
-        .select("seq", "code")
-        .distinct()
+    balances = state["stock"].select(*BALANCE, F.col("qty").alias("balance"))
+    unknown = first_code(UNKNOWN_RESOURCE=F.expr("valid AND listed IS NULL AND balance IS NULL"))
+    items = (
+        _planned_items(requests, state["game_resources"])
+        .join(balances, BALANCE, "left")
+        .withColumns({"item_fault": F.coalesce("item_fault", unknown), "cap": rules.storage_cap()})
     )
-    faulted = screened.join(lacking, "seq", "left").withColumn("fault", F.coalesce("code", "fault"))
-    medal = [*COUNTRY, "achievement_no"]
-    first = faulted.where(F.isnull("fault")).groupBy(*medal).agg(F.min("seq").alias("first_seq"))
+    screened = as_table(_screen_awards(items, state["countries"], ["step", "balance", "cap"]))
+    first = screened.where(F.isnull("fault")).groupBy(*_MEDAL).agg(F.min("seq").alias("first_seq"))
     code = F.coalesce(first_code(ALREADY_AWARDED=F.expr("is_held OR first_seq < seq")), "fault")
-    judged = lookup(faulted, first, medal)
-    return judged.select(*requests.columns, code.alias("reject_code"), "credits")
+    verdicts = lookup(screened, first, _MEDAL).select(
+        "seq",
+        code.alias("reject_code"),
+        *(F.when(code.isNull(), F.col(name)).alias(name) for name in ("alias", "credits")),
+    )
+    return distinct_requests(requests, "award").join(verdicts, "seq")
 
 
-def _screen_awards(requests: DataFrame, state: State) -> DataFrame:
-    """Each award with its `fault`, its `credits` and whether its achievement `is_held` already.
+def _planned_items(requests: DataFrame, resources: DataFrame) -> DataFrame:
+    """The items of all awards, each with its `step`, its `item_fault` and its award's `form_fault`.
 
     An unlisted resource can only be credited to a balance that exists.
     """
-    awards = distinct_requests(requests, "award")
-    listed = state["game_resources"].select(*RESOURCE, F.lit(True).alias("listed"))
+    is_complete = F.expr("achievement_no IS NOT NULL AND name != '' AND description != ''")
+    fault = first_code(EMPTY_REWARD=_is_blank_reward(), MISSING_FIELD=~is_complete.eqNullSafe(True))
+    awards = requests.where("kind = 'award'").withColumn("form_fault", fault)
+    listed = resources.select(*RESOURCE, "production_limit", F.lit(True).alias("listed"))
     credit = step("resource_no", "qty", "if(listed, 'open', 'refuse')", code="UNKNOWN_RESOURCE")
-    item = F.expr(f"if(valid, struct(item_no, {credit} AS credit), NULL)")
-    rewards = (
-        _reward_items(awards)
+    return (
+        _reward_items(awards.select("seq", *_MEDAL, "form_fault", "reward"))
         .join(listed, RESOURCE, "left")
-        .groupBy("seq")
-        .agg(
-            F.sort_array(F.collect_list(item)).alias("items"),
-            F.min(F.when(~F.col("valid"), F.col("item_no"))).alias("bad_item"),
-        )
+        .withColumn("step", F.expr(credit))
+        .withColumn("item_fault", first_code(BAD_REWARD_ITEM=~F.col("valid")))
     )
-    countries = state["countries"].select(
+
+
+def _screen_awards(items: DataFrame, countries: DataFrame, terms: list[str]) -> DataFrame:
+    """Each award once, with its `fault`, its player and whether its achievement `is_held` already.
+
+    Its `credits` have the `terms` of the items that come before the fault, since a step that
+    refuses would outrank it. Copies of a request have equal items, so they merge on the way.
+    """
+    credit = F.when(F.col("valid"), F.struct("item_no", *terms))
+    faulty = F.when(F.isnotnull("item_fault"), F.struct("item_no", "item_fault"))
+    awards = items.groupBy("seq", *_MEDAL, "form_fault").agg(
+        F.sort_array(F.collect_set(credit)).alias("credits"), F.min(faulty).alias("faulty")
+    )
+    owners = countries.select(
         *COUNTRY,
         length_of("members").alias("players"),
+        F.get("members.alias", 0).alias("alias"),
         F.col("achievements.achievement_no").alias("held"),
     )
-
-    is_complete = F.expr("achievement_no IS NOT NULL AND name != '' AND description != ''")
-    header_fault = F.coalesce(
-        _player_problem(F.coalesce("players", F.lit(0))),
-        first_code(EMPTY_REWARD=_is_blank_reward(), MISSING_FIELD=~is_complete.eqNullSafe(True)),
-    )
-    fault = F.coalesce(header_fault, first_code(BAD_REWARD_ITEM=F.isnotnull("bad_item")))
-    # A step that refuses outranks the fault, so only the steps that come before it are tested.
-    tested = F.filter(
-        "items",
-        lambda item: header_fault.isNull()
-        & (F.isnull("bad_item") | (item["item_no"] < F.col("bad_item"))),
-    )
-    return (
-        awards.join(rewards, "seq", "left")
-        .join(countries, COUNTRY, "left")
-        .select(
-            *requests.columns,
-            fault.alias("fault"),
-            F.coalesce(tested["credit"], F.array()).alias("credits"),
-            F.expr("array_contains(held, achievement_no) AS is_held"),
-        )
+    header_fault = F.coalesce(_player_problem(F.coalesce("players", F.lit(0))), "form_fault")
+
+    def precedes_fault(item: Column) -> Column:
+        is_earlier = F.isnull("faulty") | (item["item_no"] < F.col("faulty.item_no"))
+        return header_fault.isNull() & is_earlier
+
+    return awards.join(owners, COUNTRY, "left").select(
+        "seq",
+        *_MEDAL,
+        "alias",
+        F.coalesce(header_fault, "faulty.item_fault").alias("fault"),
+        F.filter("credits", precedes_fault).alias("credits"),
+        F.expr("array_contains(held, achievement_no) AS is_held"),
     )
 
 

@@ -14,8 +14,8 @@ def not_logged(rows: DataFrame, state: State, log: str, id_column: str) -> DataF
     return rows.join(recent, id_column, "left_anti")
 
 
-def distinct_requests(requests: DataFrame, kind: str) -> DataFrame:
-    """One row per request of the kind. Rows with equal `seq` are copies of each other."""
+def distinct_requests(requests: DataFrame, *kinds: str) -> DataFrame:
+    """One row per request of the kinds. Rows with equal `seq` are copies of each other."""
     copy_no = F.row_number().over(Window.partitionBy("seq").orderBy("seq"))
-    numbered = requests.where(F.col("kind") == kind).withColumn("_copy", copy_no)
+    numbered = requests.where(F.col("kind").isin(*kinds)).withColumn("_copy", copy_no)
     return numbered.where("_copy = 1").drop("_copy")

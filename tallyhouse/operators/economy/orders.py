@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.economy import achievements, barter, construction, stock
-from tallyhouse.operators.economy.intake import not_logged
+from tallyhouse.operators.economy.intake import distinct_requests, not_logged
 from tallyhouse.plans.ordering import assign_ids
-from tallyhouse.plans.posting import STOCK
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.posting import STOCK, post_in_order
+from tallyhouse.plans.scratch import as_table, materialize
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.sources.history import highest_id
 from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, IDS, State, as_stored
@@ -29,8 +29,6 @@ _PLANNERS = {
     "award": achievements.plan_awards,
 }
 _LOGGED = ["seq", "kind", "game_id", "country_id", "reject_code"]
-# What a scope's task gets of a request, and what it gives back. Long texts stay behind.
-_POSTED, _VERDICT = ["seq", "fault", "steps"], ["reject_code", "before", "after"]
 
 
 def build_infrastructure(state: State, requests: DataFrame, rules: Rules = STANDARD) -> Changes:
@@ -72,27 +70,16 @@ def award_achievements(
     The report `outcomes` has each award's verdict, its player and the net amount credited.
     """
     unseen = not_logged(requests, state, "request_log", "seq")
-    judged = materialize(achievements.judge_awards(unseen, state))
-    items = judged.where(F.isnull("reject_code")).select(*COUNTRY, "seq", F.posexplode("credits"))
+    judged = as_table(achievements.judge_awards(unseen, state, rules))
+    items = judged.select(*GAME, "seq", F.inline("credits")).select("*", "step.*")
     credits = items.selectExpr(
-        *COUNTRY,
-        "col.resource_no",
-        "struct(seq, pos) AS seq",
-        "string(NULL) AS fault",
-        "array(col) AS steps",
+        *BALANCE, "struct(seq, item_no) AS seq", "string(NULL) AS fault", "array(step) AS steps"
     )
-    posted = materialize(stock.post_requests(credits, state, BALANCE, rules))
+    accounts = items.select(*BALANCE, "book", "balance", "cap")
+    posted = as_table(post_in_order(credits, accounts, BALANCE))
     credited = posted.groupBy("seq.seq").agg(F.sum(_stock_change()).alias("credited"))
-    players = achievements.resolve_country_player(state["countries"]).select(*COUNTRY, "alias")
-    outcomes = (
-        judged.join(players, COUNTRY, "left")
-        .join(credited, "seq", "left")
-        .selectExpr(
-            "seq",
-            "reject_code",
-            "if(reject_code IS NULL, alias, NULL) AS alias",
-            "if(reject_code IS NULL, nvl(credited, 0), NULL) AS credited",
-        )
+    outcomes = judged.join(credited, "seq", "left").selectExpr(
+        "seq", "reject_code", "alias", "if(reject_code IS NULL, nvl(credited, 0), NULL) AS credited"
     )
     changes = _stock_and_log(state, requests, judged, posted) | _record_awards(state, judged, as_of)
     return changes | Changes(reports={"outcomes": outcomes})
@@ -122,15 +109,18 @@ def process_request_log(
 def _post(
     state: State, requests: DataFrame, kinds: Sequence[str], rules: Rules
 ) -> tuple[DataFrame, Changes]:
-    """Judge the new requests of the given kinds, and update the stock and the log."""
+    """Judge the new requests of the given kinds, and update the stock and the log.
+
+    Only steps are planned and posted. The whole requests are joined once, to the verdicts, and
+    stored by column, as most of their readers need only a few.
+    """
     unseen = not_logged(requests, state, "request_log", "seq")
-    planned = materialize(
-        reduce(DataFrame.unionByName, (_PLANNERS[kind](unseen, state) for kind in kinds))
-    )
     # Only barters link one country's balances to another's.
     scope = GAME if "barter" in kinds else COUNTRY
-    posted = stock.post_requests(planned.select(*scope, *_POSTED), state, scope, rules)
-    judged = materialize(planned.join(posted.select("seq", *_VERDICT), "seq"))
+    plans = (_PLANNERS[kind](unseen, state) for kind in kinds)
+    steps = (plan.select(*scope, "seq", "fault", "steps") for plan in plans)
+    posted = stock.post_requests(materialize(reduce(DataFrame.union, steps)), state, scope, rules)
+    judged = as_table(distinct_requests(unseen, *kinds).join(posted.drop(*scope), "seq"))
     return judged, _stock_and_log(state, requests, judged, judged)
 
 
@@ -138,8 +128,11 @@ def _stock_and_log(
     state: State, requests: DataFrame, judged: DataFrame, posted: DataFrame
 ) -> Changes:
     rejected = judged.where(F.isnotnull("reject_code")).select(*requests.columns, "reject_code")
+    # Never null, but saying so gives both uses of the balances one plan, and so one shuffle.
+    is_filled = " AND ".join(f"{name} IS NOT NULL" for name in state["stock"].columns)
+    closing = stock.closing_balances(posted).where(is_filled)
     return Changes(
-        replace={"stock": stock.with_balances(state["stock"], stock.closing_balances(posted))},
+        replace={"stock": stock.with_balances(state["stock"], closing)},
         append={"request_log": judged.select(_LOGGED)},
         reports={"rejected_requests": rejected},
     )

@@ -29,6 +29,7 @@ def post_in_order(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]
             list of `steps`, and the `fault`, if any, that rejects the request when no step does.
             They are read more than once, and so should be cheap to compute.
         accounts: The opening `balance` and the `cap` of accounts. Null or no row means none.
+            An account's row may be repeated, up to once for each step on it.
         scope: The account columns that all steps of a request share, `game_id` among them.
 
     Returns:
@@ -38,5 +39,5 @@ def post_in_order(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]
     small = replay(sizes.small(requests), sizes.small(accounts), scope)
     if sizes.all_fit:
         return small
-    large = as_table(sizes.large(requests)), as_table(sizes.large(accounts))
+    large = as_table(sizes.large(requests)), as_table(sizes.large(accounts).distinct())
     return small.unionByName(settle_in_passes(*large, scope))

@@ -19,9 +19,14 @@ def fold(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]) -> Data
     """Post each balance's requests as one list. The caller has checked that it fits a task."""
     others = [name for name in requests.columns if name not in (*scope, "seq")]
     queues = (
-        requests.groupBy(*scope)
-        .agg(F.sort_array(F.collect_list(F.struct("seq", *others))).alias("request"))
-        .join(accounts.select(*scope, "balance", "cap"), list(scope), "left")
+        requests.select(*scope, F.struct("seq", *others).alias("request"))
+        .unionByName(accounts.select(*scope, "balance", "cap"), allowMissingColumns=True)
+        .groupBy(*scope)
+        .agg(
+            F.sort_array(F.collect_list("request")).alias("request"),
+            *(F.max(name).alias(name) for name in ("balance", "cap")),
+        )
+        .where(F.size("request") > 0)
     )
     request, found = F.col("request"), F.col("found")
     balances = _values_before(request, F.col("balance"), _after).alias("found")

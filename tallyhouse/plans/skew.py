@@ -43,7 +43,8 @@ class GroupSizes:
         """Count the groups of `rows`. Only the key columns are read, and only counts shuffle."""
         limit = task_rows(rows.sparkSession)
         sizes = rows.groupBy(*keys).count()
-        if (sizes.agg(F.max("count")).first()[0] or 0) <= limit:
+        largest = sizes.select("count").orderBy(F.desc("count")).first()
+        if largest is None or largest["count"] <= limit:
             return cls(keys, None)
         oversized = sizes.where(F.col("count") > limit).select(F.struct(*keys).alias("_group"))
         return cls(keys, as_table(oversized))
