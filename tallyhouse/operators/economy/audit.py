@@ -10,15 +10,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import all_codes
 from tallyhouse.operators.economy import calendar, construction, debt, quotas
-from tallyhouse.operators.economy.ledger import AMOUNTS, CLOSE_KINDS, POSTING, new_entries, unposted
+from tallyhouse.operators.economy.ledger import (
+    AMOUNTS,
+    CLOSE_KINDS,
+    POSTING,
+    is_consumption,
+    mark_posted,
+    new_entries,
+    unposted,
+)
 from tallyhouse.operators.economy.stock import apply_building_lines, with_balances, with_listing
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.plans.skew import lookup
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.history import entries_in, highest_id
-from tallyhouse.sources.schemas import BALANCE, GAME, ROUND, State, as_stored
+from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, ROUND, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
 _ENTRY = [*POSTING, *AMOUNTS, "suspended"]
@@ -30,15 +39,15 @@ def held_balances(state: State, closes: DataFrame, rules: Rules = STANDARD) -> D
     return with_listing(stock, state["game_resources"], rules)
 
 
-def _entries(rows: DataFrame, kind: str) -> DataFrame:
-    entries = rows.withColumn("entry_kind", F.lit(kind))
-    return as_stored(entries, "ledger").select(_ENTRY).fillna(0, AMOUNTS)
+def _entries(rows: DataFrame) -> DataFrame:
+    return as_stored(rows, "ledger").select(_ENTRY).fillna(0, AMOUNTS)
 
 
 def _production_entries(rows: DataFrame, kind: str) -> DataFrame:
     produced = F.col("amount")
     suspended = F.when(produced > 0, produced > F.col("production_limit"))
-    return _entries(rows.withColumns({"produced": produced, "suspended": suspended}), kind)
+    details = {"entry_kind": F.lit(kind), "produced": produced, "suspended": suspended}
+    return _entries(rows.withColumns(details))
 
 
 def output_entries(state: State, balances: DataFrame) -> DataFrame:
@@ -55,16 +64,53 @@ def grant_entries(balances: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return _production_entries(due.withColumn("amount", F.lit(rules.pbn_grant)), "grant")
 
 
-def _audit_entries(state: State, closes: DataFrame, rules: Rules) -> DataFrame:
-    """At checkpoints, an entry with the debt for each missed quota."""
-    resources = state["game_resources"]
-    due = quotas.pbn_quotas(resources, rules).unionByName(quotas.basic_quotas(resources, rules))
-    missed = quotas.missed_quotas(state, calendar.checkpoints(closes, rules), due, rules)
-    resource = F.col("resource_no")
-    marked = missed.withColumns(
-        {"quota_resource_no": resource, "resource_no": F.when(F.col("held"), resource)}
+def _balance_records(recent: State, rules: Rules) -> DataFrame:
+    """All that a closing checkpoint asks about each balance's past, in one aggregation.
+
+    That is what it `consumed` in the period, the numbers of the last checkpoints that it was
+    `in_debt_at`, and whether its quota `is_audited` already, by a close that stopped.
+    """
+    in_period = rules.checkpoint_no() == F.col("closing_no")
+    in_debt = rules.at_checkpoint() & (F.col("debt") > 0)
+    audits_quota = F.expr(
+        "entry_kind = 'audit' AND round_no = closing_no"
+        " AND quota_resource_no = resource_no AND building_id IS NULL"
     )
-    return _entries(marked, "audit")
+    return (
+        recent["ledger"]
+        .join(recent["rounds"].where("closes_period"), ROUND)
+        .groupBy(*BALANCE, "closing_no")
+        .agg(
+            F.sum(F.when(in_period & is_consumption(), F.col("consumed"))).alias("consumed"),
+            F.collect_set(F.when(in_debt, F.col("round_no"))).alias("in_debt_at"),
+            F.bool_or(audits_quota).alias("is_audited"),
+        )
+        .withColumnRenamed("closing_no", "round_no")
+    )
+
+
+def _checkpoint_entries(recent: State, closes: DataFrame, rules: Rules) -> DataFrame:
+    """At checkpoints, an entry with the debt for each missed quota, and one for each expulsion."""
+    resources = recent["game_resources"]
+    owed = quotas.pbn_quotas(resources, rules).unionByName(quotas.basic_quotas(resources, rules))
+    due = calendar.checkpoints(closes, rules).join(owed, GAME)
+    standings = quotas.quota_standings(recent, due, _balance_records(recent, rules), rules)
+
+    new_debt = F.expr("if(debt > 0 AND is_audited IS NOT TRUE, array(round_no), array())")
+    strikes = F.size(F.array_union(F.coalesce("in_debt_at", F.array()), new_debt))
+    defaults = F.expr("held AND quota != 'pbn'") & (strikes >= rules.strikes)
+    # A country that defaults on both food and energy is expelled once.
+    cause = F.min(F.when(defaults, F.col("quota"))).over(Window.partitionBy(*COUNTRY))
+    kinds = all_codes(audit=F.expr("consumed < required"), expulsion=F.expr("quota = cause"))
+    findings = standings.withColumn("cause", cause).withColumn("entry_kind", F.explode(kinds))
+    is_audit = F.col("entry_kind") == "audit"
+    details = {
+        "quota_resource_no": F.when(is_audit, F.col("resource_no")),
+        "resource_no": F.when(is_audit & F.col("held"), F.col("resource_no")),
+        "consumed": F.when(is_audit, F.col("consumed")),
+        "debt": F.when(is_audit, F.col("debt")),
+    }
+    return _entries(findings.withColumns(details))
 
 
 def posted_by_close(state: State, closes: DataFrame) -> DataFrame:
@@ -113,17 +159,21 @@ def _recent_history(state: State, closes: DataFrame, rules: Rules) -> State:
     Those are the closing round and, if it is a checkpoint, its period and the last checkpoints. The
     ledger is read once, and only in the partitions of these rounds.
     """
-    audited = calendar.checkpoints(closes, rules).selectExpr(*GAME, "round_no AS closing_no")
-    past = state["rounds"].join(audited, GAME)
-    recency = F.row_number().over(Window.partitionBy(*GAME).orderBy(F.desc("round_no")))
-    checkpoints = calendar.checkpoints(past, rules).withColumn("recency", recency)
-    needed = [
-        closes,
-        past.where(rules.checkpoint_no() == F.col("closing_no")),
-        checkpoints.where(F.col("recency") <= rules.strikes),
-    ]
-    rounds = reduce(DataFrame.union, (part.select(*ROUND, "round_no") for part in needed))
-    rounds = materialize(rounds.distinct())
+    closing = closes.select(
+        *GAME, F.col("round_no").alias("closing_no"), rules.at_checkpoint().alias("closes_period")
+    )
+    is_audited = rules.at_checkpoint() | (rules.checkpoint_no() == F.col("closing_no"))
+    latest_first = Window.partitionBy(*GAME, rules.at_checkpoint()).orderBy(F.desc("round_no"))
+    rounds = materialize(
+        state["rounds"]
+        .join(closing, GAME)
+        .where(F.expr("round_no = closing_no") | (F.col("closes_period") & is_audited))
+        .withColumn("recency", F.row_number().over(latest_first))
+        # A constant bound lets Spark drop a long game's older checkpoints before the shuffle.
+        .where(F.col("recency") <= max(rules.period, rules.strikes))
+        .where(~rules.at_checkpoint() | (F.col("recency") <= rules.strikes))
+        .select(*ROUND, "round_no", "closing_no", "closes_period")
+    )
     matters = F.col("entry_kind").isin(CLOSE_KINDS) | F.expr("consumed != 0 OR debt > 0")
     entries = entries_in(state, rounds).where(matters)
     current = {name: state[name] for name in ("countries", "game_resources", "stock")}
@@ -148,26 +198,17 @@ def audit_round(
             lambda: highest_id(state, "ledger"),
         ],
     )
-    posted = posted_by_close(recent, closes)
-    due = [
+    kinds = [
         output_entries(state, balances),
         grant_entries(balances, rules),
-        _audit_entries(recent, closes, rules),
+        _checkpoint_entries(recent, closes, rules),
     ]
-    entries = materialize(unposted(reduce(DataFrame.union, due), posted))
-
-    checkpoints = calendar.checkpoints(recent["rounds"], rules)
-    with_new = recent["ledger"].union(entries)
-    expelled, credited = side_by_side(
-        closes.sparkSession,
-        [
-            lambda: materialize(debt.defaulters(state, with_new, checkpoints, rules)),
-            lambda: materialize(_credited(balances, entries)),
-        ],
-    )
-    entries = entries.union(materialize(unposted(_entries(expelled, "expulsion"), posted)))
+    due = materialize(mark_posted(reduce(DataFrame.union, kinds), posted_by_close(recent, closes)))
+    entries = due.where("NOT is_posted").drop("is_posted")
+    # A stopped close may have posted an expulsion without removing the players.
+    expelled = due.where("entry_kind = 'expulsion'")
 
-    closing = construction.pay_upkeep(credited, state["buildings"])
+    closing = construction.pay_upkeep(materialize(_credited(balances, entries)), state["buildings"])
     next_turn = F.nvl2("round_no", F.coalesce("current_turn", F.lit(0)) + 1, "current_turn")
     advanced = state["games"].join(closes, GAME, "left").withColumn("current_turn", next_turn)
     return Changes(

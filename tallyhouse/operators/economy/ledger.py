@@ -31,6 +31,13 @@ def unposted(entries: DataFrame, ledger: DataFrame, same: Sequence[str] = POSTIN
     return entries.join(posted, F.struct(*same) == F.col("posted"), "left_anti")
 
 
+def mark_posted(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """`entries` with `is_posted`, which is false for exactly those that are `unposted`."""
+    posted = ledger.select(F.struct(*POSTING).alias("posted")).distinct()
+    marked = entries.join(posted, F.struct(*POSTING) == F.col("posted"), "left")
+    return marked.select(*entries.columns, F.isnotnull("posted").alias("is_posted"))
+
+
 def new_entries(entries: DataFrame, last_id: int) -> DataFrame:
     """`entries` as ledger rows under the ids after `last_id`. Amounts that they leave out are 0."""
     complete = as_stored(entries, "ledger").fillna(0, AMOUNTS)

@@ -39,10 +39,7 @@ def pbn_quotas(resources: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def missed_quotas(
     state: State, checkpoints: DataFrame, quotas: DataFrame, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Each quota that a country missed at each of the checkpoints, with the `debt` for it.
-
-    Every country of a game owes every quota. One that does not hold the resource consumed nothing.
-    """
+    """Each quota that a country missed at each of the checkpoints, with the `debt` for it."""
     periods = checkpoints.select(*GAME, F.col("round_no").alias("checkpoint_no"))
     in_periods = (
         state["rounds"]
@@ -51,16 +48,25 @@ def missed_quotas(
     )
     consumption = window_consumption(whole_ledger(state).where("consumed != 0"), in_periods, rules)
     consumption = consumption.select(*BALANCE, F.col("checkpoint_no").alias("round_no"), "consumed")
-    holdings = state["stock"].select(*BALANCE, F.lit(True).alias("held"))
+    standings = quota_standings(state, checkpoints.join(quotas, GAME), consumption, rules)
+    return standings.where("consumed < required")
+
 
-    due = checkpoints.join(quotas, GAME)
+def quota_standings(
+    state: State, due: DataFrame, consumption: DataFrame, rules: Rules = STANDARD
+) -> DataFrame:
+    """Each country's standing in each quota that is `due`, with the `debt` for any shortfall.
+
+    Every country of a game owes every quota. One that does not hold the resource consumed nothing.
+    `consumption` has what was `consumed` per balance and `round_no`; its other columns are kept.
+    """
+    holdings = state["stock"].select(*BALANCE, F.lit(True).alias("held"))
     return (
         lookup(state["countries"].select(*COUNTRY), due, GAME, "inner")
         .join(consumption, [*BALANCE, "round_no"], "left")
         .join(holdings, BALANCE, "left")
         .withColumn("consumed", F.coalesce(F.when(F.col("held"), F.col("consumed")), F.lit(0)))
-        .where("consumed < required")
-        .withColumn("debt", whole((F.col("required") - F.col("consumed")) * rules.surcharge))
+        .withColumn("debt", whole(F.expr("greatest(required - consumed, 0)") * rules.surcharge))
         .fillna(False, ["held"])
     )
 
