@@ -1,5 +1,7 @@
 """The suffix filter, and the exact overlap of the pairs that pass it."""
 
+from dataclasses import dataclass, replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,8 +21,7 @@ def verify(pairs: DataFrame, ordered: DataFrame, similarity: Similarity) -> Data
     ) -> pa.Array:
         size, other_size = size.to_numpy(), other_size.to_numpy()
         needed = similarity.needed(size, other_size)
-        cases = zip(_each_list(tokens), _each_list(others), token.to_numpy(), needed)
-        overlap = np.array([filtered_overlap(*case) for case in cases], np.int64)
+        overlap = filtered_overlaps(Spans.of(tokens), Spans.of(others), token.to_numpy(), needed)
         return pa.array(overlap / (size + other_size - overlap), mask=overlap < needed)
 
     lows = ordered.selectExpr("node AS low", "size", "tokens")
@@ -29,29 +30,66 @@ def verify(pairs: DataFrame, ordered: DataFrame, similarity: Similarity) -> Data
     return pairs.join(lows, "low").join(highs, "high").select("low", "high", measure)
 
 
-def filtered_overlap(left: np.ndarray, right: np.ndarray, token: int, needed: int) -> int:
-    """The overlap of two sorted sets that both hold `token`, or 0 if surely below `needed`."""
-    i, j = left.searchsorted(token), right.searchsorted(token)
-    if min(i, j) + 1 + suffix_bound(left[i + 1 :], right[j + 1 :]) < needed:
-        return 0
-    return np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left)
+@dataclass(frozen=True)
+class Spans:
+    """A sorted set of tokens for each pair of a batch, as ranges of one array."""
+
+    tokens: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.ListArray) -> "Spans":
+        """The spans of sorted lists, without a copy of their tokens."""
+        offsets = lists.offsets.to_numpy().astype(np.int64)
+        return cls(lists.values.to_numpy(), offsets[:-1], offsets[1:])
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of tokens in each span."""
+        return self.ends - self.starts
+
+    def split(self, pivots: np.ndarray) -> tuple["Spans", np.ndarray, "Spans"]:
+        """What lies before each span's pivot, whether it holds the pivot, and what lies after.
+
+        All spans are searched together, one halving at a time.
+        """
+        place = self.starts
+        for power in reversed(range(int(self.sizes.max(initial=0)).bit_length())):
+            further = np.minimum(place + (1 << power), self.ends)
+            place = np.where(self.tokens.take(further - 1, mode="clip") < pivots, further, place)
+        found = (place < self.ends) & (self.tokens.take(place, mode="clip") == pivots)
+        return replace(self, ends=place), found, replace(self, starts=place + found)
+
+    def __getitem__(self, pair: int) -> np.ndarray:
+        return self.tokens[self.starts[pair] : self.ends[pair]]
+
+
+def filtered_overlaps(
+    left: Spans, right: Spans, shared: np.ndarray, needed: np.ndarray
+) -> np.ndarray:
+    """The overlap of each pair, given a `shared` token of it, or 0 if surely below `needed`."""
+    left_prefix, _, left_suffix = left.split(shared)
+    right_prefix, _, right_suffix = right.split(shared)
+    in_prefixes = np.minimum(left_prefix.sizes, right_prefix.sizes)
+    survives = in_prefixes + 1 + suffix_bounds(left_suffix, right_suffix) >= needed
+    overlaps = np.zeros(len(shared), np.int64)
+    for pair in np.flatnonzero(survives).tolist():
+        own, other = left[pair], right[pair]
+        overlaps[pair] = np.count_nonzero(other.take(other.searchsorted(own), mode="clip") == own)
+    return overlaps
 
 
-def suffix_bound(left: np.ndarray, right: np.ndarray, depth: int = _SUFFIX_DEPTH) -> int:
-    """An upper bound on the overlap of two sorted sets, from a few binary searches.
+def suffix_bounds(left: Spans, right: Spans, depth: int = _SUFFIX_DEPTH) -> np.ndarray:
+    """An upper bound on the overlap of each pair, from a few binary searches over the whole batch.
 
-    Both are split at the middle token of one. Only parts on the same side can overlap, and by no
-    more than the shorter of them.
+    Both sets are split at the middle token of one. Only parts on the same side can overlap, and by
+    no more than the shorter of them.
     """
-    if depth == 0 or len(left) == 0 or len(right) == 0:
-        return min(len(left), len(right))
-    middle = len(left) // 2
-    split = int(right.searchsorted(left[middle]))
-    found = int(split < len(right) and right[split] == left[middle])
-    before = suffix_bound(left[:middle], right[:split], depth - 1)
-    return before + found + suffix_bound(left[middle + 1 :], right[split + found :], depth - 1)
-
-
-def _each_list(lists: pa.ListArray) -> list[np.ndarray]:
-    values, offsets = lists.values.to_numpy(), lists.offsets.to_pylist()
-    return [values[start:end] for start, end in zip(offsets, offsets[1:])]
+    shorter = np.minimum(left.sizes, right.sizes)
+    if depth == 0 or not shorter.any():
+        return shorter
+    middles = left.tokens.take((left.starts + left.ends) // 2, mode="clip")
+    before, found, after = zip(left.split(middles), right.split(middles))
+    on_both_sides = suffix_bounds(*before, depth - 1) + suffix_bounds(*after, depth - 1)
+    return on_both_sides + np.logical_and(*found)

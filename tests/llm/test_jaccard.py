@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import jaccard, queries
 from tallyhouse.llm.jaccard import Similarity, census, join, rarity
 from tallyhouse.llm.jaccard.shingles import shingle_sets
-from tallyhouse.llm.jaccard.verification import filtered_overlap, suffix_bound
+from tallyhouse.llm.jaccard.verification import Spans, filtered_overlaps, suffix_bounds
 from tallyhouse.plans import in_task
 from tallyhouse.plans.skew import TASK_ROWS_SETTING
 from tests.llm.corpus import (
@@ -156,17 +156,39 @@ def test_a_large_group_of_near_copies_costs_few_verifications(spark, monkeypatch
     assert len(set(verified)) == len(verified) < 20 * 600
 
 
-@given(*[st.sets(st.integers(0, 40))] * 2, st.integers(0, 40), st.integers(0, 30))
-@settings(database=None)
-def test_the_suffix_filter_never_rejects_a_sufficient_overlap(left, right, token, needed):
-    common = len(left & right | {token})
-    left, right = (np.array(sorted(side | {token})) for side in (left, right))
-    assert suffix_bound(left, right) >= common
-    assert filtered_overlap(left, right, token, needed) in {common, common * (common >= needed)}
+def spans_of(sets):
+    """The sets as a task meets them: a slice of a longer batch."""
+    return Spans.of(pa.array([[7, 8], *map(sorted, sets), [0]], pa.list_(pa.int64()))[1:-1])
+
+
+def plain_suffix_bound(left, right, depth=3):
+    if depth == 0 or not left or not right:
+        return min(len(left), len(right))
+    middle = sorted(left)[len(left) // 2]
+    before = ({token for token in side if token < middle} for side in (left, right))
+    after = ({token for token in side if token > middle} for side in (left, right))
+    return (middle in right) + sum(plain_suffix_bound(*part, depth - 1) for part in (before, after))
+
+
+CANDIDATE = st.tuples(*[st.sets(st.integers(0, 40))] * 2, st.integers(0, 40), st.integers(0, 30))
+
+
+@given(st.lists(CANDIDATE, min_size=1, max_size=8))
+@settings(database=None, deadline=None)
+def test_the_suffix_filter_never_rejects_a_sufficient_overlap(candidates):
+    pairs = [(left | {token}, right | {token}) for left, right, token, _ in candidates]
+    lefts, rights = map(spans_of, zip(*pairs))
+    tokens, needed = np.array([candidate[2:] for candidate in candidates]).T
+    bounds = suffix_bounds(lefts, rights)
+    overlaps = filtered_overlaps(lefts, rights, tokens, needed)
+    for (left, right), least, bound, overlap in zip(pairs, needed, bounds, overlaps, strict=True):
+        common = len(left & right)
+        assert bound == plain_suffix_bound(left, right) >= common
+        assert overlap in {common, common * (common >= least)}
 
 
 def test_the_suffix_filter_sees_that_suffixes_lie_apart():
-    assert suffix_bound(np.arange(0, 80), np.arange(70, 150)) < 20
+    assert suffix_bounds(spans_of([range(0, 80)]), spans_of([range(70, 150)])) < 20
 
 
 def test_odd_rows(spark):
