@@ -86,6 +86,28 @@ def cluster_vectors(
     return Clustering(members, _summary(members, centroids))
 
 
+def assign_vectors(
+    vectors: DataFrame, clusters: DataFrame, *, scale: int = 256, pivots: int = 8
+) -> DataFrame:
+    """Put further vectors into the `clusters` of an earlier run, which stay as they are.
+
+    The result is like `Clustering.members`, takes no shuffle, and treats odd vectors, repeated rows
+    and ties as `cluster_vectors` does. `scale` must be that of the earlier run.
+
+    Raises:
+        ValueError: `clusters` is empty, or is not numbered from 0 without gaps.
+    """
+    if min(scale, pivots) < 1:
+        raise ValueError("scale and pivots must be positive.")
+    known = clusters.select("cluster", "centroid").toArrow().sort_by("cluster")
+    if len(known) == 0 or known["cluster"].to_pylist() != list(range(len(known))):
+        raise ValueError("Give all the clusters of one run, each once.")
+    centroids = _matrix(known["centroid"].combine_chunks())
+    fixed = far_apart(centroids, pivots)
+    table = _pivot_table(_scaled(vectors, centroids.shape[1], scale), fixed)
+    return _assigned(table, PivotSearch(centroids, fixed))
+
+
 class PivotSearch:
     """Finds the nearest centroid of vectors whose distances to the pivots are known."""
 

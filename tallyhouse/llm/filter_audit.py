@@ -14,7 +14,7 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.support import arrays
@@ -89,6 +89,26 @@ def audit_filters(
     return profile.groupBy("part").applyInArrow(audit_part, schema)
 
 
+def order_costs(audit: DataFrame, cost_per_row: Mapping[str, float]) -> DataFrame:
+    """What each order of an audit costs, as a filter only tests the rows that reach it.
+
+    All orders keep the same rows, so the cheapest is the one to run. A filter without a cost is an
+    error, and an empty audit gives no rows.
+
+    Returns:
+        One row per `part` and `filter_order`, with its `cost` and its `rank` within the part, from
+        1 for the cheapest. Orders of equal cost share a rank, as costs are added up exactly, to
+        twelve decimal places.
+    """
+    prices = (F.when(F.col("filter") == name, cost) for name, cost in cost_per_row.items())
+    unpriced = F.raise_error(F.concat(F.lit("No cost is given for the filter "), "filter"))
+    price = F.coalesce(*prices, unpriced).cast("decimal(21,12)")
+    tested = F.expr("CAST(kept + removed AS decimal(16))")
+    totals = audit.groupBy("part", "filter_order").agg(F.sum(price * tested).alias("cost"))
+    rank = F.rank().over(Window.partitionBy("part").orderBy("cost"))
+    return totals.withColumn("rank", rank).withColumn("cost", F.col("cost").cast("double"))
+
+
 def removal_steps(fails: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """For each mask and order, the step that removes it, from 0; the number of filters if none.
 

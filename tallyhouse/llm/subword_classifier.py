@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.support import arrays
@@ -148,6 +148,28 @@ def score_quality(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def save_classifier(spark: SparkSession, model: SubwordClassifier, path: str) -> None:
+    """Write a model as a new Parquet table of one row, to score later corpora exactly alike."""
+    parts = {
+        "gram_lengths": np.array(model.subwords.gram_lengths, np.int32),
+        "vectors": model.vectors,
+        "weights": model.weights,
+        "bias": model.bias,
+    }
+    lists = [pa.ListArray.from_arrays([0, part.size], part.ravel()) for part in parts.values()]
+    spark.createDataFrame(pa.table(lists, list(parts))).write.parquet(path)
+
+
+def load_classifier(spark: SparkSession, path: str) -> SubwordClassifier:
+    """The model that `save_classifier` wrote, bit for bit."""
+    saved = spark.read.parquet(path).select("gram_lengths", "vectors", "weights", "bias").toArrow()
+    lengths, vectors, weights, bias = (np.array(part[0].values) for part in saved.columns)
+    weights = weights.reshape(-1, len(bias))
+    vectors = vectors.reshape(-1, len(weights))
+    subwords = Subwords(*vectors.shape, tuple(lengths.tolist()))
+    return SubwordClassifier(subwords, vectors, weights, bias)
+
+
 @dataclass(frozen=True)
 class Features:
     """The hashed features of some texts. Those within a word are listed once per distinct word.

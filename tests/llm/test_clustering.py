@@ -113,3 +113,21 @@ def test_the_sample_equals_plain_k_means(spark, sample):
         (vec_id, cluster, distance, inertia[cluster], inertia.total(), digests[cluster])
         for vec_id, cluster, distance in members
     )
+
+
+def test_later_vectors_go_to_the_nearest_stored_centroid(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    earlier, later = (list(enumerate((rng.integers(-4, 5, (60, 2)) / 2).tolist())) for _ in "ab")
+    found = clustering.cluster_vectors(table_of(spark, earlier), dimensions=2, clusters=9, rounds=0)
+    found.clusters.write.parquet(f"{tmp_path}/clusters")
+    clusters = spark.read.parquet(f"{tmp_path}/clusters")
+    centroids = [row["centroid"] for row in rows_of(clusters.orderBy("cluster"))]
+
+    usable, odd = later + later[:1], [(70, None), (71, [1.0]), (72, [math.nan, 0.0])]
+    members = clustering.assign_vectors(table_of(spark, usable + odd), clusters)
+    assert Counter(map(tuple, members.drop("n_measured").collect())) == Counter(
+        (vec_id, *nearest([int(256 * x) for x in vector], centroids)) for vec_id, vector in usable
+    )
+    assert clustering.assign_vectors(table_of(spark, []), clusters).isEmpty()
+    with pytest.raises(ValueError, match="all the clusters"):
+        clustering.assign_vectors(table_of(spark, later), clusters.where("cluster > 0"))

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import filter_audit, queries
@@ -121,3 +122,23 @@ def test_the_sample_equals_its_sql(spark, sample):
     result = queries.filter_interactions(spark, sample)
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
+
+
+def test_an_order_costs_what_its_filters_test(spark):
+    divisors, costs = dict(even=2, third=3, also_third=3), dict(even=5, third=0.1, also_third=0.1)
+    filters = {name: F.col("id") % divisor == 0 for name, divisor in divisors.items()}
+
+    def cost_of(order):
+        alive, total = range(60), 0
+        for name in order:
+            total += costs[name] * len(alive)
+            alive = [number for number in alive if number % divisors[name]]
+        return round(total, 6)
+
+    audit = filter_audit.audit_filters(spark.range(60), filters)
+    rows = rows_of(filter_audit.order_costs(audit, costs).orderBy("cost"))
+    assert [row["rank"] for row in rows] == [1, 1, 3, 3, 5, 5]
+    assert all(row["cost"] == cost_of(row["filter_order"]) for row in rows)
+    assert filter_audit.order_costs(audit.limit(0), costs).isEmpty()
+    with pytest.raises(PySparkException, match="the filter even"):
+        filter_audit.order_costs(audit, dict(third=1, also_third=1)).collect()

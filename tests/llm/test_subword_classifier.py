@@ -65,6 +65,16 @@ def test_a_score_is_the_softmax_of_the_mean_of_the_feature_vectors(spark):
         assert row["score"] == pytest.approx(good / (bad + good))
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
+    docs = documents(spark, SHORT_TEXTS)
+    model = fit_classifier(docs, labels_of(spark, [(3, 0), (4, 1), (11, 1)]), steps=50)
+    subword_classifier.save_classifier(spark, model, f"{tmp_path}/model")
+    loaded = subword_classifier.load_classifier(spark, f"{tmp_path}/model")
+    assert loaded.subwords == model.subwords
+    assert loaded.vectors.tobytes() == model.vectors.tobytes()
+    assert by_id(score_quality(docs, loaded)) == by_id(score_quality(docs, model))
+
+
 def test_training_sees_the_same_features():
     rows, buckets, shares = Features.of(arrays.plain(pa.array(SHORT_TEXTS)), SMALL).shares()
     for row, text in enumerate(SHORT_TEXTS):
