@@ -3,15 +3,16 @@
 import re
 import warnings
 from collections import defaultdict
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, StructField, StructType
 
 from tallyhouse.plans.ordering import assign_ids
 from tallyhouse.plans.scratch import as_table
+from tallyhouse.session import side_by_side
 from tallyhouse.sources import export_files, json_arrays
 from tallyhouse.sources.export_files import ExportFile, Sources
 from tallyhouse.sources.json_arrays import placed
@@ -38,6 +39,7 @@ def read_export(spark: SparkSession, folder: str, sources: Sources | None = None
     - `.jsonl` and `.ndjson` have one JSON text per line.
     - `.json` has the same, or else one array or object, of any size and indentation.
     - `.csv`, with a header, and `.parquet` hold table rows. Columns that they lack are omitted.
+      Each file, or Parquet table, may have other columns and types. A boolean stands for a flag.
 
     Files are split among tasks, unless their compression or a line break within a CSV field forbids
     it. Lines are numbered by file name, then by their place in the file.
@@ -117,16 +119,51 @@ def _csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     rows = lines.limit(0)
     for (_, spans_lines), alike in _files_by(lines, first_line, has_open_quote).items():
         header = spark.read.csv(alike[0], **dialect).schema
-        schema = StructType(list(header)).add("_corrupt_record", "string")
-        body = F.coalesce("_corrupt_record", F.to_json(F.struct(*header.names), _AS_DUMPED))
-        read = spark.read.csv(alike, schema, multiLine=spans_lines, **dialect)
-        rows = rows.union(placed(read, body))
+        # Longer than every name of the header, and so none of them.
+        as_written = "_" * (1 + max(map(len, header.names), default=0))
+        schema = StructType(list(header)).add(as_written, "string")
+        read = spark.read.csv(
+            alike, schema, multiLine=spans_lines, columnNameOfCorruptRecord=as_written, **dialect
+        )
+        rows = rows.union(placed(read, F.coalesce(as_written, _dumped_row(header))))
     return rows
 
 
 def _parquet(spark: SparkSession, paths: list[str]) -> DataFrame:
-    rows = spark.read.parquet(*paths, mergeSchema=True)
-    return placed(rows, F.to_json(F.struct(*rows.columns), _AS_DUMPED))
+    """Each row as a JSON object, from one scan per schema.
+
+    A schema merged from all paths would turn omitted columns into nulls, which take no default.
+    """
+
+    def schema_of(path: str) -> StructType:
+        return spark.read.parquet(path, mergeSchema=True).schema
+
+    by_schema = defaultdict(list)
+    for path, schema in zip(paths, side_by_side(spark, [partial(schema_of, p) for p in paths])):
+        by_schema[schema].append(path)
+    reader = spark.read.option("ignoreInvalidPartitionPaths", True)
+    scans = (
+        placed(reader.schema(schema).parquet(*alike), _dumped_row(schema))
+        for schema, alike in by_schema.items()
+    )
+    return reduce(DataFrame.union, scans)
+
+
+def _dumped_row(schema: StructType) -> Column:
+    values = (_dumped_value(field).alias(field.name) for field in schema)
+    return F.to_json(F.struct(*values), _AS_DUMPED)
+
+
+def _dumped_value(field: StructField) -> Column:
+    """A column as a dump spells it: flags as S and N, and numbers without an exponent."""
+    value = F.col("`" + field.name.replace("`", "``") + "`")
+    if isinstance(field.dataType, BooleanType):
+        return F.when(value, "S").when(~value, "N")
+    if isinstance(field.dataType, FloatType | DoubleType):
+        # By way of its text, a float gains no digits that it never had.
+        digits = F.format_string("%.10f", value.cast("string").cast("double"))
+        return F.when(value.isNotNull(), F.regexp_replace(digits, r"\.?0+$", ""))
+    return value
 
 
 def _json(spark: SparkSession, paths: list[str]) -> DataFrame:

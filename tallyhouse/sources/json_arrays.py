@@ -24,9 +24,10 @@ _PLACE = [*_SPLIT, "place"]
 
 def placed(rows: DataFrame, body: Column) -> DataFrame:
     """The `body` of each row of a file scan, in the order of `file`, `block` and `place`."""
+    origin = rows.metadataColumn("_metadata")
     return rows.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
+        origin["file_path"].alias("file"),
+        origin["file_block_start"].alias("block"),
         F.monotonically_increasing_id().alias("place"),
         body.alias("body"),
     )

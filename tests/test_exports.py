@@ -6,6 +6,8 @@ import json
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -100,6 +102,49 @@ def test_all_file_forms_give_the_same_typed_rows(spark, tmp_path):
     assert values(legs, *leg) == [tuple(leg.values())] * 6
 
 
+def test_each_parquet_file_keeps_its_own_columns_and_types(spark, tmp_path):
+    years = {
+        2023: dict(entry_id=[1]),
+        2024: dict(entry_id=[2, 3], debt=[5, None]),
+        2025: dict(debt=["7"], entry_id=["4"]),
+    }
+    for year, columns in years.items():
+        pq.write_table(pa.table(columns), tmp_path / f"ledger-{year}.parquet")
+    ledger = load_table(read_export(spark, str(tmp_path)), "ledger", AS_OF)
+    assert values(ledger, "entry_id", "debt") == [(1, 0), (2, 5), (3, None), (4, 7)]
+
+
+def test_several_partitioned_parquet_tables_keep_their_partition_columns(spark, tmp_path):
+    for entry_id, game in enumerate("AB"):
+        entries = pa.table(dict(entry_id=[entry_id], game_id=[game]))
+        pq.write_to_dataset(entries, tmp_path / f"ledger-{entry_id}.parquet", ["game_id"])
+    ledger = load_table(read_export(spark, str(tmp_path)), "ledger", AS_OF)
+    assert values(ledger, "entry_id", "game_id") == [(0, "A"), (1, "B")]
+
+
+def test_parquet_flags_and_floating_point_numbers_keep_their_values(spark, tmp_path):
+    columns = dict(
+        entry_id=[1.0, 1e7, 123456789012345.0, 4.0],
+        debt=pa.array([1e-7, -2.5, None, float("nan")], pa.float32()),
+        suspended=[True, False, None, True],
+    )
+    pq.write_table(pa.table(columns), tmp_path / "ledger.parquet")
+    ledger = load_table(read_export(spark, str(tmp_path)), "ledger", AS_OF)
+    assert values(ledger, "line_id", *columns) == [
+        (1, 1, 0, True),
+        (2, 10_000_000, -3, False),
+        (3, 123456789012345, None, None),
+    ]
+
+
+def test_unknown_columns_are_ignored_whatever_their_names(spark, tmp_path):
+    names = ["entry_id", "price.eur", "a`b", "_metadata", "_corrupt_record", "file", "body"]
+    (tmp_path / "ledger.csv").write_text(f"{','.join(names)}\n{','.join('1' * len(names))}\n")
+    pq.write_table(pa.table(dict.fromkeys(names, [2])), tmp_path / "ledger.parquet")
+    ledger = load_table(read_export(spark, str(tmp_path)), "ledger", AS_OF)
+    assert values(ledger, "entry_id") == [(1,), (2,)]
+
+
 def test_lines_keep_their_order_when_a_file_is_split(spark, settings, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", 500)
     (tmp_path / "stock.jsonl").write_text("".join(f"{n}\n" for n in range(1, 1001)))
