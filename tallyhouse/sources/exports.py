@@ -1,5 +1,6 @@
 """Reading the lines of an export, in whichever form it was delivered."""
 
+import csv
 import re
 import warnings
 from collections import defaultdict
@@ -39,7 +40,8 @@ def read_export(spark: SparkSession, folder: str, sources: Sources | None = None
     - `.jsonl` and `.ndjson` have one JSON text per line.
     - `.json` has the same, or else one array or object, of any size and indentation.
     - `.csv`, with a header, and `.parquet` hold table rows. Columns that they lack are omitted.
-      Each file, or Parquet table, may have other columns and types. A boolean stands for a flag.
+      Each file, or Parquet table, may have other columns and types, and name them in any case. A
+      boolean stands for a flag.
 
     Files are split among tasks, unless their compression or a line break within a CSV field forbids
     it. Lines are numbered by file name, then by their place in the file.
@@ -48,7 +50,7 @@ def read_export(spark: SparkSession, folder: str, sources: Sources | None = None
     and the files beside its tables. There a file that mentions no source only causes a warning.
 
     Raises:
-        ValueError: The form or the source of a file is not known.
+        ValueError: The form or the source of a file is not known, or a header names a column twice.
     """
     entries = export_files.visible_names(spark, folder)
     dumped = spark.createDataFrame([], SCHEMAS["dump_lines"]).limit(0)
@@ -112,12 +114,15 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def _csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each row as a JSON object. One with the wrong number of fields stays as it was written."""
-    dialect = {"header": True, "escape": '"', "enforceSchema": False}
+    dialect = {"header": True, "escape": '"'}
     lines = _lines(spark, paths).where("body != ''")
     first_line = F.min_by("body", F.struct("block", "place"))
     has_open_quote = F.bool_or(F.regexp_count("body", F.lit('"')) % 2 == 1)
     rows = lines.limit(0)
-    for (_, spans_lines), alike in _files_by(lines, first_line, has_open_quote).items():
+    for (heading, spans_lines), alike in _files_by(lines, first_line, has_open_quote).items():
+        names = list(filter(None, next(csv.reader([heading.lower()]))))
+        if len(set(names)) < len(names):
+            raise ValueError(f"A column is named twice in the header of {', '.join(alike)}.")
         header = spark.read.csv(alike[0], **dialect).schema
         # Longer than every name of the header, and so none of them.
         as_written = "_" * (1 + max(map(len, header.names), default=0))
@@ -150,7 +155,7 @@ def _parquet(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _dumped_row(schema: StructType) -> Column:
-    values = (_dumped_value(field).alias(field.name) for field in schema)
+    values = (_dumped_value(field).alias(field.name.lower()) for field in schema)
     return F.to_json(F.struct(*values), _AS_DUMPED)
 
 

@@ -145,6 +145,22 @@ def test_unknown_columns_are_ignored_whatever_their_names(spark, tmp_path):
     assert values(ledger, "entry_id") == [(1,), (2,)]
 
 
+def test_column_names_are_matched_in_any_case(spark, tmp_path):
+    (tmp_path / "ledger.csv").write_text("ENTRY_ID,Debt\n1,10\n")
+    pq.write_table(pa.table(dict(ENTRY_ID=[2], Debt=[20])), tmp_path / "ledger.parquet")
+    ledger = load_table(read_export(spark, str(tmp_path)), "ledger", AS_OF)
+    assert values(ledger, "entry_id", "debt") == [(1, 10), (2, 20)]
+
+
+def test_a_csv_column_may_have_no_name_but_not_that_of_another(spark, tmp_path):
+    (tmp_path / "ledger-1.csv").write_text(",entry_id,debt,\n0,1,10,\n")
+    ledger = load_table(read_export(spark, str(tmp_path)), "ledger", AS_OF)
+    assert values(ledger, "entry_id", "debt") == [(1, 10)]
+    (tmp_path / "ledger-2.csv").write_text('entry_id,debt,"DEBT"\n2,20,30\n')
+    with pytest.raises(ValueError, match="named twice.*ledger-2.csv"):
+        read_export(spark, str(tmp_path))
+
+
 def test_lines_keep_their_order_when_a_file_is_split(spark, settings, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", 500)
     (tmp_path / "stock.jsonl").write_text("".join(f"{n}\n" for n in range(1, 1001)))
