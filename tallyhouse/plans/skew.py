@@ -10,6 +10,7 @@ from tallyhouse.plans.scratch import as_table
 
 TASK_ROWS_SETTING = "spark.tallyhouse.taskRows"
 DEFAULT_TASK_ROWS = 250_000
+_BUCKETS_PER_PARTITION = 64
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -26,6 +27,18 @@ def lookup(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "
     return facts.join(summary.hint("rebalance"), list(on), how)
 
 
+def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key together, in tasks of bounded size, ahead of an aggregation.
+
+    Where a key's rows are scattered, each task holds nearly as many partial totals as it has rows.
+    Spark does not take a hash of the keys for the keys themselves, and so stays free to split any
+    partition that is too large, whether from a hot key or from too few shuffle partitions.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * partitions))
+    return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+
+
 @dataclass(frozen=True)
 class GroupSizes:
     """Which groups of a table fit one task, and which need a distributed plan.

@@ -11,6 +11,7 @@ from tallyhouse.operators.chat.directory import message_counters
 from tallyhouse.operators.chat.fields import only
 from tallyhouse.operators.economy.ledger import is_consumption
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.skew import gathered
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.sources.round_ranges import DEFAULT_WIDTH, RANGE, round_range
 from tallyhouse.sources.schemas import BALANCE, GAME, RESOURCE, ROUND, State
@@ -79,8 +80,13 @@ def _update_monitor(tables: Snapshot, entries: DataFrame, state: State, rules: R
             overproduction.alias("overproduction_count"),
         )
 
-    placed = entries.join(periods, ROUND).join(state["game_resources"], RESOURCE)
-    touched = totals(placed, F.col("kind") == "pbn", F.count_if(is_over))
+    # A round has many entries, so a task holds its rounds rather than sorting the entries.
+    placed = (
+        entries.join(periods.hint("shuffle_hash"), ROUND)
+        .join(state["game_resources"], RESOURCE)
+        .select(*key, "consumed", F.expr("kind = 'pbn' AS has_quota"), is_over.alias("is_over"))
+    )
+    touched = totals(gathered(placed, key), F.col("has_quota"), F.count_if("is_over"))
     if QUOTA_MONITOR.name in tables:
         touched = materialize(touched)
         both = touched.unionByName(QUOTA_MONITOR.read(tables, touched.select(*key)))

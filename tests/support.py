@@ -66,6 +66,23 @@ def values(rows: DataFrame, *columns):
     return [tuple(row.values()) for row in dicts(rows.select(*columns).orderBy(*columns))]
 
 
+def rows_through(result: DataFrame, operator: str, metric: str = "numOutputRows"):
+    """Run `result`, and give the description and row count of each such operator in its plan."""
+
+    def walk(node):
+        if node.nodeName() == operator:
+            yield node.simpleString(100), node.metrics().apply(metric).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for place in range(node.children().size()):
+            yield from walk(node.children().apply(place))
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
 def duckdb_rows(folder, sql):
     connection = duckdb.connect()
     connection.execute("SET timezone = 'UTC'")
