@@ -23,11 +23,11 @@ from tallyhouse.operators.economy.ledger import (
 )
 from tallyhouse.operators.economy.stock import apply_building_lines, with_balances, with_listing
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.plans.skew import lookup
+from tallyhouse.plans.skew import likely_matches, lookup
 from tallyhouse.rules import STANDARD, Rules
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.history import entries_in, highest_id
-from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, ROUND, State, as_stored
+from tallyhouse.sources.schemas import BALANCE, COUNTRY, GAME, RESOURCE, ROUND, State, as_stored
 from tallyhouse.sources.snapshots import Changes
 
 _ENTRY = [*POSTING, *AMOUNTS, "suspended"]
@@ -64,25 +64,31 @@ def grant_entries(balances: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return _production_entries(due.withColumn("amount", F.lit(rules.pbn_grant)), "grant")
 
 
-def _balance_records(recent: State, rules: Rules) -> DataFrame:
+def _balance_records(recent: State, owed: DataFrame, rules: Rules) -> DataFrame:
     """All that a closing checkpoint asks about each balance's past, in one aggregation.
 
     That is what it `consumed` in the period, the numbers of the last checkpoints that it was
-    `in_debt_at`, and whether its quota `is_audited` already, by a close that stopped.
+    `in_debt_at`, and whether its quota `is_audited` already, by a close that stopped. Balances
+    of resources that have no quota in `owed` may be left out.
     """
     in_period = rules.checkpoint_no() == F.col("closing_no")
     in_debt = rules.at_checkpoint() & (F.col("debt") > 0)
+    # One maximum per checkpoint, as collecting a set would make Spark sort all entries.
+    debts = [
+        F.max(F.when(in_debt & (F.col("recency") == recency), F.col("round_no")))
+        for recency in range(1, rules.strikes + 1)
+    ]
     audits_quota = F.expr(
         "entry_kind = 'audit' AND round_no = closing_no"
         " AND quota_resource_no = resource_no AND building_id IS NULL"
     )
     return (
-        recent["ledger"]
+        likely_matches(recent["ledger"], owed, RESOURCE)
         .join(recent["rounds"].where("closes_period"), ROUND)
         .groupBy(*BALANCE, "closing_no")
         .agg(
             F.sum(F.when(in_period & is_consumption(), F.col("consumed"))).alias("consumed"),
-            F.collect_set(F.when(in_debt, F.col("round_no"))).alias("in_debt_at"),
+            F.array_compact(F.array(*debts)).alias("in_debt_at"),
             F.bool_or(audits_quota).alias("is_audited"),
         )
         .withColumnRenamed("closing_no", "round_no")
@@ -93,8 +99,8 @@ def _checkpoint_entries(recent: State, closes: DataFrame, rules: Rules) -> DataF
     """At checkpoints, an entry with the debt for each missed quota, and one for each expulsion."""
     resources = recent["game_resources"]
     owed = quotas.pbn_quotas(resources, rules).unionByName(quotas.basic_quotas(resources, rules))
-    due = calendar.checkpoints(closes, rules).join(owed, GAME)
-    standings = quotas.quota_standings(recent, due, _balance_records(recent, rules), rules)
+    due = materialize(calendar.checkpoints(closes, rules).join(owed, GAME))
+    standings = quotas.quota_standings(recent, due, _balance_records(recent, due, rules), rules)
 
     new_debt = F.expr("if(debt > 0 AND is_audited IS NOT TRUE, array(round_no), array())")
     strikes = F.size(F.array_union(F.coalesce("in_debt_at", F.array()), new_debt))
@@ -172,7 +178,7 @@ def _recent_history(state: State, closes: DataFrame, rules: Rules) -> State:
         # A constant bound lets Spark drop a long game's older checkpoints before the shuffle.
         .where(F.col("recency") <= max(rules.period, rules.strikes))
         .where(~rules.at_checkpoint() | (F.col("recency") <= rules.strikes))
-        .select(*ROUND, "round_no", "closing_no", "closes_period")
+        .select(*ROUND, "round_no", "closing_no", "closes_period", "recency")
     )
     matters = F.col("entry_kind").isin(CLOSE_KINDS) | F.expr("consumed != 0 OR debt > 0")
     entries = entries_in(state, rounds).where(matters)

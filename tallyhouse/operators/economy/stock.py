@@ -89,9 +89,13 @@ def post_requests(
     requests: DataFrame, state: State, scope: Sequence[str], rules: Rules = STANDARD
 ) -> DataFrame:
     """Post requests to the state's stock under the storage cap; see `posting.post_in_order`."""
+    # Without the book among its keys, the distinct shares its shuffle with the join to stock.
     accounts = (
-        posting.accounts_used(requests)
+        requests.select("game_id", F.inline("steps"))
         .where(F.col("book") == posting.STOCK)
+        .select(*BALANCE)
+        .distinct()
+        .withColumn("book", F.lit(posting.STOCK))
         .join(state["stock"], BALANCE, "left")
         .join(storage_caps(state["game_resources"], rules), RESOURCE, "left")
         .withColumnRenamed("qty", "balance")

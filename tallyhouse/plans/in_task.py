@@ -7,7 +7,7 @@ need no copy of the package.
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,30 +29,37 @@ def replay(batches: Iterator[pa.RecordBatch], scope: Sequence[str]) -> Iterator[
         requests = batch.filter(is_request).drop_columns("opening")
         openings = _by_account(batch["opening"].drop_null(), ("balance", "cap"))
         steps = _by_account(requests["steps"].flatten(), _TERMS)
-        headers = zip(_values(requests["fault"]), _values(requests["steps"].value_lengths()))
-        verdicts = []
+        step_counts = _values(requests["steps"].value_lengths())
+        headers = zip(_values(requests["fault"]), step_counts)
+        codes, before, after = [], [], []
         for key, posts in zip(zip(*(_values(batch[name]) for name in scope)), _values(is_request)):
             if key != current:
                 current, balances, caps = key, {}, {}
             if posts:
                 fault, step_count = next(headers)
-                verdicts.append(_post(list(islice(steps, step_count)), fault, balances, caps))
+                own = list(islice(steps, step_count))
+                codes.append(_post(own, fault, balances, caps, before, after))
             else:
                 account, balance, cap = next(openings)
                 balances[account], caps[account] = balance, cap
-        if verdicts:
-            codes, before, after = zip(*verdicts)
+        if codes:
+            offsets = pa.array(list(accumulate(step_counts, initial=0)), pa.int32())
             yield (
                 requests.append_column("reject_code", pa.array(codes, pa.string()))
-                .append_column("before", pa.array(before, pa.list_(pa.int64())))
-                .append_column("after", pa.array(after, pa.list_(pa.int64())))
+                .append_column("before", _as_lists(offsets, before))
+                .append_column("after", _as_lists(offsets, after))
             )
 
 
-def _post(steps: list[tuple], fault: str | None, balances: dict, caps: dict) -> tuple:
-    """Post one request: its reject code, and the balances before and after each step."""
+def _as_lists(offsets: pa.Array, balances: list) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets, pa.array(balances, pa.int64()))
+
+
+def _post(
+    steps: list[tuple], fault: str | None, balances: dict, caps: dict, before: list, after: list
+) -> str | None:
+    """Post one request, note the balances `before` and `after` its steps, and give its code."""
     code = _first_refusal(steps, balances) or fault
-    before, after = [], []
     for account, rounded, is_half, if_absent, _, _ in steps:
         balance = balances.get(account)
         before.append(balance)
@@ -63,7 +70,7 @@ def _post(steps: list[tuple], fault: str | None, balances: dict, caps: dict) ->
             cap = None if balance is None else caps.get(account)
             balance = balances[account] = total if cap is None else min(total, cap)
         after.append(balance)
-    return code, before, after
+    return code
 
 
 def _first_refusal(steps: list[tuple], balances: dict) -> str | None:
@@ -85,6 +92,10 @@ def _values(column: pa.Array) -> list:
     """As `to_pylist`, but several times faster."""
     if pa.types.is_integer(column.type) and column.null_count:
         return column.to_pandas(integer_object_nulls=True).tolist()
+    if isinstance(column, pa.StringArray):
+        # Equal texts become one object, which is hashed only once.
+        coded = column.dictionary_encode(null_encoding="encode")
+        return coded.dictionary.to_numpy(zero_copy_only=False)[coded.indices.to_numpy()].tolist()
     return column.to_numpy(zero_copy_only=False).tolist()
 
 

@@ -36,8 +36,9 @@ def post_in_order(requests: DataFrame, accounts: DataFrame, scope: Sequence[str]
         The requests with their `reject_code`, and the balance `before` and `after` each step.
     """
     sizes = GroupSizes.measure(requests, scope)
-    small = replay(sizes.small(requests), sizes.small(accounts), scope)
     if sizes.all_fit:
-        return small
+        return replay(requests, accounts, scope)
+    accounts = as_table(accounts)
+    small = replay(sizes.small(requests), sizes.small(accounts), scope)
     large = as_table(sizes.large(requests)), as_table(sizes.large(accounts).distinct())
     return small.unionByName(settle_in_passes(*large, scope))

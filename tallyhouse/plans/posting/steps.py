@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 ACCOUNT = ["game_id", "country_id", "book", "resource_no"]
 STOCK = "stock"
@@ -36,9 +37,10 @@ def step(
         code: The request's reject code if this is its first step to refuse.
     """
     # Balances are whole, so the amount can be rounded now. Only a half depends on the sum's sign.
+    raised = f"({amount}) + 0.5"
     return f"""named_struct(
         'country_id', bigint({country}), 'book', '{book}', 'resource_no', bigint({item}),
-        'rounded', bigint(floor(({amount}) + 0.5)), 'is_half', pmod({amount}, 1) = 0.5,
+        'rounded', bigint(floor({raised})), 'is_half', floor({raised}) = {raised},
         'if_absent', {if_absent}, 'minimum', bigint(ceil({minimum})), 'code', '{code}')"""
 
 
@@ -52,10 +54,14 @@ def accounts_used(requests: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def movements(posted: DataFrame) -> DataFrame:
     """One row per posted step that moved a balance: its account, `place`, `before` and `after`."""
     steps = F.posexplode(F.arrays_zip("steps", "before", "after"))
+    place = "struct(seq, pos)"
+    if posted.schema["seq"].dataType == LongType():
+        # Spark can find the first or last place without sorting only if it is a number.
+        place = f"nvl(cast(seq AS decimal(20, 0)), -{2**64}) * {2**31} + pos"
     return (
         posted.where(F.isnull("reject_code"))
         .select("game_id", "seq", steps)
-        .selectExpr("game_id", "struct(seq, pos) AS place", "col.*", "col.steps.*")
+        .selectExpr("game_id", f"{place} AS place", "col.*", "col.steps.*")
         .where(F.isnotnull("after"))
         .select(*ACCOUNT, "place", "before", "after")
     )

@@ -11,6 +11,7 @@ from tallyhouse.plans.scratch import as_table
 TASK_ROWS_SETTING = "spark.tallyhouse.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 _BUCKETS_PER_PARTITION = 64
+_BITMAP_WORDS = 2**18
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -27,6 +28,23 @@ def lookup(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "
     return facts.join(summary.hint("rebalance"), list(on), how)
 
 
+def likely_matches(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """All rows whose key is in `wanted`, and a few others, found without shuffling `rows`.
+
+    This goes ahead of an exact join that would drop most rows. The keys are broadcast as a bitmap
+    of their hashes, which has a fixed greatest size. The fuller it is, the more other rows pass.
+    Rows with equal keys, null included, pass together. `left_anti` gives those that do not pass.
+    """
+    hashed = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    word = F.pmod(hashed, F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(hashed, 58))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring the rows of each key together, in tasks of bounded size, ahead of an aggregation.
 

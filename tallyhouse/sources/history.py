@@ -5,17 +5,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallyhouse.plans.ordering import highest_in
+from tallyhouse.plans.skew import likely_matches
 from tallyhouse.sources.schemas import ARCHIVE, IDS, ROUND, State
 from tallyhouse.sources.snapshots import Snapshot
 
 
 def entries_in(state: State, rounds: DataFrame, table: str = "ledger") -> DataFrame:
-    """The live entries of the given rounds, which are read twice and so should be cheap.
+    """The live entries of the given rounds, which are read several times and so should be cheap.
 
-    Of a published ledger, only the partitions of those rounds are opened.
+    Of a published ledger, only the partitions of those rounds are opened. Entries of other rounds
+    that lie in the same files are dropped before the shuffle.
     """
     near = state.read(table, rounds) if isinstance(state, Snapshot) else state[table]
-    return near.join(rounds.select(*ROUND), ROUND, "left_semi").select(near.columns)
+    likely = likely_matches(near, rounds, ROUND)
+    return likely.join(rounds.select(*ROUND), ROUND, "left_semi").select(near.columns)
 
 
 def parts_of(state: State, table: str) -> list[str]:

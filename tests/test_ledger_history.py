@@ -10,7 +10,15 @@ from tallyhouse.sources.history import entries_in, highest_id, whole_ledger
 from tallyhouse.sources.round_ranges import MAX_RANGES, WIDTH_SETTING
 from tallyhouse.sources.schemas import ARCHIVE
 from tallyhouse.sources.snapshots import publish_once
-from tests.support import START, assert_same_rows, expected_by_sql, state_of, values, write_tables
+from tests.support import (
+    START,
+    assert_same_rows,
+    expected_by_sql,
+    rows_through,
+    state_of,
+    values,
+    write_tables,
+)
 
 
 def two_games(folder):
@@ -125,6 +133,16 @@ def test_plain_files_and_partitions_of_any_width_read_as_one_ledger(spark, setti
     assert values(entries_in(state, wanted), "round_id") == [(-7,)] * 4 + [(3,)] * 4
 
 
+def test_entries_of_other_rounds_in_a_plain_ledger_are_not_shuffled(spark, settings, tmp_path):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    entries = [dict(game_id=game, round_id=no) for game in ("A", "B", None) for no in range(500)]
+    state = Snapshot.open(spark, write_tables(tmp_path, ledger=entries))
+    rounds = [("A", 7), ("A", 7), ("B", 499), (None, 8), ("B", None)]
+    found = entries_in(state, spark.createDataFrame(rounds, "game_id string, round_id int"))
+    assert max(count for _, count in rows_through(found, "Exchange", "shuffleRecordsWritten")) <= 5
+    assert values(found, "game_id", "round_id") == [("A", 7), ("B", 499)]
+
+
 @pytest.fixture(scope="module")
 def archived(spark, rough, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("archived"))

@@ -126,6 +126,40 @@ def test_a_loosely_linked_large_scope_settles_in_parallel_passes(spark, settings
     assert set(route) == {"pass"}
 
 
+def test_the_last_passes_judge_only_what_the_corrections_affect(spark, settings, monkeypatch):
+    sizes, with_history = [], passes.with_history
+
+    def measured(steps, **options):
+        sizes.append(steps.rows().count())
+        return with_history(steps, **options)
+
+    monkeypatch.setattr(passes, "with_history", measured)
+    settings(TASK_ROWS_SETTING, 50)
+    check_posting(spark, *random_case(7, request_count=400, items=200))
+    assert 0 < sizes[-1] < sizes[0] / 10
+
+
+def test_a_large_scope_without_any_steps_keeps_its_faults(spark, settings):
+    settings(TASK_ROWS_SETTING, 10)
+    requests, accounts = random_case(8, request_count=40, items=3)
+    check_posting(spark, [request | {"wishes": []} for request in requests], accounts)
+
+
+def test_movements_are_placed_in_call_order_for_any_seq(spark):
+    calls = [None, -(2**63), -1, 0, 2**63 - 2, 2**63 - 1]
+    rows = [(seq, [2 * no, 2 * no + 1]) for no, seq in enumerate(calls)]
+    posted = spark.createDataFrame(rows, "seq bigint, after array<bigint>").selectExpr(
+        "*",
+        "'G' AS game_id",
+        "1L AS country_id",
+        "string(NULL) AS reject_code",
+        "after AS before",
+        f"array_repeat({posting.step('1', '1', repr('open'))}, 2) AS steps",
+    )
+    placed = sorted((row.place, -row.after) for row in posting.movements(posted).collect())
+    assert [-after for _, after in placed] == list(range(12))
+
+
 def test_only_a_knot_in_a_large_scope_is_replayed(spark, settings, route):
     settings(TASK_ROWS_SETTING, 400)
     check_posting(spark, *random_case(4, request_count=2400, items=1000, tight_share=0.1))
